@@ -1,0 +1,41 @@
+"""Starting a session, and using one from several threads."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_PARALLEL_ACTIONS = 8
+
+# No result depends on these settings.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for each column expression triples the time to build a suite's plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName("tablegate").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one table's last tasks do not idle the cluster."""
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
+    """``action(item)`` for every item, run side by side and keyed by item."""
+    items = list(items)
+    return dict(zip(items, in_parallel(spark, *(partial(action, item) for item in items))))

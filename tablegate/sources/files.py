@@ -1,0 +1,45 @@
+"""The few file operations that DataFrames lack, on any file system that the session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A path on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The names of what lies directly in this folder; none if there is no such folder."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def write_text(self, text: str = "") -> None:
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def rename(self, target: "StoragePath") -> None:
+        """Move this folder to a path that is still free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self._path} to {target._path}")
+
+    def remove(self) -> None:
+        """Remove this folder. Only for scratch folders that the caller created in the same run."""
+        self._files.delete(self._path, True)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to this folder was committed in full."""
+    return StoragePath(spark, f"{folder}/_SUCCESS").exists()

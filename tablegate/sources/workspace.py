@@ -1,0 +1,68 @@
+"""Scratch tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+An intermediate result that is needed twice, or that feeds a loop, is written there as Parquet. Unlike
+a cache it outlives any executor, and Spark plans the next step from its true size.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tablegate.sources.files import StoragePath
+
+_open_scopes: list[list[str]] = []
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without one and gets a temporary folder."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tablegate-"))
+    return context.getCheckpointDir()
+
+
+def _new_folder(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/tablegate-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the caller's folder or, for a trial run without one, a fresh shared folder."""
+    return output_dir or _new_folder(spark, "output")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and return them as a stored table, which cuts their lineage."""
+    spark = rows.sparkSession
+    path = _new_folder(spark, "scratch")
+    rows.write.parquet(path)
+    if _open_scopes:
+        _open_scopes[-1].append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and in the same pass the number of rows that meet the condition."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
+    return stored, seen.get["rows"]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. Consume results inside the block."""
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.pop()
+        for path in made:
+            StoragePath(spark, path).remove()
