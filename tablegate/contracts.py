@@ -40,7 +40,7 @@ class Contract:
     """The columns of one dataset, and the columns that its silver and gold tables are partitioned by."""
 
     dataset: str
-    columns: tuple[ColumnContract, ...]
+    columns: tuple[ColumnContract, ...] = ()
     partition_by: tuple[str, ...] = ()
 
     @property
@@ -78,6 +78,11 @@ class CatalogEntry:
     sla_minutes: int
     retention_days: int
 
+    @property
+    def overdue_after_minutes(self) -> int:
+        """The time after a load from which the next one is late."""
+        return self.cadence_minutes + self.sla_minutes
+
 
 def contract_rules(contracts: Contracts) -> list[Rule]:
     """Every check that the contracts imply, named by what it checks."""

@@ -4,11 +4,12 @@ A plain cast also accepts ``2025-03``, ``1e3`` and ``NaN``, and silently rounds
 must first have the exact layout of its type, and anything else reads as null.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegate.functions.times import wall_clock
+from tablegate.functions.values import column, is_text
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -29,6 +30,11 @@ def parse_time(text: Column) -> Column:
     return matching(text, rf"{_DATE}([ T]{_CLOCK})?").try_cast("timestamp_ntz")
 
 
+def time_of(rows: DataFrame, name: str) -> Column:
+    """A column of dates, times or text as times without a zone. A date is its midnight."""
+    return parse_time(stripped(column(name))) if is_text(rows, name) else column(name).cast("timestamp_ntz")
+
+
 def parse_utc_time(text: Column) -> Column:
     """An ISO time with an optional six-digit fraction and an offset such as ``+02:00``, as UTC."""
     instant = matching(text, rf"{_DATE}T{_CLOCK}(\.[0-9]{{6}})?[+-][0-9]{{2}}:[0-9]{{2}}").try_cast("timestamp")

@@ -9,7 +9,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 MONEY = "decimal(18,2)"
 
@@ -24,6 +24,10 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def is_text(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, StringType)
+
+
 def value_of(rows: DataFrame, name: str) -> Column:
     """A column of ``rows`` with NaN read as null, so that one null test finds every missing value."""
     if isinstance(rows.schema[name].dataType, (DoubleType, FloatType)):
@@ -56,12 +60,30 @@ def money(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
+def plain_number(number: Column) -> Column:
+    """A number as text without an exponent or trailing zeros."""
+    return F.call_function("format_number", number, F.lit("0." + "#" * 18))
+
+
 def formatted(template: str, *inputs: Column) -> Column:
     """A code built from a printf template; null if any input is null."""
     complete = reduce(and_, map(F.isnotnull, inputs))
     return F.when(complete, F.format_string(template, *inputs))
 
 
+def row_hash(names: Iterable[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the named columns.
+
+    Spark's hash skips nulls, so without the flags a value could move to a null column unnoticed.
+    """
+    return F.xxhash64(F.lit(seed), *(part for value in map(column, names) for part in (F.isnull(value), value)))
+
+
+def lot(seed: int, *identity: Column | str) -> Column:
+    """A number in [0, 1) that looks random but is fixed by the seed and the identity, so a retried task repeats it."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / 2**53
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, sorted and joined by commas; empty text if there are none."""
     return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))

@@ -1,27 +1,27 @@
 """Whether data arrives on time and in the usual volume.
 
-The tables are first reduced to one row per dataset and day. The windows below run over those calendars,
-whose length does not depend on the number of rows.
+The tables are first reduced to one row per dataset and day or time slot. The windows below run over those
+calendars, whose length does not depend on the number of rows.
 """
 
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablegate.functions.ratios import status, total
-from tablegate.functions.times import add_seconds, day_of, whole_seconds
+from tablegate.functions.times import add_seconds, day_of, wall_clock, whole_seconds
 from tablegate.operators.quantiles import distribution, quantiles
-from tablegate.sources.tables import Tables, small_table, union_all
+from tablegate.sources.tables import Tables, session_of, small_table, union_all
 
 
-def _by_day():
+def _by_day() -> WindowSpec:
     return Window.partitionBy("dataset").orderBy("load_date")
 
 
-def _earlier_median(value: Column | str, days: int, skip: int = 0) -> Column:
-    return F.percentile(value, 0.5).over(_by_day().rowsBetween(-days - skip, -1 - skip))
+def _earlier_quantile(value: Column | str, days: int, level: float = 0.5) -> Column:
+    return F.percentile(value, level).over(_by_day().rowsBetween(-days, -1))
 
 
 def _loads(tables: Tables) -> DataFrame:
@@ -44,7 +44,7 @@ def daily_volumes(tables: Tables, *also_days: date) -> DataFrame:
 
 def volume_anomalies(volumes: DataFrame, days: int = 28, factor: float = 2) -> DataFrame:
     """Judge ``daily_volumes`` against the median of the ``days`` before: off by more than ``factor`` or not."""
-    baseline = F.when(F.row_number().over(_by_day()) > days, _earlier_median("row_count", days))
+    baseline = F.when(F.row_number().over(_by_day()) > days, _earlier_quantile("row_count", days))
     count, usual = F.col("row_count"), F.col("baseline")
     verdict = (
         F.when(F.isnull(usual), "no_baseline")
@@ -55,30 +55,27 @@ def volume_anomalies(volumes: DataFrame, days: int = 28, factor: float = 2) -> D
     return volumes.withColumn("baseline", baseline).withColumn("verdict", verdict)
 
 
-def volume_forecast(volumes: DataFrame, width: float = 3, rhythm_weeks: int = 12) -> DataFrame:
+def volume_forecast(volumes: DataFrame, width: float = 1.7, rhythm_weeks: int = 26) -> DataFrame:
     """Add ``expected_rows``, ``lower_bound`` and ``upper_bound`` to ``daily_volumes``, from earlier days only.
 
-    The forecast is the last week's level, carried on by its trend and times the weekday's usual factor. The
-    bounds lie ``width`` deviations away, judged by the last four weeks' errors and by counting noise. All
-    estimates are medians, so that an outage or a freak day does not bend the forecasts after it.
+    The forecast is the level of the last two weeks, which follows growth, times the weekday's usual factor.
+    The bounds are ``width`` times the relative error that four in five of the last eight weeks' forecasts stayed
+    within, and never tighter than counting noise. All estimates are quantiles, so that an outage or a freak
+    day does not bend the forecasts after it.
     """
-    count = F.col("row_count")
+    count, expected = F.col("row_count"), F.col("expected_rows")
     same_weekday = Window.partitionBy("dataset", F.weekday("load_date")).orderBy("load_date")
     usual_share = F.percentile("week_share", 0.5).over(same_weekday.rowsBetween(-rhythm_weeks, -1))
     adjusted = F.try_divide(count, F.col("rhythm"))
-    # The median of the last seven days describes the day four days ago.
-    growth = F.coalesce((F.col("level") - F.col("earlier_level")) * 4 / 7, F.lit(0))
-    expected = F.col("expected_rows")
-    # 1.48 median absolute errors make one standard deviation of a normal distribution.
-    relative_error = 1.48 * F.coalesce(_earlier_median(F.try_divide(F.abs(count - expected), expected), 28), F.lit(1))
-    margin = width * F.sqrt((relative_error * expected) ** 2 + expected)
+    level = (_earlier_quantile(adjusted, 7) + _earlier_quantile(adjusted, 14)) / 2
+    usual_error = _earlier_quantile(F.try_divide(F.abs(count - expected), expected), 56, level=0.8)
+    margin = F.greatest(width * usual_error * expected, 2 * F.sqrt(expected))
     return (
         volumes.withColumn("week_share", F.try_divide(count, F.avg(count).over(_by_day().rowsBetween(-6, 0))))
         .withColumn("rhythm", F.coalesce(usual_share, F.lit(1)))
-        .withColumns({"level": _earlier_median(adjusted, 7), "earlier_level": _earlier_median(adjusted, 7, skip=7)})
-        .withColumn("expected_rows", F.greatest((F.col("level") + growth) * F.col("rhythm"), F.lit(0)))
+        .withColumn("expected_rows", F.coalesce(level * F.col("rhythm"), F.lit(0)))
         .withColumns({"lower_bound": F.greatest(expected - margin, F.lit(0)), "upper_bound": expected + margin})
-        .drop("week_share", "rhythm", "level", "earlier_level")
+        .drop("week_share", "rhythm")
     )
 
 
@@ -87,7 +84,7 @@ def freshness_by_day(tables: Tables, allowed_seconds: Mapping[str, int], first:
     # A load within the day's last second comes after the check and counts for the next day.
     next_check = (F.col("ingested_at") + F.expr("INTERVAL '0.999999' SECOND")).cast("date")
     days = _loads(tables).groupBy("dataset", F.greatest(next_check, F.lit(first)).alias("load_date"))
-    limits = small_table(days.session, allowed_seconds.items(), "dataset string, allowed bigint")
+    limits = small_table(session_of(tables), allowed_seconds.items(), "dataset string, allowed bigint")
     calendar = limits.withColumn("load_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
     loaded = calendar.join(days.agg(F.max("ingested_at").alias("newest")), ["dataset", "load_date"], "left")
 
@@ -102,6 +99,21 @@ def freshness_by_day(tables: Tables, allowed_seconds: Mapping[str, int], first:
     )
 
 
+def outages(tables: Tables, allowed_seconds: Mapping[str, int]) -> DataFrame:
+    """Every pause between two loads of a dataset that is longer than allowed: ``silent_from`` and ``resumed_at``.
+
+    Such a pause cannot lie within a time slot of the allowed length, so each slot's first and last load suffice.
+    """
+    limits = small_table(session_of(tables), allowed_seconds.items(), "dataset string, allowed bigint")
+    since_year_one = whole_seconds(wall_clock(date.min), F.col("ingested_at"))
+    slot = F.floor(since_year_one / F.greatest("allowed", F.lit(1))).alias("slot")
+    slots = _loads(tables).join(limits, "dataset").groupBy("dataset", "allowed", slot)
+    spans = slots.agg(F.min("ingested_at").alias("resumed_at"), F.max("ingested_at").alias("last_load"))
+    pauses = spans.withColumn("silent_from", F.lag("last_load").over(Window.partitionBy("dataset").orderBy("slot")))
+    overdue = F.col("resumed_at") > add_seconds(F.col("silent_from"), F.col("allowed"))
+    return pauses.where(overdue).select("dataset", "silent_from", "resumed_at")
+
+
 def lateness_by_day(rows: DataFrame, time_column: str, allowed_seconds: int) -> DataFrame:
     """Per ``load_date``, how long after its own time each row was loaded, in whole seconds.
 

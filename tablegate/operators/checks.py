@@ -10,26 +10,17 @@ from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark import errors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.ratios import rounded_ratio, status
-from tablegate.functions.values import value_of
-from tablegate.operators.conditions import (
-    LAYOUT_KINDS,
-    SQL_KINDS,
-    breaks,
-    first_line,
-    layout_differences,
-    problem_with,
-    scope_of,
-)
+from tablegate.operators.conditions import LAYOUT_KINDS, SQL_KINDS, first_line, layout_differences, problem_with
 from tablegate.operators.counting import count_breaks
 from tablegate.rules import Kind, Rule
-from tablegate.sources.tables import Tables, held, small_table, union_all
+from tablegate.sources.tables import Tables, held, small_table
 
 # The kinds that an audit judges by a count. It judges all others by their share of good rows.
-_COUNTED_IN_AUDITS = (*LAYOUT_KINDS, Kind.NOT_NULL, Kind.UNIQUE, Kind.ROW_COUNT)
+_COUNTED_IN_AUDITS = (*LAYOUT_KINDS, Kind.NOT_NULL, Kind.UNIQUE, Kind.ROW_COUNT, Kind.RECENT)
 
 # What Spark raises when a value, rather than the cluster, makes an expression fail.
 _VALUE_ERRORS = (
@@ -45,12 +36,12 @@ _DESCRIPTION = """position int, rule_id bigint, dataset string, rule string, kin
 
 
 def check(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """The results of a suite, as a plan that has not run yet.
+    """The results of a suite, as one plan.
 
     A rule passes if nothing breaks it; ``completeness`` passes if its share, rounded to six places, is at
     least its minimum. ``observed`` is that share, the distinct keys for ``unique``, the rows for ``row_count``.
     """
-    return judge(_measure(tables, rules, {}))
+    return _judge(_measure(tables, rules, {}))
 
 
 def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -65,7 +56,7 @@ def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         problems = _raising_conditions(tables, rules)
         if not problems:
             raise
-        return held(judge(_measure(tables, rules, problems)))
+        return held(_judge(_measure(tables, rules, problems)))
 
 
 def run_audit(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -86,6 +77,7 @@ def run_audit(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         ([Kind.NOT_NULL], failed, 0),
         ([Kind.UNIQUE], total - F.col("distinct_keys"), 0),
         ([Kind.ROW_COUNT], total, F.col("min_value")),
+        ([Kind.RECENT], F.col("age_minutes"), F.col("max_value")),
     ):
         observed, threshold = observed.when(kind.isin(*kinds), figure), threshold.when(kind.isin(*kinds), limit)
     share = F.try_divide(total - failed, total)
@@ -98,7 +90,7 @@ def run_audit(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     return held(_measure(tables, rules, lacking).withColumns(verdict))
 
 
-def judge(counts: DataFrame) -> DataFrame:
+def _judge(counts: DataFrame) -> DataFrame:
     """Add ``observed`` and ``status`` to described counts, and leave out optional rules without rows."""
     kind, total, failed = F.col("kind"), F.col("total_rows"), F.col("failed_rows")
     share = rounded_ratio(total - failed, total, 6)
@@ -106,43 +98,18 @@ def judge(counts: DataFrame) -> DataFrame:
         F.when(F.col("crashed") | kind.isin(*LAYOUT_KINDS), None)
         .when(kind == Kind.UNIQUE, F.col("distinct_keys"))
         .when(kind == Kind.ROW_COUNT, total)
+        .when(kind == Kind.RECENT, F.col("age_minutes"))
         .otherwise(share)
     )
-    passed = F.when(kind == Kind.COMPLETENESS, share >= F.col("min_value")).otherwise(failed == 0)
+    passed = (
+        F.when(kind == Kind.COMPLETENESS, share >= F.col("min_value"))
+        .when(kind == Kind.OUTLIER_RATE, (failed == 0) | (F.try_divide(failed, total) <= F.col("max_value")))
+        .otherwise(failed == 0)
+    )
     judged = counts.withColumns({"observed": observed, "status": status(passed & ~F.col("crashed"))})
     return judged.where("crashed OR NOT optional OR total_rows > 0")
 
 
-def invalid_values(tables: Tables, rules: Sequence[Rule], limit: int = 10) -> DataFrame:
-    """The first ``limit`` distinct values that break each usable ``domain`` rule, in order of appearance.
-
-    Gives ``position`` (the rule's index), ``rule_id``, ``dataset``, ``column_name``, ``sample_rank``,
-    ``invalid_value``, ``first_seq`` and ``value_rows``. A table without ``ingest_seq`` is ordered by value.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    domains = {
-        position: rule
-        for position, rule in enumerate(rules)
-        if rule.kind == Kind.DOMAIN and problem_with(rule, tables) is None
-    }
-    found = [small_table(spark, [], "position int, invalid_value string, ingest_seq bigint")]
-    for position, rule in domains.items():
-        rows = tables[rule.dataset]
-        value = value_of(rows, rule.columns[0]).cast("string").alias("invalid_value")
-        log_position = [name for name in rows.columns if name == "ingest_seq"]
-        invalid = rows.where(scope_of(rule, rows) & breaks(rule, rows))
-        found.append(invalid.select(F.lit(position).alias("position"), value, *log_position))
-
-    distinct = union_all(found).groupBy("position", "invalid_value")
-    counted = distinct.agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("value_rows"))
-    appearance = Window.partitionBy("position").orderBy("first_seq", "invalid_value")
-    first = counted.withColumn("sample_rank", F.row_number().over(appearance)).where(F.col("sample_rank") <= limit)
-    names = [(position, rule.rule_id, rule.dataset, rule.columns[0]) for position, rule in domains.items()]
-    return first.join(
-        small_table(spark, names, "position int, rule_id bigint, dataset string, column_name string"), "position"
-    )
-
-
 def _measure(tables: Tables, rules: Sequence[Rule], known_problems: Mapping[int, str]) -> DataFrame:
     """Each rule's description and counts. A rule with a problem has no rows in scope and none failed."""
     numbered = dict(enumerate(rules))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.functions.parsing import parse_time, stripped
+from tablegate.functions.parsing import time_of
 from tablegate.functions.times import wall_clock
 from tablegate.functions.values import holds, outside, quoted, value_of
 from tablegate.layout import business_columns
@@ -32,11 +32,16 @@ _NEEDED_FIELDS = {
     Kind.SCHEMA: ("allowed",),
     Kind.COLUMN_SET: ("allowed",),
     Kind.ROW_COUNT: (),
+    Kind.RECENT: ("columns", "not_after", "max_value"),
+    Kind.OUTLIER_RATE: ("columns", "max_value"),
 }
+_TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType, T.StringType)
 _SUITABLE_TYPES = {
     Kind.DOMAIN: T.AtomicType,
     Kind.POSITIVE: T.NumericType,
-    Kind.NOT_FUTURE: (T.DateType, T.TimestampNTZType, T.TimestampType, T.StringType),
+    Kind.NOT_FUTURE: _TIME_TYPES,
+    Kind.RECENT: _TIME_TYPES,
+    Kind.OUTLIER_RATE: (T.NumericType, T.StringType),
     Kind.UNIQUE: T.AtomicType,
     Kind.FOREIGN_KEY: T.AtomicType,
 }
@@ -128,9 +133,7 @@ def breaks(rule: Rule, rows: DataFrame) -> Column:
         case Kind.POSITIVE:
             return ~holds(value > 0)
         case Kind.NOT_FUTURE:
-            is_text = isinstance(rows.schema[name].dataType, T.StringType)
-            moment = parse_time(stripped(value)) if is_text else value.cast("timestamp_ntz")
-            return ~holds(moment <= wall_clock(rule.not_after))
+            return ~holds(time_of(rows, name) <= wall_clock(rule.not_after))
         case Kind.BOUNDS:
             return ~holds(F.expr(_TEXT_OR_VALUE.sub(lambda found: found[1] or quoted(name), rule.condition)))
         case Kind.CONDITION:

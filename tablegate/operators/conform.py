@@ -2,25 +2,21 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType
 
 from tablegate.contracts import Contract, Contracts, contract_type
-from tablegate.functions.parsing import parse_as, parse_time, stripped
+from tablegate.functions.parsing import parse_as, stripped, time_of
 from tablegate.functions.ratios import FAIL, PASS
-from tablegate.functions.values import column, names_where
+from tablegate.functions.values import column, is_text, names_where
 from tablegate.layout import business_columns
 from tablegate.operators.conditions import breaks, scope_of
-from tablegate.sources.tables import Tables, small_table
-
-
-def _is_text(rows: DataFrame, name: str) -> bool:
-    return isinstance(rows.schema[name].dataType, StringType)
+from tablegate.sources.tables import Tables, session_of, small_table
 
 
 def standardize_codes(rows: DataFrame, contract: Contract) -> DataFrame:
     """Strip and lower-case the text columns that have a list of accepted values."""
     coded = [wanted.name for wanted in contract.columns if wanted.accepted_values is not None]
-    return rows.withColumns({name: F.lower(F.trim(column(name))) for name in coded if _is_text(rows, name)})
+    return rows.withColumns({name: F.lower(F.trim(column(name))) for name in coded if is_text(rows, name)})
 
 
 def violations(rows: DataFrame, contract: Contract) -> dict[str, Column]:
@@ -46,7 +42,8 @@ def conform_text(rows: DataFrame, contract: Contract) -> DataFrame:
     fails. The struct ``original`` keeps the text as it came.
     """
     texts = {wanted.name: stripped(F.col("original")[wanted.name]) for wanted in contract.columns}
-    values = {wanted.name: parse_as(texts[wanted.name], DataType.fromDDL(wanted.spark_type)) for wanted in contract.columns}
+    types = {wanted.name: DataType.fromDDL(wanted.spark_type) for wanted in contract.columns}
+    values = {name: parse_as(text, types[name]) for name, text in texts.items()}
     kept = rows.withColumn("original", F.struct(*map(column, business_columns(rows))))
     typed = standardize_codes(kept.withColumns(values), contract)
     failures = {
@@ -61,33 +58,25 @@ def normalize_times(rows: DataFrame, strict: bool = False) -> DataFrame:
 
     Unreadable text becomes null or, with ``strict``, stops the job. Empty text is null either way.
     """
-    times = {}
-    for name in business_columns(rows):
-        if "date" in name or "timestamp" in name:
-            times[name] = _text_as_time(name, strict) if _is_text(rows, name) else column(name).cast("timestamp_ntz")
+    times = {name: time_of(rows, name) for name in business_columns(rows) if "date" in name or "timestamp" in name}
+    for name in times if strict else ():
+        text = stripped(column(name).cast("string"))
+        complaint = F.raise_error(F.concat(F.lit(f"unreadable time in {name}: "), text))
+        times[name] = F.coalesce(times[name], F.when(F.isnotnull(text), complaint))
     return rows.withColumns(times)
 
 
-def _text_as_time(name: str, strict: bool) -> Column:
-    text = stripped(column(name))
-    if not strict:
-        return parse_time(text)
-    complaint = F.raise_error(F.concat(F.lit(f"unreadable time in {name}: "), text))
-    return F.coalesce(parse_time(text), F.when(F.isnotnull(text), complaint))
-
-
 def schema_drift(tables: Tables, contracts: Contracts) -> DataFrame:
     """One row per column that a table or its contract has, with what differs. No rows are read."""
     report = []
     for dataset in sorted({*tables, *contracts}):
-        expected = {wanted.name: wanted.data_type for wanted in contracts[dataset].columns} if dataset in contracts else {}
+        expected = {wanted.name: wanted.data_type for wanted in contracts.get(dataset, Contract(dataset)).columns}
         actual = _stored_types(tables[dataset]) if dataset in tables else {}
-        findings = {name: _finding(expected.get(name), actual.get(name)) for name in {**actual, **expected}}
-        verdict = PASS if set(findings.values()) <= {"ok"} else FAIL
-        report += [(dataset, name, expected.get(name), actual.get(name), found, verdict) for name, found in findings.items()]
+        types = {name: (expected.get(name), actual.get(name)) for name in actual | expected}
+        verdict = PASS if expected == actual else FAIL
+        report += [(dataset, name, *pair, _finding(*pair), verdict) for name, pair in types.items()]
     columns = ("dataset", "column_name", "expected_type", "actual_type", "finding", "dataset_status")
-    spark = next(iter(tables.values())).sparkSession
-    return small_table(spark, report, ", ".join(f"{name} string" for name in columns))
+    return small_table(session_of(tables), report, ", ".join(f"{name} string" for name in columns))
 
 
 def _stored_types(rows: DataFrame) -> dict[str, str]:

@@ -13,33 +13,37 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.values import value_of
+from tablegate.functions.parsing import time_of
+from tablegate.functions.times import wall_clock, whole_seconds
+from tablegate.functions.values import is_text, value_of
 from tablegate.operators.conditions import KEYED_KINDS, LAYOUT_KINDS, breaks, layout_differences, scope_of
+from tablegate.operators.outliers import outlier_rates
+from tablegate.operators.profile import rare_categories
 from tablegate.rules import Kind, Rule
-from tablegate.sources.tables import Tables, small_table, union_all
+from tablegate.sources.tables import Tables, session_of, small_table, union_all
 
-COUNTS = "position int, total_rows bigint, failed_rows bigint, distinct_keys bigint, largest_group bigint"
+COUNTS = """position int, total_rows bigint, failed_rows bigint, distinct_keys bigint, largest_group bigint,
+    age_minutes bigint"""
 
 Numbered = Mapping[int, Rule]
 
 
 def count_breaks(tables: Tables, rules: Numbered) -> DataFrame:
-    """One row of ``COUNTS`` for each of the usable rules. The last two are given for ``unique`` rules only."""
+    """One row of ``COUNTS`` per usable rule. Key figures are given for ``unique`` only, the age for ``recent``."""
+    parts = [small_table(session_of(tables), [], COUNTS)]
     by_table, by_key = defaultdict(dict), defaultdict(dict)
     for position, rule in rules.items():
+        rows = tables[rule.dataset]
         if rule.kind in KEYED_KINDS:
-            types = tuple(tables[rule.dataset].schema[name].dataType for name in rule.columns)
+            types = tuple(rows.schema[name].dataType for name in rule.columns)
             by_key[_owner(rule), types][position] = rule
+        elif rule.kind == Kind.OUTLIER_RATE:
+            parts.append(_count_outliers(rows, position, rule))
         else:
             by_table[rule.dataset][position] = rule
-    spark = next(iter(tables.values())).sparkSession
-    return union_all(
-        [
-            small_table(spark, [], COUNTS),
-            *(_count_rows(tables[dataset], group) for dataset, group in by_table.items()),
-            *(_count_keys(tables, group) for group in by_key.values()),
-        ]
-    )
+    parts += [_count_keys(tables, group) for group in by_key.values()]
+    parts += [_count_rows(tables[dataset], group) for dataset, group in by_table.items()]
+    return union_all(parts)
 
 
 def _owner(rule: Rule) -> tuple[str, tuple[str, ...]]:
@@ -50,19 +54,38 @@ def _owner(rule: Rule) -> tuple[str, tuple[str, ...]]:
 
 
 def _count_rows(rows: DataFrame, rules: Numbered) -> DataFrame:
-    counts = []
-    for position, rule in rules.items():
-        scope = scope_of(rule, rows)
-        total = F.count_if(scope)
-        if rule.kind in LAYOUT_KINDS:
-            failed = F.lit(sum(map(len, layout_differences(rule, rows))))
-        elif rule.kind == Kind.ROW_COUNT:
-            failed = F.when((total < F.lit(rule.min_value)) | (total > F.lit(rule.max_value)), 1).otherwise(0)
-        else:
-            failed = F.count_if(scope & breaks(rule, rows))
-        counts.append(F.array(F.lit(position), total, failed))
-    per_rule = rows.agg(F.explode(F.array(*counts)).alias("counts"))
-    return per_rule.selectExpr("int(counts[0]) AS position", "counts[1] AS total_rows", "counts[2] AS failed_rows")
+    counts = [F.array(F.lit(position), *_row_counts(rows, rule)) for position, rule in rules.items()]
+    return rows.agg(F.explode(F.array(*counts)).alias("counts")).selectExpr(
+        "int(counts[0]) AS position",
+        "counts[1] AS total_rows",
+        "counts[2] AS failed_rows",
+        "get(counts, 3) AS age_minutes",
+    )
+
+
+def _row_counts(rows: DataFrame, rule: Rule) -> tuple[Column, ...]:
+    """The aggregates for a rule's rows in scope, for what breaks it and, if it has one, for its age."""
+    scope = scope_of(rule, rows)
+    total = F.count_if(scope)
+    if rule.kind in LAYOUT_KINDS:
+        return total, F.lit(sum(map(len, layout_differences(rule, rows))))
+    if rule.kind == Kind.ROW_COUNT:
+        return total, F.when((total < F.lit(rule.min_value)) | (total > F.lit(rule.max_value)), 1).otherwise(0)
+    if rule.kind == Kind.RECENT:
+        moment, now = time_of(rows, rule.columns[0]), wall_clock(rule.not_after)
+        age = F.floor(whole_seconds(F.max(F.when(scope & (moment <= now), moment)), now) / 60)
+        return total, F.when(age <= rule.max_value, 0).otherwise(1), age
+    return total, F.count_if(scope & breaks(rule, rows))
+
+
+def _count_outliers(rows: DataFrame, position: int, rule: Rule) -> DataFrame:
+    """Outliers are defined by the column's own distribution, so they take a pass of their own."""
+    covered, refs = {"rows": rows.where(scope_of(rule, rows))}, [f"rows.{rule.columns[0]}"]
+    if is_text(rows, rule.columns[0]):
+        figures = rare_categories(covered, refs).withColumnRenamed("rare_rows", "outlier_rows")
+    else:
+        figures = outlier_rates(covered, refs)
+    return figures.selectExpr(f"{position} AS position", "value_count AS total_rows", "outlier_rows AS failed_rows")
 
 
 def _count_keys(tables: Tables, rules: Numbered) -> DataFrame:

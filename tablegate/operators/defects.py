@@ -11,9 +11,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.functions.values import column
+from tablegate.functions.values import column, lot
 from tablegate.operators.joins import lookup
-from tablegate.sources.tables import union_all
+from tablegate.sources.workspace import materialize_counting
 
 _LARGEST_ID = 2**63 - 1
 
@@ -75,20 +75,14 @@ def outlier(
 
 def draw_targets(rows: DataFrame, key: str, defects: Sequence[Defect], seed: int) -> DataFrame:
     """A defect log in which each defect draws its distinct keys from the whole table, or all if there are fewer."""
-    keys = rows.select(key).distinct()
-    draws = (
-        _draw(keys, key, defect.count, seed, defect.rule).withColumn("rule", F.lit(defect.rule)) for defect in defects
-    )
-    return _as_log(union_all(draws), key, defects)
+    return _as_log(_draw(rows, key, {defect.rule: defect.count for defect in defects}, seed), key, defects)
 
 
 def draw_separate_targets(rows: DataFrame, key: str, defects: Sequence[Defect], seed: int) -> DataFrame:
     """A defect log in which no key gets two defects. They are served in order while keys last."""
     ends = list(accumulate(defect.count for defect in defects))
-    drawn = _draw(rows.select(key).distinct(), key, ends[-1], seed, "")
-    place = F.row_number().over(Window.orderBy("_lot", key))
-    rule = F.coalesce(*(F.when(F.col("_place") <= end, defect.rule) for defect, end in zip(defects, ends)))
-    return _as_log(drawn.withColumn("_place", place).withColumn("rule", rule), key, defects)
+    rule = F.coalesce(*(F.when(F.col("place") <= end, defect.rule) for defect, end in zip(defects, ends)))
+    return _as_log(_draw(rows, key, {"any": ends[-1]}, seed).withColumn("rule", rule), key, defects)
 
 
 def plant(rows: DataFrame, key: str, defects: Sequence[Defect], log: DataFrame, seed: int) -> DataFrame:
@@ -101,7 +95,7 @@ def plant(rows: DataFrame, key: str, defects: Sequence[Defect], log: DataFrame,
     for defect in defects:
         number = F.col(slots[defect.rule])
         for name, change in defect.changes.items():
-            chance = F.pmod(_lot(key, seed, f"{defect.rule}.{name}"), F.lit(2**30)) / 2**30
+            chance = lot(seed, F.lit(f"{defect.rule}.{name}"), column(key))
             changed = change(Target(values[name], number, chance)).cast(rows.schema[name].dataType)
             values[name] = F.when(F.isnotnull(number), changed).otherwise(values[name])
         if defect.repeats_row:
@@ -111,12 +105,22 @@ def plant(rows: DataFrame, key: str, defects: Sequence[Defect], log: DataFrame,
     return marked.select(*(value.alias(name) for name, value in values.items()))
 
 
-def _lot(key: str, seed: int, label: str) -> Column:
-    return F.xxhash64(F.lit(seed), F.lit(label), key)
-
-
-def _draw(keys: DataFrame, key: str, count: int, seed: int, label: str) -> DataFrame:
-    return keys.withColumn("_lot", _lot(key, seed, label)).orderBy("_lot", key).limit(count)
+def _draw(rows: DataFrame, key: str, counts: Mapping[str, int], seed: int) -> DataFrame:
+    """For each ``rule``, its count of distinct keys with the lowest lots, and their ``place`` from 1.
+
+    Only lots below a limit are shuffled, a few times as many as are wanted. The limit is raised in the rare
+    case that too few are, as in a table of mostly copies.
+    """
+    lots = [F.struct(F.lit(rule), F.lit(count), lot(seed, F.lit(rule), column(key))) for rule, count in counts.items()]
+    entries = rows.select(key, F.inline(F.array(*lots)).alias("rule", "wanted", "lot"))
+    place = F.row_number().over(Window.partitionBy("rule").orderBy("lot", key))
+    limit = (4 * max(counts.values()) + 100) / max(rows.count(), 1)
+    while True:
+        lowest = entries.where(F.col("lot") < limit).distinct().withColumn("place", place).where("place <= wanted")
+        drawn, size = materialize_counting(lowest, F.lit(True))
+        if size == sum(counts.values()) or limit >= 1:
+            return drawn
+        limit *= 16
 
 
 def _as_log(drawn: DataFrame, key: str, defects: Sequence[Defect]) -> DataFrame:

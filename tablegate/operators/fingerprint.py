@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.values import column
+from tablegate.functions.values import column, row_hash
+from tablegate.layout import business_columns
 from tablegate.sources.tables import Tables, union_all
 
 _HASH_SEEDS = (1, 2)
@@ -17,18 +18,22 @@ def fingerprint(rows: DataFrame) -> DataFrame:
     no defence against someone who crafts rows to collide.
     """
     names = sorted(rows.columns)
-    # Hashing skips nulls, so without the flags a value could move to a null column unnoticed.
-    parts = [part for value in map(column, names) for part in (F.isnull(value), value)]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(28,0)")) for seed in _HASH_SEEDS]
+    sums = [F.sum(row_hash(names, seed).cast("decimal(28,0)")) for seed in _HASH_SEEDS]
     summary = F.concat_ws("|", F.lit(",".join(names)), *(figure.cast("string") for figure in (F.count("*"), *sums)))
     return rows.agg(F.count("*").alias("row_count"), F.sha2(summary, 256).alias("digest"))
 
 
-def compare_versions(versions: Tables, base: str) -> DataFrame:
-    """The ``fingerprint`` of each version of a table, with ``version_name`` and ``same_as_base``."""
-    prints = union_all(
-        fingerprint(rows).select(F.lit(name).alias("version_name"), "*") for name, rows in versions.items()
+def fingerprints(tables: Tables, label: str) -> DataFrame:
+    """The ``fingerprint`` of each table's business columns, with the table's name in the column ``label``."""
+    return union_all(
+        fingerprint(rows.select(*map(column, business_columns(rows)))).select(F.lit(name).alias(label), "*")
+        for name, rows in tables.items()
     )
+
+
+def compare_versions(versions: Tables, base: str) -> DataFrame:
+    """The ``fingerprints`` of several versions of a table, with ``version_name`` and ``same_as_base``."""
+    prints = fingerprints(versions, "version_name")
     base_digest = F.max(F.when(F.col("version_name") == base, F.col("digest")))
     together = prints.agg(F.inline(F.collect_list(F.struct("*"))), base_digest.alias("base_digest"))
     return together.withColumn("same_as_base", F.col("digest") == F.col("base_digest")).drop("base_digest")

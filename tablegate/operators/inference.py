@@ -10,15 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablegate.functions.parsing import matching, parse_time, stripped
-from tablegate.functions.ratios import total
-from tablegate.functions.values import finite, value_of
-from tablegate.layout import business_columns
+from tablegate.functions.parsing import parse_as, parse_time, stripped
+from tablegate.functions.values import finite, plain_number
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.quantiles import distribution, quantiles
-from tablegate.operators.records import plain_number
-from tablegate.session import in_parallel
-from tablegate.sources.tables import Tables, small_table, union_all
+from tablegate.operators.stacking import list_columns, value_counts
+from tablegate.session import for_each
+from tablegate.sources.tables import Tables, held, session_of, small_table, union_all
 from tablegate.sources.workspace import materialize
 
 # Contract types from the narrowest to the widest, each with the test that a value fits it.
@@ -52,21 +50,14 @@ class Evidence:
 
 def draft_contracts(tables: Tables, evidence: Evidence = Evidence()) -> DataFrame:
     """One row per business column: the columns of ``contract_columns``, ``min_completeness``, then the evidence."""
-    spark = next(iter(tables.values())).sparkSession
-    columns = [(dataset, name) for dataset, rows in tables.items() for name in business_columns(rows)]
-    described = [(index, *column, tables[column[0]].schema[column[1]].dataType.simpleString()) for index, column in enumerate(columns)]
-    names = small_table(spark, described, "index int, dataset string, column_name string, stored_type string")
-    counts = materialize(_value_counts(tables, columns))
-    profiles = materialize(_with_keys(names.join(_profiles(counts, evidence), "index", "left"), evidence))
-    findings = in_parallel(
-        spark,
-        lambda: _value_lists(counts, profiles, evidence),
-        lambda: _bounds(counts, profiles, evidence),
-        lambda: _links(counts, profiles, evidence),
-    )
+    counts = materialize(_readings(tables))
+    described = list_columns(tables).join(_profiles(counts, evidence), "column_ref", "left")
+    profiles = held(_with_keys(described, evidence))
+    searches = (_value_lists, _bounds, _links)
+    findings = for_each(session_of(tables), searches, lambda search: held(search(counts, profiles, evidence)))
     draft = profiles
-    for found in findings:
-        draft = draft.join(found, "index", "left")
+    for found in findings.values():
+        draft = draft.join(found, "column_ref", "left")
 
     is_id = F.col("is_key") | F.isnotnull("parent_dataset")
     needs_room = (F.col("data_type") == "int32") & (is_id | (F.col("stored_type") == "bigint"))
@@ -74,7 +65,7 @@ def draft_contracts(tables: Tables, evidence: Evidence = Evidence()) -> DataFram
     # Three standard errors of slack, so that a table of the same quality passes.
     floor = present - 3 * F.sqrt(present * (1 - present) / F.col("total_rows"))
     return draft.select(
-        F.concat_ws(".", "dataset", "column_name").alias("column_ref"),
+        "column_ref",
         "dataset",
         "column_name",
         F.when(needs_room, "int64").otherwise(F.coalesce("data_type", F.lit("string"))).alias("data_type"),
@@ -93,42 +84,47 @@ def draft_contracts(tables: Tables, evidence: Evidence = Evidence()) -> DataFram
     )
 
 
-def _value_counts(tables: Tables, columns: list[tuple[str, str]]) -> DataFrame:
-    """Every column's distinct values as text, so that typed tables and uploads are judged alike."""
-    stacked = union_all(
-        tables[dataset].select(F.lit(index).alias("index"), _as_text(tables[dataset], name).alias("text"))
-        for index, (dataset, name) in enumerate(columns)
-    )
-    text = F.col("text")
-    numeral = matching(text, r"-?[0-9]+(\.[0-9]+(E-?[0-9]+)?)?")
+def _readings(tables: Tables) -> DataFrame:
+    """Every column's distinct values as ``text`` and, where they can be read so, as ``number`` and ``moment``."""
+    shape = small_table(session_of(tables), [], "column_ref string, number double, moment timestamp_ntz")
     number = F.col("number")
     places = F.coalesce(*(F.when(F.rint(number * 10**count) / 10**count == number, count) for count in (0, 2, 6)))
-    counts = stacked.groupBy("index", "text").agg(F.count("*").alias("rows"))
-    readings = {"number": finite(numeral.try_cast("double")), "moment": parse_time(F.substring_index(text, ".", 1))}
-    return counts.withColumns(readings).withColumn("places", places)
+    return union_all([shape, *map(_read_family, value_counts(tables))]).withColumn("places", places)
 
 
-def _as_text(rows: DataFrame, name: str) -> Column:
-    value = value_of(rows, name)
-    return stripped(value) if isinstance(rows.schema[name].dataType, T.StringType) else value.cast("string")
+def _read_family(counts: DataFrame) -> DataFrame:
+    value = F.col("value")
+    readings = {"text": value.cast("string")}
+    match counts.schema["value"].dataType:
+        case T.StringType():
+            text = stripped(value)
+            readings = {"text": text, "number": finite(parse_as(text, T.DoubleType())), "moment": parse_time(text)}
+        case T.NumericType():
+            readings["number"] = finite(value).cast("double")
+        case T.DateType() | T.TimestampNTZType() | T.TimestampType():
+            readings["moment"] = value.cast("timestamp_ntz")
+    return counts.withColumns(readings).drop("value")
 
 
 def _profiles(counts: DataFrame, evidence: Evidence) -> DataFrame:
-    present = F.sum(F.when(F.isnotnull("text"), F.col("rows")))
-    shares = {name: total(F.when(F.expr(test), F.col("rows"))) / present for name, test in _TYPE_TESTS.items()}
-    fitting = [
-        F.when(share >= evidence.agreement, F.struct(F.lit(name).alias("data_type"), share.alias("type_share")))
-        for name, share in shares.items()
-    ]
-    profiles = counts.groupBy("index").agg(
+    """Completeness, uniqueness and the narrowest type that nearly all values fit."""
+    present = "sum(rows) FILTER (WHERE text IS NOT NULL)"
+    shares = ", ".join(
+        f"struct('{name}' AS data_type, sum(rows) FILTER (WHERE {test}) / {present} AS type_share)"
+        for name, test in _TYPE_TESTS.items()
+    )
+    profiles = counts.groupBy("column_ref").agg(
         F.sum("rows").alias("total_rows"),
-        present.alias("present_rows"),
+        F.expr(present).alias("present_rows"),
         F.count("text").alias("distinct_values"),
-        (present / F.sum("rows")).alias("present_share"),
-        (F.count("text") / present).alias("distinct_share"),
-        F.coalesce(*fitting).alias("narrowest"),
+        F.get(F.filter(F.expr(f"array({shares})"), lambda fit: fit["type_share"] >= evidence.agreement), 0).alias("fit"),
+    )
+    return profiles.selectExpr(
+        "* EXCEPT (fit)",
+        "fit.*",
+        "present_rows / total_rows AS present_share",
+        "distinct_values / present_rows AS distinct_share",
     )
-    return profiles.select("*", "narrowest.*").drop("narrowest")
 
 
 def _with_keys(profiles: DataFrame, evidence: Evidence) -> DataFrame:
@@ -136,20 +132,20 @@ def _with_keys(profiles: DataFrame, evidence: Evidence) -> DataFrame:
     suitable = F.col("data_type").isin(*_INTEGER_TYPES, "string")
     candidate = suitable & (F.least("present_share", "distinct_share") >= evidence.agreement)
     first = F.expr("min(candidate) OVER (PARTITION BY dataset)")
-    marked = profiles.withColumn("candidate", F.when(candidate, F.col("index")))
-    return marked.withColumn("is_key", F.col("index").eqNullSafe(first)).drop("candidate")
+    marked = profiles.withColumn("candidate", F.when(candidate, F.col("position")))
+    return marked.withColumn("is_key", F.col("position").eqNullSafe(first)).drop("candidate")
 
 
 def _values_of(counts: DataFrame, profiles: DataFrame) -> DataFrame:
     # Profiles have one row per column, whatever the size of the tables.
-    return counts.where("text IS NOT NULL").join(F.broadcast(profiles), "index")
+    return counts.where("text IS NOT NULL").join(F.broadcast(profiles), "column_ref")
 
 
 def _value_lists(counts: DataFrame, profiles: DataFrame, evidence: Evidence) -> DataFrame:
     """Text columns that a few common values nearly fill. At most 1 / ``accepted_share`` values are gathered."""
     values = _values_of(counts, profiles.where("data_type = 'string' AND NOT is_key"))
     common = values.where(F.col("rows") >= F.greatest(evidence.accepted_share * F.col("present_rows"), F.lit(2)))
-    lists = common.groupBy("index").agg(
+    lists = common.groupBy("column_ref").agg(
         F.array_sort(F.collect_list("text")).alias("accepted_values"),
         (F.sum("rows") / F.max("present_rows")).alias("accepted_share"),
     )
@@ -159,13 +155,13 @@ def _value_lists(counts: DataFrame, profiles: DataFrame, evidence: Evidence) ->
 
 def _bounds(counts: DataFrame, profiles: DataFrame, evidence: Evidence) -> DataFrame:
     measures = _values_of(counts, profiles.where(F.col("data_type").isin(*_NUMBER_TYPES) & ~_is_identifier()))
-    numbers = distribution(measures, F.col("number"), ["index"], weight=F.col("rows"))
-    ends = quantiles(numbers, {"low": evidence.tail, "high": 1 - evidence.tail}, ["index"])
+    numbers = distribution(measures, F.col("number"), ["column_ref"], weight=F.col("rows"))
+    ends = quantiles(numbers, {"low": evidence.tail, "high": 1 - evidence.tail}, ["column_ref"])
     conditions = F.array(
         F.concat(F.lit("value >= "), plain_number(F.floor("low"))),
         F.concat(F.lit("value <= "), plain_number(F.ceil("high"))),
     )
-    return ends.select("index", conditions.alias("value_bounds"))
+    return ends.select("column_ref", conditions.alias("value_bounds"))
 
 
 def _is_identifier() -> Column:
@@ -186,11 +182,11 @@ def _links(counts: DataFrame, profiles: DataFrame, evidence: Evidence) -> DataFr
         F.col("distinct_values").alias("key_values"),
     )
     matches = children.select("*", value).join(keys.distinct(), "value")
-    pairs = matches.groupBy("index", "parent_dataset").agg(
+    pairs = matches.groupBy("column_ref", "parent_dataset").agg(
         (F.sum("rows") / F.max("present_rows")).alias("linked_share"),
         (F.count("*") / F.max("key_values")).alias("used_share"),
         F.max(F.endswith("column_name", "key_name")).alias("same_name"),
     )
     likely = pairs.where((F.col("linked_share") >= evidence.agreement) & F.expr("same_name OR used_share >= 0.5"))
-    best = keep_first(likely, ["index"], [F.desc("same_name"), F.desc("used_share"), "parent_dataset"])
-    return materialize(best.select("index", "parent_dataset", "linked_share"))
+    best = keep_first(likely, ["column_ref"], [F.desc("same_name"), F.desc("used_share"), "parent_dataset"])
+    return best.select("column_ref", "parent_dataset", "linked_share")

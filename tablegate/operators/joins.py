@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.values import column, value_of
-from tablegate.sources.sizes import fits_broadcast
+from tablegate.sources.sizes import fits_broadcast, for_sketching, shuffle_tasks
 from tablegate.sources.workspace import materialize
 
+# Any key beyond the most frequent thousand holds less than a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
 
 
@@ -27,16 +28,13 @@ class HotKeys:
     def __init__(self, rows: DataFrame, columns: Sequence[str]):
         self._rows, self._columns = rows, columns
 
-    @cached_property
-    def tasks(self) -> int:
-        return int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     @cached_property
     def hashes(self) -> list[int]:
         """Hashes of the keys that hold more than a quarter of a task's fair share of the rows."""
         keys = self._rows.select(F.xxhash64(*(value_of(self._rows, name) for name in self._columns)).alias("key"))
-        rows, frequent = keys.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
-        return [key for key, count in frequent if count > max(1, rows / self.tasks / 4)]
+        rows, frequent = for_sketching(keys).selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
+        fair_share = rows / shuffle_tasks(keys.sparkSession)
+        return [key for key, count in frequent if count > max(1, fair_share / 4)]
 
 
 def lookup(
@@ -65,10 +63,11 @@ def lookup(
         return rows.join(table, match, how).drop(*keys)
 
     # The salt is the input task's number: it also splits exact copies, and a retried task repeats it.
+    salts = shuffle_tasks(rows.sparkSession)
     row_is_hot = F.xxhash64(*(own for own, _ in pairs)).isin(hot.hashes)
-    salted = rows.withColumn("_salt", F.when(row_is_hot, F.spark_partition_id() % hot.tasks).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(row_is_hot, F.spark_partition_id() % salts).otherwise(0))
     comparable = [F.col(key).try_cast(rows.schema[name].dataType) for name, key in zip(on, keys)]
-    last_salt = F.when(F.xxhash64(*comparable).isin(hot.hashes), hot.tasks - 1).otherwise(0)
+    last_salt = F.when(F.xxhash64(*comparable).isin(hot.hashes), salts - 1).otherwise(0)
     spread = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(spread, [*match, F.col("_salt") == F.col("_copy")], how).drop(*keys, "_salt", "_copy")
 

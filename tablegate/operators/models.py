@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.values import finite
 from tablegate.operators.joins import HotKeys, lookup
+from tablegate.sources.sizes import for_sketching
 from tablegate.sources.workspace import materialize
 
 
@@ -64,7 +65,7 @@ def fit_surprise(
     that side. The surprises add up, with heavy tails so that no one feature drowns the others. A missing
     feature counts as ``missing`` units.
     """
-    learned = rows.agg(*(log_quantiles(feature, [0.05, 0.5, 0.95]) for feature in features)).first()
+    learned = for_sketching(rows).agg(*(log_quantiles(feature, [0.05, 0.5, 0.95]) for feature in features)).first()
     surprise = F.lit(0.0)
     for feature, levels in zip(features, learned):
         if levels is not None:

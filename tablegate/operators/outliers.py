@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tablegate.functions.ratios import status, total
 from tablegate.functions.values import column, finite
 from tablegate.operators.joins import HotKeys, lookup
-from tablegate.operators.profile import for_every_ref, stack_columns
 from tablegate.operators.quantiles import distribution, quantiles
+from tablegate.operators.stacking import for_every_ref, stack_columns
 from tablegate.sources.tables import Tables, union_all
 from tablegate.sources.workspace import materialize_counting
 

@@ -1,35 +1,17 @@
-"""Describing columns: completeness, uniqueness, skew, range and rare categories.
+"""Describing columns: completeness, uniqueness, skew, range and rare categories."""
 
-Operators on several columns take them *stacked*, as rows of ``column_ref`` and ``value``. One shuffle
-then serves all columns, and each is still scanned only once.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegate.functions.ratios import status, total
-from tablegate.functions.values import value_of
-from tablegate.layout import business_columns
-from tablegate.sources.tables import Tables, small_table, union_all
-
-
-def stack_columns(tables: Tables, refs: Iterable[str], *carried: Column) -> DataFrame:
-    """The columns named ``dataset.column`` as ``column_ref`` and ``value``, with NaN as null."""
-    parts = []
-    for ref in refs:
-        dataset, name = ref.split(".", 1)
-        rows = tables[dataset]
-        parts.append(rows.select(F.lit(ref).alias("column_ref"), value_of(rows, name).alias("value"), *carried))
-    return union_all(parts)
-
+from tablegate.operators.stacking import for_every_ref, list_columns, stack_columns, value_counts
+from tablegate.sources.tables import Tables, session_of, small_table, union_all
 
-def for_every_ref(figures: DataFrame, refs: Sequence[str], zero: Sequence[str]) -> DataFrame:
-    """Figures by ``column_ref``, plus a row with 0 in the columns ``zero`` for each column without values."""
-    wanted = small_table(figures.sparkSession, zip(refs), "column_ref string")
-    return wanted.join(figures, "column_ref", "left").fillna(0, list(zero))
+_PROFILE = """column_ref string, total_rows bigint, missing_rows bigint, distinct_values bigint, top_value_rows bigint,
+    min_number double, max_number double, min_time timestamp_ntz, max_time timestamp_ntz, max_length int"""
 
 
 def profile_columns(tables: Tables) -> DataFrame:
@@ -38,39 +20,14 @@ def profile_columns(tables: Tables) -> DataFrame:
     ``distinct_values`` and ``top_value_rows`` cover present values. The range is given as ``min_number`` and
     ``max_number``, as ``min_time`` and ``max_time``, or as ``max_length``, according to the column's type.
     """
-    columns = [(dataset, name) for dataset, rows in tables.items() for name in business_columns(rows)]
-    spark = next(iter(tables.values())).sparkSession
-    by_type: dict[str, list[DataFrame]] = {}
-    for index, (dataset, name) in enumerate(columns):
-        rows = tables[dataset]
-        family = _type_family(rows.schema[name].dataType)
-        by_type.setdefault(family, []).append(
-            rows.select(F.lit(index).alias("index"), value_of(rows, name).cast(family).alias("value"))
-        )
-
-    shape = """index int, total_rows bigint, missing_rows bigint, distinct_values bigint, top_value_rows bigint,
-        min_number double, max_number double, min_time timestamp_ntz, max_time timestamp_ntz, max_length int"""
-    profiles = union_all([small_table(spark, [], shape), *(_profile(union_all(parts)) for parts in by_type.values())])
-    names = [(index, *column) for index, column in enumerate(columns)]
-    named = small_table(spark, names, "index int, dataset string, column_name string").join(profiles, "index", "left")
-    return named.drop("index").fillna(0, ["total_rows", "missing_rows", "distinct_values", "top_value_rows"])
-
-
-def _type_family(data_type: T.DataType) -> str:
-    """A type that holds the values of several types without loss, so that their columns can be stacked."""
-    match data_type:
-        case T.IntegralType():
-            return "bigint"
-        case T.FloatType():
-            return "double"
-        case T.DateType():
-            return "timestamp_ntz"
-    return data_type.simpleString()
+    profiles = union_all([small_table(session_of(tables), [], _PROFILE), *map(_profile, value_counts(tables))])
+    named = list_columns(tables).join(profiles, "column_ref", "left").drop("column_ref", "position", "stored_type")
+    return named.fillna(0, ["total_rows", "missing_rows", "distinct_values", "top_value_rows"])
 
 
-def _profile(stacked: DataFrame) -> DataFrame:
+def _profile(counts: DataFrame) -> DataFrame:
     extremes = {"min": F.min("value"), "max": F.max("value")}
-    match stacked.schema["value"].dataType:
+    match counts.schema["value"].dataType:
         case T.NumericType():
             ranges = [figure.cast("double").alias(f"{end}_number") for end, figure in extremes.items()]
         case T.TimestampNTZType() | T.TimestampType():
@@ -79,9 +36,8 @@ def _profile(stacked: DataFrame) -> DataFrame:
             ranges = [F.max(F.length("value")).alias("max_length")]
         case _:
             ranges = []
-    rows, missing = F.col("count"), F.isnull("value")
-    per_value = stacked.groupBy("index", "value").count()
-    return per_value.groupBy("index").agg(
+    rows, missing = F.col("rows"), F.isnull("value")
+    return counts.groupBy("column_ref").agg(
         F.sum(rows).alias("total_rows"),
         F.sum(F.when(missing, rows)).alias("missing_rows"),
         F.count("value").alias("distinct_values"),

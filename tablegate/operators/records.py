@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.ratios import FAIL, PASS
 from tablegate.functions.times import wall_clock
+from tablegate.functions.values import plain_number
 from tablegate.operators.conditions import LAYOUT_KINDS
 from tablegate.rules import SEVERITIES, Kind
 
@@ -23,6 +24,8 @@ _FAILED_ROWS_LABELS = {
     Kind.FOREIGN_KEY: "orphan_rows",
     Kind.POSITIVE: "non_positive_rows",
     Kind.NOT_FUTURE: "future_or_invalid_rows",
+    Kind.RECENT: "overdue",
+    Kind.OUTLIER_RATE: "outlier_rows",
 }
 
 
@@ -37,23 +40,25 @@ class Run:
 def run_records(results: DataFrame, run: Run, duration_ms: float, samples: DataFrame) -> DataFrame:
     """Results of ``run_checks`` as ``RUN_SCHEMA``, followed by ``total_rows`` and the numeric ``observed``.
 
-    The checks ran as one job, so they share its duration. ``samples`` are the run's ``invalid_values``.
+    The checks ran as one job, so they share its duration. ``samples`` are the run's ``first_invalid_values``.
     """
     ranked = F.array_sort(F.collect_list(F.struct("sample_rank", "invalid_value")))
     listed = samples.groupBy("position").agg(F.to_json(ranked["invalid_value"]).alias("invalid_values"))
     kind = F.col("kind")
-    row_bounds = F.format_string("min=%s; max=%s", plain_number(F.col("min_value")), plain_number(F.col("max_value")))
+    lowest, highest = plain_number(F.col("min_value")), plain_number(F.col("max_value"))
+    row_bounds = F.format_string("min=%s; max=%s", lowest, highest)
     threshold = (
         F.when(kind.isin(Kind.DOMAIN, *LAYOUT_KINDS), F.col("allowed"))
         .when(kind == Kind.UNIQUE, "unique")
         .when(kind == Kind.ROW_COUNT, row_bounds)
-        .when(kind == Kind.COMPLETENESS, plain_number(F.col("min_value")))
+        .when(kind == Kind.COMPLETENESS, lowest)
+        .when(kind.isin(Kind.RECENT, Kind.OUTLIER_RATE), F.concat(F.lit("max="), highest))
         .otherwise("1.0")
     )
     detail = (
         F.when(kind == Kind.ROW_COUNT, row_bounds)
         .when(kind == Kind.DOMAIN, F.concat(F.lit("invalid_values="), F.coalesce("invalid_values", F.lit("[]"))))
-        .otherwise(failed_rows_detail())
+        .otherwise(_failed_rows_detail())
     )
     return results.join(listed, "position", "left").select(
         *_identity(run),
@@ -81,12 +86,7 @@ def audit_records(results: DataFrame, run: Run) -> DataFrame:
     )
 
 
-def plain_number(number: Column) -> Column:
-    """A number as text without an exponent or trailing zeros."""
-    return F.call_function("format_number", number, F.lit("0." + "#" * 18))
-
-
-def failed_rows_detail() -> Column:
+def _failed_rows_detail() -> Column:
     """A result's failed rows in the words of its kind, such as ``orphan_rows=15``."""
     labels = [F.when(F.col("kind") == kind, label) for kind, label in _FAILED_ROWS_LABELS.items()]
     return F.format_string("%s=%d", F.coalesce(*labels, F.lit("invalid_rows")), "failed_rows")

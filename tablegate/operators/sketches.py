@@ -1,13 +1,15 @@
 """Estimates from mergeable summaries of fixed size. Each takes one pass and shuffles only the summaries."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.times import day_of, month_of
-from tablegate.operators.profile import stack_columns
+from tablegate.functions.values import column, quoted, value_of
+from tablegate.operators.stacking import columns_by_dataset, stack_columns
+from tablegate.sources.sizes import for_sketching
 from tablegate.sources.tables import Tables, union_all
 
 # 2^14 registers give a standard error below 0.9%, in at most 16 KB per sketch.
@@ -16,21 +18,32 @@ _DISTINCT_SKETCH_BITS = 14
 DAILY_SKETCH_SCHEMA = "column_ref string, load_date date, total_rows bigint, null_rows bigint, sketch binary"
 
 
+def _summaries(tables: Tables, refs: Sequence[str], sketch: Callable[[str], str]) -> DataFrame:
+    """Per ``column_ref``: ``value_count`` and a SQL aggregate of its present values, in one scan per table."""
+    parts = []
+    for dataset, names in columns_by_dataset(refs).items():
+        rows = tables[dataset]
+        values = rows.select(*(value_of(rows, name).alias(name) for name in names))
+        summaries = [
+            F.struct(
+                F.lit(f"{dataset}.{name}").alias("column_ref"),
+                F.count(column(name)).alias("value_count"),
+                F.expr(f"{sketch(quoted(name))} FILTER (WHERE {quoted(name)} IS NOT NULL)").alias("summary"),
+            )
+            for name in names
+        ]
+        parts.append(for_sketching(values).agg(F.inline(F.array(*summaries))))
+    return union_all(parts)
+
+
 def estimated_percentiles(
-    tables: Tables, refs: Sequence[str], levels: Sequence[int], rank_error: float = 0.0005
+    tables: Tables, refs: Sequence[str], levels: Sequence[int], rank_error: float = 0.0002
 ) -> DataFrame:
     """Per column and level from 0 to 100, a value whose rank is within ``rank_error`` of that percentile."""
-    estimates = F.percentile_approx("value", [level / 100 for level in levels], math.ceil(1 / rank_error))
-    summaries = union_all(
-        stack_columns(tables, [ref]).agg(
-            F.lit(ref).alias("column_ref"),
-            F.count("value").alias("value_count"),
-            estimates.cast("array<double>").alias("estimates"),
-        )
-        for ref in refs
-    )
+    shares, accuracy = ", ".join(str(level / 100) for level in levels), math.ceil(1 / rank_error)
+    summaries = _summaries(tables, refs, lambda name: f"percentile_approx({name}, array({shares}), {accuracy})")
     per_level = summaries.select("*", F.posexplode(F.lit(list(levels))).alias("index", "percentile_level"))
-    return per_level.selectExpr("column_ref", "percentile_level", "value_count", "estimates[index] AS estimate")
+    return per_level.selectExpr("column_ref", "percentile_level", "value_count", "double(summary[index]) AS estimate")
 
 
 def heavy_values(tables: Tables, refs: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -40,17 +53,8 @@ def heavy_values(tables: Tables, refs: Sequence[str], share: float = 0.01) -> Da
     row order, and the cut is made midway between the two limits.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(30 / share)
-    summaries = union_all(
-        stack_columns(tables, [ref])
-        .dropna()
-        .agg(
-            F.lit(ref).alias("column_ref"),
-            F.count("*").alias("value_count"),
-            F.expr(f"approx_top_k(value, {reported}, {tracked})").alias("frequent"),
-        )
-        for ref in refs
-    )
-    candidates = summaries.select("*", F.inline("frequent").alias("key_value", "estimated_rows"))
+    summaries = _summaries(tables, refs, lambda name: f"approx_top_k({name}, {reported}, {tracked})")
+    candidates = summaries.select("*", F.inline("summary").alias("key_value", "estimated_rows"))
     heavy = candidates.where(F.col("estimated_rows") >= 0.75 * share * F.col("value_count"))
     return heavy.select("column_ref", "key_value", "value_count", "estimated_rows")
 

@@ -55,7 +55,7 @@ def corrupt_layer(spark: SparkSession, tables: Tables, folder: str, seed: int) -
 
     def corrupt(dataset: str) -> tuple[DataFrame, DataFrame]:
         wanted = standard_defects(dataset, tables)
-        log = materialize(defects.draw_targets(tables[dataset], "ingest_seq", wanted, seed))
+        log = defects.draw_targets(tables[dataset], "ingest_seq", wanted, seed)
         copy = store(defects.plant(tables[dataset], "ingest_seq", wanted, log, seed), f"{folder}/bronze_{dataset}")
         return copy, log.select("rule", "defect_no", F.lit(dataset).alias("dataset"), "ingest_seq", "detail")
 

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.layout import business_columns
 from tablegate.operators import scoring
-from tablegate.operators.fingerprint import fingerprint
+from tablegate.operators.fingerprint import fingerprints
 from tablegate.plans.drills.planting import corrupt_layer
 from tablegate.plans.gold.metrics import key_figures, store_summary
 from tablegate.plans.gold.repair import build_gold
 from tablegate.plans.validation.runs import audit_tables, layer_and_rules
 from tablegate.session import for_each, in_parallel
-from tablegate.sources.tables import held, union_all, write_csv
+from tablegate.sources.tables import held, write_csv
 from tablegate.sources.workspace import output_folder
 
 
@@ -39,12 +38,7 @@ def full_build_rehearsal(spark: SparkSession, data_dir: str, output_dir: str | N
         F.count_if(scoring.failed_critically()).alias("critical_failures"),
         scoring.pass_rate().alias("audit_pass_rate"),
     )
-    digests = union_all(
-        fingerprint(rows.select(business_columns(rows))).select(
-            F.lit(dataset).alias("dataset"), F.col("digest").alias("gold_digest")
-        )
-        for dataset, rows in gold.items()
-    )
+    digests = fingerprints(gold, "dataset").selectExpr("dataset", "digest AS gold_digest")
     report = ledger
     for part in (planted, audited, digests):
         report = report.join(part, "dataset", "left")

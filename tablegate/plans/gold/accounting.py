@@ -7,12 +7,16 @@ from tablegate import rules, shop
 from tablegate.functions.ratios import total
 from tablegate.functions.times import month_of
 from tablegate.functions.values import value_of
+from tablegate.layout import business_columns
 from tablegate.operators.checks import check
+from tablegate.operators.differences import table_differences
 from tablegate.operators.duplicates import mark_superseded
+from tablegate.operators.fingerprint import fingerprints
 from tablegate.operators.joins import mark_orphans
 from tablegate.operators.repair import log_entries, log_entry
-from tablegate.plans.gold.repair import ORDER_FIXES, PAYMENT_FIXES, gold_orders, gold_payments
-from tablegate.sources.tables import Tables
+from tablegate.plans.gold.repair import FIXES, gold_table
+from tablegate.session import for_each
+from tablegate.sources.tables import Tables, read_layer, union_all
 from tablegate.sources.workspace import materialize
 
 
@@ -26,14 +30,14 @@ def repair_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of every order and payment row that the repair drops, and every value that it replaces."""
     bronze = shop.bronze_layer(spark, data_dir, "orders", "payments", "customers")
     orders = _judged_orders(bronze)
-    payments = mark_orphans(bronze["payments"], ["order_id"], gold_orders(bronze))
+    payments = mark_orphans(bronze["payments"], ["order_id"], gold_table("orders", bronze))
     as_duplicate, as_orphan = (F.array(log_entry(action)) for action in ("drop_duplicate", "drop_orphan"))
     order_entries = (
         F.when(F.col("superseded"), as_duplicate)
         .when(F.col("orphan"), as_orphan)
-        .otherwise(log_entries(orders, ORDER_FIXES))
+        .otherwise(log_entries(orders, FIXES["orders"]))
     )
-    payment_entries = F.when(F.col("orphan"), as_orphan).otherwise(log_entries(payments, PAYMENT_FIXES))
+    payment_entries = F.when(F.col("orphan"), as_orphan).otherwise(log_entries(payments, FIXES["payments"]))
     return _log("orders", orders, order_entries).union(_log("payments", payments, payment_entries)).distinct()
 
 
@@ -75,9 +79,9 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many child rows find their parent in each relationship, before and after the repair."""
     bronze = shop.bronze_layer(spark, data_dir)
-    orders = materialize(gold_orders(bronze).select("order_id", "customer_id", "product_id"))
+    orders = materialize(gold_table("orders", bronze).select("order_id", "customer_id", "product_id"))
     # The repair leaves the keys of the other tables alone, so both layers share one scan of them.
-    tables = {**bronze, "gold_orders": orders, "gold_payments": gold_payments(bronze, orders)}
+    tables = {**bronze, "gold_orders": orders, "gold_payments": gold_table("payments", bronze, orders)}
 
     def table(layer: str, dataset: str) -> str:
         return f"{layer}_{dataset}" if f"{layer}_{dataset}" in tables else dataset
@@ -94,3 +98,36 @@ def reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_rows - failed_rows AS matched_rows",
         "try_divide(total_rows - failed_rows, total_rows) AS coverage",
     )
+
+
+def _gold_layer(spark: SparkSession, bronze: Tables, gold_dir: str | None) -> Tables:
+    if gold_dir:
+        return read_layer(spark, gold_dir, "gold", bronze)
+    orders = materialize(gold_table("orders", bronze))
+    return for_each(spark, bronze, lambda name: orders if name == "orders" else gold_table(name, bronze, orders))
+
+
+def layer_fingerprints(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """The rows and content digest of each dataset in bronze and in gold, to compare builds without moving data.
+
+    Gold is the stored layer in ``gold_dir`` or, without one, a fresh repair.
+    """
+    bronze = shop.bronze_layer(spark, data_dir)
+    raw = fingerprints(bronze, "dataset").toDF("dataset", "bronze_rows", "bronze_digest")
+    repaired = fingerprints(_gold_layer(spark, bronze, gold_dir), "dataset").toDF("dataset", "gold_rows", "gold_digest")
+    return raw.join(repaired, "dataset").withColumn("unchanged", F.col("bronze_digest") == F.col("gold_digest"))
+
+
+def layer_differences(spark: SparkSession, data_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Compare gold with bronze row by row, without knowing the repair, to show that it touched nothing else.
+
+    Gold is the stored layer in ``gold_dir`` or, without one, a fresh repair.
+    """
+    bronze = shop.bronze_layer(spark, data_dir)
+    gold = _gold_layer(spark, bronze, gold_dir)
+
+    def compare(dataset: str) -> DataFrame:
+        found = table_differences(bronze[dataset], gold[dataset], "ingest_seq", business_columns(bronze[dataset]))
+        return found.select(F.lit(dataset).alias("dataset"), "*")
+
+    return union_all(for_each(spark, bronze, compare).values())

@@ -10,7 +10,8 @@ FROM (
     FROM {{repair_products}}
     UNION ALL
     SELECT 'orders', (SELECT count(*) FROM bronze_orders), (SELECT count(*) FROM {{order_versions}} WHERE NOT is_first),
-        count(*), (SELECT count(*) FROM ({{repair_orders}} EXCEPT ALL SELECT * EXCLUDE (ingested_at) FROM bronze_orders))
+        count(*), (SELECT count(*)
+            FROM ({{repair_orders}} EXCEPT ALL SELECT * EXCLUDE (ingested_at) FROM bronze_orders))
     FROM {{repair_orders}}
     UNION ALL
     SELECT 'payments', (SELECT count(*) FROM bronze_payments), 0, count(*),

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.functions.ratios import total
 from tablegate.functions.values import finite, value_of
-from tablegate.operators.profile import for_every_ref
 from tablegate.operators.quantiles import distribution, quantiles
 from tablegate.operators.references import add_dimension
-from tablegate.plans.gold.repair import gold_orders, gold_payments
+from tablegate.operators.stacking import for_every_ref
+from tablegate.plans.gold.repair import gold_table
 from tablegate.sources.tables import Tables, union_all
 from tablegate.sources.workspace import materialize, output_folder
 
@@ -48,14 +48,14 @@ def store_summary(summary: DataFrame, output_dir: str) -> DataFrame:
 def build_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the build's closing summary: gold row counts and the key business figures."""
     bronze = shop.bronze_layer(spark, data_dir, "customers", "orders", "payments", "events")
-    orders = materialize(gold_orders(bronze).select("order_id", "order_status", "order_amount"))
-    return store_summary(key_figures(bronze, orders, gold_payments(bronze, orders)), output_folder(spark, output_dir))
+    orders = materialize(gold_table("orders", bronze).select("order_id", "order_status", "order_amount"))
+    return store_summary(key_figures(bronze, orders, gold_table("payments", bronze, orders)), output_folder(spark, output_dir))
 
 
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact mean, median and upper percentiles of the finite amounts and quantities of gold orders."""
     columns = ["order_amount", "quantity"]
-    orders = gold_orders(shop.bronze_layer(spark, data_dir, "orders", "customers"))
+    orders = gold_table("orders", shop.bronze_layer(spark, data_dir, "orders", "customers"))
     values = distribution(orders.unpivot([], columns, "column_ref", "value"), finite(F.col("value")), ["column_ref"])
     means = values.groupBy("column_ref").agg(
         F.sum("frequency").alias("value_count"), F.expr("sum(value * frequency) / sum(frequency) AS mean_value")
@@ -67,7 +67,7 @@ def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar quarter's share of the gold orders."""
-    orders = gold_orders(shop.bronze_layer(spark, data_dir, "orders", "customers"))
+    orders = gold_table("orders", shop.bronze_layer(spark, data_dir, "orders", "customers"))
     label = F.coalesce(F.date_format("quarter", "yyyy-'Q'Q"), F.lit("undated"))
     quarters = orders.groupBy(F.trunc("order_date", "quarter").alias("quarter")).count()
     share = F.col("count") / quarters.agg(F.sum("count")).scalar()
@@ -82,7 +82,7 @@ def gold_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("payments"), F.count_if(F.col("payment_status") == "approved").alias("approved")
     )
     # Payments are joined first, while the orders are still partitioned by their id.
-    orders = gold_orders(bronze).join(paid, "order_id", "left")
+    orders = gold_table("orders", bronze).join(paid, "order_id", "left")
     for dataset, attribute in zip(("customers", "products"), segment):
         orders = add_dimension(orders, bronze[dataset], shop.KEYS[dataset], [attribute], source=bronze["orders"])
     amount = value_of(orders, "order_amount").alias("amount")

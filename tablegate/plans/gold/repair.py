@@ -4,7 +4,7 @@ Values are mended in place. Only orders lose repeated ids. Orders of unknown cus
 payments go with their orders. Outliers stay, and so do events, even if their order is gone.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,14 +18,17 @@ from tablegate.session import for_each, in_parallel
 from tablegate.sources.tables import Tables, small_table, store, write_csv
 from tablegate.sources.workspace import output_folder
 
-CUSTOMER_FIXES = (repair.fill_missing("state", "NA"),)
-ORDER_FIXES = (
-    repair.fill_missing("channel", "unknown"),
-    repair.reset_outside("order_status", shop.ORDER_STATUSES, "pending", action="reset_status"),
-    repair.raise_to("quantity", 1),
-)
-PAYMENT_FIXES = (repair.reset_outside("payment_method", shop.PAYMENT_METHODS, "wallet", action="reset_method"),)
-EVENT_FIXES = (repair.cap_time("event_timestamp", shop.PERIOD_END),)
+# The fixed repairs of each dataset. That of the products depends on their prices.
+FIXES = {
+    "customers": (repair.fill_missing("state", "NA"),),
+    "orders": (
+        repair.fill_missing("channel", "unknown"),
+        repair.reset_outside("order_status", shop.ORDER_STATUSES, "pending", action="reset_status"),
+        repair.raise_to("quantity", 1),
+    ),
+    "payments": (repair.reset_outside("payment_method", shop.PAYMENT_METHODS, "wallet", action="reset_method"),),
+    "events": (repair.cap_time("event_timestamp", shop.PERIOD_END),),
+}
 
 
 class GoldTable(NamedTuple):
@@ -36,55 +39,48 @@ class GoldTable(NamedTuple):
     changed_rows: int
 
 
-def first_orders(bronze: Tables) -> DataFrame:
-    """The first version of each order, unmended, with ``orphan`` true if its customer is unknown."""
-    firsts = keep_first(bronze["orders"], ["order_id"])
-    return mark_orphans(firsts, ["customer_id"], bronze["customers"], source=bronze["orders"])
+def _fixes(dataset: str, raw: DataFrame) -> Sequence[repair.Fix]:
+    if dataset == "products":
+        return [repair.fill_with_median(raw, "unit_price")]
+    return FIXES[dataset]
 
 
-def gold_orders(bronze: Tables) -> DataFrame:
-    """The repaired orders. A later version never takes the place of a first one that is dropped."""
-    return _without_orphans(repair.apply_fixes(first_orders(bronze), ORDER_FIXES))
-
-
-def gold_payments(bronze: Tables, orders: DataFrame) -> DataFrame:
-    """The repaired payments of the given gold ``orders``."""
-    return _without_orphans(repair.apply_fixes(mark_orphans(bronze["payments"], ["order_id"], orders), PAYMENT_FIXES))
+def _screened(dataset: str, bronze: Tables, orders: DataFrame | None) -> DataFrame:
+    """The unmended candidates for a gold table, with ``orphan`` true for those that must go.
 
+    A later version of an order never takes the place of a first one that is an orphan.
+    """
+    raw = bronze[dataset]
+    if dataset == "orders":
+        return mark_orphans(keep_first(raw, ["order_id"]), ["customer_id"], bronze["customers"], source=raw)
+    if dataset == "payments":
+        return mark_orphans(raw, ["order_id"], gold_table("orders", bronze) if orders is None else orders)
+    return raw.withColumn("orphan", F.lit(False))
 
-def _product_fixes(products: DataFrame) -> list[repair.Fix]:
-    return [repair.fill_with_median(products, "unit_price")]
 
+def gold_table(dataset: str, bronze: Tables, orders: DataFrame | None = None, flag: str | None = None) -> DataFrame:
+    """The repaired rows of a dataset. The column ``flag``, if named, is true where a value was put in.
 
-def _without_orphans(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT orphan").drop("orphan")
+    Payments need the gold ``orders``; pass them if they are at hand.
+    """
+    kept = _screened(dataset, bronze, orders).where("NOT orphan").drop("orphan")
+    return repair.apply_fixes(kept, _fixes(dataset, bronze[dataset]), flag)
 
 
 def write_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> dict[str, GoldTable]:
     """Replace the five tables ``gold_<dataset>``. The counts are taken while writing, at no extra pass."""
-    written = {}
-
-    def write(dataset: str, rows: DataFrame, fixes) -> DataFrame:
-        marked = rows if "orphan" in rows.columns else rows.withColumn("orphan", F.lit(False))
-        seen = Observation()
-        mended = repair.apply_fixes(marked, fixes, flag="changed").observe(
-            seen, F.expr("count_if(orphan) AS orphan_rows"), F.expr("count_if(changed AND NOT orphan) AS changed_rows")
-        )
-        stored = store(_without_orphans(mended).drop("changed"), f"{output_dir}/gold_{dataset}")
-        written[dataset] = GoldTable(stored, **seen.get)
-        return stored
-
-    def orders_then_payments() -> DataFrame:
-        orders = write("orders", first_orders(bronze), ORDER_FIXES)
-        return write("payments", mark_orphans(bronze["payments"], ["order_id"], orders), PAYMENT_FIXES)
-
-    steps: list[Callable[[], DataFrame]] = [
-        orders_then_payments,
-        lambda: write("events", bronze["events"], EVENT_FIXES),
-        lambda: write("customers", bronze["customers"], CUSTOMER_FIXES),
-        lambda: write("products", bronze["products"], _product_fixes(bronze["products"])),
-    ]
-    in_parallel(spark, *steps)
+    written: dict[str, GoldTable] = {}
+
+    def write_in_order(datasets: Sequence[str]) -> None:
+        for dataset in datasets:
+            orders = written["orders"].rows if dataset == "payments" else None
+            mended = repair.apply_fixes(_screened(dataset, bronze, orders), _fixes(dataset, bronze[dataset]), "changed")
+            seen = Observation()
+            counts = F.expr("count_if(orphan) AS orphan_rows"), F.expr("count_if(changed AND NOT orphan) AS changed_rows")
+            kept = mended.observe(seen, *counts).where("NOT orphan").drop("orphan", "changed")
+            written[dataset] = GoldTable(store(kept, f"{output_dir}/gold_{dataset}"), **seen.get)
+
+    for_each(spark, [("orders", "payments"), ("events",), ("customers",), ("products",)], write_in_order)
     return {dataset: written[dataset] for dataset in shop.DATASETS}
 
 
@@ -116,24 +112,24 @@ def build_gold_layer(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def repair_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold customers: a null state becomes ``NA``."""
-    return repair.apply_fixes(shop.bronze(spark, data_dir, "customers"), CUSTOMER_FIXES).drop("ingested_at")
+    return gold_table("customers", shop.bronze_layer(spark, data_dir, "customers")).drop("ingested_at")
 
 
 def repair_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold products: a missing price becomes the exact median of the catalog."""
-    products = shop.bronze(spark, data_dir, "products")
-    return repair.apply_fixes(products, _product_fixes(products), flag="price_filled").drop("ingested_at")
+    bronze = shop.bronze_layer(spark, data_dir, "products")
+    return gold_table("products", bronze, flag="price_filled").drop("ingested_at")
 
 
 def repair_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold orders: first version kept, values mended, orders of unknown customers dropped."""
-    return gold_orders(shop.bronze_layer(spark, data_dir, "orders", "customers")).drop("ingested_at")
+    return gold_table("orders", shop.bronze_layer(spark, data_dir, "orders", "customers")).drop("ingested_at")
 
 
 def repair_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold payments: methods mended, payments of dropped or unknown orders dropped."""
     bronze = shop.bronze_layer(spark, data_dir, "payments", "orders", "customers")
-    return gold_payments(bronze, gold_orders(bronze)).drop("ingested_at")
+    return gold_table("payments", bronze).drop("ingested_at")
 
 
 def repair_events(spark: SparkSession, data_dir: str, clear_links: bool = False) -> DataFrame:
@@ -142,6 +138,6 @@ def repair_events(spark: SparkSession, data_dir: str, clear_links: bool = False)
     With ``clear_links`` such a link is also set to null.
     """
     bronze = shop.bronze_layer(spark, data_dir, "events", "orders", "customers")
-    marked = mark_orphans(bronze["events"], ["order_id"], gold_orders(bronze), flag="dangling_order", optional=True)
-    events = repair.apply_fixes(marked, EVENT_FIXES).drop("ingested_at")
+    mended = gold_table("events", bronze).drop("ingested_at")
+    events = mark_orphans(mended, ["order_id"], gold_table("orders", bronze), flag="dangling_order", optional=True)
     return events.withColumn("order_id", F.expr("if(dangling_order, null, order_id)")) if clear_links else events

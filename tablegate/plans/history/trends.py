@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.parsing import matching
 from tablegate.functions.ratios import total
-from tablegate.functions.times import day_of
+from tablegate.functions.times import day_of, whole_seconds
 from tablegate.operators import scoring
 from tablegate.operators.timeline import incidents, timed_results
 from tablegate.rules import CRITICAL, WARNING
@@ -69,3 +69,24 @@ def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
             total("recovered").alias("recoveries"),
         )
     )
+
+
+def rule_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each rule has behaved over all runs, to find those that crash, flap or stay broken for long."""
+    rule = ["dataset", "rule"]
+    history = RunHistory(spark, data_dir).read().withColumn("crashed", F.col("observed_value") == "exception")
+    results = timed_results(history, "failed_rows", "crashed", "duration_ms")
+    totals = results.groupBy(*rule).agg(
+        F.count("*").alias("checks"),
+        F.avg(scoring.failed().cast("int")).alias("failure_rate"),
+        F.count_if("crashed").alias("crashes"),
+        F.avg("duration_ms").alias("mean_duration_ms"),
+    )
+    to_recovery = whole_seconds(F.col("start.run_time"), F.col("recovery.run_time"))
+    series = incidents(results).groupBy(*rule)
+    episodes = series.agg(
+        F.count("*").alias("incidents"),
+        F.max("failed_runs").alias("longest_incident"),
+        (F.avg(to_recovery) / 3600).alias("mean_hours_to_recovery"),
+    )
+    return totals.join(episodes, rule, "left").fillna(0, ["incidents", "longest_incident"])

@@ -13,6 +13,7 @@ second_sweep AS (
     FROM (FROM links SEMI JOIN remaining USING (dataset, ingest_seq)) l
     ANTI JOIN remaining p ON p.dataset = l.parent_dataset AND p.key_value::VARCHAR = l.parent_key
 )
-SELECT dataset, ingest_seq, key_value, removal_round, string_agg(column_name, ',' ORDER BY column_name) AS broken_columns
+SELECT dataset, ingest_seq, key_value, removal_round,
+    string_agg(column_name, ',' ORDER BY column_name) AS broken_columns
 FROM (SELECT *, 1 AS removal_round FROM first_sweep UNION ALL SELECT *, 2 FROM second_sweep)
 GROUP BY ALL

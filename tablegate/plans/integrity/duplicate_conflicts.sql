@@ -1,6 +1,7 @@
 WITH loads AS {{bronze_loads}},
 repeated AS (
-    SELECT dataset, key_value, count(*) AS row_count, count(DISTINCT ingest_seq) AS log_entries, min(ingest_seq) AS first_seq
+    SELECT dataset, key_value, count(*) AS row_count, count(DISTINCT ingest_seq) AS log_entries,
+        min(ingest_seq) AS first_seq
     FROM loads
     WHERE key_value IS NOT NULL
     GROUP BY ALL

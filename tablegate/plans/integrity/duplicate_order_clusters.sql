@@ -1,5 +1,6 @@
 WITH RECURSIVE versions AS (
-    SELECT DISTINCT order_id, customer_id, product_id, order_date, if(isnan(order_amount), NULL, order_amount) AS amount FROM bronze_orders
+    SELECT DISTINCT order_id, customer_id, product_id, order_date,
+        if(isnan(order_amount), NULL, order_amount) AS amount FROM bronze_orders
 ),
 links AS (
     SELECT DISTINCT a.order_id AS near, b.order_id AS far

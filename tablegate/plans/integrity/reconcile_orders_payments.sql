@@ -1,5 +1,6 @@
 WITH first_payments AS (
-    FROM bronze_payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY ingest_seq) = 1 AND order_id IS NOT NULL
+    FROM bronze_payments QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY ingest_seq) = 1
+        AND order_id IS NOT NULL
 ),
 pairs AS (
     SELECT order_id, o.ingest_seq AS order_seq, p.ingest_seq AS payment_seq,

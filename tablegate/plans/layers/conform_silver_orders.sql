@@ -21,7 +21,8 @@ cells AS MATERIALIZED (
 judged AS (
     SELECT ingest_seq, map(list(column_name), list(cell)) AS typed,
         coalesce(string_agg(column_name, ',' ORDER BY column_name) FILTER (
-            wrongly_missing OR unaccepted OR out_of_bounds OR (text IS NOT NULL AND cell IS NULL)), '') AS failed_columns
+            wrongly_missing OR unaccepted OR out_of_bounds OR (text IS NOT NULL AND cell IS NULL)), '')
+                AS failed_columns
     FROM {{value_faults}}
     GROUP BY row_no, ingest_seq
 )

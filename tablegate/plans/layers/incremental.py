@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.functions.times import wall_clock
 from tablegate.functions.values import holds
+from tablegate.operators.joins import lookup
 from tablegate.operators.repair import apply_fixes
-from tablegate.plans.gold.repair import CUSTOMER_FIXES
-from tablegate.session import in_parallel
+from tablegate.plans.gold.repair import FIXES
 from tablegate.sources.merged import MergedTable, id_range
-from tablegate.sources.tables import clustered, read_like, replace_partitions, union_all, write_table
-from tablegate.sources.workspace import output_folder
+from tablegate.sources.tables import clustered, read_like, replace_partitions, store, write_table
+from tablegate.sources.workspace import materialize, output_folder
 
 
 def _on_days(name: str, days: list[date | None]) -> Column:
@@ -38,13 +38,17 @@ def refresh_late_partitions(
     path = f"{output_folder(spark, output_dir)}/orders_by_date"
     orders = shop.bronze(spark, data_dir, "orders")
     is_earlier = F.col("ingested_at") < wall_clock(loaded_until)
-    write_table(orders.where(is_earlier), path, ["order_date"])
+    first_write = store(orders.where(is_earlier), path, ["order_date"])
+    before = materialize(first_write.groupBy("order_date").agg(F.count("*").alias("rows_before")))
     days = refresh_days(orders, orders.where(~is_earlier), path, "order_date")
 
-    stages = {"rows_before": orders.where(is_earlier), "rows_after": read_like(orders, path)}
-    both = union_all(rows.select("order_date", F.lit(True).alias(stage)) for stage, rows in stages.items())
-    counts = both.groupBy("order_date").agg(*(F.count(stage).alias(stage) for stage in stages))
-    return counts.withColumn("replaced", holds(_on_days("order_date", days)))
+    after = read_like(orders, path).groupBy("order_date").agg(F.count("*").alias("rows_after"))
+    return lookup(after, before, ["order_date"], null_matches=True).select(
+        "order_date",
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+        "rows_after",
+        holds(_on_days("order_date", days)).alias("replaced"),
+    )
 
 
 def customer_dimension(spark: SparkSession, folder: str) -> MergedTable:
@@ -66,7 +70,7 @@ def merge_customers(spark: SparkSession, customers: DataFrame, folder: str) -> i
     dimension = customer_dimension(spark, folder)
     load = dimension.next_number()
     write_table(customers.where("customer_id IS NULL"), f"{folder}/quarantine_current_customers/load={load}")
-    arrivals = apply_fixes(customers.where("customer_id IS NOT NULL"), CUSTOMER_FIXES).drop("ingested_at")
+    arrivals = apply_fixes(customers.where("customer_id IS NOT NULL"), FIXES["customers"]).drop("ingested_at")
     dimension.merge(arrivals.withColumns({"changed_by_load": F.lit(load), "created_by_load": F.lit(load)}), load)
     return load
 

@@ -14,8 +14,9 @@ from tablegate.operators.fingerprint import fingerprint
 from tablegate.operators.joins import drop_orphans
 from tablegate.session import for_each, in_parallel
 from tablegate.sources.config import load_catalog, load_contracts
+from tablegate.sources.contract_files import read_contract_files
 from tablegate.sources.files import StoragePath
-from tablegate.sources.tables import Tables, read_layer, read_like, table_path, union_all, write_table
+from tablegate.sources.tables import Tables, dataset_path, read_layer, read_like, union_all, write_table
 from tablegate.sources.workspace import output_folder
 
 
@@ -66,7 +67,7 @@ class _Refresh:
 
 def _input_version(spark: SparkSession, data_dir: str, contracts: Contracts) -> str:
     """A digest that changes with the contracts and with any bronze file. Only the file listing is read."""
-    paths = [table_path(spark, data_dir, f"bronze_{dataset}") for dataset in contracts]
+    paths = [dataset_path(spark, data_dir, "bronze", dataset) for dataset in contracts]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     listing = fingerprint(files.select("path", "length", "modificationTime")).first()["digest"]
     return hashlib.sha256(f"{listing}{contracts}".encode()).hexdigest()[:16]
@@ -81,7 +82,7 @@ def refresh_layers(
     all resolve. Tables that were already built from the same inputs are kept, so a restart after a stop
     builds only the remaining ones.
     """
-    contracts = {dataset: contracts.get(dataset, Contract(dataset, ())) for dataset in catalog}
+    contracts = {dataset: contracts.get(dataset, Contract(dataset)) for dataset in catalog}
     stages = parents_first(contracts)
     if unknown := {dataset for stage in stages for dataset in stage} - set(catalog):
         raise ValueError(f"contracts refer to datasets that the catalog lacks: {sorted(unknown)}")
@@ -113,9 +114,16 @@ def refresh_layers(
     )
 
 
-def refresh_all_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry all datasets through silver and gold by the stored contracts and catalog, resuming after a stop."""
-    contracts, catalog = in_parallel(
-        spark, lambda: load_contracts(spark, data_dir), lambda: load_catalog(spark, data_dir)
-    )
+def refresh_all_layers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, contracts_dir: str | None = None
+) -> DataFrame:
+    """Carry all datasets through silver and gold as their contracts say, resuming after a stop.
+
+    Contracts and catalog are the tables in ``data_dir``, or the YAML files in ``contracts_dir``.
+    """
+    if contracts_dir:
+        files = read_contract_files(contracts_dir)
+        contracts, catalog = files.contracts, files.catalog
+    else:
+        contracts, catalog = load_contracts(spark, data_dir), load_catalog(spark, data_dir)
     return refresh_layers(spark, data_dir, output_folder(spark, output_dir), contracts, catalog)

@@ -18,31 +18,41 @@ from tablegate.sources.workspace import materialize
 _ENTERED_COLUMNS = ("product_id", "quantity", "unit_price_at_order", "discount_rate", "shipping_amount", "order_amount")
 
 
-def _entry_features(usual_log_price: Column) -> list[Column]:
+def _entry_features(usual_log_price: Column) -> dict[str, Column]:
     """What a typing error disturbs, on log scales. Each is null where its inputs are missing."""
     due = F.expr("quantity * unit_price_at_order * (1 - discount_rate) + shipping_amount")
-    return [
-        safe_log(F.col("unit_price_at_order")) - usual_log_price,
-        signed_log(F.col("order_amount")) - signed_log(due),
-        signed_log(F.col("quantity")),
-        signed_log(F.col("discount_rate")),
-        signed_log(F.col("shipping_amount")),
+    return {
+        "price_gap": safe_log(F.col("unit_price_at_order")) - usual_log_price,
+        "amount_gap": signed_log(F.col("order_amount")) - signed_log(due),
+        "quantity": signed_log(F.col("quantity")),
+        "discount": signed_log(F.col("discount_rate")),
+        "shipping": signed_log(F.col("shipping_amount")),
+    }
+
+
+def _risk_features() -> list[Column]:
+    """Sizes without their sign, each up to a limit beyond which a larger one is no more telling; 0 if missing."""
+    entry = _entry_features(safe_log(F.col("unit_price")))
+    limited = [
+        (entry["price_gap"], 0.7),
+        (entry["amount_gap"], 0.7),
+        (entry["discount"], 0.7),
+        (entry["quantity"], 5),
+        (entry["shipping"], 5),
+        (finite(F.col("quantity")).cast("double"), 30),
+        (finite(F.col("shipping_amount")), 100),
     ]
+    return [F.least(F.coalesce(F.abs(size), F.lit(0)), F.lit(limit)) for size, limit in limited]
 
 
 def learned_defect_classifier(spark: SparkSession, data_dir: str, train_until: str = "2025-10-01") -> DataFrame:
     """Rank all orders by their risk of a wrong entry, learned from the hand verdicts before ``train_until``."""
-    tables = shop.bronze_layer(spark, data_dir, "orders", "products")
-    firsts = first_versions(tables["orders"], "order_id").select("order_id", "ingest_seq", *_ENTERED_COLUMNS)
-    orders = materialize(add_dimension(firsts, tables["products"], "product_id", ["unit_price"], source=tables["orders"]))
+    raw = shop.bronze_layer(spark, data_dir, "orders", "products")
+    firsts = first_versions(raw["orders"], "order_id").select("order_id", "ingest_seq", *_ENTERED_COLUMNS)
+    orders = materialize(add_dimension(firsts, raw["products"], "product_id", ["unit_price"], source=raw["orders"]))
     reviews = read_table(spark, data_dir, "order_reviews").where(F.col("reviewed_at") < wall_clock(train_until))
-
-    # An error in either direction is an error, and beyond a point a larger one is no more certain.
-    sizes = [clamp(F.abs(feature), 0, 5) for feature in _entry_features(safe_log(F.col("unit_price")))]
-    sizes[0], sizes[1], sizes[3] = (clamp(size, 0, 0.7) for size in (sizes[0], sizes[1], sizes[3]))
-    sizes += [clamp(finite(F.col("quantity")), 0, 30), clamp(finite(F.col("shipping_amount")), 0, 100)]
-    features = [F.coalesce(size, F.lit(0)) for size in sizes]
-    risk = models.fit_logistic(lookup(reviews, orders, ["order_id"], how="inner"), features, F.col("is_defective"))
+    examples = lookup(reviews, orders, ["order_id"], how="inner")
+    risk = models.fit_logistic(examples, _risk_features(), F.col("is_defective"))
     return orders.select("order_id", "ingest_seq", risk.alias("risk")).withColumn("flagged", F.col("risk") >= 0.5)
 
 
@@ -55,7 +65,7 @@ def learned_order_anomalies(spark: SparkSession, data_dir: str, flagged_percent:
     orders = materialize(first_versions(raw, "order_id").select("order_id", *_ENTERED_COLUMNS))
     usual_price = models.log_quantiles(safe_log(F.col("unit_price_at_order")), 0.5).alias("usual_price")
     priced = lookup(orders, materialize(orders.groupBy("product_id").agg(usual_price)), ["product_id"])
-    surprise = models.fit_surprise(priced, _entry_features(F.col("usual_price")))
+    surprise = models.fit_surprise(priced, list(_entry_features(F.col("usual_price")).values()))
 
     scored = priced.select("order_id", surprise.alias("anomaly_score"), F.lit(1).alias("orders"))
     ranked = running_totals(scored, [], [F.desc("anomaly_score"), "order_id"], ["orders"])

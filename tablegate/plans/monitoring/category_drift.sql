@@ -7,7 +7,8 @@ WITH shares AS (
     GROUP BY column_ref, month_start, cell
 ),
 earlier AS (
-    SELECT column_ref, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, category, share AS share_before FROM shares
+    SELECT column_ref, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, category, share AS share_before
+    FROM shares
 )
 SELECT column_ref, month_start, sum(rows)::BIGINT AS row_count, count(*) - count(share_before) AS new_categories,
     sum(abs(coalesce(share, 0) - coalesce(share_before, 0))) / 2 AS distance

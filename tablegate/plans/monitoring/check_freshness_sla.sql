@@ -1,6 +1,7 @@
 WITH checks AS (
     SELECT dataset, 60 * (cadence_minutes + sla_minutes) AS allowed,
-        unnest(generate_series(TIMESTAMP '2025-01-01 23:59:59', TIMESTAMP '2025-12-31 23:59:59', INTERVAL 1 DAY)) AS moment
+        unnest(generate_series(TIMESTAMP '2025-01-01 23:59:59', TIMESTAMP '2025-12-31 23:59:59', INTERVAL 1 DAY))
+            AS moment
     FROM dataset_catalog
 )
 SELECT c.dataset, moment::DATE AS check_date, ingested_at AS newest_load,

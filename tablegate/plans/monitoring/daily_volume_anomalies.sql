@@ -9,7 +9,8 @@ calendar AS (
     FROM counted
     GROUP BY dataset
 ),
-days AS (SELECT dataset, load_date, coalesce(rows, 0) AS row_count FROM calendar LEFT JOIN counted USING (dataset, load_date))
+days AS (SELECT dataset, load_date, coalesce(rows, 0) AS row_count
+    FROM calendar LEFT JOIN counted USING (dataset, load_date))
 SELECT *, CASE WHEN baseline IS NULL THEN 'no_baseline' WHEN row_count < baseline / 2 THEN 'low'
     WHEN row_count > baseline * 2 THEN 'high' ELSE 'ok' END AS verdict
 FROM (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.functions.times import day_of
 from tablegate.operators.drift import category_shift, numeric_shift
-from tablegate.operators.profile import stack_columns
+from tablegate.operators.stacking import stack_columns
 
 CODED_COLUMNS = (
     "orders.channel",

@@ -3,20 +3,34 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablegate import shop
+from tablegate.functions.times import whole_seconds
 from tablegate.operators import arrivals
 from tablegate.sources.config import load_catalog
+from tablegate.sources.tables import Tables
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> tuple[Tables, dict[str, int]]:
+    """The catalog's raw tables, and for each the seconds that may pass between two loads."""
+    catalog = load_catalog(spark, data_dir)
+    allowed = {dataset: 60 * entry.overdue_after_minutes for dataset, entry in catalog.items()}
+    return shop.bronze_layer(spark, data_dir, *catalog), allowed
 
 
 def check_freshness_sla(
     spark: SparkSession, data_dir: str, first_day: str = shop.PERIOD_START, last_day: str = shop.PERIOD_END
 ) -> DataFrame:
     """Tell for the end of every day whether each dataset's next load was overdue by its catalog entry."""
-    catalog = load_catalog(spark, data_dir)
-    allowed = {dataset: 60 * (entry.cadence_minutes + entry.sla_minutes) for dataset, entry in catalog.items()}
     first, last = (datetime.fromisoformat(day).date() for day in (first_day, last_day))
-    return arrivals.freshness_by_day(shop.bronze_layer(spark, data_dir, *catalog), allowed, first, last)
+    return arrivals.freshness_by_day(*_feeds(spark, data_dir), first, last)
+
+
+def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every pause in a feed that broke its service level, also those that were over by the end of the day."""
+    minutes = F.floor(whole_seconds(F.col("silent_from"), F.col("resumed_at")) / 60)
+    return arrivals.outages(*_feeds(spark, data_dir)).withColumn("silent_minutes", minutes)
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ outcomes (column_ref, check_name, broken) AS (
 ),
 checks AS (
     SELECT column_ref, is_key, unnest([
-        if(is_nullable, NULL, 'not_null'), if(is_key, 'unique', NULL), if(accepted_values IS NULL, NULL, 'accepted_values'),
+        if(is_nullable, NULL, 'not_null'), if(is_key, 'unique', NULL),
+        if(accepted_values IS NULL, NULL, 'accepted_values'),
         if(value_bounds IS NULL, NULL, 'bounds'), if(parent_dataset IS NULL, NULL, 'reference')
     ]) AS check_name
     FROM contract_columns

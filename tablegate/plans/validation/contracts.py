@@ -1,5 +1,7 @@
 """Checks that follow from the data contracts, and drafting those contracts from the data."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,15 @@ from tablegate.contracts import Contracts, contract_rules
 from tablegate.operators.checks import run_checks
 from tablegate.operators.conform import schema_drift
 from tablegate.operators.inference import draft_contracts
+from tablegate.plans.validation.runs import validate_tables
 from tablegate.session import in_parallel
 from tablegate.sources.config import load_contracts
-from tablegate.sources.tables import Tables, store
+from tablegate.sources.contract_files import read_contract_files
+from tablegate.sources.tables import Tables, read_layer, store
 from tablegate.sources.workspace import output_folder
 
+SHOP_CONTRACTS = str(Path(__file__).with_name("shop_contracts"))
+
 
 def bronze_and_contracts(spark: SparkSession, data_dir: str) -> tuple[Tables, Contracts]:
     """The five raw tables, and the contracts of the table ``contract_columns``."""
@@ -35,6 +41,21 @@ def contract_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_contract_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    contracts_dir: str = SHOP_CONTRACTS,
+    layer: str = "bronze",
+    now: str = shop.PERIOD_END,
+    fail_on_critical: bool = False,
+) -> DataFrame:
+    """The full quality run for any datasets, with the rules that their YAML contracts name."""
+    files = read_contract_files(contracts_dir)
+    tables, output = read_layer(spark, data_dir, layer, files.contracts), output_folder(spark, output_dir)
+    return validate_tables(spark, tables, files.declared_rules(now), layer, output, fail_on_critical).drop("rule_id")
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored columns and types of every raw table with its contract."""
     return schema_drift(*bronze_and_contracts(spark, data_dir))

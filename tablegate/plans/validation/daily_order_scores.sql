@@ -1,7 +1,8 @@
 WITH checks AS MATERIALIZED (FROM {{order_checks}} WHERE order_date IS NOT NULL),
 results AS (
     SELECT order_date, CASE severity WHEN 'critical' THEN 5 WHEN 'error' THEN 3 ELSE 1 END AS weight,
-        if(weight = 1, round_even(1e6 * count(*) FILTER (NOT broken) / count(*), 0) >= 998000, NOT bool_or(broken)) AS passed
+        if(weight = 1, round_even(1e6 * count(*) FILTER (NOT broken) / count(*), 0) >= 998000, NOT bool_or(broken))
+            AS passed
     FROM checks
     GROUP BY order_date, rule, severity
 ),

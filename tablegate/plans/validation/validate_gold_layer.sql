@@ -1,8 +1,4 @@
-WITH layer_customers AS (SELECT *, NULL AS ingested_at FROM {{repair_customers}}),
-    layer_products AS {{repair_products}}, layer_orders AS {{repair_orders}},
-    layer_payments AS {{repair_payments}}, layer_events AS {{repair_events}},
-    cells AS MATERIALIZED {{layer_cells}},
-    suite_rules AS (FROM quality_rules WHERE suite = 'standard')
+WITH cells AS MATERIALIZED {{gold_cells}}, suite_rules AS (FROM quality_rules WHERE suite = 'standard')
 SELECT rule_id, dataset, rule, severity, status, total_rows, failed_rows
 FROM {{rule_results}}
 WHERE NOT skipped

@@ -25,6 +25,8 @@ class Kind(StrEnum):
     SCHEMA = auto()
     COLUMN_SET = auto()
     ROW_COUNT = auto()
+    RECENT = auto()
+    OUTLIER_RATE = auto()
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class Rule:
 
     The rule's *scope* is all rows of the dataset or, with a ``scope_column``, those where that column
     equals ``scope_value`` or, without a value, is not missing. An ``optional`` rule gives no result when
-    its scope is empty. ``min_value`` is a row count for ``row_count``, otherwise a share of good rows.
+    its scope is empty. ``min_value`` is a share of good rows, except for ``row_count``. ``max_value`` is a number
+    of rows, an age in minutes or a share of outliers.
     """
 
     dataset: str
@@ -150,3 +153,14 @@ def column_set(dataset: str, names: Iterable[str], severity: str = CRITICAL) ->
 def row_count(dataset: str, minimum: int | None, maximum: int | None = None, severity: str = ERROR) -> Rule:
     """The number of rows lies within the bounds, inclusive."""
     return Rule(dataset, "row_count_expected", Kind.ROW_COUNT, severity, min_value=minimum, max_value=maximum)
+
+
+def recent(dataset: str, column: str, now: str | datetime, max_age_minutes: int, severity: str = WARNING) -> Rule:
+    """The newest value that is not after ``now`` is at most this many whole minutes old."""
+    limits = {"not_after": str(now), "max_value": max_age_minutes}
+    return Rule(dataset, "freshness_within_sla", Kind.RECENT, severity, (column,), **limits)
+
+
+def outlier_rate(dataset: str, column: str, max_rate: float = 0.01, severity: str = WARNING) -> Rule:
+    """At most this share of the values lies beyond the quartile fences or, for text, in rare categories."""
+    return Rule(dataset, f"{column}_outlier_rate", Kind.OUTLIER_RATE, severity, (column,), max_value=max_rate)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -17,7 +18,9 @@ MAX_PARALLEL_ACTIONS = 8
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording a Python call site for each column expression triples the time to build a suite's plan.
+    # A suite generates a few hundred classes, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for each column expression slows down building a suite's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -31,7 +34,7 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one table's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate import rules
-from tablegate.sources.tables import read_layer, read_table
+from tablegate.sources.tables import read_dataset, read_layer, read_table
 
 PERIOD_START = "2025-01-01"
 PERIOD_END = "2025-12-31 23:59:59"
@@ -193,7 +193,7 @@ def upload_schema(dataset: str) -> str:
 
 def bronze(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """One raw table."""
-    return read_table(spark, data_dir, f"bronze_{dataset}")
+    return read_dataset(spark, data_dir, "bronze", dataset)
 
 
 def bronze_layer(spark: SparkSession, data_dir: str, *datasets: str) -> dict[str, DataFrame]:

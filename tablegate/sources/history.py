@@ -46,7 +46,8 @@ class RunHistory:
         """Add the results that are not stored yet, so that repeating the call after a stop doubles nothing."""
         added = Observation()
         part = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        staged = self._stage(write_table, self._unseen(results).observe(added, F.count("*").alias("rows")))
+        new_results = self._unseen(results).hint("rebalance").observe(added, F.count("*").alias("rows"))
+        staged = self._stage(write_table, new_results)
         if added.get["rows"] or not self.exists():
             staged.rename(self._at(f"{self.name}/{part}"))
         else:

@@ -49,14 +49,17 @@ class MergedTable:
         """The buckets that the rows belong to; never more than the table has partitions."""
         return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
 
-    def merge(self, arrivals: DataFrame, number: int) -> None:
-        """Merge the arriving rows, unless a merge with this number is already in the table."""
+    def merge(self, arrivals: DataFrame, number: int, buckets: list[int] | None = None) -> None:
+        """Merge the arriving rows, unless a merge with this number is already in the table.
+
+        ``buckets`` are those to rewrite, if they are known already. They must include the arrivals' own.
+        """
         self.recover()
         if self._receipt(self.path, number).exists():
             return
         staged = f"{self._staging}/{number}"
         is_first = not self._at(self.path).exists()
-        rows = arrivals if is_first else union_all([self.read(self.buckets_of(arrivals)), arrivals])
+        rows = arrivals if is_first else union_all([self.read(buckets or self.buckets_of(arrivals)), arrivals])
         write_table(self.combine(rows).withColumn("bucket", self.bucket.cast("int")), staged, ["bucket"])
         if is_first:
             self._receipt(staged, number).write_text()

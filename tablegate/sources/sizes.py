@@ -1,6 +1,6 @@
-"""How large Spark expects a DataFrame to be, judged from file sizes without running anything."""
+"""Sizes that shape a plan. They come from file sizes and settings, without running anything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -12,3 +12,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in a number of tasks that follows the cluster's size instead of the table's, without a shuffle.
+
+    Every task yields one partial sketch and a single task merges them, so their number must stay bounded.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_tasks(spark), 2 * spark.sparkContext.defaultParallelism))

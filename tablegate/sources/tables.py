@@ -1,7 +1,8 @@
 """Parquet and CSV tables.
 
 A table lies in a folder as ``<name>.parquet`` or ``<name>/``, and the datasets of a layer are named
-``<layer>_<dataset>``. One job's output folder can therefore be the next job's input folder.
+``<layer>_<dataset>``, so that one job's output folder can be the next job's input folder. A layer can also
+be read from a folder of its own, as ``<layer>/<dataset>``.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -32,12 +33,20 @@ _CSV_DIALECT = {
 }
 
 
-def table_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where a table is stored. An absent table is an error."""
-    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
+def session_of(tables: Tables) -> SparkSession:
+    return next(iter(tables.values())).sparkSession
+
+
+def table_path(spark: SparkSession, folder: str, *names: str) -> str:
+    """Where the table with one of these names is stored. An absent table is an error."""
+    for path in (f"{folder}/{name}{suffix}" for name in names for suffix in (".parquet", "")):
         if StoragePath(spark, path).exists():
             return path
-    raise FileNotFoundError(f"no table {name} in {folder}")
+    raise FileNotFoundError(f"no table {names[0]} in {folder}")
+
+
+def dataset_path(spark: SparkSession, folder: str, layer: str, dataset: str) -> str:
+    return table_path(spark, folder, f"{layer}_{dataset}", f"{layer}/{dataset}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -46,9 +55,21 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(spark, folder, name))
 
 
+def read_dataset(spark: SparkSession, folder: str, layer: str, dataset: str) -> DataFrame:
+    """One dataset of a layer, with the schema it is stored in, so that checks see what is really there.
+
+    A single file that lacks the technical columns is its own log: its rows are in order, and it is one load.
+    """
+    path = dataset_path(spark, folder, layer, dataset)
+    rows = spark.read.parquet(path)
+    from_file = {"ingest_seq": "row_index", "ingested_at": "file_modification_time::timestamp_ntz"}
+    lacking = [f"_metadata.{source} AS {name}" for name, source in from_file.items() if name not in rows.columns]
+    return rows.selectExpr("*", *lacking) if lacking and StoragePath(spark, path).is_file() else rows
+
+
 def read_layer(spark: SparkSession, folder: str, layer: str, datasets: Iterable[str]) -> dict[str, DataFrame]:
-    """The datasets of one layer as they are stored, by dataset name."""
-    return for_each(spark, datasets, lambda dataset: read_table(spark, folder, f"{layer}_{dataset}"))
+    """``read_dataset`` for several datasets, by name."""
+    return for_each(spark, datasets, lambda dataset: read_dataset(spark, folder, layer, dataset))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

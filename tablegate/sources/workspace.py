@@ -8,13 +8,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.sources.files import StoragePath
 
-_open_scopes: list[list[str]] = []
+_scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = _new_folder(spark, "scratch")
     rows.write.parquet(path)
-    if _open_scopes:
-        _open_scopes[-1].append(path)
+    _scope_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -59,10 +59,10 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends. Consume results inside the block."""
     made: list[str] = []
-    _open_scopes.append(made)
+    token = _scope_tables.set(made)
     try:
         yield
     finally:
-        _open_scopes.pop()
+        _scope_tables.reset(token)
         for path in made:
             StoragePath(spark, path).remove()

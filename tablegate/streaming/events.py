@@ -8,7 +8,7 @@ from tablegate.functions.times import add_seconds, wall_clock
 from tablegate.functions.values import holds, outside
 from tablegate.operators.joins import mark_orphans
 from tablegate.operators.repair import apply_fixes
-from tablegate.plans.gold.repair import EVENT_FIXES
+from tablegate.plans.gold.repair import FIXES
 from tablegate.session import in_parallel
 from tablegate.sources.merged import MergedTable, id_range, month_number
 from tablegate.sources.workspace import output_folder
@@ -31,7 +31,7 @@ def stream_event_dedup(
     events = MergedTable(spark, f"{output}/unique_events", schema, id_range("event_id"), first_delivery)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        identified = apply_fixes(batch.where("event_id IS NOT NULL"), EVENT_FIXES)
+        identified = apply_fixes(batch.where("event_id IS NOT NULL"), FIXES["events"])
         in_parallel(
             spark,
             lambda: events.merge(identified.selectExpr("event_id", *version, "1L AS deliveries"), batch_id),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.sources.files import StoragePath
 from tablegate.sources.tables import replace_partitions, small_table, table_path
+from tablegate.sources.workspace import scratch_scope
 
 FILES_PER_BATCH = 10_000
 
@@ -30,7 +31,12 @@ def bronze_feed(spark: SparkSession, data_dir: str, dataset: str, files_per_batc
 
 def drain(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
     """Hand everything that has arrived to ``process(batch, batch_id)``, then stop."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            process(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(process_and_tidy).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 

@@ -10,7 +10,7 @@ from tablegate.operators.duplicates import keep_first
 from tablegate.operators.flags import flag_name, flag_rows, results_per_group
 from tablegate.operators.joins import mark_orphans
 from tablegate.operators.repair import apply_fixes
-from tablegate.plans.gold.repair import ORDER_FIXES
+from tablegate.plans.gold.repair import FIXES
 from tablegate.plans.validation.orders import ORDER_ROW_RULES
 from tablegate.rules import Kind
 from tablegate.sources.merged import MergedTable, id_range, month_number
@@ -92,7 +92,7 @@ def stream_gold_orders(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         marked = mark_orphans(batch.drop("ingested_at"), ["customer_id"], customers, flag="withheld")
-        orders.merge(apply_fixes(marked, ORDER_FIXES), batch_id)
+        orders.merge(apply_fixes(marked, FIXES["orders"]), batch_id)
 
     drain(bronze_feed(spark, data_dir, "orders", files_per_batch), f"{output}/checkpoints/current_gold_orders", process)
     return orders.read().where("NOT withheld").drop("withheld")

@@ -16,6 +16,9 @@ from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, bronze_feed
 PAYMENT_ROW_RULES = row_rules(shop.STANDARD_RULES["payments"], Kind.UNIQUE)
 
 _PAYMENT = ("ingest_seq", "payment_id", "order_id", "ingested_at")
+_ARRIVALS_SCHEMA = "order_id bigint, order_arrived_at timestamp_ntz"
+_MATCHES_SCHEMA = """ingest_seq bigint, payment_id bigint, order_id bigint, ingested_at timestamp_ntz,
+    order_arrived_at timestamp_ntz, verdict string"""
 
 
 def stream_payment_quarantine(
@@ -38,14 +41,17 @@ def stream_payment_quarantine(
     return screened.select("ingest_seq", "payment_id", "failed_rules", "destination")
 
 
-def _earliest_order(spark: SparkSession, path: str, key_schema: str) -> MergedTable:
-    """A table that keeps the earliest ``order_arrived_at`` per key, partitioned by order."""
+def _earliest_arrivals(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_id").agg(F.min("order_arrived_at").alias("order_arrived_at"))
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        key = rows.drop("order_arrived_at").columns
-        return rows.groupBy(*key).agg(F.min("order_arrived_at").alias("order_arrived_at"))
 
-    return MergedTable(spark, path, f"{key_schema}, order_arrived_at timestamp_ntz", id_range("order_id"), earliest)
+def _matched(payments: DataFrame, arrivals: DataFrame, grace_hours: int) -> DataFrame:
+    """Each payment once, with its verdict. An order that comes after the grace period does not count."""
+    paid_at, arrived_at = F.col("ingested_at"), F.col("order_arrived_at")
+    in_time = arrived_at <= add_seconds(paid_at, grace_hours * 3600)
+    verdict = F.when(arrived_at <= paid_at, "matched").when(in_time, "order_late").otherwise("orphan")
+    joined = lookup(payments.select(*_PAYMENT).distinct(), arrivals, ["order_id"], hot=HotKeys(payments, ["order_id"]))
+    return joined.withColumns({"order_arrived_at": F.when(in_time, arrived_at), "verdict": verdict})
 
 
 def stream_payment_matching(
@@ -57,34 +63,26 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Match two live feeds: is each payment's order there before it, within the grace period, or not at all?
 
-    New payments look up the orders seen so far, and new orders update the payments that came before them.
-    Only the load times decide, not the order in which the files are read.
+    Order arrivals and payments are stored in the same buckets of order ids, and each batch matches anew the
+    buckets that it touches. Only the load times decide, not the order in which the files are read.
     """
     output = output_folder(spark, output_dir)
-    arrivals = _earliest_order(spark, f"{output}/order_arrivals", "order_id bigint")
-    matches = _earliest_order(
-        spark,
-        f"{output}/payment_matches",
-        "ingest_seq bigint, payment_id bigint, order_id bigint, ingested_at timestamp_ntz",
-    )
+    by_order = id_range("order_id")
+    arrivals = MergedTable(spark, f"{output}/order_arrivals", _ARRIVALS_SCHEMA, by_order, _earliest_arrivals)
+
+    def matches(buckets: list[int] | None = None) -> MergedTable:
+        def rematch(payments: DataFrame) -> DataFrame:
+            return _matched(payments, arrivals.read(buckets), grace_hours)
+
+        return MergedTable(spark, f"{output}/payment_matches", _MATCHES_SCHEMA, by_order, rematch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.select("order_id", "order_arrived_at").dropna()
-        arrivals.merge(orders, batch_id)
-        stored = matches.read(matches.buckets_of(orders)).select(*_PAYMENT)
-        affected = lookup(stored, orders.select("order_id").distinct(), ["order_id"], how="left_semi")
-        new = batch.where("order_arrived_at IS NULL").select(*_PAYMENT)
-        known_orders = arrivals.read(arrivals.buckets_of(batch))
-        hot = HotKeys(new.union(stored), ["order_id"])
-        matches.merge(lookup(new.union(affected), known_orders, ["order_id"], hot=hot), batch_id)
+        buckets = arrivals.buckets_of(batch)
+        arrivals.merge(batch.select("order_id", "order_arrived_at").dropna(), batch_id, buckets)
+        matches(buckets).merge(batch.where("order_arrived_at IS NULL"), batch_id, buckets)
 
     payments = bronze_feed(spark, data_dir, "payments", files_per_batch).select(*_PAYMENT)
-    loads = bronze_feed(spark, data_dir, "orders", files_per_batch).selectExpr("order_id", "ingested_at AS order_arrived_at")
-    drain(union_all([payments, loads]), f"{output}/checkpoints/payment_matches", process)
-
-    paid_at, arrived_at = F.col("ingested_at"), F.col("order_arrived_at")
-    in_time = arrived_at <= add_seconds(paid_at, grace_hours * 3600)
-    verdict = F.when(arrived_at <= paid_at, "matched").when(in_time, "order_late").otherwise("orphan")
-    return matches.read().select(
-        "ingest_seq", "payment_id", "order_id", F.when(in_time, arrived_at).alias("order_arrived_at"), verdict.alias("verdict")
-    )
+    orders = bronze_feed(spark, data_dir, "orders", files_per_batch)
+    both = union_all([payments, orders.selectExpr("order_id", "ingested_at AS order_arrived_at")])
+    drain(both, f"{output}/checkpoints/payment_matches", process)
+    return matches().read().drop("ingested_at")
