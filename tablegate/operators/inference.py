@@ -113,11 +113,12 @@ def _profiles(counts: DataFrame, evidence: Evidence) -> DataFrame:
         f"struct('{name}' AS data_type, sum(rows) FILTER (WHERE {test}) / {present} AS type_share)"
         for name, test in _TYPE_TESTS.items()
     )
+    fitting = F.filter(F.expr(f"array({shares})"), lambda fit: fit["type_share"] >= evidence.agreement)
     profiles = counts.groupBy("column_ref").agg(
         F.sum("rows").alias("total_rows"),
         F.expr(present).alias("present_rows"),
         F.count("text").alias("distinct_values"),
-        F.get(F.filter(F.expr(f"array({shares})"), lambda fit: fit["type_share"] >= evidence.agreement), 0).alias("fit"),
+        F.get(fitting, 0).alias("fit"),
     )
     return profiles.selectExpr(
         "* EXCEPT (fit)",

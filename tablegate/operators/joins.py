@@ -77,7 +77,9 @@ def distinct_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*(value_of(rows, name).alias(name) for name in columns)).distinct()
 
 
-def unknown_keys(rows: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]) -> DataFrame:
+def _unknown_keys(
+    rows: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]
+) -> DataFrame:
     """The distinct keys of ``rows`` that no parent row has, from one pre-aggregated shuffle of both key columns."""
 
     def keys(side: DataFrame, names: Sequence[str], known: bool) -> DataFrame:
@@ -110,7 +112,7 @@ def mark_orphans(
     if fits_broadcast(known):
         listed, is_orphan = known, F.isnull("_listed")
     else:
-        listed, is_orphan = materialize(unknown_keys(source, columns, parent, parent_columns)), F.isnotnull("_listed")
+        listed, is_orphan = materialize(_unknown_keys(source, columns, parent, parent_columns)), F.isnotnull("_listed")
     for name in columns if optional else ():
         is_orphan &= F.isnotnull(value_of(rows, name))
     listed = listed.withColumn("_listed", F.lit(True))

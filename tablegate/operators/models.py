@@ -97,10 +97,10 @@ def with_group_medians(
     estimated = rows.withColumns(
         {name: F.lit(overall and overall[slot]["median"]).cast("double") for name, slot in zip(targets, slots)}
     )
-    blends = {
-        name: F.expr(f"coalesce(({slot}.rows * {slot}.median + {prior_rows} * {name}) / ({slot}.rows + {prior_rows}), {name})")
-        for name, slot in zip(targets, slots)
-    }
+    blends = {}
+    for name, slot in zip(targets, slots):
+        size, median = F.col(slot)["rows"], F.col(slot)["median"]
+        blends[name] = F.coalesce((size * median + prior_rows * F.col(name)) / (size + prior_rows), name)
     for depth in range(1, len(groups) + 1):
         joined = lookup(estimated, level(depth), groups[:depth], null_matches=True, hot=HotKeys(rows, groups[:depth]))
         estimated = joined.withColumns(blends).drop(*slots)

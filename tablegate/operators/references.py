@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from graphlib import CycleError
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,28 +17,32 @@ from tablegate.sources.workspace import materialize
 _NEVER = 2**31 - 2
 
 
-def add_dimension(
-    rows: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    *,
-    found: str | None = None,
-    strict: bool = False,
-    source: DataFrame | None = None,
+class Dimension(NamedTuple):
+    """``columns`` to fetch from a table by ``key``, and optionally a name for a flag that the key was ``found``."""
+
+    rows: DataFrame
+    key: str
+    columns: Sequence[str]
+    found: str | None = None
+
+
+def add_dimensions(
+    rows: DataFrame, *dimensions: Dimension, strict: bool = False, source: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``columns`` from the first version of each row's ``key`` in a dimension, with NaN as null.
+    """Add columns from the first version of each row's key in each dimension, with NaN as null.
 
-    Rows are neither lost nor multiplied. A null or unknown key gives nulls, and false in the column ``found``
-    if one is named. With ``strict`` it raises ``LookupError`` at once. ``source`` is a table that is cheaper
-    to search for hot keys than ``rows``.
+    Rows are neither lost nor multiplied. A null or unknown key gives nulls or, with ``strict``, raises
+    ``LookupError`` at once. ``source`` is a table that is cheaper to search for hot keys than ``rows``.
     """
-    versions = first_versions(dimension, key)
-    members = versions.select(key, *(value_of(versions, name).alias(name) for name in columns), F.lit(1).alias("_found"))
-    joined = lookup(rows, members, [key], hot=HotKeys(rows if source is None else source, [key]))
-    if strict and (unknown := joined.where("_found IS NULL").select(key).first()):
-        raise LookupError(f"unknown {key}: {unknown[key]}")
-    return (joined.withColumn(found, F.isnotnull("_found")) if found else joined).drop("_found")
+    source = rows if source is None else source
+    for table, key, columns, found in dimensions:
+        values = (value_of(table, name).alias(name) for name in columns)
+        members = first_versions(table, key).select(key, *values, F.lit(True).alias("_found"))
+        rows = lookup(rows, members, [key], hot=HotKeys(source, [key]))
+        if strict and (unknown := rows.where("_found IS NULL").select(key).first()):
+            raise LookupError(f"unknown {key}: {unknown[key]}")
+        rows = (rows.withColumn(found, F.isnotnull("_found")) if found else rows).drop("_found")
+    return rows
 
 
 def awaited_keys(children: Mapping[str, DataFrame], parent: DataFrame, key: str) -> DataFrame:

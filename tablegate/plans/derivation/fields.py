@@ -7,7 +7,7 @@ from tablegate import shop
 from tablegate.functions.times import add_days, add_seconds
 from tablegate.functions.values import formatted, holds, money
 from tablegate.operators import repair
-from tablegate.operators.references import add_dimension
+from tablegate.operators.references import Dimension, add_dimensions
 
 SESSION_FIXES = (repair.raise_to("session_duration_seconds", 5), repair.cut_to("session_duration_seconds", 3600))
 CATEGORIES_PER_DEPARTMENT = 4
@@ -42,10 +42,10 @@ def derive_order_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_conditional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive what each payment's amount, installments and delivery days should be, given statuses and method."""
     tables = shop.bronze_layer(spark, data_dir, "payments", "orders")
-    order_columns = ["order_amount", "order_status", "delivery_days"]
+    orders = Dimension(tables["orders"], "order_id", ["order_amount", "order_status", "delivery_days"])
     charged = F.col("payment_status").isin(*shop.CHARGED_STATUSES)
     by_card = F.col("payment_method") == "credit_card"
-    return add_dimension(tables["payments"], tables["orders"], "order_id", order_columns).select(
+    return add_dimensions(tables["payments"], orders).select(
         "ingest_seq",
         "payment_id",
         "order_id",
@@ -85,13 +85,8 @@ def derive_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_dimensions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Look up each order's customer segment and catalog price. With ``strict`` an unknown key is an error."""
     tables = shop.bronze_layer(spark, data_dir, "orders", "customers", "products")
-    orders = tables["orders"]
-    for dataset, attribute, found in (
-        ("customers", "customer_segment", "customer_found"),
-        ("products", "unit_price", "product_found"),
-    ):
-        key = shop.KEYS[dataset]
-        orders = add_dimension(orders, tables[dataset], key, [attribute], found=found, strict=strict, source=tables["orders"])
-    return orders.selectExpr(
+    customers = Dimension(tables["customers"], "customer_id", ["customer_segment"], found="customer_found")
+    products = Dimension(tables["products"], "product_id", ["unit_price"], found="product_found")
+    return add_dimensions(tables["orders"], customers, products, strict=strict).selectExpr(
         "ingest_seq", "order_id", "customer_segment", "unit_price AS catalog_price", "customer_found", "product_found"
     )

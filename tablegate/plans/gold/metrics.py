@@ -7,7 +7,7 @@ from tablegate import shop
 from tablegate.functions.ratios import total
 from tablegate.functions.values import finite, value_of
 from tablegate.operators.quantiles import distribution, quantiles
-from tablegate.operators.references import add_dimension
+from tablegate.operators.references import Dimension, add_dimensions
 from tablegate.operators.stacking import for_every_ref
 from tablegate.plans.gold.repair import gold_table
 from tablegate.sources.tables import Tables, union_all
@@ -49,7 +49,8 @@ def build_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the build's closing summary: gold row counts and the key business figures."""
     bronze = shop.bronze_layer(spark, data_dir, "customers", "orders", "payments", "events")
     orders = materialize(gold_table("orders", bronze).select("order_id", "order_status", "order_amount"))
-    return store_summary(key_figures(bronze, orders, gold_table("payments", bronze, orders)), output_folder(spark, output_dir))
+    figures = key_figures(bronze, orders, gold_table("payments", bronze, orders))
+    return store_summary(figures, output_folder(spark, output_dir))
 
 
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,27 +69,26 @@ def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar quarter's share of the gold orders."""
     orders = gold_table("orders", shop.bronze_layer(spark, data_dir, "orders", "customers"))
-    label = F.coalesce(F.date_format("quarter", "yyyy-'Q'Q"), F.lit("undated"))
+    label = F.coalesce(F.date_format("quarter", "yyyy-'Q'Q"), F.lit("undated")).alias("order_quarter")
     quarters = orders.groupBy(F.trunc("order_date", "quarter").alias("quarter")).count()
     share = F.col("count") / quarters.agg(F.sum("count")).scalar()
-    return quarters.select(label.alias("order_quarter"), F.col("count").alias("order_count"), share.alias("order_share"))
+    return quarters.select(label, F.col("count").alias("order_count"), share.alias("order_share"))
 
 
 def gold_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key order and payment figures by customer segment and product department."""
     bronze = shop.bronze_layer(spark, data_dir, "orders", "customers", "products", "payments")
     segment = ["customer_segment", "department"]
-    paid = bronze["payments"].groupBy("order_id").agg(
-        F.count("*").alias("payments"), F.count_if(F.col("payment_status") == "approved").alias("approved")
-    )
-    # Payments are joined first, while the orders are still partitioned by their id.
-    orders = gold_table("orders", bronze).join(paid, "order_id", "left")
-    for dataset, attribute in zip(("customers", "products"), segment):
-        orders = add_dimension(orders, bronze[dataset], shop.KEYS[dataset], [attribute], source=bronze["orders"])
+    approved = F.count_if(F.col("payment_status") == "approved").alias("approved")
+    paid = bronze["payments"].groupBy("order_id").agg(F.count("*").alias("payments"), approved)
+    orders = add_dimensions(
+        gold_table("orders", bronze).join(paid, "order_id", "left"),
+        Dimension(bronze["customers"], "customer_id", ["customer_segment"]),
+        Dimension(bronze["products"], "product_id", ["department"]),
+        source=bronze["orders"],
+    ).fillna("unknown", segment)
     amount = value_of(orders, "order_amount").alias("amount")
-    facts = materialize(
-        orders.fillna("unknown", segment).select(*segment, "customer_id", "order_status", amount, "payments", "approved")
-    )
+    facts = materialize(orders.select(*segment, "customer_id", "order_status", amount, "payments", "approved"))
     figures = facts.groupBy(*segment).agg(
         F.count("*").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),

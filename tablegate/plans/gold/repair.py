@@ -69,19 +69,20 @@ def gold_table(dataset: str, bronze: Tables, orders: DataFrame | None = None, fl
 
 def write_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> dict[str, GoldTable]:
     """Replace the five tables ``gold_<dataset>``. The counts are taken while writing, at no extra pass."""
-    written: dict[str, GoldTable] = {}
-
-    def write_in_order(datasets: Sequence[str]) -> None:
-        for dataset in datasets:
-            orders = written["orders"].rows if dataset == "payments" else None
-            mended = repair.apply_fixes(_screened(dataset, bronze, orders), _fixes(dataset, bronze[dataset]), "changed")
-            seen = Observation()
-            counts = F.expr("count_if(orphan) AS orphan_rows"), F.expr("count_if(changed AND NOT orphan) AS changed_rows")
-            kept = mended.observe(seen, *counts).where("NOT orphan").drop("orphan", "changed")
-            written[dataset] = GoldTable(store(kept, f"{output_dir}/gold_{dataset}"), **seen.get)
-
-    for_each(spark, [("orders", "payments"), ("events",), ("customers",), ("products",)], write_in_order)
-    return {dataset: written[dataset] for dataset in shop.DATASETS}
+
+    def write(dataset: str, orders: DataFrame | None = None) -> dict[str, GoldTable]:
+        mended = repair.apply_fixes(_screened(dataset, bronze, orders), _fixes(dataset, bronze[dataset]), "changed")
+        seen = Observation()
+        counted = mended.observe(
+            seen, F.expr("count_if(orphan) AS orphan_rows"), F.expr("count_if(changed AND NOT orphan) AS changed_rows")
+        )
+        stored = store(counted.where("NOT orphan").drop("orphan", "changed"), f"{output_dir}/gold_{dataset}")
+        # Payments wait for the gold orders. All other tables are independent.
+        dependants = write("payments", stored) if dataset == "orders" else {}
+        return {dataset: GoldTable(stored, **seen.get), **dependants}
+
+    chains = for_each(spark, ("customers", "products", "orders", "events"), write)
+    return {dataset: table for chain in chains.values() for dataset, table in chain.items()}
 
 
 def build_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> tuple[Tables, DataFrame]:

@@ -5,23 +5,10 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.ratios import HALF_UP
 from tablegate.operators import scoring
-from tablegate.sources.history import RunHistory
-from tablegate.sources.tables import read_table, union_all
+from tablegate.sources.history import RunHistory, open_history
+from tablegate.sources.tables import read_table
 from tablegate.sources.workspace import output_folder
 
-HISTORY_VIEW = "quality_history"
-
-
-def open_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored results, which are also registered as the view ``quality_history`` for ad-hoc SQL."""
-    stores = [RunHistory(spark, data_dir, name) for name in ("quality_runs", "audit_runs")]
-    parts = [store.read() for store in stores if store.exists()]
-    if not parts:
-        raise FileNotFoundError(f"no run history in {data_dir}")
-    history = union_all(parts)
-    history.createOrReplaceTempView(HISTORY_VIEW)
-    return history
-
 
 def append_run_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the audit runs and the newer standard runs together in one stored history, and return it.
@@ -51,5 +38,5 @@ def history_failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_pass_rate_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unweighted pass rate of each dataset in each run, rounded half up."""
-    rates = open_history(spark, data_dir).groupBy("run_id", "dataset").agg(scoring.pass_rate(HALF_UP).alias("pass_rate"))
-    return rates.orderBy(F.desc("run_id"), "dataset")
+    runs = open_history(spark, data_dir).groupBy("run_id", "dataset")
+    return runs.agg(scoring.pass_rate(HALF_UP).alias("pass_rate")).orderBy(F.desc("run_id"), "dataset")

@@ -48,7 +48,7 @@ def reconcile_orders_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that are not paid exactly once, or whose payment has the wrong date or amount."""
     tables = shop.bronze_layer(spark, data_dir, "orders", "payments")
     firsts = first_versions(tables["orders"], "order_id")
-    orders = firsts.select("order_id", "ingest_seq", "order_date", value_of(firsts, "order_amount").alias("order_amount"))
+    orders = firsts.withColumn("order_amount", value_of(firsts, "order_amount"))
     payments = keep_first(tables["payments"], ["payment_id"]).where("order_id IS NOT NULL")
     # Date and status matter only where there is a single payment, so any aggregate returns them.
     paid = payments.groupBy("order_id").agg(

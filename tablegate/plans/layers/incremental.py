@@ -89,4 +89,5 @@ def upsert_customer_dimension(
         .when(F.col("changed_by_load") == load, "updated")
         .otherwise("kept")
     )
-    return customer_dimension(spark, output).read().select(*shop.COLUMNS["customers"], "ingest_seq", outcome.alias("outcome"))
+    stored = customer_dimension(spark, output).read()
+    return stored.select(*shop.COLUMNS["customers"], "ingest_seq", outcome.alias("outcome"))

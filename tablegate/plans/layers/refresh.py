@@ -32,12 +32,9 @@ class _Refresh:
 
     def silver(self, dataset: str) -> DataFrame:
         contract = self.contracts[dataset]
-
-        def first_valid_rows() -> DataFrame:
-            valid = conform(self.bronze[dataset], contract).where("failed_columns = ''").drop("failed_columns")
-            return keep_first(valid, contract.key) if contract.key else valid
-
-        return read_like(self.bronze[dataset], self._build(f"silver_{dataset}", first_valid_rows, contract.partition_by))
+        valid = conform(self.bronze[dataset], contract).where("failed_columns = ''").drop("failed_columns")
+        firsts = keep_first(valid, contract.key) if contract.key else valid
+        return read_like(firsts, self._build(f"silver_{dataset}", lambda: firsts, contract.partition_by))
 
     def quarantine(self, dataset: str) -> DataFrame:
         rejected = conform(self.bronze[dataset], self.contracts[dataset]).where("failed_columns <> ''")
@@ -87,7 +84,9 @@ def refresh_layers(
     if unknown := {dataset for stage in stages for dataset in stage} - set(catalog):
         raise ValueError(f"contracts refer to datasets that the catalog lacks: {sorted(unknown)}")
     bronze, version = in_parallel(
-        spark, lambda: read_layer(spark, data_dir, "bronze", catalog), lambda: _input_version(spark, data_dir, contracts)
+        spark,
+        lambda: read_layer(spark, data_dir, "bronze", catalog),
+        lambda: _input_version(spark, data_dir, contracts),
     )
     refresh = _Refresh(spark, bronze, contracts, output_dir, version)
     silver, rejected = in_parallel(

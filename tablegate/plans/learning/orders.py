@@ -9,9 +9,9 @@ from tablegate.functions.values import finite
 from tablegate.operators import models
 from tablegate.operators.duplicates import first_versions
 from tablegate.operators.joins import lookup
-from tablegate.operators.models import clamp, safe_log, signed_log
+from tablegate.operators.models import safe_log, signed_log
 from tablegate.operators.ordering import running_totals
-from tablegate.operators.references import add_dimension
+from tablegate.operators.references import Dimension, add_dimensions
 from tablegate.sources.tables import read_table
 from tablegate.sources.workspace import materialize
 
@@ -49,7 +49,8 @@ def learned_defect_classifier(spark: SparkSession, data_dir: str, train_until: s
     """Rank all orders by their risk of a wrong entry, learned from the hand verdicts before ``train_until``."""
     raw = shop.bronze_layer(spark, data_dir, "orders", "products")
     firsts = first_versions(raw["orders"], "order_id").select("order_id", "ingest_seq", *_ENTERED_COLUMNS)
-    orders = materialize(add_dimension(firsts, raw["products"], "product_id", ["unit_price"], source=raw["orders"]))
+    catalog = Dimension(raw["products"], "product_id", ["unit_price"])
+    orders = materialize(add_dimensions(firsts, catalog, source=raw["orders"]))
     reviews = read_table(spark, data_dir, "order_reviews").where(F.col("reviewed_at") < wall_clock(train_until))
     examples = lookup(reviews, orders, ["order_id"], how="inner")
     risk = models.fit_logistic(examples, _risk_features(), F.col("is_defective"))

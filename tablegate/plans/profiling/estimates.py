@@ -23,7 +23,8 @@ COUNTED_KEYS = (
 
 def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of the large numeric columns, to a thousandth in rank."""
-    return sketches.estimated_percentiles(shop.bronze_for(spark, data_dir, LARGE_MEASURES), LARGE_MEASURES, (50, 95, 99))
+    tables = shop.bronze_for(spark, data_dir, LARGE_MEASURES)
+    return sketches.estimated_percentiles(tables, LARGE_MEASURES, (50, 95, 99))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

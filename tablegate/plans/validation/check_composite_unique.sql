@@ -1,5 +1,6 @@
 WITH sizes (dataset, size) AS (
-    SELECT 'orders', count(*) FROM bronze_orders GROUP BY customer_id, product_id, order_date, if(isnan(order_amount), NULL, order_amount)
+    SELECT 'orders', count(*) FROM bronze_orders
+    GROUP BY customer_id, product_id, order_date, if(isnan(order_amount), NULL, order_amount)
     UNION ALL SELECT 'payments', count(*) FROM bronze_payments GROUP BY order_id, payment_status
     UNION ALL SELECT 'events', count(*) FROM bronze_events GROUP BY customer_id, event_timestamp, event_type
     UNION ALL SELECT unnest(['orders', 'payments', 'events']), 0

@@ -7,7 +7,7 @@ from tablegate import shop
 from tablegate.functions.times import month_of
 from tablegate.functions.values import holds, one_of, outside
 from tablegate.operators.flags import breaks_any, flag_counts, flag_rows, results_per_group, row_rules, with_reasons
-from tablegate.operators.references import add_dimension
+from tablegate.operators.references import Dimension, add_dimensions
 from tablegate.operators.scoring import score_results
 from tablegate.rules import Kind
 from tablegate.sources.tables import store_split
@@ -48,7 +48,8 @@ def defect_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     A dimension that is left out shows ``ALL``. ``lift`` is the rate over that of the whole table.
     """
     tables = shop.bronze_layer(spark, data_dir, "orders", "customers")
-    orders = add_dimension(tables["orders"], tables["customers"], "customer_id", ["customer_segment"], found="known")
+    customers = Dimension(tables["customers"], "customer_id", ["customer_segment"], found="known")
+    orders = add_dimensions(tables["orders"], customers)
     is_bad = outside(F.col("order_status"), shop.ORDER_STATUSES) | ~holds(F.col("quantity") >= 1) | ~F.col("known")
     dimensions = {
         "load_month": month_of("ingested_at"),

@@ -2,7 +2,8 @@ WITH marked AS (SELECT *, count(*) OVER (PARTITION BY customer_id) > 1 AS repeat
 tallies (rule, severity, total, failed, figure, minimum) AS (
     SELECT 'schema_columns_and_types', 'critical', NULL, count(*), NULL, NULL
     FROM (FROM {{stored_columns}} WHERE dataset = 'customers')
-    FULL JOIN (VALUES ('customer_id', 'bigint'), ('customer_segment', 'string'), ('state', 'string'), ('city', 'string'),
+    FULL JOIN (VALUES ('customer_id', 'bigint'), ('customer_segment', 'string'), ('state', 'string'),
+        ('city', 'string'),
         ('registration_date', 'date'), ('marketing_opt_in', 'boolean'), ('customer_status', 'string')
     ) AS wanted (column_name, wanted_type) USING (column_name)
     WHERE stored_type IS DISTINCT FROM wanted_type

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) > 1 AS repeated, count(*) OVER (PARTITION BY sku) > 1 AS shared_sku
+    SELECT *, count(*) OVER (PARTITION BY product_id) > 1 AS repeated,
+        count(*) OVER (PARTITION BY sku) > 1 AS shared_sku
     FROM bronze_products
 ),
 tallies (rule, severity, total, failed, figure, minimum) AS (
@@ -12,7 +13,8 @@ tallies (rule, severity, total, failed, figure, minimum) AS (
     UNION ALL FROM marked SELECT 'product_id_not_null', 'critical', count(*), count(*) - count(product_id), NULL, NULL
     UNION ALL FROM marked SELECT 'product_id_unique', 'critical', NULL, count(*) FILTER (repeated),
         count(DISTINCT [product_id]), NULL
-    UNION ALL FROM marked SELECT 'sku_unique', 'critical', NULL, count(*) FILTER (shared_sku), count(DISTINCT [sku]), NULL
+    UNION ALL FROM marked SELECT 'sku_unique', 'critical', NULL, count(*) FILTER (shared_sku), count(DISTINCT [sku]),
+        NULL
     UNION ALL FROM marked SELECT 'unit_price_positive', 'error', count(*),
         count(*) - count(*) FILTER (unit_price > 0 AND NOT isnan(unit_price)), NULL, NULL
     UNION ALL FROM marked SELECT 'cost_price_positive', 'error', count(*),

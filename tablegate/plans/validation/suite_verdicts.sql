@@ -4,6 +4,7 @@ SELECT rule, severity,
     CASE WHEN coalesce(observed >= minimum, failed = 0) THEN 'PASS' ELSE 'FAIL' END AS status,
     failed::BIGINT AS failed_rows, observed
 FROM (
-    SELECT *, coalesce(figure, if(total = 0, 0, round_even(1e6 * (total - failed) / total, 0) / 1e6))::DOUBLE AS observed
+    SELECT *, coalesce(figure, if(total = 0, 0, round_even(1e6 * (total - failed) / total, 0) / 1e6))::DOUBLE
+        AS observed
     FROM tallies
 )

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tablegate.operators.joins import distinct_keys, lookup
 from tablegate.sources.files import StoragePath
-from tablegate.sources.tables import write_csv, write_table
+from tablegate.sources.tables import union_all, write_csv, write_table
 
 # The columns of all shapes of result together. Audit runs have only the first nine.
 HISTORY_SCHEMA = """run_id string, run_timestamp timestamp_ntz, dataset string, rule string, status string,
     severity string, observed_value string, threshold string, detail string, failed_rows bigint,
     duration_ms double, executed_at string, layer string, total_rows bigint, observed double"""
 
+HISTORY_VIEW = "quality_history"
+
 _IDENTITY = ("run_id", "dataset", "rule", "run_timestamp", "executed_at")
 
 
@@ -83,3 +85,14 @@ class RunHistory:
 
     def _at(self, place: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.folder}/{place}")
+
+
+def open_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored results, which are also registered as the view ``quality_history`` for ad-hoc SQL."""
+    stores = [RunHistory(spark, folder, name) for name in ("quality_runs", "audit_runs")]
+    parts = [store.read() for store in stores if store.exists()]
+    if not parts:
+        raise FileNotFoundError(f"no run history in {folder}")
+    history = union_all(parts)
+    history.createOrReplaceTempView(HISTORY_VIEW)
+    return history

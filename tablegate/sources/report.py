@@ -29,9 +29,12 @@ def write_report(spark: SparkSession, path: str, title: str, sections: Mapping[s
 
 
 def _grid(table: DataFrame) -> Grid:
-    """Header and rows as text. Details quote raw data, so markup and line breaks in them are defused."""
-    lines = [table.columns, *table.collect()]
-    return [["" if cell is None else " ".join(escape(str(cell), False).splitlines()) for cell in line] for line in lines]
+    return [list(map(_cell, line)) for line in (table.columns, *table.collect())]
+
+
+def _cell(value: object) -> str:
+    """Details quote raw data, so markup and line breaks in them are defused."""
+    return "" if value is None else " ".join(escape(str(value), quote=False).splitlines())
 
 
 def _markdown_table(grid: Grid) -> str:
@@ -42,5 +45,6 @@ def _markdown_table(grid: Grid) -> str:
 
 def _html_table(grid: Grid) -> str:
     header, *rows = grid
-    lines = ["".join(f"<th>{cell}</th>" for cell in header), *("".join(f"<td>{cell}</td>" for cell in row) for row in rows)]
+    lines = ["".join(f"<th>{cell}</th>" for cell in header)]
+    lines += ["".join(f"<td>{cell}</td>" for cell in row) for row in rows]
     return "<table>\n" + "".join(f"<tr>{line}</tr>\n" for line in lines) + "</table>"

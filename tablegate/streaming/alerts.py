@@ -66,7 +66,8 @@ def stream_rule_alerts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         readable = batch.withColumn("checked_at", parse_utc_time(F.col("executed_at"))).dropna(subset="checked_at")
-        append_batch(readable.select(*_RULE, *_RESULT, month_number("checked_at").alias("month")), log, batch_id, "month")
+        month = month_number("checked_at").alias("month")
+        append_batch(readable.select(*_RULE, *_RESULT, month), log, batch_id, "month")
         entries = read_batches(spark, log, _LOG_SCHEMA)
         (first_month,) = entries.where(F.col("batch_id") == batch_id).agg(F.min("month")).first()
         if first_month is not None:

@@ -48,4 +48,6 @@ def append_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str)
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What ``append_batch`` has written so far, with ``batch_id``."""
     schema = f"{schema}, batch_id bigint"
-    return spark.read.schema(schema).parquet(path) if StoragePath(spark, path).exists() else small_table(spark, [], schema)
+    if not StoragePath(spark, path).exists():
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)

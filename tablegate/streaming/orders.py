@@ -22,7 +22,9 @@ _SETTLED_RULES = [rule for rule in ORDER_ROW_RULES if rule.kind != Kind.UNIQUE]
 _SETTLED_FLAGS = [flag_name(rule) for rule in _SETTLED_RULES]
 (_UNIQUE_FLAG,) = (flag_name(rule) for rule in ORDER_ROW_RULES if rule.kind == Kind.UNIQUE)
 
-_FLAGS_SCHEMA = ", ".join(["ingest_date date, order_id bigint, month int", *(f"{flag} boolean" for flag in _SETTLED_FLAGS)])
+_FLAGS_SCHEMA = ", ".join(
+    ["ingest_date date, order_id bigint, month int", *(f"{flag} boolean" for flag in _SETTLED_FLAGS)]
+)
 _DAILY_RUNS_SCHEMA = """run_id string, ingest_date date, dataset string, rule string, severity string, status string,
     total_rows bigint, failed_rows bigint"""
 

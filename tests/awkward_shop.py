@@ -31,12 +31,11 @@ EDGE_LOADS = [
     datetime(2025, 12, 1),
     datetime(2026, 1, 5),
 ]
-ODD_UPLOADS = {
-    "number": [None, "", "  ", "2.0", "1.7", "12,50", "1e3", "NaN", "5%", "３", "-0", "007", "1.", ".5", "+1", " 3 ", "3\n"]
-    + ["0.1234567", "0.50000000000", "2147483648", "9223372036854775808", "10000000000000000", "9" * 50, "-1"],
-    "date": [None, "", "2025-02-30", "2025-03", "31/12/2025", " 2025-03-09 02:30:00 ", "2025-12-31T23:59:59", "2026-01-01"]
-    + ["2025-01-01 24:00:00", "2025-01-01 23:59:60", "2025-1-1", "0000-01-01", "2025-01-01\n", "2025-01-01 10:00"],
-}
+ODD_NUMERALS = [None, "", "  ", "2.0", "1.7", "12,50", "1e3", "NaN", "5%", "３", "-0", "007", "1.", ".5", "+1", "3\n"]
+ODD_NUMERALS += [" 3 ", "-1", "0.1234567", "0.50000000000", str(2**31), str(2**63), str(10**16), "9" * 50]
+ODD_DATE_TEXT = [None, "", "2025-02-30", "2025-03", "31/12/2025", " 2025-03-09 02:30:00 ", "2025-12-31T23:59:59"]
+ODD_DATE_TEXT += ["2026-01-01", "2025-1-1", "0000-01-01", "2025-01-01\n"]
+ODD_DATE_TEXT += ["2025-01-01 24:00:00", "2025-01-01 23:59:60", "2025-01-01 10:00"]
 ODD_CHECK_TIMES = ["", "soon", "2025-02-30T10:00:00+00:00", "2025-03-09T02:30:00", "2025-03-09 02:30:00+00:00"]
 
 
@@ -123,9 +122,9 @@ class _Maker:
 
     def upload(self, number: int) -> tuple:
         def numeral(usual):
-            return self.mostly(str(usual), ODD_UPLOADS["number"], 0.1)
+            return self.mostly(str(usual), ODD_NUMERALS, 0.1)
 
-        head = numeral(number), self.mostly("2025-05-05", ODD_UPLOADS["date"], 0.4), numeral(1), numeral(2)
+        head = numeral(number), self.mostly("2025-05-05", ODD_DATE_TEXT, 0.4), numeral(1), numeral(2)
         numbers = map(numeral, (2, 19.9, 0.125, 0, 34.83))
         return *head, self.code(shop.CHANNELS), *numbers, self.code(shop.ORDER_STATUSES), numeral(3)
 

@@ -60,7 +60,8 @@ def folder(table, tmp_path) -> str:
     }
     for name, (schema, rows) in tables.items():
         logged = [(*row, seq, loaded) for seq, row in enumerate(rows)]
-        write_table(table(f"{schema}, ingest_seq bigint, ingested_at timestamp_ntz", *logged), f"{tmp_path}/bronze/{name}")
+        raw = table(f"{schema}, ingest_seq bigint, ingested_at timestamp_ntz", *logged)
+        write_table(raw, f"{tmp_path}/bronze/{name}")
     return str(tmp_path)
 
 

@@ -53,7 +53,7 @@ def test_exactly_the_logged_values_are_changed(spark, awkward_shop, tmp_path):
                 copies[seq] *= 2 if defect.repeats_row else 1
         assert Counter(row.ingest_seq for row in after) == copies
         for row in after:
-            changed = {name for name, value in row.asDict().items() if repr(value) != repr(original[row.ingest_seq][name])}
+            changed = {name for name in row.asDict() if repr(row[name]) != repr(original[row.ingest_seq][name])}
             assert changed <= may_change[row.ingest_seq]
     assert data_files(tmp_path / "corrupted/csv/defect_log")
 

@@ -83,7 +83,8 @@ def test_sampled_failure_rates_are_near_the_true_ones(spark, folder):
     whole = dict(rows_of(sampled_event_checks(spark, folder, fraction=1.0), "rule", "estimated_rate"))
     assert found == rows_of(sampled_event_checks(spark, folder)) and len(found) == len(good)
     for rule, total_rows, drawn, _, estimate in found:
-        ((rows, rate),) = duck(folder).sql(f"SELECT count(*), avg(if({good[rule]}, 0, 1)) FROM bronze_events").fetchall()
+        exact = duck(folder).sql(f"SELECT count(*), avg(if({good[rule]}, 0, 1)) FROM bronze_events")
+        ((rows, rate),) = exact.fetchall()
         assert total_rows == rows and abs(drawn - rows / 10) <= 1.5 * math.sqrt(rows) + 5
         assert abs(estimate - rate) <= 5 * math.sqrt(rate * (1 - rate) / drawn) + 5 / drawn
         assert whole[rule] == pytest.approx(rate)

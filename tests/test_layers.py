@@ -45,10 +45,12 @@ def test_ingesting_keeps_every_row_once_and_other_uploads_too(spark, awkward_sho
 def test_silver_and_quarantine_together_hold_the_upload(spark, awkward_shop, tmp_path):
     judged = conform_silver_orders(spark, awkward_shop, str(tmp_path))
     upload = shop.uploads(spark, awkward_shop, "orders")
-    silver, rejected = (read_table(spark, str(tmp_path), f"{part}_uploaded_orders") for part in ("silver", "quarantine"))
+    silver = read_table(spark, str(tmp_path), "silver_uploaded_orders")
+    rejected = read_table(spark, str(tmp_path), "quarantine_uploaded_orders")
     typed = ["ingest_seq", *shop.COLUMNS["orders"]]
     assert rows_of(silver, *typed) == rows_of(judged.where("accepted"), *typed)
-    assert rows_of(rejected, *upload.columns) == rows_of(upload.join(silver, "ingest_seq", "left_anti"), *upload.columns)
+    others = upload.join(silver, "ingest_seq", "left_anti")
+    assert rows_of(rejected, *upload.columns) == rows_of(others, *upload.columns)
     assert (tmp_path / "silver_uploaded_orders/order_date=2025-05-05").is_dir()
 
 
@@ -70,7 +72,9 @@ def test_the_star_replaces_its_tables_and_no_link_dangles(spark, awkward_shop, m
     assert all(name.startswith("event_date=") for name in data_files(tmp_path / "fact_event"))
 
 
-def test_a_refresh_resumes_after_a_stop_and_restarts_on_new_input(spark, awkward_shop, small_shop, tmp_path, monkeypatch):
+def test_a_refresh_resumes_after_a_stop_and_restarts_on_new_input(
+    spark, awkward_shop, small_shop, tmp_path, monkeypatch
+):
     job = refresh.refresh_all_layers
 
     def stop_at_orders(rows, path, partition_by):
@@ -101,9 +105,11 @@ def test_late_rows_replace_only_their_own_days(table, tmp_path):
 
 def test_older_and_repeated_customer_versions_change_nothing(spark, table, tmp_path):
     def load(*versions):
-        rows = [(key, "mass", None, city, None, True, "active", seq, datetime(2025, 1, 1)) for key, city, seq in versions]
+        loaded = datetime(2025, 1, 1)
+        rows = [(key, "mass", None, city, None, True, "active", seq, loaded) for key, city, seq in versions]
         merge_customers(spark, table(shop.bronze_schema("customers"), *rows), str(tmp_path))
-        return rows_of(customer_dimension(spark, str(tmp_path)).read(), "customer_id", "state", "city", "changed_by_load")
+        stored = customer_dimension(spark, str(tmp_path)).read()
+        return rows_of(stored, "customer_id", "state", "city", "changed_by_load")
 
     load((1, "Old Town", 5), (2, "Old Town", 6), (None, "Nowhere", 7))
     newer = [(1, "Older Town", 2), (2, None, 9)]

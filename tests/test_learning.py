@@ -34,7 +34,8 @@ def with_flipped_verdicts(make_shop, since: datetime) -> str:
 
 def test_the_classifier_ranks_held_out_reviews(spark, medium_shop):
     risk = dict(rows_of(learned_defect_classifier(spark, medium_shop), "order_id", "risk"))
-    held_out = duck(medium_shop).sql("SELECT order_id, is_defective FROM order_reviews WHERE reviewed_at >= '2025-10-01'")
+    later_reviews = "SELECT order_id, is_defective FROM order_reviews WHERE reviewed_at >= '2025-10-01'"
+    held_out = duck(medium_shop).sql(later_reviews)
     assert area_under_curve([(risk[order], label) for order, label in held_out.fetchall() if order in risk]) > 0.9
 
 
@@ -78,7 +79,8 @@ def test_predicted_prices_are_usable_for_any_input(spark, awkward_shop, make_sho
 @pytest.mark.parametrize("dataset", shop.FACTS)
 def test_volume_bounds_are_tight_and_beat_the_running_mean(spark, medium_shop, dataset):
     days = learned_volume_bounds(spark, medium_shop).where(f"dataset = '{dataset}'").orderBy("load_date").toPandas()
-    ((earlier,),) = duck(medium_shop).sql(f"SELECT count(*) FROM bronze_{dataset} WHERE ingested_at < '2025-10-01'").fetchall()
+    earlier_rows = f"SELECT count(*) FROM bronze_{dataset} WHERE ingested_at < '2025-10-01'"
+    ((earlier,),) = duck(medium_shop).sql(earlier_rows).fetchall()
     running_mean = (earlier + days.actual_rows.cumsum() - days.actual_rows) / (273 + days.index)
     assert len(days) == 92 and (days.status == "PASS").mean() > 0.85
     assert (days.upper_bound - days.lower_bound).mean() < days.actual_rows.mean()
@@ -107,10 +109,11 @@ def test_drafted_contracts_rediscover_the_written_ones(spark, medium_shop, tmp_p
         drafted = {column.name: column for column in drafts[dataset].columns}
         assert (drafts[dataset].key, drafts[dataset].links) == (contract.key, contract.links)
         for column in contract.columns:
-            assert (drafted[column.name].data_type, drafted[column.name].nullable) == (column.data_type, column.nullable)
+            draft = drafted[column.name]
+            assert (draft.data_type, draft.nullable) == (column.data_type, column.nullable)
             if column.accepted_values and dataset in written:
-                assert set(column.accepted_values[:2]) <= set(drafted[column.name].accepted_values)
-                assert set(drafted[column.name].accepted_values) <= set(column.accepted_values)
+                assert set(column.accepted_values[:2]) <= set(draft.accepted_values)
+                assert set(draft.accepted_values) <= set(column.accepted_values)
     usable = contract_rules({dataset: drafts[dataset] for dataset in written})
     assert run_checks(shop.bronze_layer(spark, medium_shop), usable).where("crashed").isEmpty()
 

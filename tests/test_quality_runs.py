@@ -11,10 +11,9 @@ from tablegate.cli import main
 from tablegate.operators.records import Run
 from tablegate.operators.scoring import CriticalFailures
 from tablegate.plans.history.scores import publish_latest_scores, run_summary
-from tablegate.plans.history.store import HISTORY_VIEW, open_history
 from tablegate.plans.validation.runs import gated_publish, tolerance_audit, validate_layer, validate_tables
 from tablegate.sources.config import load_rules
-from tablegate.sources.history import RunHistory
+from tablegate.sources.history import HISTORY_VIEW, RunHistory, open_history
 from tablegate.sources.tables import read_csv, read_table
 from tests.support import configured, data_files, rows_of
 

@@ -3,21 +3,25 @@ import random
 import pytest
 
 from tablegate.contracts import ColumnContract, Contract
-from tablegate.operators.references import add_dimension, orphan_cascade
+from tablegate.operators.references import Dimension, add_dimensions, orphan_cascade
 from tests.support import rows_of
 
 
-def test_a_dimension_lookup_takes_the_first_version(either_size, table):
-    dimension = table("k int, price double, ingest_seq bigint", (1, 9.0, 7), (1, 2.0, 3), (2, float("nan"), 4), (None, 5.0, 1))
-    looked_up = add_dimension(table("k int", 1, 1, 2, 3, None), dimension, "k", ["price"], found="found")
-    assert rows_of(looked_up) == [(1, 2.0, True), (1, 2.0, True), (2, None, True), (3, None, False), (None, None, False)]
+@pytest.fixture
+def prices(table):
+    versions = [(1, 9.0, 7), (1, 2.0, 3), (2, float("nan"), 4), (None, 5.0, 1)]
+    return Dimension(table("k int, price double, ingest_seq bigint", *versions), "k", ["price"], found="found")
 
 
-def test_a_strict_lookup_stops_at_an_unknown_key(table):
-    dimension = table("k int, price double, ingest_seq bigint", (1, None, 1))
-    assert add_dimension(table("k int", 1), dimension, "k", ["price"], strict=True).count() == 1
+def test_a_dimension_lookup_takes_the_first_version(either_size, table, prices):
+    priced = add_dimensions(table("k int", 1, 1, 2, 3, None), prices)
+    assert rows_of(priced) == [(1, 2.0, True), (1, 2.0, True), (2, None, True), (3, None, False), (None, None, False)]
+
+
+def test_a_strict_lookup_stops_at_an_unknown_key(table, prices):
+    assert add_dimensions(table("k int", 2), prices, strict=True).count() == 1
     with pytest.raises(LookupError, match="unknown k: 3"):
-        add_dimension(table("k int", 1, 3), dimension, "k", ["price"], strict=True)
+        add_dimensions(table("k int", 1, 3), prices, strict=True)
 
 
 def sweep_until_stable(rows, parents):
@@ -54,7 +58,8 @@ def test_cascade_equals_repeated_sweeps(table, parents):
         return draw.choice([None, *range(highest)])
 
     rows = {name: [(seq, some_id(20), some_id(21), some_id(21)) for seq in range(35)] for name in parents}
-    tables = {name: table("ingest_seq bigint, id bigint, x bigint, y bigint", *kept, kept[0]) for name, kept in rows.items()}
+    schema = "ingest_seq bigint, id bigint, x bigint, y bigint"
+    tables = {name: table(schema, *kept, kept[0]) for name, kept in rows.items()}
     contracts = {}
     for name, targets in parents.items():
         links = (ColumnContract(side, "int64", parent_dataset=to) for side, to in zip(("x", "y"), targets))

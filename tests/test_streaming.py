@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablegate.shop import PERIOD_END
 from tablegate.streaming import alerts, events, feeds, orders, payments
 from tests.support import assert_matches_sql, duck
 
@@ -21,7 +22,7 @@ STREAMS = [
 ]
 SET_ASIDE = {
     events.stream_event_dedup: ("quarantine_unique_events", "event_id IS NULL"),
-    events.stream_event_windows: ("quarantine_event_windows", "coalesce(event_timestamp > '2025-12-31 23:59:59', true)"),
+    events.stream_event_windows: ("quarantine_event_windows", f"coalesce(event_timestamp > '{PERIOD_END}', true)"),
 }
 PIECES = 4
 
