@@ -107,7 +107,8 @@ def outages(tables: Tables, allowed_seconds: Mapping[str, int]) -> DataFrame:
     limits = small_table(session_of(tables), allowed_seconds.items(), "dataset string, allowed bigint")
     since_year_one = whole_seconds(wall_clock(date.min), F.col("ingested_at"))
     slot = F.floor(since_year_one / F.greatest("allowed", F.lit(1))).alias("slot")
-    slots = _loads(tables).join(limits, "dataset").groupBy("dataset", "allowed", slot)
+    # The limits have one row per dataset.
+    slots = _loads(tables).join(F.broadcast(limits), "dataset").groupBy("dataset", "allowed", slot)
     spans = slots.agg(F.min("ingested_at").alias("resumed_at"), F.max("ingested_at").alias("last_load"))
     pauses = spans.withColumn("silent_from", F.lag("last_load").over(Window.partitionBy("dataset").orderBy("slot")))
     overdue = F.col("resumed_at") > add_seconds(F.col("silent_from"), F.col("allowed"))

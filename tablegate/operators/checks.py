@@ -6,61 +6,64 @@ be evaluated fails alone: it is ``crashed``, and ``error_detail`` says why.
 """
 
 import json
+import time
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark import errors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablegate.functions.ratios import rounded_ratio, status
-from tablegate.operators.conditions import LAYOUT_KINDS, SQL_KINDS, first_line, layout_differences, problem_with
-from tablegate.operators.counting import count_breaks
+from tablegate.layout import business_columns
+from tablegate.operators.conditions import LAYOUT_KINDS, first_line, layout_differences, problem_with
+from tablegate.operators.counting import Pass, plan_passes
 from tablegate.rules import Kind, Rule
-from tablegate.sources.tables import Tables, held, small_table
+from tablegate.session import in_parallel
+from tablegate.sources.tables import Tables, session_of, small_table, union_all
 
 # The kinds that an audit judges by a count. It judges all others by their share of good rows.
 _COUNTED_IN_AUDITS = (*LAYOUT_KINDS, Kind.NOT_NULL, Kind.UNIQUE, Kind.ROW_COUNT, Kind.RECENT)
 
-# What Spark raises when a value, rather than the cluster, makes an expression fail.
+# What Spark raises when a value, rather than a file or the cluster, makes an expression fail.
 _VALUE_ERRORS = (
     errors.ArithmeticException,
     errors.ArrayIndexOutOfBoundsException,
     errors.DateTimeException,
-    errors.IllegalArgumentException,
+    errors.NumberFormatException,
     errors.SparkRuntimeException,
 )
 _DESCRIPTION = """position int, rule_id bigint, dataset string, rule string, kind string, column_name string,
     severity string, min_value double, max_value double, allowed string, optional boolean,
     expected_columns int, stored_columns int, layout_detail string, crashed boolean, error_detail string"""
+_COUNTS = """total_rows bigint, failed_rows bigint, distinct_keys bigint, largest_group bigint, age_minutes bigint,
+    duration_ms double"""
 
 
 def check(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """The results of a suite, as one plan.
+    """The results of a suite, as one plan to build on.
 
     A rule passes if nothing breaks it; ``completeness`` passes if its share, rounded to six places, is at
     least its minimum. ``observed`` is that share, the distinct keys for ``unique``, the rows for ``row_count``.
     """
-    return _judge(_measure(tables, rules, {}))
+    described, passes = _prepare(tables, rules, {})
+    shape = _as_table(tables, [], f"position int, {_COUNTS}")
+    counts = union_all([shape, *(count(tables, group) for count, group in passes)])
+    return _judge_strictly(_as_table(tables, described, _DESCRIPTION).join(counts, "position", "left"))
 
 
 def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """``check``, evaluated now so that its few rows can be used many times.
 
-    A SQL condition that raises on some value would take the shared job down. The conditions are then
-    tried one by one, and the suite is run again with the faulty ones reported as crashed.
+    The passes run side by side, and ``duration_ms`` is the time of a rule's pass. If a SQL condition raises on
+    some value, the rules of its pass are run again one by one, so that only the faulty one is lost.
     """
-    try:
-        return held(check(tables, rules))
-    except (errors.PySparkException, Py4JJavaError):
-        problems = _raising_conditions(tables, rules)
-        if not problems:
-            raise
-        return held(_judge(_measure(tables, rules, problems)))
+    return _judge_strictly(_run(tables, rules, {}))
 
 
 def run_audit(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """The results of a suite that tolerates some bad rows, with each rule's ``threshold``.
+    """``run_checks`` for a suite that tolerates some bad rows. Each result also has its ``threshold``.
 
     A rule passes if its unrounded share of good rows is at least its ``min_value``, and fails without rows.
     Keys and layouts tolerate nothing: they observe the missing values, surplus rows or stored columns.
@@ -70,8 +73,32 @@ def run_audit(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         for position, rule in enumerate(rules)
         if rule.kind not in _COUNTED_IN_AUDITS and rule.min_value is None
     }
+    return _judge_tolerantly(_run(tables, rules, lacking))
+
+
+def _judge_strictly(counts: DataFrame) -> DataFrame:
+    kind, total, failed = F.col("kind"), F.col("total_rows"), F.col("failed_rows")
+    share = rounded_ratio(total - failed, total, 6)
+    observed = (
+        F.when(F.col("crashed") | kind.isin(*LAYOUT_KINDS), None)
+        .when(kind == Kind.UNIQUE, F.col("distinct_keys"))
+        .when(kind == Kind.ROW_COUNT, total)
+        .when(kind == Kind.RECENT, F.col("age_minutes"))
+        .otherwise(share)
+    )
+    passed = (
+        F.when(F.col("crashed"), False)
+        .when(kind == Kind.COMPLETENESS, share >= F.col("min_value"))
+        .when(kind == Kind.OUTLIER_RATE, (failed == 0) | (F.try_divide(failed, total) <= F.col("max_value")))
+        .otherwise(failed == 0)
+    )
+    verdict = {"failed_rows": F.zeroifnull(failed), "observed": observed, "status": status(passed)}
+    return counts.where("crashed OR NOT optional OR total_rows > 0").withColumns(verdict)
+
+
+def _judge_tolerantly(counts: DataFrame) -> DataFrame:
     kind, total, failed = F.col("kind"), F.col("total_rows"), F.col("failed_rows")
-    observed, threshold = F.when(F.col("crashed"), None), F.when(F.col("crashed"), None)
+    observed = threshold = F.when(F.col("crashed"), None)
     for kinds, figure, limit in (
         (LAYOUT_KINDS, F.col("stored_columns"), F.col("expected_columns")),
         ([Kind.NOT_NULL], failed, 0),
@@ -83,65 +110,79 @@ def run_audit(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     share = F.try_divide(total - failed, total)
     passed = F.when(kind.isin(*_COUNTED_IN_AUDITS), failed == 0).otherwise(share >= F.col("min_value"))
     verdict = {
+        "failed_rows": F.zeroifnull(failed),
         "observed": observed.otherwise(share),
         "threshold": threshold.otherwise(F.col("min_value")),
-        "status": status(passed & ~F.col("crashed")),
+        "status": status(passed),
     }
-    return held(_measure(tables, rules, lacking).withColumns(verdict))
+    return counts.withColumns(verdict)
 
 
-def _judge(counts: DataFrame) -> DataFrame:
-    """Add ``observed`` and ``status`` to described counts, and leave out optional rules without rows."""
-    kind, total, failed = F.col("kind"), F.col("total_rows"), F.col("failed_rows")
-    share = rounded_ratio(total - failed, total, 6)
-    observed = (
-        F.when(F.col("crashed") | kind.isin(*LAYOUT_KINDS), None)
-        .when(kind == Kind.UNIQUE, F.col("distinct_keys"))
-        .when(kind == Kind.ROW_COUNT, total)
-        .when(kind == Kind.RECENT, F.col("age_minutes"))
-        .otherwise(share)
-    )
-    passed = (
-        F.when(kind == Kind.COMPLETENESS, share >= F.col("min_value"))
-        .when(kind == Kind.OUTLIER_RATE, (failed == 0) | (F.try_divide(failed, total) <= F.col("max_value")))
-        .otherwise(failed == 0)
-    )
-    judged = counts.withColumns({"observed": observed, "status": status(passed & ~F.col("crashed"))})
-    return judged.where("crashed OR NOT optional OR total_rows > 0")
+def _prepare(tables: Tables, rules: Sequence[Rule], known_problems: Mapping[int, str]) -> tuple[list[dict], list[Pass]]:
+    """A description of every rule, and the passes that count the usable ones."""
+    described, usable = [], {}
+    for position, rule in enumerate(rules):
+        described.append({"position": position, **_description(rule)})
+        if problem := problem_with(rule, tables) or known_problems.get(position):
+            described[position] |= _crash(problem)
+            continue
+        usable[position] = rule
+        if rule.kind in LAYOUT_KINDS:
+            described[position] |= _layout_description(rule, tables[rule.dataset])
+    return described, plan_passes(tables, usable)
+
+
+def _run(tables: Tables, rules: Sequence[Rule], known_problems: Mapping[int, str]) -> DataFrame:
+    results, passes = _prepare(tables, rules, known_problems)
+    for outcomes in in_parallel(session_of(tables), *(partial(_run_pass, tables, each) for each in passes)):
+        for outcome in outcomes:
+            results[outcome["position"]] |= outcome
+    return _as_table(tables, results, f"{_DESCRIPTION}, {_COUNTS}")
+
+
+def _run_pass(tables: Tables, together: Pass) -> list[dict]:
+    """The counts or the crash of each rule of a pass."""
+    started = time.perf_counter()
+    try:
+        counts = together.count(tables, together.rules).collect()
+    except _VALUE_ERRORS as error:
+        if len(together.rules) == 1:
+            return [{"position": position, **_crash(first_line(error))} for position in together.rules]
+        singles = (together._replace(rules={position: rule}) for position, rule in together.rules.items())
+        return [outcome for single in singles for outcome in _run_pass(tables, single)]
+    duration_ms = round(1000 * (time.perf_counter() - started), 1)
+    return [{**row.asDict(), "duration_ms": duration_ms} for row in counts]
+
+
+def _description(rule: Rule) -> dict:
+    return {
+        "rule_id": rule.rule_id,
+        "dataset": rule.dataset,
+        "rule": rule.name,
+        "kind": str(rule.kind),
+        "column_name": ",".join(rule.columns) or None,
+        "severity": rule.severity,
+        "min_value": rule.min_value,
+        "max_value": rule.max_value,
+        "allowed": None if rule.allowed is None else json.dumps(sorted(map(str, rule.allowed)), ensure_ascii=False),
+        "optional": rule.optional,
+        "crashed": False,
+    }
 
 
-def _measure(tables: Tables, rules: Sequence[Rule], known_problems: Mapping[int, str]) -> DataFrame:
-    """Each rule's description and counts. A rule with a problem has no rows in scope and none failed."""
-    numbered = dict(enumerate(rules))
-    problems = {
-        position: problem_with(rule, tables) or known_problems.get(position) for position, rule in numbered.items()
+def _layout_description(rule: Rule, rows: DataFrame) -> dict:
+    differences = layout_differences(rule, rows)._asdict()
+    return {
+        "expected_columns": len(rule.allowed),
+        "stored_columns": len(business_columns(rows)),
+        "layout_detail": "; ".join(f"{label}={json.dumps(names)}" for label, names in differences.items()),
     }
-    counts = count_breaks(tables, {position: rule for position, rule in numbered.items() if not problems[position]})
-    described = [_describe(position, rule, tables, problems[position]) for position, rule in numbered.items()]
-    measured = small_table(counts.sparkSession, described, _DESCRIPTION).join(counts, "position", "left")
-    return measured.fillna({"failed_rows": 0})
-
-
-def _describe(position: int, rule: Rule, tables: Tables, problem: str | None) -> tuple:
-    layout = (None, None, None)
-    if rule.kind in LAYOUT_KINDS and not problem:
-        differences = layout_differences(rule, tables[rule.dataset])
-        layout = (
-            len(rule.allowed),
-            len(set(rule.allowed)) - len(differences.missing) + len(differences.unexpected),
-            "; ".join(f"{label}={json.dumps(names)}" for label, names in differences._asdict().items()),
-        )
-    allowed = None if rule.allowed is None else json.dumps(sorted(map(str, rule.allowed)), ensure_ascii=False)
-    names = (rule.rule_id, rule.dataset, rule.name, str(rule.kind), ",".join(rule.columns) or None, rule.severity)
-    return position, *names, rule.min_value, rule.max_value, allowed, rule.optional, *layout, bool(problem), problem
-
-
-def _raising_conditions(tables: Tables, rules: Sequence[Rule]) -> dict[int, str]:
-    problems = {}
-    for position, rule in enumerate(rules):
-        if rule.kind in SQL_KINDS:
-            try:
-                check(tables, [rule]).collect()
-            except _VALUE_ERRORS as error:
-                problems[position] = first_line(error)
-    return problems
+
+
+def _crash(reason: str) -> dict:
+    return {"crashed": True, "error_detail": reason}
+
+
+def _as_table(tables: Tables, records: Sequence[Mapping], columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    return small_table(session_of(tables), [list(map(record.get, schema.names)) for record in records], schema)

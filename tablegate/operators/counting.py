@@ -6,9 +6,10 @@ that key and counted per value in one shuffle. Each task pre-aggregates first, s
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +21,36 @@ from tablegate.operators.conditions import KEYED_KINDS, LAYOUT_KINDS, breaks, la
 from tablegate.operators.outliers import outlier_rates
 from tablegate.operators.profile import rare_categories
 from tablegate.rules import Kind, Rule
-from tablegate.sources.tables import Tables, session_of, small_table, union_all
-
-COUNTS = """position int, total_rows bigint, failed_rows bigint, distinct_keys bigint, largest_group bigint,
-    age_minutes bigint"""
+from tablegate.sources.tables import Tables, union_all
 
+# Rules by their position in the suite.
 Numbered = Mapping[int, Rule]
 
 
-def count_breaks(tables: Tables, rules: Numbered) -> DataFrame:
-    """One row of ``COUNTS`` per usable rule. Key figures are given for ``unique`` only, the age for ``recent``."""
-    parts = [small_table(session_of(tables), [], COUNTS)]
-    by_table, by_key = defaultdict(dict), defaultdict(dict)
+class Pass(NamedTuple):
+    """Rules that are counted together.
+
+    ``count(tables, rules)`` works for any subset of them. It gives ``position``, ``total_rows`` and ``failed_rows``
+    per rule, with ``distinct_keys`` and ``largest_group`` for ``unique`` and ``age_minutes`` for ``recent``.
+    """
+
+    count: Callable[[Tables, Numbered], DataFrame]
+    rules: Numbered
+
+
+def plan_passes(tables: Tables, rules: Numbered) -> list[Pass]:
+    """Group usable rules into as few passes as they allow. Those that shuffle come first, as they take longest."""
+    by_key, by_table, alone = defaultdict(dict), defaultdict(dict), []
     for position, rule in rules.items():
-        rows = tables[rule.dataset]
         if rule.kind in KEYED_KINDS:
-            types = tuple(rows.schema[name].dataType for name in rule.columns)
+            types = tuple(tables[rule.dataset].schema[name].dataType for name in rule.columns)
             by_key[_owner(rule), types][position] = rule
         elif rule.kind == Kind.OUTLIER_RATE:
-            parts.append(_count_outliers(rows, position, rule))
+            alone.append(Pass(_count_outliers, {position: rule}))
         else:
             by_table[rule.dataset][position] = rule
-    parts += [_count_keys(tables, group) for group in by_key.values()]
-    parts += [_count_rows(tables[dataset], group) for dataset, group in by_table.items()]
-    return union_all(parts)
+    keyed = [Pass(_count_keys, group) for group in by_key.values()]
+    return alone + keyed + [Pass(_count_rows, group) for group in by_table.values()]
 
 
 def _owner(rule: Rule) -> tuple[str, tuple[str, ...]]:
@@ -53,7 +60,8 @@ def _owner(rule: Rule) -> tuple[str, tuple[str, ...]]:
     return rule.dataset, rule.columns
 
 
-def _count_rows(rows: DataFrame, rules: Numbered) -> DataFrame:
+def _count_rows(tables: Tables, rules: Numbered) -> DataFrame:
+    rows = tables[next(iter(rules.values())).dataset]
     counts = [F.array(F.lit(position), *_row_counts(rows, rule)) for position, rule in rules.items()]
     return rows.agg(F.explode(F.array(*counts)).alias("counts")).selectExpr(
         "int(counts[0]) AS position",
@@ -78,8 +86,10 @@ def _row_counts(rows: DataFrame, rule: Rule) -> tuple[Column, ...]:
     return total, F.count_if(scope & breaks(rule, rows))
 
 
-def _count_outliers(rows: DataFrame, position: int, rule: Rule) -> DataFrame:
+def _count_outliers(tables: Tables, rules: Numbered) -> DataFrame:
     """Outliers are defined by the column's own distribution, so they take a pass of their own."""
+    ((position, rule),) = rules.items()
+    rows = tables[rule.dataset]
     covered, refs = {"rows": rows.where(scope_of(rule, rows))}, [f"rows.{rule.columns[0]}"]
     if is_text(rows, rule.columns[0]):
         figures = rare_categories(covered, refs).withColumnRenamed("rare_rows", "outlier_rows")

@@ -37,7 +37,8 @@ def invalid_values(tables: Tables, rules: Mapping[int, Rule]) -> DataFrame:
     distinct = union_all(found).dropna(subset="position").groupBy("position", "invalid_value")
     counted = distinct.agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("value_rows"))
     schema = "position int, rule_id bigint, dataset string, column_name string, allowed array<string>"
-    return counted.join(small_table(spark, described, schema), "position")
+    # The descriptions have one row per rule.
+    return counted.join(F.broadcast(small_table(spark, described, schema)), "position")
 
 
 def first_invalid_values(tables: Tables, rules: Mapping[int, Rule], limit: int = 10) -> DataFrame:

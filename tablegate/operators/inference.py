@@ -45,7 +45,7 @@ class Evidence:
     accepted_share: float = 0.005
     longest_list: int = 20
     # Bounds leave out this share of the values at each end.
-    tail: float = 0.001
+    tail: float = 0.005
 
 
 def draft_contracts(tables: Tables, evidence: Evidence = Evidence()) -> DataFrame:
@@ -143,10 +143,14 @@ def _values_of(counts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _value_lists(counts: DataFrame, profiles: DataFrame, evidence: Evidence) -> DataFrame:
-    """Text columns that a few common values nearly fill. At most 1 / ``accepted_share`` values are gathered."""
+    """Text columns that a few common values nearly fill. Of spellings that differ in case, the commonest is taken.
+
+    At most 1 / ``accepted_share`` values of a column can be common, which bounds the gathered list.
+    """
     values = _values_of(counts, profiles.where("data_type = 'string' AND NOT is_key"))
     common = values.where(F.col("rows") >= F.greatest(evidence.accepted_share * F.col("present_rows"), F.lit(2)))
-    lists = common.groupBy("column_ref").agg(
+    usual = keep_first(common.withColumn("word", F.lower("text")), ["column_ref", "word"], [F.desc("rows"), "text"])
+    lists = usual.groupBy("column_ref").agg(
         F.array_sort(F.collect_list("text")).alias("accepted_values"),
         (F.sum("rows") / F.max("present_rows")).alias("accepted_share"),
     )

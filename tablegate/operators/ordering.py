@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tablegate.sources.workspace import materialize
 
 SLICE = "order_slice"
+# A group and a slice as one struct, which lets null groups match in a join.
+PLACE = "order_place"
 
 
 def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -35,18 +37,18 @@ def slice_totals(slices: DataFrame, by: Sequence[str], weights: Sequence[str]) -
             end.alias(f"{name}_end"),
             F.sum(name).over(group).alias(f"{name}_total"),
         ]
-    return sums.select(F.struct(*by, SLICE).alias("_place"), *columns)
+    return sums.select(F.struct(*by, SLICE).alias(PLACE), *columns)
 
 
 def accumulate(
     slices: DataFrame, totals: DataFrame, by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
     """``running_totals`` for the slices that ``totals`` lists."""
-    so_far = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(PLACE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"{name}_so_far": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in weights}
     helpers = [f"{name}_{part}" for name in weights for part in ("before", "end")]
-    placed = slices.withColumn("_place", F.struct(*by, SLICE))
-    return placed.join(totals, "_place").withColumns(running).drop("_place", SLICE, *helpers)
+    placed = slices.withColumn(PLACE, F.struct(*by, SLICE))
+    return placed.join(totals, PLACE).withColumns(running).drop(PLACE, SLICE, *helpers)
 
 
 def running_totals(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.operators.ordering import accumulate, slice_totals, sliced
+from tablegate.operators.ordering import PLACE, SLICE, accumulate, slice_totals, sliced
 
 
 def distribution(rows: DataFrame, value: Column, by: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
@@ -22,7 +22,7 @@ def quantiles(values: DataFrame, levels: Mapping[str, float], by: Sequence[str]
     """Per group of a ``distribution``, one column per named level between 0 and 1.
 
     Level p lies at position p(n - 1) of the sorted values, counted from 0, and is interpolated linearly.
-    Only the slices that hold such a position are sorted.
+    Only the slices that hold such a position are shuffled and sorted.
     """
     positions = {name: f"double({level!r}) * (frequency_total - 1)" for name, level in levels.items()}
     holds_a_position = " OR ".join(
@@ -30,7 +30,9 @@ def quantiles(values: DataFrame, levels: Mapping[str, float], by: Sequence[str]
         for position in positions.values()
     )
     wanted = slice_totals(values, by, ["frequency"]).where(holds_a_position)
-    ranked = accumulate(values, wanted, by, ["value"], ["frequency"])
+    # There are never more slices than shuffle partitions, however many groups there are.
+    slice_numbers = F.broadcast(wanted.select(F.col(PLACE)[SLICE].alias(SLICE)).distinct())
+    ranked = accumulate(values.join(slice_numbers, SLICE, "left_semi"), wanted, by, ["value"], ["frequency"])
     return ranked.groupBy(*by).agg(*(_interpolated(position).alias(name) for name, position in positions.items()))
 
 

@@ -37,10 +37,10 @@ class Run:
     time: datetime = field(default_factory=lambda: datetime.now(UTC))
 
 
-def run_records(results: DataFrame, run: Run, duration_ms: float, samples: DataFrame) -> DataFrame:
+def run_records(results: DataFrame, run: Run, samples: DataFrame) -> DataFrame:
     """Results of ``run_checks`` as ``RUN_SCHEMA``, followed by ``total_rows`` and the numeric ``observed``.
 
-    The checks ran as one job, so they share its duration. ``samples`` are the run's ``first_invalid_values``.
+    ``samples`` are the run's ``first_invalid_values``.
     """
     ranked = F.array_sort(F.collect_list(F.struct("sample_rank", "invalid_value")))
     listed = samples.groupBy("position").agg(F.to_json(ranked["invalid_value"]).alias("invalid_values"))
@@ -66,7 +66,7 @@ def run_records(results: DataFrame, run: Run, duration_ms: float, samples: DataF
         F.coalesce(threshold, F.lit("")).alias("threshold"),
         "failed_rows",
         F.coalesce("error_detail", "layout_detail", detail).alias("detail"),
-        F.lit(float(duration_ms)).alias("duration_ms"),
+        F.zeroifnull("duration_ms").alias("duration_ms"),
         F.lit(run.time.astimezone(UTC).isoformat()).alias("executed_at"),
         "total_rows",
         "observed",

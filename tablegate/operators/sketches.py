@@ -49,8 +49,8 @@ def estimated_percentiles(
 def heavy_values(tables: Tables, refs: Sequence[str], share: float = 0.01) -> DataFrame:
     """Per column, every non-null value that holds at least ``share`` of them, and none below half of that.
 
-    The frequent-items sketch is sized so that its counts are off by less than an eighth of ``share`` in any
-    row order, and the cut is made midway between the two limits.
+    The frequent-items sketch is sized so that its counts are off by well under a quarter of ``share``, and the
+    cut is made midway between the two limits.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(30 / share)
     summaries = _summaries(tables, refs, lambda name: f"approx_top_k({name}, {reported}, {tracked})")

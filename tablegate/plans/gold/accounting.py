@@ -8,7 +8,7 @@ from tablegate.functions.ratios import total
 from tablegate.functions.times import month_of
 from tablegate.functions.values import value_of
 from tablegate.layout import business_columns
-from tablegate.operators.checks import check
+from tablegate.operators.checks import run_checks
 from tablegate.operators.differences import table_differences
 from tablegate.operators.duplicates import mark_superseded
 from tablegate.operators.fingerprint import fingerprints
@@ -91,7 +91,7 @@ def reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         for link in shop.LINKS:
             rule = rules.foreign_key(table(layer, link.child), link.column, table(layer, link.parent))
             suite.append((rule.where_present() if link.optional else rule).named(f"{layer} {link.name}"))
-    return check(tables, suite).selectExpr(
+    return run_checks(tables, suite).selectExpr(
         "split_part(rule, ' ', 1) AS layer",
         "split_part(rule, ' ', 2) AS relationship",
         "total_rows AS child_rows",

@@ -31,8 +31,8 @@ def history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every failed check in the history, most severe first."""
     failures = open_history(spark, data_dir).where(scoring.failed())
-    # The severities happen to sort from critical to warning as text.
-    ordered = failures.orderBy("severity", "dataset", "rule", "run_id")
+    # As text, the severities sort from critical to warning. The last key lets one rule's failures span many tasks.
+    ordered = failures.orderBy("severity", "dataset", "rule", F.spark_partition_id())
     return ordered.select("run_id", "dataset", "rule", "severity", "failed_rows", "detail")
 
 

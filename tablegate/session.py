@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A suite generates a few hundred classes, more than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has its application to itself, so generated code can be shared between its cloned sessions.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each column expression slows down building a suite's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

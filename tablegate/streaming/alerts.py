@@ -10,6 +10,7 @@ from tablegate.operators.records import RUN_SCHEMA
 from tablegate.operators.scoring import failed
 from tablegate.rules import CRITICAL, ERROR
 from tablegate.sources.merged import MergedTable, month_number
+from tablegate.sources.tables import table_path
 from tablegate.sources.workspace import materialize, output_folder
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, drain, read_batches, read_feed
 
@@ -73,7 +74,7 @@ def stream_rule_alerts(
         if first_month is not None:
             states.merge(_changes(entries.where(F.col("month") >= first_month), batch_id), batch_id)
 
-    results = read_feed(spark, data_dir, "quality_runs", RUN_SCHEMA, files_per_batch)
+    results = read_feed(spark, table_path(spark, data_dir, "quality_runs"), RUN_SCHEMA, files_per_batch)
     drain(results, f"{output}/checkpoints/rule_states", process)
 
     severity = F.col("last.severity")

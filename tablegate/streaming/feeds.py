@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from tablegate import shop
 from tablegate.sources.files import StoragePath
-from tablegate.sources.tables import replace_partitions, small_table, table_path
+from tablegate.sources.tables import dataset_path, replace_partitions, small_table
 from tablegate.sources.workspace import scratch_scope
 
 FILES_PER_BATCH = 10_000
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files of a table as a stream with a declared schema."""
-    path = table_path(spark, folder, name)
     if StoragePath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern that only it matches.
         path = re.sub(r"(.)\Z", r"[\1]", path)
@@ -26,7 +25,8 @@ def read_feed(spark: SparkSession, folder: str, name: str, schema: str, files_pe
 
 def bronze_feed(spark: SparkSession, data_dir: str, dataset: str, files_per_batch: int) -> DataFrame:
     """One of the shop's raw tables as a stream."""
-    return read_feed(spark, data_dir, f"bronze_{dataset}", shop.bronze_schema(dataset), files_per_batch)
+    path = dataset_path(spark, data_dir, "bronze", dataset)
+    return read_feed(spark, path, shop.bronze_schema(dataset), files_per_batch)
 
 
 def drain(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:

@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # Tiny tables spend their time on compiling and loading generated code, not on running it.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
