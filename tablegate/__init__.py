@@ -1,7 +1,11 @@
 """Validate, repair and score tables with Spark.
 
-``rules`` and ``contracts`` state what a table must satisfy. ``operators`` work on any DataFrame,
-``sources`` read and write tables, and ``plans`` and ``streaming`` hold the jobs of the shop's data team.
+``rules`` and ``contracts`` state what a table must satisfy. Each package below builds on the ones before it:
+
+- ``functions`` and ``runtime``: column expressions, and helpers for the session and its scratch space.
+- ``operators``: checks, repairs and profiles for any DataFrame.
+- ``sources``: reading and writing tables, configuration and history.
+- ``plans`` and ``streaming``: the jobs for the datasets described in ``shop``.
 """
 
 __version__ = "0.1.0"

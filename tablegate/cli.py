@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 
 from tablegate import plans, streaming
 from tablegate.operators.scoring import CriticalFailures
-from tablegate.session import start_session
-from tablegate.sources.tables import write_table
-from tablegate.sources.workspace import scratch_scope
+from tablegate.runtime.session import start_session
+from tablegate.runtime.workspace import scratch_scope
 
 Job = Callable[..., DataFrame]
 
@@ -49,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(option, action="store_true")
             elif convert := _OPTION_TYPES.get(parameter.annotation):
                 command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
-        command.add_argument("--save-to", help="write the whole result here as Parquet, instead of showing its start")
+        command.add_argument("--save-to", help="new folder for the whole result; otherwise its first rows are shown")
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
     return parser
 
@@ -66,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(failures, file=sys.stderr)
             return 1
         if save_to:
-            write_table(result, save_to)
+            result.write.parquet(save_to)
         else:
             result.show(100, truncate=60)
     return 0

@@ -1,5 +1,6 @@
 """Data contracts and the dataset catalog: what each column should be, and how each dataset is run."""
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
@@ -78,6 +79,14 @@ class CatalogEntry:
     sla_minutes: int
     retention_days: int
 
+    def __post_init__(self) -> None:
+        """Both names become folders that get replaced, so neither may lead elsewhere or to another layer."""
+        for name in (self.dataset, self.gold_name):
+            if not re.fullmatch(r"[A-Za-z][\w-]*", name):
+                raise ValueError(f"{name!r} cannot be the name of a table")
+        if re.match("(bronze|silver|quarantine|landing)(_|$)", self.gold_name):
+            raise ValueError(f"the gold table {self.gold_name} is named like a table of another layer")
+
     @property
     def overdue_after_minutes(self) -> int:
         """The time after a load from which the next one is late."""

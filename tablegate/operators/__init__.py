@@ -1 +1,9 @@
-"""Operators that take and return DataFrames and know nothing about any particular table."""
+"""Operators that take and return DataFrames and know nothing about any particular table.
+
+- Checking: ``checks`` runs suites, using ``conditions`` and ``counting``. ``flags`` applies rules to single rows, and
+  ``domains`` shows invalid values. ``scoring``, ``records`` and ``timeline`` work on the results.
+- Cleaning: ``repair``, ``conform``, ``duplicates`` and ``references``; ``defects`` does the opposite, for drills.
+- Describing: ``profile``, ``outliers``, ``drift``, ``arrivals``, ``sketches``, ``fingerprint`` and ``differences``.
+- Learning: ``models`` and ``inference``.
+- Building blocks that withstand skew: ``joins``, ``ordering``, ``quantiles``, ``components`` and ``stacking``.
+"""

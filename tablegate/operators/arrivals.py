@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.ratios import status, total
 from tablegate.functions.times import add_seconds, day_of, wall_clock, whole_seconds
 from tablegate.operators.quantiles import distribution, quantiles
-from tablegate.sources.tables import Tables, session_of, small_table, union_all
+from tablegate.runtime.frames import Tables, session_of, small_table, union_all
 
 
 def _by_day() -> WindowSpec:
@@ -102,6 +102,7 @@ def freshness_by_day(tables: Tables, allowed_seconds: Mapping[str, int], first:
 def outages(tables: Tables, allowed_seconds: Mapping[str, int]) -> DataFrame:
     """Every pause between two loads of a dataset that is longer than allowed: ``silent_from`` and ``resumed_at``.
 
+    ``expected_rows`` is what the dataset delivers on average in that time, which tells an outage from a quiet spell.
     Such a pause cannot lie within a time slot of the allowed length, so each slot's first and last load suffice.
     """
     limits = small_table(session_of(tables), allowed_seconds.items(), "dataset string, allowed bigint")
@@ -109,10 +110,16 @@ def outages(tables: Tables, allowed_seconds: Mapping[str, int]) -> DataFrame:
     slot = F.floor(since_year_one / F.greatest("allowed", F.lit(1))).alias("slot")
     # The limits have one row per dataset.
     slots = _loads(tables).join(F.broadcast(limits), "dataset").groupBy("dataset", "allowed", slot)
-    spans = slots.agg(F.min("ingested_at").alias("resumed_at"), F.max("ingested_at").alias("last_load"))
-    pauses = spans.withColumn("silent_from", F.lag("last_load").over(Window.partitionBy("dataset").orderBy("slot")))
-    overdue = F.col("resumed_at") > add_seconds(F.col("silent_from"), F.col("allowed"))
-    return pauses.where(overdue).select("dataset", "silent_from", "resumed_at")
+    spans = slots.agg(
+        F.min("ingested_at").alias("resumed_at"), F.max("ingested_at").alias("last_load"), F.count("*").alias("rows")
+    )
+    feed = Window.partitionBy("dataset")
+    lifetime = whole_seconds(F.min("resumed_at").over(feed), F.max("last_load").over(feed))
+    pauses = spans.withColumn("silent_from", F.lag("last_load").over(feed.orderBy("slot")))
+    start, end = F.col("silent_from"), F.col("resumed_at")
+    expected = F.try_divide(F.sum("rows").over(feed), lifetime) * whole_seconds(start, end)
+    overdue = pauses.withColumn("expected_rows", expected).where(end > add_seconds(start, F.col("allowed")))
+    return overdue.select("dataset", "silent_from", "resumed_at", "expected_rows")
 
 
 def lateness_by_day(rows: DataFrame, time_column: str, allowed_seconds: int) -> DataFrame:

@@ -20,8 +20,8 @@ from tablegate.layout import business_columns
 from tablegate.operators.conditions import LAYOUT_KINDS, first_line, layout_differences, problem_with
 from tablegate.operators.counting import Pass, plan_passes
 from tablegate.rules import Kind, Rule
-from tablegate.session import in_parallel
-from tablegate.sources.tables import Tables, session_of, small_table, union_all
+from tablegate.runtime.frames import Tables, session_of, small_table, union_all
+from tablegate.runtime.session import in_parallel
 
 # The kinds that an audit judges by a count. It judges all others by their share of good rows.
 _COUNTED_IN_AUDITS = (*LAYOUT_KINDS, Kind.NOT_NULL, Kind.UNIQUE, Kind.ROW_COUNT, Kind.RECENT)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.operators.joins import lookup
-from tablegate.sources.workspace import materialize, materialize_counting
+from tablegate.runtime.workspace import materialize, materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:

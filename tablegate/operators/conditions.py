@@ -13,7 +13,7 @@ from tablegate.functions.times import wall_clock
 from tablegate.functions.values import holds, outside, quoted, value_of
 from tablegate.layout import business_columns
 from tablegate.rules import Kind, Rule
-from tablegate.sources.tables import Tables
+from tablegate.runtime.frames import Tables
 
 KEYED_KINDS = (Kind.UNIQUE, Kind.FOREIGN_KEY)
 LAYOUT_KINDS = (Kind.SCHEMA, Kind.COLUMN_SET)

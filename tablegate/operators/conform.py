@@ -10,7 +10,7 @@ from tablegate.functions.ratios import FAIL, PASS
 from tablegate.functions.values import column, is_text, names_where
 from tablegate.layout import business_columns
 from tablegate.operators.conditions import breaks, scope_of
-from tablegate.sources.tables import Tables, session_of, small_table
+from tablegate.runtime.frames import Tables, session_of, small_table
 
 
 def standardize_codes(rows: DataFrame, contract: Contract) -> DataFrame:

@@ -21,7 +21,7 @@ from tablegate.operators.conditions import KEYED_KINDS, LAYOUT_KINDS, breaks, la
 from tablegate.operators.outliers import outlier_rates
 from tablegate.operators.profile import rare_categories
 from tablegate.rules import Kind, Rule
-from tablegate.sources.tables import Tables, union_all
+from tablegate.runtime.frames import Tables, union_all
 
 # Rules by their position in the suite.
 Numbered = Mapping[int, Rule]

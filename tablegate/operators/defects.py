@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.values import column, lot
 from tablegate.operators.joins import lookup
-from tablegate.sources.workspace import materialize_counting
+from tablegate.runtime.workspace import materialize_counting
 
 _LARGEST_ID = 2**63 - 1
 

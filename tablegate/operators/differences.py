@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.values import column, row_hash
 from tablegate.operators.joins import lookup
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.workspace import materialize
 
 
 def table_differences(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

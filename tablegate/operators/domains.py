@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablegate.functions.values import value_of
 from tablegate.operators.conditions import breaks, problem_with, scope_of
 from tablegate.rules import Kind, Rule
-from tablegate.sources.tables import Tables, session_of, small_table, union_all
+from tablegate.runtime.frames import Tables, session_of, small_table, union_all
 
 
 def invalid_values(tables: Tables, rules: Mapping[int, Rule]) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tablegate.functions.values import holds, names_where, value_of
 from tablegate.operators.components import connected_components
 from tablegate.operators.joins import lookup
-from tablegate.sources.sizes import fits_broadcast
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.sizes import fits_broadcast
+from tablegate.runtime.workspace import materialize
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("ingest_seq",)) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.values import column, row_hash
 from tablegate.layout import business_columns
-from tablegate.sources.tables import Tables, union_all
+from tablegate.runtime.frames import Tables, union_all
 
 _HASH_SEEDS = (1, 2)
 

@@ -11,7 +11,7 @@ from tablegate.operators.conditions import LAYOUT_KINDS, breaks, problem_with, s
 from tablegate.operators.duplicates import repeated_keys
 from tablegate.operators.joins import HotKeys, lookup, mark_orphans
 from tablegate.rules import SEVERITIES, Kind, Rule
-from tablegate.sources.tables import Tables
+from tablegate.runtime.frames import Tables
 
 
 def row_rules(rules: Iterable[Rule], *except_kinds: Kind) -> list[Rule]:

@@ -15,9 +15,9 @@ from tablegate.functions.values import finite, plain_number
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.quantiles import distribution, quantiles
 from tablegate.operators.stacking import list_columns, value_counts
-from tablegate.session import for_each
-from tablegate.sources.tables import Tables, held, session_of, small_table, union_all
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.frames import Tables, held, session_of, small_table, union_all
+from tablegate.runtime.session import for_each
+from tablegate.runtime.workspace import materialize
 
 # Contract types from the narrowest to the widest, each with the test that a value fits it.
 _TYPE_TESTS = {

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.values import column, value_of
-from tablegate.sources.sizes import fits_broadcast, for_sketching, shuffle_tasks
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.sizes import fits_broadcast, for_sketching, shuffle_tasks
+from tablegate.runtime.workspace import materialize
 
 # Any key beyond the most frequent thousand holds less than a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.values import finite
 from tablegate.operators.joins import HotKeys, lookup
-from tablegate.sources.sizes import for_sketching
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.sizes import for_sketching
+from tablegate.runtime.workspace import materialize
 
 
 def safe_log(number: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.workspace import materialize
 
 SLICE = "order_slice"
 # A group and a slice as one struct, which lets null groups match in a join.

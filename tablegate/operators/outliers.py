@@ -10,8 +10,8 @@ from tablegate.functions.values import column, finite
 from tablegate.operators.joins import HotKeys, lookup
 from tablegate.operators.quantiles import distribution, quantiles
 from tablegate.operators.stacking import for_every_ref, stack_columns
-from tablegate.sources.tables import Tables, union_all
-from tablegate.sources.workspace import materialize_counting
+from tablegate.runtime.frames import Tables, union_all
+from tablegate.runtime.workspace import materialize_counting
 
 # A value must pass a limit by this much, so that floating-point noise does not decide for one that lies on it.
 MARGIN = 1e-9

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tablegate.functions.ratios import status, total
 from tablegate.operators.stacking import for_every_ref, list_columns, stack_columns, value_counts
-from tablegate.sources.tables import Tables, session_of, small_table, union_all
+from tablegate.runtime.frames import Tables, session_of, small_table, union_all
 
 _PROFILE = """column_ref string, total_rows bigint, missing_rows bigint, distinct_values bigint, top_value_rows bigint,
     min_number double, max_number double, min_time timestamp_ntz, max_time timestamp_ntz, max_length int"""

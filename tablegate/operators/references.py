@@ -11,8 +11,8 @@ from tablegate.contracts import Contracts, parents_first
 from tablegate.functions.values import names_where, value_of
 from tablegate.operators.duplicates import first_versions
 from tablegate.operators.joins import HotKeys, lookup
-from tablegate.sources.tables import Tables, union_all
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.frames import Tables, union_all
+from tablegate.runtime.workspace import materialize
 
 _NEVER = 2**31 - 2
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tablegate.functions.times import day_of, month_of
 from tablegate.functions.values import column, quoted, value_of
 from tablegate.operators.stacking import columns_by_dataset, stack_columns
-from tablegate.sources.sizes import for_sketching
-from tablegate.sources.tables import Tables, union_all
+from tablegate.runtime.frames import Tables, union_all
+from tablegate.runtime.sizes import for_sketching
 
 # 2^14 registers give a standard error below 0.9%, in at most 16 KB per sketch.
 _DISTINCT_SKETCH_BITS = 14

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tablegate.functions.values import value_of
 from tablegate.layout import business_columns
-from tablegate.sources.tables import Tables, session_of, small_table, union_all
+from tablegate.runtime.frames import Tables, session_of, small_table, union_all
 
 
 def columns_by_dataset(refs: Iterable[str]) -> dict[str, list[str]]:

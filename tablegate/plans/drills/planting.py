@@ -10,9 +10,10 @@ from tablegate.functions.ratios import total
 from tablegate.operators import defects
 from tablegate.operators.defects import Defect
 from tablegate.operators.flags import breaks_any, flag_name, flag_rows
-from tablegate.session import for_each
-from tablegate.sources.tables import Tables, small_table, store, store_with_csv, union_all
-from tablegate.sources.workspace import materialize, output_folder
+from tablegate.runtime.frames import Tables, small_table, union_all
+from tablegate.runtime.session import for_each
+from tablegate.runtime.workspace import materialize, output_folder
+from tablegate.sources.tables import store, store_with_csv
 
 # The checks that a clean order passes, each named after the defect that it must catch.
 DRILL_RULES = (

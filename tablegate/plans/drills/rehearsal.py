@@ -9,9 +9,10 @@ from tablegate.plans.drills.planting import corrupt_layer
 from tablegate.plans.gold.metrics import key_figures, store_summary
 from tablegate.plans.gold.repair import build_gold
 from tablegate.plans.validation.runs import audit_tables, layer_and_rules
-from tablegate.session import for_each, in_parallel
-from tablegate.sources.tables import held, write_csv
-from tablegate.sources.workspace import output_folder
+from tablegate.runtime.frames import held
+from tablegate.runtime.session import for_each, in_parallel
+from tablegate.runtime.workspace import output_folder
+from tablegate.sources.tables import write_csv
 
 
 def full_build_rehearsal(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:

@@ -15,9 +15,10 @@ from tablegate.operators.fingerprint import fingerprints
 from tablegate.operators.joins import mark_orphans
 from tablegate.operators.repair import log_entries, log_entry
 from tablegate.plans.gold.repair import FIXES, gold_table
-from tablegate.session import for_each
-from tablegate.sources.tables import Tables, read_layer, union_all
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.frames import Tables, union_all
+from tablegate.runtime.session import for_each
+from tablegate.runtime.workspace import materialize
+from tablegate.sources.tables import read_layer
 
 
 def _judged_orders(bronze: Tables) -> DataFrame:

@@ -10,8 +10,8 @@ from tablegate.operators.quantiles import distribution, quantiles
 from tablegate.operators.references import Dimension, add_dimensions
 from tablegate.operators.stacking import for_every_ref
 from tablegate.plans.gold.repair import gold_table
-from tablegate.sources.tables import Tables, union_all
-from tablegate.sources.workspace import materialize, output_folder
+from tablegate.runtime.frames import Tables, union_all
+from tablegate.runtime.workspace import materialize, output_folder
 
 
 def _share(name: str, value: str) -> Column:

@@ -14,9 +14,10 @@ from tablegate import shop
 from tablegate.operators import repair
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.joins import mark_orphans
-from tablegate.session import for_each, in_parallel
-from tablegate.sources.tables import Tables, small_table, store, write_csv
-from tablegate.sources.workspace import output_folder
+from tablegate.runtime.frames import Tables, small_table
+from tablegate.runtime.session import for_each, in_parallel
+from tablegate.runtime.workspace import output_folder
+from tablegate.sources.tables import store, write_csv
 
 # The fixed repairs of each dataset. That of the products depends on their prices.
 FIXES = {

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tablegate.operators import scoring
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.timeline import distinct_results, timed_results
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.history import RunHistory
 from tablegate.sources.tables import store_with_csv
-from tablegate.sources.workspace import output_folder
 
 # Weights for teams that care mostly about critical rules.
 STRICT_WEIGHTS = MappingProxyType({"critical": 10, "error": 2})

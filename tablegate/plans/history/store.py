@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablegate.functions.ratios import HALF_UP
 from tablegate.operators import scoring
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.history import RunHistory, open_history
 from tablegate.sources.tables import read_table
-from tablegate.sources.workspace import output_folder
 
 
 def append_run_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from tablegate.functions.times import day_of, whole_seconds
 from tablegate.operators import scoring
 from tablegate.operators.timeline import incidents, timed_results
 from tablegate.rules import CRITICAL, WARNING
+from tablegate.runtime.frames import union_all
 from tablegate.sources.history import RunHistory
-from tablegate.sources.tables import union_all
 
 
 def quality_trends(spark: SparkSession, data_dir: str) -> DataFrame:

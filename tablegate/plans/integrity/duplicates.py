@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.layout import business_columns
 from tablegate.operators.duplicates import duplicate_clusters, version_conflicts
-from tablegate.session import for_each
-from tablegate.sources.tables import union_all
+from tablegate.runtime.frames import union_all
+from tablegate.runtime.session import for_each
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tablegate.operators.duplicates import first_versions, keep_first
 from tablegate.operators.joins import mark_orphans
 from tablegate.operators.references import awaited_keys, orphan_cascade
 from tablegate.plans.validation.contracts import bronze_and_contracts
-from tablegate.sources.tables import union_all
+from tablegate.runtime.frames import union_all
 
 # A payment may be one cent off through rounding; the half cent absorbs floating-point noise.
 AMOUNT_TOLERANCE = 0.015

@@ -11,9 +11,9 @@ from tablegate.functions.values import holds
 from tablegate.operators.joins import lookup
 from tablegate.operators.repair import apply_fixes
 from tablegate.plans.gold.repair import FIXES
+from tablegate.runtime.workspace import materialize, output_folder
 from tablegate.sources.merged import MergedTable, id_range
 from tablegate.sources.tables import clustered, read_like, replace_partitions, store, write_table
-from tablegate.sources.workspace import materialize, output_folder
 
 
 def _on_days(name: str, days: list[date | None]) -> Column:

@@ -7,11 +7,11 @@ from tablegate import shop
 from tablegate.functions.parsing import stripped
 from tablegate.functions.times import day_of, wall_clock
 from tablegate.operators.conform import conform_text, normalize_times
-from tablegate.session import in_parallel
+from tablegate.runtime.files import StoragePath
+from tablegate.runtime.session import in_parallel
+from tablegate.runtime.workspace import materialize, output_folder
 from tablegate.sources.config import load_contracts
-from tablegate.sources.files import StoragePath
 from tablegate.sources.tables import clustered, read_like, write_table
-from tablegate.sources.workspace import materialize, output_folder
 
 
 def land(upload: DataFrame, path: str) -> DataFrame:

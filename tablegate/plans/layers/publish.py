@@ -10,10 +10,11 @@ from tablegate.functions.times import day_of
 from tablegate.functions.values import holds, money
 from tablegate.operators.duplicates import first_versions
 from tablegate.operators.joins import HotKeys, drop_orphans, lookup, mark_orphans
-from tablegate.session import for_each
+from tablegate.runtime.frames import Tables, union_all
+from tablegate.runtime.session import for_each
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.config import load_catalog
-from tablegate.sources.tables import Tables, read_csv, read_layer, store, store_split, union_all, write_csv
-from tablegate.sources.workspace import output_folder
+from tablegate.sources.tables import read_csv, read_layer, store, store_split, write_csv
 
 # The table of each dataset in the star schema, and the business date that partitions it.
 STAR_TABLES = {

@@ -12,12 +12,13 @@ from tablegate.operators.conform import conform
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.fingerprint import fingerprint
 from tablegate.operators.joins import drop_orphans
-from tablegate.session import for_each, in_parallel
+from tablegate.runtime.files import StoragePath
+from tablegate.runtime.frames import Tables, union_all
+from tablegate.runtime.session import for_each, in_parallel
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.config import load_catalog, load_contracts
 from tablegate.sources.contract_files import read_contract_files
-from tablegate.sources.files import StoragePath
-from tablegate.sources.tables import Tables, dataset_path, read_layer, read_like, union_all, write_table
-from tablegate.sources.workspace import output_folder
+from tablegate.sources.tables import dataset_path, read_layer, read_like, write_table
 
 
 @dataclass(frozen=True)

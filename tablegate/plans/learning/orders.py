@@ -12,8 +12,8 @@ from tablegate.operators.joins import lookup
 from tablegate.operators.models import safe_log, signed_log
 from tablegate.operators.ordering import running_totals
 from tablegate.operators.references import Dimension, add_dimensions
+from tablegate.runtime.workspace import materialize
 from tablegate.sources.tables import read_table
-from tablegate.sources.workspace import materialize
 
 _ENTERED_COLUMNS = ("product_id", "quantity", "unit_price_at_order", "discount_rate", "shipping_amount", "order_amount")
 

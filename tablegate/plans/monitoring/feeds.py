@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.functions.times import whole_seconds
 from tablegate.operators import arrivals
+from tablegate.runtime.frames import Tables
 from tablegate.sources.config import load_catalog
-from tablegate.sources.tables import Tables
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[Tables, dict[str, int]]:
@@ -27,10 +27,13 @@ def check_freshness_sla(
     return arrivals.freshness_by_day(*_feeds(spark, data_dir), first, last)
 
 
-def load_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every pause in a feed that broke its service level, also those that were over by the end of the day."""
-    minutes = F.floor(whole_seconds(F.col("silent_from"), F.col("resumed_at")) / 60)
-    return arrivals.outages(*_feeds(spark, data_dir)).withColumn("silent_minutes", minutes)
+def load_outages(spark: SparkSession, data_dir: str, min_expected_rows: float = 30) -> DataFrame:
+    """List the pauses in a feed that broke its service level, also those that were over by the end of the day.
+
+    A load without rows leaves no trace, so a pause counts only if at least ``min_expected_rows`` were due in it.
+    """
+    pauses = arrivals.outages(*_feeds(spark, data_dir)).where(F.col("expected_rows") >= min_expected_rows)
+    return pauses.withColumn("silent_minutes", F.floor(whole_seconds(F.col("silent_from"), F.col("resumed_at")) / 60))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

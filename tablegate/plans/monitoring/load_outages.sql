@@ -1,7 +1,9 @@
-SELECT dataset, silent_from, resumed_at, (epoch_us(resumed_at) - epoch_us(silent_from)) // 60000000 AS silent_minutes
+SELECT dataset, silent_from, resumed_at, rows_per_second * seconds AS expected_rows, seconds // 60 AS silent_minutes
 FROM (
-    SELECT dataset, lag(ingested_at) OVER (PARTITION BY dataset ORDER BY ingested_at) AS silent_from,
-        ingested_at AS resumed_at
-    FROM {{bronze_loads}}
+    SELECT dataset, lag(ingested_at) OVER (feed ORDER BY ingested_at) AS silent_from, ingested_at AS resumed_at,
+        (epoch_us(resumed_at) - epoch_us(silent_from)) // 1000000 AS seconds,
+        count(*) OVER feed / ((max(micros) OVER feed - min(micros) OVER feed) // 1000000) AS rows_per_second
+    FROM (SELECT *, epoch_us(ingested_at) AS micros FROM {{bronze_loads}})
+    WINDOW feed AS (PARTITION BY dataset)
 ) JOIN dataset_catalog USING (dataset)
-WHERE resumed_at > silent_from + to_minutes(cadence_minutes + sla_minutes)
+WHERE resumed_at > silent_from + to_minutes(cadence_minutes + sla_minutes) AND expected_rows >= 30

@@ -7,8 +7,8 @@ from tablegate import shop
 from tablegate.functions.times import wall_clock
 from tablegate.operators import sketches
 from tablegate.operators.duplicates import keep_first
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.merged import MergedTable, month_number
-from tablegate.sources.workspace import output_folder
 
 LARGE_MEASURES = ("orders.order_amount", "payments.amount_paid", "events.session_duration_seconds")
 COUNTED_KEYS = (

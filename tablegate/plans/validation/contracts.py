@@ -11,11 +11,12 @@ from tablegate.operators.checks import run_checks
 from tablegate.operators.conform import schema_drift
 from tablegate.operators.inference import draft_contracts
 from tablegate.plans.validation.runs import validate_tables
-from tablegate.session import in_parallel
+from tablegate.runtime.frames import Tables
+from tablegate.runtime.session import in_parallel
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.config import load_contracts
 from tablegate.sources.contract_files import read_contract_files
-from tablegate.sources.tables import Tables, read_layer, store
-from tablegate.sources.workspace import output_folder
+from tablegate.sources.tables import read_layer, store
 
 SHOP_CONTRACTS = str(Path(__file__).with_name("shop_contracts"))
 

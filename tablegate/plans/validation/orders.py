@@ -10,8 +10,8 @@ from tablegate.operators.flags import breaks_any, flag_counts, flag_rows, result
 from tablegate.operators.references import Dimension, add_dimensions
 from tablegate.operators.scoring import score_results
 from tablegate.rules import Kind
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.tables import store_split
-from tablegate.sources.workspace import output_folder
 
 ORDER_ROW_RULES = row_rules(shop.STANDARD_RULES["orders"])
 # Completeness tolerates a few missing values, so it does not condemn a row.

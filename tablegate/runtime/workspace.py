@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.sources.files import StoragePath
+from tablegate.runtime.files import StoragePath
 
 _scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
 

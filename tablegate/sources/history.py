@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.operators.joins import distinct_keys, lookup
-from tablegate.sources.files import StoragePath
-from tablegate.sources.tables import union_all, write_csv, write_table
+from tablegate.runtime.files import StoragePath
+from tablegate.runtime.frames import union_all
+from tablegate.sources.tables import write_csv, write_table
 
-# The columns of all shapes of result together. Audit runs have only the first nine.
-HISTORY_SCHEMA = """run_id string, run_timestamp timestamp_ntz, dataset string, rule string, status string,
-    severity string, observed_value string, threshold string, detail string, failed_rows bigint,
-    duration_ms double, executed_at string, layer string, total_rows bigint, observed double"""
+AUDIT_SCHEMA = """run_id string, run_timestamp timestamp_ntz, dataset string, rule string, status string,
+    severity string, observed_value string, threshold string, detail string"""
+# The columns of all shapes of result together.
+HISTORY_SCHEMA = f"""{AUDIT_SCHEMA}, failed_rows bigint, duration_ms double, executed_at string, layer string,
+    total_rows bigint, observed double"""
 
+HISTORY_TABLES = ("quality_runs", "audit_runs", "daily_order_runs")
 HISTORY_VIEW = "quality_history"
 
 _IDENTITY = ("run_id", "dataset", "rule", "run_timestamp", "executed_at")
@@ -33,6 +36,7 @@ class RunHistory:
     spark: SparkSession
     folder: str
     name: str = "quality_runs"
+    schema: str = HISTORY_SCHEMA
 
     def exists(self) -> bool:
         return bool(self._paths())
@@ -80,7 +84,7 @@ class RunHistory:
         return [f"{self.folder}/{place}" for place in places if self._at(place).exists()]
 
     def _load(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(HISTORY_SCHEMA)
+        reader = self.spark.read.schema(self.schema)
         return reader.options(recursiveFileLookup=True, ignoreCorruptFiles=False).parquet(*paths)
 
     def _at(self, place: str) -> StoragePath:
@@ -89,7 +93,7 @@ class RunHistory:
 
 def open_history(spark: SparkSession, folder: str) -> DataFrame:
     """All stored results, which are also registered as the view ``quality_history`` for ad-hoc SQL."""
-    stores = [RunHistory(spark, folder, name) for name in ("quality_runs", "audit_runs")]
+    stores = [RunHistory(spark, folder, name) for name in HISTORY_TABLES]
     parts = [store.read() for store in stores if store.exists()]
     if not parts:
         raise FileNotFoundError(f"no run history in {folder}")

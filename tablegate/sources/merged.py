@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablegate.sources.files import StoragePath, is_complete
-from tablegate.sources.tables import replace_partitions, small_table, union_all, write_table
+from tablegate.runtime.files import StoragePath, is_complete
+from tablegate.runtime.frames import small_table, union_all
+from tablegate.sources.tables import replace_partitions, write_table
 
 
 def id_range(name: str, ids_per_range: int = 1 << 22, buckets: int = 16384) -> Column:

@@ -5,8 +5,8 @@ from html import escape
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablegate.session import for_each
-from tablegate.sources.files import StoragePath
+from tablegate.runtime.files import StoragePath
+from tablegate.runtime.session import for_each
 
 _GUIDANCE = "Critical failures block publication. Errors need a fix. Warnings are followed by trend."
 _STYLE = "body{font-family:sans-serif}table{border-collapse:collapse}td,th{border:1px solid gray;padding:.3em .6em}"

@@ -5,18 +5,14 @@ A table lies in a folder as ``<name>.parquet`` or ``<name>/``, and the datasets
 be read from a folder of its own, as ``<layer>/<dataset>``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablegate.session import for_each
-from tablegate.sources.files import StoragePath
-from tablegate.sources.sizes import estimated_bytes
-
-Tables = Mapping[str, DataFrame]
+from tablegate.runtime.files import StoragePath
+from tablegate.runtime.session import for_each
+from tablegate.runtime.sizes import estimated_bytes
 
 # Below this size a partitioned write spends its time on opening files, not on rows.
 _SMALL_WRITE_BYTES = 16 << 20
@@ -33,10 +29,6 @@ _CSV_DIALECT = {
 }
 
 
-def session_of(tables: Tables) -> SparkSession:
-    return next(iter(tables.values())).sparkSession
-
-
 def table_path(spark: SparkSession, folder: str, *names: str) -> str:
     """Where the table with one of these names is stored. An absent table is an error."""
     for path in (f"{folder}/{name}{suffix}" for name in names for suffix in (".parquet", "")):
@@ -72,25 +64,6 @@ def read_layer(spark: SparkSession, folder: str, layer: str, datasets: Iterable[
     return for_each(spark, datasets, lambda dataset: read_dataset(spark, folder, layer, dataset))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """Configuration-sized rows as a DataFrame. Passing them as Arrow spares a job and a Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = list(rows)
-    if not rows:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.createDataFrame(pa.table(dict(zip(schema.names, zip(*rows)))), schema.toNullable())
-
-
-def held(summary: DataFrame) -> DataFrame:
-    """Evaluate a summary with one row per rule or dataset, and keep it in the session for repeated use."""
-    return small_table(summary.sparkSession, summary.collect(), summary.schema)
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the parts, matched by column name; a column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that it gets a few full files instead of one per task.
 

@@ -9,9 +9,9 @@ from tablegate.operators.joins import lookup
 from tablegate.operators.records import RUN_SCHEMA
 from tablegate.operators.scoring import failed
 from tablegate.rules import CRITICAL, ERROR
+from tablegate.runtime.workspace import materialize, output_folder
 from tablegate.sources.merged import MergedTable, month_number
 from tablegate.sources.tables import table_path
-from tablegate.sources.workspace import materialize, output_folder
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, drain, read_batches, read_feed
 
 _RULE = ("dataset", "rule")

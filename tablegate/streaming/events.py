@@ -9,9 +9,9 @@ from tablegate.functions.values import holds, outside
 from tablegate.operators.joins import mark_orphans
 from tablegate.operators.repair import apply_fixes
 from tablegate.plans.gold.repair import FIXES
-from tablegate.session import in_parallel
+from tablegate.runtime.session import in_parallel
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.merged import MergedTable, id_range, month_number
-from tablegate.sources.workspace import output_folder
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, bronze_feed, drain
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate import shop
-from tablegate.sources.files import StoragePath
-from tablegate.sources.tables import dataset_path, replace_partitions, small_table
-from tablegate.sources.workspace import scratch_scope
+from tablegate.runtime.files import StoragePath
+from tablegate.runtime.frames import small_table
+from tablegate.runtime.workspace import scratch_scope
+from tablegate.sources.tables import dataset_path, replace_partitions
 
 FILES_PER_BATCH = 10_000
 

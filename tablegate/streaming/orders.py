@@ -13,8 +13,8 @@ from tablegate.operators.repair import apply_fixes
 from tablegate.plans.gold.repair import FIXES
 from tablegate.plans.validation.orders import ORDER_ROW_RULES
 from tablegate.rules import Kind
+from tablegate.runtime.workspace import materialize, output_folder
 from tablegate.sources.merged import MergedTable, id_range, month_number
-from tablegate.sources.workspace import materialize, output_folder
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, bronze_feed, drain, read_batches
 
 # Whether an id repeats within its day can change with later files. The other rules are settled on arrival.
@@ -26,11 +26,11 @@ _FLAGS_SCHEMA = ", ".join(
     ["ingest_date date, order_id bigint, month int", *(f"{flag} boolean" for flag in _SETTLED_FLAGS)]
 )
 _DAILY_RUNS_SCHEMA = """run_id string, ingest_date date, dataset string, rule string, severity string, status string,
-    total_rows bigint, failed_rows bigint"""
+    total_rows bigint, failed_rows bigint, executed_at string"""
 
 
 def _daily_results(flags: DataFrame) -> DataFrame:
-    """The suite's results for each day of arrival, as one run per day."""
+    """The suite's results for each day of arrival, as one run that is dated to the end of that day."""
     per_order = flags.groupBy("ingest_date", "order_id").agg(
         F.count("*").alias("rows"), *(F.count_if(flag).alias(flag) for flag in _SETTLED_FLAGS)
     )
@@ -39,7 +39,11 @@ def _daily_results(flags: DataFrame) -> DataFrame:
         total(F.when(F.col("rows") > 1, F.col("rows"))).alias(_UNIQUE_FLAG),
         *(F.sum(flag).alias(flag) for flag in _SETTLED_FLAGS),
     )
-    run = {"run_id": F.date_format("ingest_date", "'orders_'yyyyMMdd"), "dataset": F.lit("orders")}
+    run = {
+        "run_id": F.date_format("ingest_date", "'orders_'yyyyMMdd"),
+        "dataset": F.lit("orders"),
+        "executed_at": F.date_format("ingest_date", "yyyy-MM-dd'T23:59:59+00:00'"),
+    }
     return results_per_group(per_day, ORDER_ROW_RULES).withColumns(run)
 
 

@@ -8,9 +8,9 @@ from tablegate.functions.times import add_seconds
 from tablegate.operators.flags import row_rules, with_reasons
 from tablegate.operators.joins import HotKeys, lookup
 from tablegate.rules import Kind
+from tablegate.runtime.frames import union_all
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.merged import MergedTable, id_range
-from tablegate.sources.tables import union_all
-from tablegate.sources.workspace import output_folder
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, bronze_feed, drain, read_batches
 
 PAYMENT_ROW_RULES = row_rules(shop.STANDARD_RULES["payments"], Kind.UNIQUE)

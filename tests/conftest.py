@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from tablegate.session import start_session
-from tablegate.sources.tables import small_table
+from tablegate.runtime.frames import small_table
+from tablegate.runtime.session import start_session
 from tests.awkward_shop import awkward_rows, write_tables
 from tests.support import configured
 

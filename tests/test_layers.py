@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tablegate import shop
+from tablegate.contracts import CatalogEntry
 from tablegate.plans.gold.metrics import build_summary
 from tablegate.plans.gold.repair import build_gold_layer
 from tablegate.plans.layers import refresh
@@ -91,6 +92,12 @@ def test_a_refresh_resumes_after_a_stop_and_restarts_on_new_input(
     assert_matches_sql(job(spark, small_shop, str(tmp_path)), job, small_shop)
 
 
+@pytest.mark.parametrize("gold_name", ["", "..", "a/../..", "bronze", "bronze_orders"])
+def test_a_catalog_cannot_aim_a_write_at_other_folders(gold_name):
+    with pytest.raises(ValueError):
+        CatalogEntry("orders", gold_name, "order_date", 60, 30, 730)
+
+
 def test_late_rows_replace_only_their_own_days(table, tmp_path):
     monday, tuesday = date(2025, 1, 6), date(2025, 1, 7)
     source = table("n int, day date", (1, monday), (2, tuesday), (3, None), (4, tuesday), (5, None))

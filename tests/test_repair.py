@@ -10,7 +10,7 @@ from tablegate.functions.parsing import parse_as, parse_utc_time
 from tablegate.operators import repair
 from tablegate.operators.conform import normalize_times
 from tablegate.plans.gold.repair import gold_table, repair_events
-from tablegate.sources.workspace import materialize
+from tablegate.runtime.workspace import materialize
 from tests.support import assert_same_rows, rows_of
 
 NAN = float("nan")

@@ -10,12 +10,12 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablegate.session import in_parallel
+from tablegate.runtime.session import in_parallel
+from tablegate.runtime.workspace import materialize, scratch_scope, shared_folder
 from tablegate.sources import merged
 from tablegate.sources.history import HISTORY_SCHEMA, RunHistory
 from tablegate.sources.merged import MergedTable, id_range
 from tablegate.sources.tables import read_csv, read_dataset, write_csv
-from tablegate.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, data_files, rows_of
 
 RESULT = "run_id string, dataset string, rule string, executed_at string"
