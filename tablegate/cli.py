@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(find_jobs().items()):
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder with the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -47,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is bool:
                 command.add_argument(option, action="store_true")
             elif convert := _OPTION_TYPES.get(parameter.annotation):
-                command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+                hint = None if parameter.default is None else "default: %(default)s"
+                command.add_argument(option, type=convert, default=parameter.default, help=hint)
         command.add_argument("--save-to", help="new folder for the whole result; otherwise its first rows are shown")
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
     return parser

@@ -28,6 +28,8 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule], parents: Tables) -> DataFr
 
     Rows are never lost or multiplied. An unusable rule is an error, since no row could be cleared.
     """
+    if len({rule.name for rule in rules}) < len(rules):
+        raise ValueError("rules that flag rows need distinct names")
     flagged, flags = rows, {}
     for rule in rules:
         tables = {rule.dataset: rows, **parents}

@@ -8,8 +8,9 @@ that, because it does not split a join whose other side comes straight out of an
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablegate.functions.values import column, value_of
 from tablegate.runtime.sizes import fits_broadcast, for_sketching, shuffle_tasks
@@ -62,16 +63,25 @@ def lookup(
     if fits_broadcast(table) or not hot.hashes:
         return rows.join(table, match, how).drop(*keys)
 
-    # The salt is the input task's number: it also splits exact copies, and a retried task repeats it.
     salts = shuffle_tasks(rows.sparkSession)
     row_is_hot = F.xxhash64(*(own for own, _ in pairs)).isin(hot.hashes)
-    salted = rows.withColumn("_salt", F.when(row_is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(row_is_hot, _salt(rows, on, salts)).otherwise(0))
     comparable = [F.col(key).try_cast(rows.schema[name].dataType) for name, key in zip(on, keys)]
     last_salt = F.when(F.xxhash64(*comparable).isin(hot.hashes), salts - 1).otherwise(0)
     spread = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(spread, [*match, F.col("_salt") == F.col("_copy")], how).drop(*keys, "_salt", "_copy")
 
 
+def _salt(rows: DataFrame, key: Sequence[str], salts: int) -> Column:
+    """A number below ``salts`` that varies within a key but, unlike a random one, is the same in a retried task.
+
+    The input task's number splits even exact copies. The first other integer column, usually an id, splits a task.
+    """
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    others = [column(name) for name in integers if name not in key]
+    return F.pmod(F.hash(F.spark_partition_id(), *others[:1]), F.lit(salts))
+
+
 def distinct_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each key once, with NaN as null."""
     return rows.select(*(value_of(rows, name).alias(name) for name in columns)).distinct()

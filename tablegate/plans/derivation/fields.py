@@ -14,7 +14,10 @@ CATEGORIES_PER_DEPARTMENT = 4
 
 
 def standardize_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clip session durations to their valid range, derive each session's end, and unlink browsing events."""
+    """Events made fit for session analysis: a duration of 5 to 3600 seconds, and the ``session_end`` it implies.
+
+    An order link is kept only on the event types that belong to an order.
+    """
     events = repair.apply_fixes(shop.bronze(spark, data_dir, "events"), SESSION_FIXES, flag="clipped")
     return events.select(
         "ingest_seq",
@@ -27,7 +30,11 @@ def standardize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_order_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute each order's net amount in exact decimals, and show the gap to what was charged."""
+    """What each order should have cost, in exact decimals, and the ``amount_gap`` to what was charged.
+
+    That is quantity times price, less the discount, plus shipping unless sold in a store. It is rounded once, half
+    to even.
+    """
     shipping_due = money(F.when(F.col("channel") == "store", 0).otherwise(F.col("shipping_amount")))
     # These precisions keep the product within 38 digits, beyond which Spark would drop decimal places.
     kept_share = 1 - F.col("discount_rate").try_cast("decimal(8,6)")
@@ -40,7 +47,10 @@ def derive_order_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_conditional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive what each payment's amount, installments and delivery days should be, given statuses and method."""
+    """What each payment should show: the order's amount only if money moved, installments only by card.
+
+    The order's delivery days are given only if it was completed. The order is its first version.
+    """
     tables = shop.bronze_layer(spark, data_dir, "payments", "orders")
     orders = Dimension(tables["orders"], "order_id", ["order_amount", "order_status", "delivery_days"])
     charged = F.col("payment_status").isin(*shop.CHARGED_STATUSES)
@@ -56,7 +66,7 @@ def derive_conditional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the standard sku and category codes of the products, and mark the stored skus that deviate."""
+    """The sku and category code that each product's id and department call for, and whether its sku matches."""
     product = F.col("product_id")
     remainder = F.pmod(product, F.lit(CATEGORIES_PER_DEPARTMENT))
     category = F.when(remainder == 0, CATEGORIES_PER_DEPARTMENT).otherwise(remainder)
@@ -71,7 +81,7 @@ def derive_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the delivery date, the payment deadline and calendar fields to each order."""
+    """Each order's delivery date and payment deadline, with its month and day of the year for seasonal reports."""
     return shop.bronze(spark, data_dir, "orders").select(
         "ingest_seq",
         "order_id",
@@ -83,7 +93,10 @@ def derive_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_dimensions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Look up each order's customer segment and catalog price. With ``strict`` an unknown key is an error."""
+    """Each raw order with its customer's segment and its product's catalog price, and whether they were found.
+
+    With ``strict`` an unknown key is an error.
+    """
     tables = shop.bronze_layer(spark, data_dir, "orders", "customers", "products")
     customers = Dimension(tables["customers"], "customer_id", ["customer_segment"], found="customer_found")
     products = Dimension(tables["products"], "product_id", ["unit_price"], found="product_found")

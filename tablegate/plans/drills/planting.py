@@ -72,7 +72,11 @@ def inject_defects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def defect_drill(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
-    """Prove that the order checks work: plant defects in clean orders, check them, and compare with the log."""
+    """A fire drill for the order checks: per kind of defect, how many were planted, caught and falsely reported.
+
+    The defects go into orders that were clean, at most one each. The checks run on the corrupted table without
+    seeing the log.
+    """
     folder = f"{output_folder(spark, output_dir)}/drill"
     tables = shop.bronze_layer(spark, data_dir, "orders", "customers")
     parents = {"customers": tables["customers"].where("customer_id IS NOT NULL")}

@@ -16,11 +16,11 @@ from tablegate.sources.tables import write_csv
 
 
 def full_build_rehearsal(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
-    """Plant and log defects, repair, write both layers as Parquet and CSV, audit, summarize and fingerprint.
+    """Try the entire build on a corrupted copy of the raw layer, before trusting it with a change.
 
-    Everything is written under ``rehearsal/``. The result has one row per dataset: the repair's ledger, the
-    planted defects, the audit's outcome, and a digest of the gold table that is equal between rehearsals with
-    the same seed. The JSON summary holds those rows and the key business figures.
+    Both layers, the defect log and the audit are written under ``rehearsal/``. The result has one row per dataset:
+    the repair's ledger, the planted defects, the audit's outcome, and a digest of the gold table that is equal
+    between rehearsals with the same seed. The JSON summary holds those rows and the key business figures.
     """
     folder = f"{output_folder(spark, output_dir)}/rehearsal"
     source, audit_rules = layer_and_rules(spark, data_dir, "audit")

@@ -28,7 +28,10 @@ def _judged_orders(bronze: Tables) -> DataFrame:
 
 
 def repair_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of every order and payment row that the repair drops, and every value that it replaces."""
+    """What the repair does to orders and payments: one row per dropped row and per replaced value.
+
+    It lets anyone trace a gold value back to what was received. Exact copies of a row are logged once.
+    """
     bronze = shop.bronze_layer(spark, data_dir, "orders", "payments", "customers")
     orders = _judged_orders(bronze)
     payments = mark_orphans(bronze["payments"], ["order_id"], gold_table("orders", bronze))
@@ -50,7 +53,10 @@ def _log(dataset: str, rows: DataFrame, entries: Column) -> DataFrame:
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each month's raw orders, in rows and in amount, into duplicates, orphans and gold."""
+    """Per order month, how the raw rows and amounts divide into duplicates, orphans and gold.
+
+    The three add up to the raw figures, which explains to finance why gold shows less revenue.
+    """
     orders = _judged_orders(shop.bronze_layer(spark, data_dir, "orders", "customers"))
     # Exact copies of a first row cannot be told apart. They form a group, one row of which counts as first.
     copied_seq = F.when(F.expr("repeated AND NOT superseded"), F.col("ingest_seq")).alias("copied_seq")
@@ -78,7 +84,10 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many child rows find their parent in each relationship, before and after the repair."""
+    """Per layer and link, the share of child rows whose parent exists, to show what the repair achieves.
+
+    An optional link counts only the rows that use it.
+    """
     bronze = shop.bronze_layer(spark, data_dir)
     orders = materialize(gold_table("orders", bronze).select("order_id", "customer_id", "product_id"))
     # The repair leaves the keys of the other tables alone, so both layers share one scan of them.

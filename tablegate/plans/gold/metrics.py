@@ -46,7 +46,11 @@ def store_summary(summary: DataFrame, output_dir: str) -> DataFrame:
 
 
 def build_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the build's closing summary: gold row counts and the key business figures."""
+    """One row of headline figures after a build, also written as the JSON table ``build_summary``.
+
+    The gross amount and the purchase share describe the raw tables; the counts, the exact median and the other
+    rates describe gold. Missing amounts are skipped.
+    """
     bronze = shop.bronze_layer(spark, data_dir, "customers", "orders", "payments", "events")
     orders = materialize(gold_table("orders", bronze).select("order_id", "order_status", "order_amount"))
     figures = key_figures(bronze, orders, gold_table("payments", bronze, orders))
@@ -67,7 +71,7 @@ def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calendar quarter's share of the gold orders."""
+    """The gold orders per calendar quarter and their share of all, to show the seasons. No date is ``undated``."""
     orders = gold_table("orders", shop.bronze_layer(spark, data_dir, "orders", "customers"))
     label = F.coalesce(F.date_format("quarter", "yyyy-'Q'Q"), F.lit("undated")).alias("order_quarter")
     quarters = orders.groupBy(F.trunc("order_date", "quarter").alias("quarter")).count()
@@ -76,7 +80,11 @@ def period_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key order and payment figures by customer segment and product department."""
+    """Orders, customers, amounts, completion and approval rates per customer segment and product department.
+
+    Attributes come from the first version of a customer or product, and are ``unknown`` if there is none. Payments
+    are counted per order first, so that several of them never multiply it.
+    """
     bronze = shop.bronze_layer(spark, data_dir, "orders", "customers", "products", "payments")
     segment = ["customer_segment", "department"]
     approved = F.count_if(F.col("payment_status") == "approved").alias("approved")

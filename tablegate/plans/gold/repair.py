@@ -107,7 +107,10 @@ def build_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> tuple[Ta
 
 
 def build_gold_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repair the five raw tables, write them as Parquet and CSV, and account for every row."""
+    """Write the repaired layer as Parquet and CSV, and return a ledger with one row per dataset.
+
+    Every raw row is a duplicate, an orphan or a gold row. ``changed_rows`` are the gold rows with a mended value.
+    """
     _, ledger = build_gold(spark, shop.bronze_layer(spark, data_dir), output_folder(spark, output_dir))
     return ledger
 

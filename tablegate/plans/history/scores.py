@@ -17,7 +17,10 @@ STRICT_WEIGHTS = MappingProxyType({"critical": 10, "error": 2})
 
 
 def score_history(spark: SparkSession, data_dir: str, weights: scoring.Weights = STRICT_WEIGHTS) -> DataFrame:
-    """Score every dataset in every run, under the default severity weights and under the caller's."""
+    """Per run and dataset, the usual ``score`` beside a ``custom_score`` under other ``weights``.
+
+    This shows how a change of weights would have judged the past before it is adopted.
+    """
     results = distinct_results(RunHistory(spark, data_dir).read())
     return results.groupBy("run_id", "dataset").agg(
         scoring.score().alias("score"), scoring.score(weights).alias("custom_score"), *scoring.tallies()
@@ -25,12 +28,12 @@ def score_history(spark: SparkSession, data_dir: str, weights: scoring.Weights =
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's headline figures: counts, gate verdict, global score and mean dataset score."""
+    """One row per run: its checks and failures, whether it passed the gate, and its two overall scores."""
     return scoring.summarize(distinct_results(RunHistory(spark, data_dir).read()), by=["run_id"])
 
 
 def publish_latest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the table ``latest_scores`` with each dataset's figures from the last run that checked it."""
+    """Keep the table ``latest_scores`` for dashboards: per dataset, the figures of the last run that checked it."""
     results = timed_results(RunHistory(spark, data_dir).read())
     scores = results.groupBy("dataset", "run_id", "run_time").agg(
         F.count("*").alias("checks"), scoring.pass_rate().alias("pass_rate"), scoring.score().alias("score")

@@ -23,13 +23,13 @@ def append_run_history(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count checks, passes and failures per dataset over the whole history."""
+    """How many results each dataset has in the whole history, and how many of them passed and failed."""
     counts = open_history(spark, data_dir).groupBy("dataset").agg(*scoring.tallies())
     return counts.drop("critical_failures").orderBy("dataset")
 
 
 def history_failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every failed check in the history, most severe first."""
+    """All failures ever recorded, with their details, from critical to warning and then by dataset and rule."""
     failures = open_history(spark, data_dir).where(scoring.failed())
     # As text, the severities sort from critical to warning. The last key lets one rule's failures span many tasks.
     ordered = failures.orderBy("severity", "dataset", "rule", F.spark_partition_id())
@@ -37,6 +37,6 @@ def history_failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_pass_rate_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unweighted pass rate of each dataset in each run, rounded half up."""
+    """Per run and dataset, the percentage of checks that passed, whatever their severity, rounded half up."""
     runs = open_history(spark, data_dir).groupBy("run_id", "dataset")
     return runs.agg(scoring.pass_rate(HALF_UP).alias("pass_rate")).orderBy(F.desc("run_id"), "dataset")

@@ -14,7 +14,7 @@ from tablegate.sources.history import RunHistory
 
 
 def quality_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each dataset's pass rate and critical failures day by day."""
+    """Per day and dataset: the runs, checks, pass rate and critical failures, as a series to chart."""
     results = timed_results(RunHistory(spark, data_dir).read())
     return results.groupBy(day_of("run_time").alias("run_date"), "dataset").agg(
         F.count_distinct("run_id").alias("runs"),
@@ -25,7 +25,11 @@ def quality_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warning_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow what the warning rules observe week by week, since they never block a run."""
+    """Per warning rule and week, the mean observed value beside that of the week before.
+
+    Warnings block nothing, so a slow decline would otherwise go unnoticed. Values that are no plain numbers are
+    skipped.
+    """
     results = timed_results(RunHistory(spark, data_dir).read(), "observed_value").where(F.col("severity") == WARNING)
     observed = matching(F.col("observed_value"), r"[0-9]+(\.[0-9]+)?").cast("double")
     weeks = results.groupBy("dataset", "rule", F.trunc(day_of("run_time"), "week").alias("week_start")).agg(
@@ -38,7 +42,10 @@ def warning_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group consecutive failures of a rule into incidents, with their start, size and time of recovery."""
+    """One row per unbroken series of failures of a rule, so that one cause is reported once instead of per run.
+
+    A run that lacks the rule does not end a series. ``recovered_at`` is null while it lasts.
+    """
     return incidents(timed_results(RunHistory(spark, data_dir).read(), "failed_rows")).selectExpr(
         "dataset",
         "rule",
@@ -51,7 +58,7 @@ def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each run which failures are new, which persist and which were fixed.
+    """Compare each run with the previous result of each of its rules: new and ongoing failures, and recoveries.
 
     A new failure is the start of an incident, and a recovery is its end.
     """

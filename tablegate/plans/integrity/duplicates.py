@@ -11,7 +11,10 @@ from tablegate.runtime.session import for_each
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each repeated primary key whether its copies agree, and so what keeping the first would discard."""
+    """One row per repeated primary key, telling a harmless redelivery from versions that disagree.
+
+    ``differing_columns`` names what would be lost by keeping only the first row.
+    """
 
     def conflicts(dataset: str) -> DataFrame:
         rows = shop.bronze(spark, data_dir, dataset)
@@ -22,5 +25,8 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_order_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the order ids that stand for one order retried under new ids, following chains of any length."""
+    """The order ids that are retries of one another, each with its cluster's smallest id and its size.
+
+    Ids belong together if any of their versions share the natural key, directly or by way of other ids.
+    """
     return duplicate_clusters(shop.bronze(spark, data_dir, "orders"), "order_id", shop.NATURAL_KEYS["orders"])

@@ -16,7 +16,10 @@ AMOUNT_TOLERANCE = 0.015
 
 
 def check_composite_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the events whose order and customer, taken together, match no version of any order."""
+    """The events that point to an ``unknown_order``, or to an order of an ``other_customer``.
+
+    The two links can each be valid alone and still contradict each other. Any version of an order may match.
+    """
     tables = shop.bronze_layer(spark, data_dir, "events", "orders")
     linked = tables["events"].where("order_id IS NOT NULL").select("ingest_seq", "event_id", "order_id", "customer_id")
     unmatched = mark_orphans(linked, ["order_id", "customer_id"], tables["orders"]).where("orphan")
@@ -27,7 +30,10 @@ def check_composite_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the parent keys that facts refer to but that never arrived, or arrived after those facts."""
+    """Per link, the parent keys that rows had to wait for: ``absent`` to this day, or loaded ``late``.
+
+    It is the list to hand to the team that owns the parent's feed.
+    """
     tables = shop.bronze_layer(spark, data_dir)
     return union_all(
         awaited_keys(
@@ -40,12 +46,20 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows that go when orphans are removed along all contract links until none dangles."""
+    """The rows that a strict clean-up along the contracts' links would remove, with when and why.
+
+    Removing an order orphans its payments and events in turn, which ``removal_round`` counts from 1. A null link is
+    never a reason.
+    """
     return orphan_cascade(*bronze_and_contracts(spark, data_dir))
 
 
 def reconcile_orders_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orders that are not paid exactly once, or whose payment has the wrong date or amount."""
+    """The order ids at which orders and payments disagree, each with its most basic ``finding``.
+
+    An order should have exactly one payment, made within the payment term and, if money moved, for the full amount.
+    Both sides are reduced to their first versions before they are compared.
+    """
     tables = shop.bronze_layer(spark, data_dir, "orders", "payments")
     firsts = first_versions(tables["orders"], "order_id")
     orders = firsts.withColumn("order_amount", value_of(firsts, "order_amount"))

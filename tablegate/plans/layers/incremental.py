@@ -34,7 +34,11 @@ def refresh_days(source: DataFrame, arrivals: DataFrame, path: str, day_column:
 def refresh_late_partitions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_until: str = "2025-12-01"
 ) -> DataFrame:
-    """Store the orders loaded before ``loaded_until`` by date, then replace only the days that later rows touch."""
+    """Store the orders loaded before ``loaded_until`` by date, then catch up without rewriting the whole table.
+
+    Only the days that a later load has rows for are rebuilt. The result gives each day's rows before and after, and
+    whether it was ``replaced``.
+    """
     path = f"{output_folder(spark, output_dir)}/orders_by_date"
     orders = shop.bronze(spark, data_dir, "orders")
     is_earlier = F.col("ingested_at") < wall_clock(loaded_until)
@@ -78,7 +82,11 @@ def merge_customers(spark: SparkSession, customers: DataFrame, folder: str) -> i
 def upsert_customer_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_until: str = "2025-07-01"
 ) -> DataFrame:
-    """Store the customers loaded before ``loaded_until``, merge in the later ones, and tell what that did to each."""
+    """Store the customers loaded before ``loaded_until``, then merge in the later loads.
+
+    The version that is latest in the log wins as a whole. The result is the dimension, with each customer's
+    ``outcome`` of the merge: ``inserted``, ``updated`` or ``kept``.
+    """
     output = output_folder(spark, output_dir)
     customers = shop.bronze(spark, data_dir, "customers")
     is_earlier = F.col("ingested_at") < wall_clock(loaded_until)

@@ -36,7 +36,10 @@ def land(upload: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the uploaded orders in bronze exactly as received, partitioned by their day of arrival."""
+    """Add the uploaded orders to ``bronze_uploaded_orders`` and return that table.
+
+    Nothing is trimmed, typed or rejected, so that later layers can always be rebuilt from what was received.
+    """
     return land(shop.uploads(spark, data_dir, "orders"), f"{output_folder(spark, output_dir)}/bronze_uploaded_orders")
 
 
@@ -62,7 +65,7 @@ def conform_silver_orders(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def normalize_temporal(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Convert the uploaded order dates to times, and tell missing, unreadable and future values from good ones.
+    """Each uploaded order date as a time, with the verdict ``ok``, ``missing``, ``unreadable`` or ``future``.
 
     With ``strict`` an unreadable value stops the job.
     """

@@ -14,7 +14,7 @@ from tablegate.runtime.frames import Tables, union_all
 from tablegate.runtime.session import for_each
 from tablegate.runtime.workspace import output_folder
 from tablegate.sources.config import load_catalog
-from tablegate.sources.tables import read_csv, read_layer, store, store_split, write_csv
+from tablegate.sources.tables import read_csv, read_layer, store, write_csv
 
 # The table of each dataset in the star schema, and the business date that partitions it.
 STAR_TABLES = {
@@ -54,7 +54,11 @@ def write_star(spark: SparkSession, bronze: Tables, output_dir: str) -> Tables:
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish two dimensions and three facts with unique keys and resolved links, and read them as one star."""
+    """Write the five tables of ``STAR_TABLES``, which analysts can join without losing or multiplying rows.
+
+    Each key occurs once, no link dangles, and money is decimal. As proof, the result joins the written tables: one
+    row per order, with its segment, its department and its numbers of payments and events.
+    """
     star = write_star(spark, shop.bronze_layer(spark, data_dir), output_folder(spark, output_dir))
     orders = star["orders"].select("order_id", "order_date", "customer_id", "product_id", "order_amount")
     for dataset, attribute in (("customers", "customer_segment"), ("products", "department")):
@@ -70,7 +74,10 @@ def publish_star_schema(spark: SparkSession, data_dir: str, output_dir: str | No
 def export_layer_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = "bronze"
 ) -> DataFrame:
-    """Export a layer as CSV that other tools can read without loss, and return its customers as read back."""
+    """Write each dataset of a layer to ``csv/<layer>_<dataset>``, and return the customers as read back.
+
+    Quotes, line breaks, spaces and fractions of seconds all survive. Only empty text comes back as null.
+    """
     prefix = f"{output_folder(spark, output_dir)}/csv/{layer}"
     tables = read_layer(spark, data_dir, layer, shop.DATASETS)
     for_each(spark, tables, lambda dataset: write_csv(tables[dataset], f"{prefix}_{dataset}"))
@@ -80,10 +87,10 @@ def export_layer_csv(
 def apply_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = "2026-07-01"
 ) -> DataFrame:
-    """Split each raw dataset into rows to keep and rows past the catalog's retention period.
+    """Separate the rows that have outlived their dataset's retention period on the day ``as_of``, and count both parts.
 
-    They are written as ``retained_<dataset>/retention=kept`` and ``retention=expired``. Undated rows are kept,
-    and no input is deleted.
+    They are written as ``retained_<dataset>/retention=kept`` and ``retention=expired``. Undated rows are kept, and
+    no input is deleted.
     """
     output = output_folder(spark, output_dir)
     catalog = load_catalog(spark, data_dir)
@@ -94,7 +101,7 @@ def apply_retention(
         retention = F.when(holds(day < cutoff), "expired").otherwise("kept")
         rows = shop.bronze(spark, data_dir, dataset).withColumn("retention", retention)
         kept = F.col("retention") == "kept"
-        return store_split(rows, f"{output}/retained_{dataset}", "retention").agg(
+        return store(rows, f"{output}/retained_{dataset}", ["retention"], cluster=False).agg(
             F.lit(dataset).alias("dataset"),
             F.lit(cutoff).alias("cutoff_date"),
             F.count_if(kept).alias("kept_rows"),

@@ -117,9 +117,10 @@ def refresh_layers(
 def refresh_all_layers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, contracts_dir: str | None = None
 ) -> DataFrame:
-    """Carry all datasets through silver and gold as their contracts say, resuming after a stop.
+    """Build silver, quarantine and gold for every dataset of the catalog, and account for each raw row.
 
-    Contracts and catalog are the tables in ``data_dir``, or the YAML files in ``contracts_dir``.
+    Contracts and catalog are the tables in ``data_dir``, or the YAML files in ``contracts_dir``. After a stop, run
+    it again with the same ``output_dir`` to build only the remaining tables.
     """
     if contracts_dir:
         files = read_contract_files(contracts_dir)

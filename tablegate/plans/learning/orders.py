@@ -58,9 +58,9 @@ def learned_defect_classifier(spark: SparkSession, data_dir: str, train_until: s
 
 
 def learned_order_anomalies(spark: SparkSession, data_dir: str, flagged_percent: int = 1) -> DataFrame:
-    """Learn without labels what a usual order looks like, and flag the most unusual ones for review.
+    """Score every order by how unusual its numbers are, and flag the top ``flagged_percent`` for review.
 
-    The hand verdicts play no part in the score. They are shown beside it, so that it can be judged.
+    No labels are needed. The hand verdicts are only shown beside the score, so that it can be judged.
     """
     raw = shop.bronze(spark, data_dir, "orders")
     orders = materialize(first_versions(raw, "order_id").select("order_id", *_ENTERED_COLUMNS))

@@ -13,7 +13,10 @@ from tablegate.operators.arrivals import daily_volumes, volume_forecast
 def learned_volume_bounds(
     spark: SparkSession, data_dir: str, first_day: str = "2025-10-01", last_day: str = "2025-12-31"
 ) -> DataFrame:
-    """Check each day's row count against bounds learned from the growth and weekly rhythm of earlier days."""
+    """Per fact table and day: its loaded rows, a forecast with bounds, and whether they were met.
+
+    Each forecast uses only earlier days, so it is what the job would have said on that morning.
+    """
     period = date.fromisoformat(first_day), date.fromisoformat(last_day)
     forecast = volume_forecast(daily_volumes(shop.bronze_layer(spark, data_dir, *shop.FACTS), *period))
     return forecast.where(F.col("load_date").between(*period)).select(

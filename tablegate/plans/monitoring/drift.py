@@ -22,10 +22,16 @@ def _load_month() -> Column:
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months in which the mix of a coded column shifted, even though its values stay allowed."""
+    """Per coded column and month: how far its mix of values is from the month before, from 0 to 1.
+
+    A broken client can change the mix while every single value stays allowed. New values are counted too.
+    """
     return category_shift(stack_columns(shop.bronze_for(spark, data_dir, CODED_COLUMNS), CODED_COLUMNS, _load_month()))
 
 
 def amount_drift(spark: SparkSession, data_dir: str, column_ref: str = "orders.order_amount") -> DataFrame:
-    """Measure how far each month's distribution of order amounts moved from that of the month before."""
+    """Per month: the largest gap, from 0 to 1, between its cumulative distribution of amounts and the last month's.
+
+    It catches a change of unit or price level without any choice of bins.
+    """
     return numeric_shift(stack_columns(shop.bronze_for(spark, data_dir, [column_ref]), [column_ref], _load_month()))

@@ -22,7 +22,10 @@ def _feeds(spark: SparkSession, data_dir: str) -> tuple[Tables, dict[str, int]]:
 def check_freshness_sla(
     spark: SparkSession, data_dir: str, first_day: str = shop.PERIOD_START, last_day: str = shop.PERIOD_END
 ) -> DataFrame:
-    """Tell for the end of every day whether each dataset's next load was overdue by its catalog entry."""
+    """Per dataset and day: how old its newest load was at 23:59:59, and whether the next one was overdue.
+
+    A load is overdue after the catalog's cadence plus its service level. Days without any load get a row too.
+    """
     first, last = (datetime.fromisoformat(day).date() for day in (first_day, last_day))
     return arrivals.freshness_by_day(*_feeds(spark, data_dir), first, last)
 
@@ -37,11 +40,14 @@ def load_outages(spark: SparkSession, data_dir: str, min_expected_rows: float =
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each day's volume against the median of the four weeks before, instead of against fixed bounds."""
+    """Per fact table and day: its loaded rows, called ``low`` or ``high`` if off by more than a factor of two.
+
+    The baseline is the median of the four weeks before, so it follows growth where a fixed row count cannot.
+    """
     return arrivals.volume_anomalies(arrivals.daily_volumes(shop.bronze_layer(spark, data_dir, *shop.FACTS)))
 
 
 def event_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day how late the events arrive against their schedule and service level."""
+    """Per load day: how many events came late or before their own time, and the 95th percentile and peak of the lag."""
     days = arrivals.lateness_by_day(shop.bronze(spark, data_dir, "events"), "event_timestamp", shop.EVENT_DELAY_SECONDS)
     return days.selectExpr("load_date", "timed_rows AS event_rows", "early_rows", "late_rows", "p95_lag", "max_lag")

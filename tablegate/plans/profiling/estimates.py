@@ -7,7 +7,7 @@ from tablegate import shop
 from tablegate.functions.times import wall_clock
 from tablegate.operators import sketches
 from tablegate.operators.duplicates import keep_first
-from tablegate.runtime.workspace import output_folder
+from tablegate.runtime.workspace import materialize, output_folder
 from tablegate.sources.merged import MergedTable, month_number
 
 LARGE_MEASURES = ("orders.order_amount", "payments.amount_paid", "events.session_duration_seconds")
@@ -22,13 +22,13 @@ COUNTED_KEYS = (
 
 
 def approx_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of the large numeric columns, to a thousandth in rank."""
+    """The 50th, 95th and 99th percentile of ``LARGE_MEASURES``, within a thousandth in rank, from one scan."""
     tables = shop.bronze_for(spark, data_dir, LARGE_MEASURES)
     return sketches.estimated_percentiles(tables, LARGE_MEASURES, (50, 95, 99))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the placeholder or hot values that hold at least ``share`` of a column that refers to another table."""
+    """The values that hold at least ``share`` of a link column, such as a guest account, with their estimated rows."""
     refs = [link.name for link in shop.LINKS]
     return sketches.heavy_values(shop.bronze_for(spark, data_dir, refs), refs, share)
 
@@ -36,10 +36,10 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
 def approx_key_cardinality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str | None = None
 ) -> DataFrame:
-    """Estimate distinct keys per month and overall from stored daily sketches, so that new days need no rescan.
+    """The distinct values of ``COUNTED_KEYS`` per load month and overall, within about 1%, from daily sketches.
 
-    Only rows loaded from the day ``since`` on are read. By default that is the last stored day, which may have
-    been incomplete when it was summarized.
+    The sketches are stored, and only rows loaded from the day ``since`` on are read. By default that is the last
+    stored day, which may have been incomplete when it was summarized.
     """
 
     def fullest(rows: DataFrame) -> DataFrame:
@@ -50,5 +50,5 @@ def approx_key_cardinality(
     tables = shop.bronze_for(spark, data_dir, COUNTED_KEYS)
     if since := since or stored.read().agg(F.max("load_date")).first()[0]:
         tables = {dataset: rows.where(F.col("ingested_at") >= wall_clock(since)) for dataset, rows in tables.items()}
-    stored.merge(sketches.daily_sketches(tables, COUNTED_KEYS), stored.next_number())
+    stored.merge(materialize(sketches.daily_sketches(tables, COUNTED_KEYS)), stored.next_number())
     return sketches.estimated_cardinality(stored.read())

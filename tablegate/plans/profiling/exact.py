@@ -17,22 +17,29 @@ LABELS = ("customers.customer_status", "customers.state", "customers.city", "ord
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every business column of the raw layer for completeness, uniqueness, skew and range."""
+    """One row of exact statistics per business column of the raw layer, as a starting point for writing rules."""
     return profile_columns(shop.bronze_layer(spark, data_dir))
 
 
 def check_outlier_rate(spark: SparkSession, data_dir: str, max_rate: float = 0.01) -> DataFrame:
-    """Warn when too many values of a numeric column lie outside its quartile fences."""
+    """Per column of ``MEASURES``: its exact quartiles, and whether at most ``max_rate`` of it lies far outside them."""
     return outlier_rates(shop.bronze_for(spark, data_dir, MEASURES), MEASURES, max_rate=max_rate)
 
 
 def check_rare_categories(spark: SparkSession, data_dir: str, max_rate: float = 0.01) -> DataFrame:
-    """Warn when too many rows of a text column fall in rare categories. No value list is needed."""
+    """Per column of ``LABELS``: whether at most ``max_rate`` of it is spread over values below 1% each.
+
+    Many rare values suggest typing errors or free text, also where no list of allowed values exists.
+    """
     return rare_categories(shop.bronze_for(spark, data_dir, LABELS), LABELS, max_rate=max_rate)
 
 
 def trim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each product's usual order amounts by trimming repeatedly, so that gross errors hide no smaller ones."""
+    """Per product, the range and geometric mean of its order amounts once outliers are gone.
+
+    A gross error inflates the deviation and so shields smaller ones. Trimming is therefore repeated, up to ten
+    times.
+    """
     return trim_log_outliers(shop.bronze(spark, data_dir, "orders"), "product_id", "order_amount").selectExpr(
         "product_id",
         "start_rows AS order_rows",

@@ -30,7 +30,11 @@ def bronze_and_contracts(spark: SparkSession, data_dir: str) -> tuple[Tables, Co
 
 
 def contract_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive checks from the contracts and run them on the raw tables, with no hand-written rules."""
+    """One result per column and promise of the contracts: not null, unique, accepted values, bounds and links.
+
+    The checks follow the contract table at run time, so changing a contract needs no change of code. Only
+    ``not_null`` counts missing values; the other checks skip them.
+    """
     tables, contracts = bronze_and_contracts(spark, data_dir)
     return run_checks(tables, contract_rules(contracts)).selectExpr(
         "concat(dataset, '.', column_name) AS column_ref",
@@ -58,7 +62,10 @@ def validate_contract_files(
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored columns and types of every raw table with its contract."""
+    """Per column, whether it is ``missing``, ``unexpected`` or of the ``wrong_type`` by its contract, or ``ok``.
+
+    It reads only the schemas, so it can run before any costly job.
+    """
     return schema_drift(*bronze_and_contracts(spark, data_dir))
 
 

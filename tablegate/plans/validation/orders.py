@@ -11,7 +11,7 @@ from tablegate.operators.references import Dimension, add_dimensions
 from tablegate.operators.scoring import score_results
 from tablegate.rules import Kind
 from tablegate.runtime.workspace import output_folder
-from tablegate.sources.tables import store_split
+from tablegate.sources.tables import store
 
 ORDER_ROW_RULES = row_rules(shop.STANDARD_RULES["orders"])
 # Completeness tolerates a few missing values, so it does not condemn a row.
@@ -19,20 +19,24 @@ STRICT_ORDER_RULES = row_rules(ORDER_ROW_RULES, Kind.COMPLETENESS)
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the raw orders into clean rows and a quarantine that names every rule each bad row breaks.
+    """Set aside every raw order that breaks a standard rule, and return those rows with their reasons.
 
-    Both are written in one pass, as ``screened_orders/destination=clean`` and ``destination=quarantine``.
+    All copies of a repeated id are set aside, the first included. Both parts are written in one pass, as
+    ``screened_orders/destination=clean`` and ``destination=quarantine``.
     """
     tables = shop.bronze_layer(spark, data_dir, "orders", "customers", "products")
     judged = with_reasons(tables["orders"], STRICT_ORDER_RULES, tables)
     routed = judged.withColumn("destination", F.when(F.col("failed_count") == 0, "clean").otherwise("quarantine"))
-    stored = store_split(routed, f"{output_folder(spark, output_dir)}/screened_orders", "destination")
+    stored = store(routed, f"{output_folder(spark, output_dir)}/screened_orders", ["destination"], cluster=False)
     quarantine = stored.where("destination = 'quarantine'")
     return quarantine.select("ingest_seq", "order_id", "failed_rules", "failed_count", "worst_severity")
 
 
 def daily_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each business day of orders separately. An id must be unique across all days."""
+    """One score per order date. In a whole table nearly every rule fails somewhere, which hides the bad days.
+
+    An id must be unique across all days. Undated orders get no row.
+    """
     tables = shop.bronze_layer(spark, data_dir, "orders", "customers", "products")
     flagged = flag_rows(tables["orders"], ORDER_ROW_RULES, tables).where("order_date IS NOT NULL")
     bad_rows = F.count_if(breaks_any(STRICT_ORDER_RULES)).alias("bad_rows")
@@ -43,9 +47,10 @@ def daily_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defect_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the rate of invalid orders down by month, channel and customer segment, in every combination.
+    """The rate of invalid orders for every combination of load month, channel and customer segment.
 
-    A dimension that is left out shows ``ALL``. ``lift`` is the rate over that of the whole table.
+    An order is invalid if its status, quantity or customer is. A dimension that is left out shows ``ALL``. ``lift``
+    is the rate over that of the whole table, so a high one points to the source.
     """
     tables = shop.bronze_layer(spark, data_dir, "orders", "customers")
     customers = Dimension(tables["customers"], "customer_id", ["customer_segment"], found="known")

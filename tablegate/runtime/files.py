@@ -38,8 +38,3 @@ class StoragePath:
     def remove(self) -> None:
         """Remove this folder. Only for scratch folders that the caller created in the same run."""
         self._files.delete(self._path, True)
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to this folder was committed in full."""
-    return StoragePath(spark, f"{folder}/_SUCCESS").exists()

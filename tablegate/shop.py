@@ -1,11 +1,15 @@
-"""The shop's data model: five datasets, their keys, links and value lists, and the standard suite."""
+"""The shop's data model: five datasets, their keys, links and value lists, and its suites."""
 
+import logging
 from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate import rules
+from tablegate.rules import CRITICAL, Rule
+from tablegate.sources.config import load_rules
 from tablegate.sources.tables import read_dataset, read_layer, read_table
 
 PERIOD_START = "2025-01-01"
@@ -173,6 +177,27 @@ STANDARD_RULES = {
     ),
 }
 
+# The audit suite, with the least share of good rows that each rule accepts.
+AUDIT_RULES = (
+    rules.column_set("customers", COLUMNS["customers"]),
+    rules.not_null("customers", "customer_id").named("pk_not_null"),
+    rules.unique("customers", "customer_id").named("pk_unique"),
+    rules.completeness("customers", "state", 0.99),
+    rules.positive("products", "unit_price", CRITICAL).where_present().at_least(1.0),
+    rules.unique("products", "sku"),
+    rules.unique("orders", "order_id").named("pk_unique"),
+    rules.foreign_key("orders", "customer_id", "customers").at_least(1.0).named("customer_referential_integrity"),
+    rules.domain("orders", "order_status", ORDER_STATUSES, CRITICAL).at_least(0.999).named("status_domain"),
+    rules.positive("orders", "quantity", CRITICAL).at_least(0.999),
+    rules.completeness("orders", "channel", 0.998),
+    rules.foreign_key("payments", "order_id", "orders").at_least(1.0).named("order_referential_integrity"),
+    rules.domain("payments", "payment_method", PAYMENT_METHODS, CRITICAL).at_least(0.999),
+    rules.unique("events", "event_id"),
+    rules.not_future("events", "event_timestamp", PERIOD_END).at_least(1.0).named("timestamp_freshness"),
+    rules.foreign_key("events", "customer_id", "customers").at_least(1.0).named("customer_referential_integrity"),
+)
+BUILT_IN_SUITES = {"standard": tuple(chain(*STANDARD_RULES.values())), "audit": AUDIT_RULES}
+
 _LOAD_COLUMNS = "ingest_seq bigint, ingested_at timestamp_ntz"
 
 
@@ -209,3 +234,14 @@ def bronze_for(spark: SparkSession, data_dir: str, refs: Iterable[str]) -> dict[
 def uploads(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """The rows of a dataset that were uploaded as text."""
     return read_table(spark, data_dir, f"landing_{dataset}", upload_schema(dataset))
+
+
+def suite(spark: SparkSession, data_dir: str, name: str) -> list[Rule]:
+    """A suite of the folder's rule table or, if the folder has no such table, the built-in suite of that name."""
+    try:
+        return load_rules(spark, data_dir, name, PERIOD_END)
+    except FileNotFoundError:
+        if name not in BUILT_IN_SUITES:
+            raise
+        logging.getLogger(__name__).warning("%s has no rule table; using the built-in %s suite", data_dir, name)
+        return list(BUILT_IN_SUITES[name])

@@ -39,14 +39,17 @@ class RunHistory:
     schema: str = HISTORY_SCHEMA
 
     def exists(self) -> bool:
-        return bool(self._paths())
+        return bool(self._places())
 
     def read(self) -> DataFrame:
         """All results, with null in the columns that their shape lacks. A damaged file is an error."""
-        paths = self._paths()
-        if not paths:
-            raise FileNotFoundError(f"no table {self.name} in {self.folder}")
-        return self._load(*paths)
+        self._require()
+        return self._load(*(f"{self.folder}/{place}" for place in self._places()))
+
+    def pattern(self) -> str:
+        """A path pattern that covers all present and future parts, for reading the history as a stream."""
+        self._require()
+        return f"{self.folder}/{{{self.name},{self.name}.parquet}}"
 
     def append(self, results: DataFrame) -> None:
         """Add the results that are not stored yet, so that repeating the call after a stop doubles nothing."""
@@ -79,9 +82,12 @@ class RunHistory:
         write(rows, f"{self.folder}/{place}")
         return self._at(place)
 
-    def _paths(self) -> list[str]:
-        places = (f"{self.name}.parquet", self.name)
-        return [f"{self.folder}/{place}" for place in places if self._at(place).exists()]
+    def _places(self) -> list[str]:
+        return [place for place in (self.name, f"{self.name}.parquet") if self._at(place).exists()]
+
+    def _require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"no table {self.name} in {self.folder}")
 
     def _load(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

@@ -1,5 +1,6 @@
 """Merging rows into a plain partitioned Parquet table, safely across stops."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablegate.runtime.files import StoragePath, is_complete
+from tablegate.runtime.files import StoragePath
 from tablegate.runtime.frames import small_table, union_all
 from tablegate.sources.tables import replace_partitions, write_table
 
+# Up to this many buckets, every task writes a file to each, which saves shuffling the rows once more.
+_FILES_PER_TASK = 16
+
 
 def id_range(name: str, ids_per_range: int = 1 << 22, buckets: int = 16384) -> Column:
     """A bucket of neighbouring ids. New ids are close together, so that a load touches few buckets."""
@@ -58,23 +62,23 @@ class MergedTable:
         self.recover()
         if self._receipt(self.path, number).exists():
             return
-        staged = f"{self._staging}/{number}"
-        is_first = not self._at(self.path).exists()
-        rows = arrivals if is_first else union_all([self.read(buckets or self.buckets_of(arrivals)), arrivals])
-        write_table(self.combine(rows).withColumn("bucket", self.bucket.cast("int")), staged, ["bucket"])
-        if is_first:
-            self._receipt(staged, number).write_text()
-            self._at(staged).rename(self._at(self.path))
-        else:
-            self._publish(number)
+        buckets = buckets or self.buckets_of(arrivals)
+        rows = self.combine(union_all([self.read(buckets), arrivals])).withColumn("bucket", self.bucket.cast("int"))
+        staged = f"{self._staging}/{number}-{uuid.uuid4().hex}"
+        write_table(rows, staged, ["bucket"], cluster=len(buckets) > _FILES_PER_TASK)
+        self._receipt(staged, number).write_text()
+        if self._at(self.path).exists():
+            self._publish(staged, number)
             self._at(staged).remove()
+        else:
+            self._at(staged).rename(self._at(self.path))
 
     def recover(self) -> None:
-        """Finish a merge that was stopped after its buckets had been staged."""
-        for number in map(int, self._at(self._staging).names()):
-            is_staged = is_complete(self.spark, f"{self._staging}/{number}")
-            if is_staged and not self._receipt(self.path, number).exists():
-                self._publish(number)
+        """Finish a merge that was stopped after its buckets had been staged. Its staged copy is left in place."""
+        for name in self._at(self._staging).names():
+            staged, number = f"{self._staging}/{name}", int(name.partition("-")[0])
+            if self._receipt(staged, number).exists() and not self._receipt(self.path, number).exists():
+                self._publish(staged, number)
 
     def next_number(self) -> int:
         """A merge number above all that are in the table."""
@@ -85,14 +89,15 @@ class MergedTable:
     def _staging(self) -> str:
         return f"{self.path}_staging"
 
-    def _publish(self, number: int) -> None:
-        replace_partitions(self._load(f"{self._staging}/{number}"), self.path, ["bucket"])
+    def _publish(self, staged: str, number: int) -> None:
+        replace_partitions(self._load(staged), self.path, ["bucket"])
         self._receipt(self.path, number).write_text()
 
     def _load(self, path: str) -> DataFrame:
         return self.spark.read.schema(StructType.fromDDL(self.schema).add("bucket", "integer")).parquet(path)
 
     def _receipt(self, folder: str, number: int) -> StoragePath:
+        """An empty file which says that the folder holds all of this merge."""
         return self._at(f"{folder}/_merges/{number}")
 
     def _at(self, path: str) -> StoragePath:

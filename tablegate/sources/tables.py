@@ -74,23 +74,16 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at ``path``."""
-    arranged = clustered(rows, partition_by) if partition_by else rows
-    arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = True) -> None:
+    """Replace the Parquet table at ``path``. With only a few partitions, ``cluster=False`` saves a shuffle."""
+    arranged = clustered(rows, partition_by) if partition_by and cluster else rows
+    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by))
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as read back."""
-    write_table(rows, path, partition_by)
-    return read_like(rows, path)
-
-
-def store_split(rows: DataFrame, path: str, route: str) -> DataFrame:
-    """Replace ``path`` by one sub-table per value of the column ``route``, in one pass without a shuffle."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=route)
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = True) -> DataFrame:
+    """``write_table``, and the table as read back."""
+    write_table(rows, path, partition_by, cluster)
     return read_like(rows, path)
 
 
@@ -103,9 +96,8 @@ def store_with_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the rows belong to, and leave the files of all others alone."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-        path, partitionBy=list(partition_by)
-    )
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=list(partition_by))
 
 
 def read_like(rows: DataFrame, path: str) -> DataFrame:

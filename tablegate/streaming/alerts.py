@@ -10,8 +10,8 @@ from tablegate.operators.records import RUN_SCHEMA
 from tablegate.operators.scoring import failed
 from tablegate.rules import CRITICAL, ERROR
 from tablegate.runtime.workspace import materialize, output_folder
+from tablegate.sources.history import RunHistory
 from tablegate.sources.merged import MergedTable, month_number
-from tablegate.sources.tables import table_path
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, drain, read_batches, read_feed
 
 _RULE = ("dataset", "rule")
@@ -63,6 +63,7 @@ def stream_rule_alerts(
     """
     output = output_folder(spark, output_dir)
     log = f"{output}/rule_results"
+    # There is one row per rule, so one bucket is enough.
     states = MergedTable(spark, f"{output}/rule_states", _STATE_SCHEMA, F.lit(0), _apply_changes)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -72,9 +73,9 @@ def stream_rule_alerts(
         entries = read_batches(spark, log, _LOG_SCHEMA)
         (first_month,) = entries.where(F.col("batch_id") == batch_id).agg(F.min("month")).first()
         if first_month is not None:
-            states.merge(_changes(entries.where(F.col("month") >= first_month), batch_id), batch_id)
+            states.merge(_changes(entries.where(F.col("month") >= first_month), batch_id), batch_id, buckets=[0])
 
-    results = read_feed(spark, table_path(spark, data_dir, "quality_runs"), RUN_SCHEMA, files_per_batch)
+    results = read_feed(spark, RunHistory(spark, data_dir).pattern(), RUN_SCHEMA, files_per_batch)
     drain(results, f"{output}/checkpoints/rule_states", process)
 
     severity = F.col("last.severity")

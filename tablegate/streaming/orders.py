@@ -13,7 +13,7 @@ from tablegate.operators.repair import apply_fixes
 from tablegate.plans.gold.repair import FIXES
 from tablegate.plans.validation.orders import ORDER_ROW_RULES
 from tablegate.rules import Kind
-from tablegate.runtime.workspace import materialize, output_folder
+from tablegate.runtime.workspace import output_folder
 from tablegate.sources.merged import MergedTable, id_range, month_number
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, bronze_feed, drain, read_batches
 
@@ -50,10 +50,10 @@ def _daily_results(flags: DataFrame) -> DataFrame:
 def stream_incremental_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Check orders as they arrive, and keep one run per day of arrival in the history ``daily_order_runs``.
+    """Keep the history ``daily_order_runs``: one run of the order rules per day of arrival.
 
-    Each order's id and flags are logged. A later file for a day updates that day's run from the log, without
-    reading its earlier orders again.
+    An id must be unique within its day. Each order's id and flags are logged, so a later file for a day updates
+    that day's run without reading its earlier orders again.
     """
     output = output_folder(spark, output_dir)
     parents = shop.bronze_layer(spark, data_dir, "customers", "products")
@@ -72,7 +72,7 @@ def stream_incremental_suite(
         touched = flags.where(F.col("batch_id") == batch_id).agg(F.collect_set("month"), F.collect_set("ingest_date"))
         months, days = touched.first()
         of_touched_days = flags.where(F.col("month").isin(months) & F.col("ingest_date").isin(days))
-        runs.merge(materialize(_daily_results(of_touched_days)), batch_id)
+        runs.merge(_daily_results(of_touched_days), batch_id, months)
 
     drain(bronze_feed(spark, data_dir, "orders", files_per_batch), f"{output}/checkpoints/daily_order_runs", process)
     return runs.read().select("ingest_date", "rule", "total_rows", "failed_rows", "status")

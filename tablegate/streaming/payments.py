@@ -24,7 +24,7 @@ _MATCHES_SCHEMA = """ingest_seq bigint, payment_id bigint, order_id bigint, inge
 def stream_payment_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Route each arriving payment exactly once: to silver, or with its broken rules to a quarantine.
+    """Append each arriving payment to silver or, with the rules that it breaks, to a quarantine.
 
     The two tables are ``screened_payments/destination=silver`` and ``destination=quarantine``.
     """

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, settings
 from tablegate.runtime.frames import small_table
 from tablegate.runtime.session import start_session
 from tests.awkward_shop import awkward_rows, write_tables
-from tests.support import configured
+from tests.support import AS_IF_LARGE, configured
 
 settings.register_profile(
     "spark", max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -37,13 +37,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths that large tables take: nothing is broadcast, and small tasks are not merged."""
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.files.maxPartitionBytes": "16k",
-    }
-    with configured(spark, overrides):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

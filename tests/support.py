@@ -20,6 +20,13 @@ SHOP_TABLES = (
     *CONFIGURATION,
 )
 
+# Settings under which small tables take the paths of large ones: no broadcasts, and several tasks per stage.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "16k",
+}
+
 
 @cache
 def duck(folder: str):

@@ -1,38 +1,51 @@
-"""Every job against the SQL that states its result, on sample data, on awkward data and on no data."""
+"""Every job against the SQL that states its result, on sample data, on awkward data and on no data.
+
+A job without SQL only has to run here; its accuracy is tested in the other files.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablegate.cli import find_jobs
-from tablegate.specs import has_sql
-from tests.support import assert_matches_sql, plan_of
+from tablegate.cli import Job, find_jobs
+from tablegate.specs import expected_sql, has_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, duck, plan_of, rows_of
 
-every_job = pytest.mark.parametrize("job", find_jobs().values(), ids=find_jobs().keys())
+JOBS = find_jobs()
+SETTINGS = {"small_shop": {}, "awkward_shop": AS_IF_LARGE, "empty_shop": {}}
 
 
-def run_and_compare(spark, job, folder):
-    result = job(spark, folder)
-    if "error_detail" in result.columns:
-        result = result.withColumn("error_detail", F.when(F.length("error_detail") > 0, "unusable"))
-    if has_sql(job):
-        assert_matches_sql(result, job, folder)
-    else:
-        result.collect()
-    return result
+class Outcome(NamedTuple):
+    folder: str
+    columns: list[str]
+    rows: list[tuple]
+    plan: str
 
 
-@every_job
-def test_on_sample_data(spark, job, small_shop):
-    run_and_compare(spark, job, small_shop)
+@pytest.fixture(scope="module", params=SETTINGS)
+def outcomes(request, spark) -> dict[Job, Future[Outcome]]:
+    """What each selected job gives on one shop. Tiny jobs mostly wait, so they are run side by side."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
 
+    def run(job: Job) -> Outcome:
+        result = job(spark, folder)
+        if "error_detail" in result.columns:
+            result = result.withColumn("error_detail", F.when(F.length("error_detail") > 0, "unusable"))
+        return Outcome(folder, result.columns, rows_of(result), plan_of(result))
 
-@every_job
-def test_on_awkward_data_with_the_plans_of_large_tables(spark, as_if_large, job, awkward_shop):
-    plan = plan_of(run_and_compare(spark, job, awkward_shop))
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert unscalable not in plan
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job) for job in JOBS.values() if job in selected}
 
 
-@every_job
-def test_on_empty_tables(spark, job, empty_shop):
-    run_and_compare(spark, job, empty_shop)
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS.keys())
+def test_result_and_plan(outcomes, job):
+    outcome = outcomes[job].result()
+    if has_sql(job):
+        expected = duck(outcome.folder).sql(expected_sql(job))
+        assert outcome.columns == list(expected.columns)
+        assert_same_rows(outcome.rows, expected.fetchall())
+    for unscalable in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
+        assert unscalable not in outcome.plan

@@ -7,23 +7,26 @@ from datetime import date, datetime
 import pytest
 
 from tablegate import rules, shop
-from tablegate.cli import main
+from tablegate.cli import find_jobs, main
 from tablegate.operators.records import Run
 from tablegate.operators.scoring import CriticalFailures
 from tablegate.plans.history.scores import publish_latest_scores, run_summary
+from tablegate.plans.history.store import history_failed_checks, history_pass_rate_by_run
 from tablegate.plans.validation.runs import gated_publish, tolerance_audit, validate_layer, validate_tables
-from tablegate.sources.config import load_rules
 from tablegate.sources.history import HISTORY_VIEW, RunHistory, open_history
 from tablegate.sources.tables import read_csv, read_table
 from tests.support import configured, data_files, rows_of
 
 
-def test_the_rule_table_and_the_code_hold_the_same_standard_suite(spark, medium_shop):
-    def essence(suite):
-        return [replace(rule, rule_id=None, not_after=None) for rule in suite]
+@pytest.mark.parametrize("name", shop.BUILT_IN_SUITES)
+def test_without_a_rule_table_the_same_rules_are_built_in(spark, medium_shop, tmp_path, caplog, name):
+    def essence(folder):
+        return [replace(rule, rule_id=None, not_after=None) for rule in shop.suite(spark, folder, name)]
 
-    in_code = [rule for suite in shop.STANDARD_RULES.values() for rule in suite]
-    assert essence(load_rules(spark, medium_shop, "standard", shop.PERIOD_END)) == essence(in_code)
+    assert essence(medium_shop) == essence(str(tmp_path))
+    assert caplog.text.count("using the built-in") == 1
+    with pytest.raises(FileNotFoundError):
+        shop.suite(spark, str(tmp_path), "custom")
 
 
 def test_everything_is_saved_before_the_gate_closes(spark, small_shop, tmp_path):
@@ -104,6 +107,19 @@ def test_an_audit_is_saved_in_the_older_shape_and_can_be_queried(spark, small_sh
     assert rows_of(spark.sql(f"SELECT count(*) FROM {HISTORY_VIEW} GROUP BY run_id, run_timestamp")) == [(16,)]
 
 
+def test_history_listings_are_ordered(spark, as_if_large, awkward_shop):
+    failures = [(row.severity, row.dataset, row.rule) for row in history_failed_checks(spark, awkward_shop).collect()]
+    assert failures == sorted(failures)
+    runs = [row[:2] for row in history_pass_rate_by_run(spark, awkward_shop).collect()]
+    assert runs == sorted(sorted(runs), key=lambda run: run[0], reverse=True)
+
+
+def test_the_command_line_lists_every_job(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"])
+    assert set(find_jobs()) <= set(capsys.readouterr().out.split())
+
+
 def test_the_command_line_passes_options_and_signals_the_gate(spark, small_shop, tmp_path, capsys):
     with configured(spark, {"spark.sql.session.timeZone": "UTC"}):
         assert main(["invalid_value_sample", small_shop, "--limit", "1", "--save-to", f"{tmp_path}/sample"]) == 0
