@@ -14,8 +14,10 @@ from tablegate.runtime.files import StoragePath
 from tablegate.runtime.session import for_each
 from tablegate.runtime.sizes import estimated_bytes
 
-# Below this size a partitioned write spends its time on opening files, not on rows.
+# Below this size a partitioned write spends its time on opening files, not on rows. Rebalancing would leave all
+# of them to one task, and more than a few tasks only get in each other's way.
 _SMALL_WRITE_BYTES = 16 << 20
+_SMALL_WRITE_TASKS = 4
 
 # The common CSV dialect: quotes are doubled, a backslash is an ordinary character, no precision is lost.
 _CSV_DIALECT = {
@@ -70,7 +72,7 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     Rebalancing splits a partition that is too large for one task, such as a peak day.
     """
     if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+        return rows.repartition(_SMALL_WRITE_TASKS, *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 

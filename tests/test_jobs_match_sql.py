@@ -15,6 +15,8 @@ from tests.support import AS_IF_LARGE, assert_same_rows, configured, duck, plan_
 
 JOBS = find_jobs()
 SETTINGS = {"small_shop": {}, "awkward_shop": AS_IF_LARGE, "empty_shop": {}}
+# These write hundreds of files, which a local file system does much faster when nothing else runs.
+FILE_PER_DAY = {"ingest_bronze", "conform_silver_orders", "refresh_late_partitions", "publish_star_schema"}
 
 
 class Outcome(NamedTuple):
@@ -36,8 +38,11 @@ def outcomes(request, spark) -> dict[Job, Future[Outcome]]:
             result = result.withColumn("error_detail", F.when(F.length("error_detail") > 0, "unusable"))
         return Outcome(folder, result.columns, rows_of(result), plan_of(result))
 
-    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(run, job) for job in JOBS.values() if job in selected}
+    futures = {}
+    for workers, names in ((4, JOBS.keys() - FILE_PER_DAY), (1, FILE_PER_DAY)):
+        with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(workers) as pool:
+            futures |= {job: pool.submit(run, job) for name, job in JOBS.items() if name in names and job in selected}
+    return futures
 
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS.keys())
