@@ -78,6 +78,7 @@ def draft_contracts(tables: Tables, evidence: Evidence = Evidence()) -> DataFram
         F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
         present.alias("present_share"),
         "distinct_share",
+        "unrepeated_share",
         "type_share",
         "accepted_share",
         "linked_share",
@@ -118,6 +119,7 @@ def _profiles(counts: DataFrame, evidence: Evidence) -> DataFrame:
         F.sum("rows").alias("total_rows"),
         F.expr(present).alias("present_rows"),
         F.count("text").alias("distinct_values"),
+        F.avg(F.when(F.isnotnull("text"), (F.col("rows") == 1).cast("int"))).alias("unrepeated_share"),
         F.get(fitting, 0).alias("fit"),
     )
     return profiles.selectExpr(
@@ -129,9 +131,12 @@ def _profiles(counts: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def _with_keys(profiles: DataFrame, evidence: Evidence) -> DataFrame:
-    """A table's key is its first integer or text column that is nearly always present and nearly unique."""
-    suitable = F.col("data_type").isin(*_INTEGER_TYPES, "string")
-    candidate = suitable & (F.least("present_share", "distinct_share") >= evidence.agreement)
+    """A table's key is its first integer or text column that is nearly always present and whose values rarely repeat.
+
+    Counting repeated values rather than repeated rows keeps one heavily redelivered row from hiding the key.
+    """
+    suitable = F.col("data_type").isin(*_INTEGER_TYPES, "string") & (F.col("distinct_share") >= 0.5)
+    candidate = suitable & (F.least("present_share", "unrepeated_share") >= evidence.agreement)
     first = F.expr("min(candidate) OVER (PARTITION BY dataset)")
     marked = profiles.withColumn("candidate", F.when(candidate, F.col("position")))
     return marked.withColumn("is_key", F.col("position").eqNullSafe(first)).drop("candidate")

@@ -3,8 +3,9 @@ WITH amounts AS (
 ),
 curves AS (
     SELECT month::DATE AS month_start,
-        count(*) FILTER (is_own) OVER whole AS value_count, count(*) FILTER (NOT is_own) OVER whole AS previous_count,
-        count(*) FILTER (is_own) OVER up_to AS own, count(*) FILTER (NOT is_own) OVER up_to AS previous
+        (sum(is_own::INT) OVER whole)::BIGINT AS value_count,
+        (sum(1 - is_own::INT) OVER whole)::BIGINT AS previous_count,
+        sum(is_own::INT) OVER up_to AS own, sum(1 - is_own::INT) OVER up_to AS previous
     FROM (SELECT *, true AS is_own FROM amounts UNION ALL SELECT month + INTERVAL 1 MONTH, order_amount, false
         FROM amounts)
     WINDOW whole AS (PARTITION BY month), up_to AS (PARTITION BY month ORDER BY order_amount)

@@ -120,8 +120,8 @@ def test_drafted_contracts_rediscover_the_written_ones(spark, medium_shop, tmp_p
 
 def test_a_draft_sees_through_dirt(table):
     rows = [(str(number), f"{number % 7}.50", "on" if number % 2 else "off", None) for number in range(400)]
-    dirty = table("id string, price string, mode string, note string", *rows, ("7", "n/a", "ON", None), (None,) * 4)
-    draft = draft_contracts({"t": dirty})
+    dirt = [*[rows[0]] * 200, ("7", "n/a", "ON", None), (None,) * 4]
+    draft = draft_contracts({"t": table("id string, price string, mode string, note string", *rows, *dirt)})
     assert rows_of(draft, "column_name", "data_type", "is_nullable", "is_key", "accepted_values", "value_bounds") == [
         ("id", "int64", False, True, None, None),
         ("mode", "string", False, False, ["off", "on"], None),
