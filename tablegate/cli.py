@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     spark = start_session(options.pop("master"))
-    with scratch_scope(spark):
+    with scratch_scope():
         try:
             result = job(spark, **options)
         except CriticalFailures as failures:

@@ -82,23 +82,40 @@ def _salt(rows: DataFrame, key: Sequence[str], salts: int) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), *others[:1]), F.lit(salts))
 
 
+def _keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*(value_of(rows, name).alias(name) for name in columns))
+
+
 def distinct_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each key once, with NaN as null."""
-    return rows.select(*(value_of(rows, name).alias(name) for name in columns)).distinct()
+    return _keys(rows, columns).distinct()
 
 
-def _unknown_keys(
-    rows: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str]
-) -> DataFrame:
-    """The distinct keys of ``rows`` that no parent row has, from one pre-aggregated shuffle of both key columns."""
+def _unknown_keys(rows: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """The distinct keys of ``rows`` that the parent lacks, from one pre-aggregated shuffle of both key columns.
 
-    def keys(side: DataFrame, names: Sequence[str], known: bool) -> DataFrame:
-        return side.select(*(value_of(side, name) for name in names), F.lit(known)).toDF(*columns, "_known")
-
-    both = keys(rows, columns, False).union(keys(parent, parent_columns, True))
+    If the rows are few, as in a micro-batch, the parent is only scanned for their keys instead of being shuffled.
+    """
+    columns = parent_keys.columns
+    if fits_broadcast(wanted := distinct_keys(rows, columns)):
+        parent_keys = lookup(parent_keys, wanted, columns, how="left_semi", null_matches=True)
+    both = _keys(rows, columns).withColumn("_known", F.lit(False)).union(parent_keys.withColumn("_known", F.lit(True)))
     return both.groupBy(*map(column, columns)).agg(F.max("_known").alias("_known")).where("NOT _known").drop("_known")
 
 
+def _shorter_list(
+    source: DataFrame, columns: Sequence[str], parent: DataFrame, parent_columns: Sequence[str] | None
+) -> tuple[DataFrame, bool]:
+    """Keys that tell orphans from other rows, and whether they are the orphans' keys rather than the parent's.
+
+    The orphan keys under a large parent are usually few enough to broadcast, so the full rows need no shuffle.
+    """
+    parent_keys = _keys(parent, parent_columns or columns).toDF(*columns)
+    if fits_broadcast(known := parent_keys.distinct()):
+        return known, False
+    return materialize(_unknown_keys(source, parent_keys)), True
+
+
 def mark_orphans(
     rows: DataFrame,
     columns: Sequence[str],
@@ -111,21 +128,15 @@ def mark_orphans(
 ) -> DataFrame:
     """Add the Boolean column ``flag``: true if no parent row has the row's key.
 
-    Null matches only null, but on an ``optional`` link a missing key is no orphan. Against a large parent only
-    the keys are compared. The orphan keys are usually few enough to broadcast, and the full rows are then not
-    shuffled at all. ``source`` is a table with at least the keys of ``rows`` that is cheaper to scan, such as
-    the raw table that they were taken from.
+    Null matches only null, but on an ``optional`` link a missing key is no orphan. ``source`` is a table with at
+    least the keys of ``rows`` that is cheaper to scan, such as the raw table that they were taken from.
     """
-    parent_columns = parent_columns or columns
     source = rows if source is None else source
-    known = distinct_keys(parent, parent_columns).toDF(*columns)
-    if fits_broadcast(known):
-        listed, is_orphan = known, F.isnull("_listed")
-    else:
-        listed, is_orphan = materialize(_unknown_keys(source, columns, parent, parent_columns)), F.isnotnull("_listed")
+    keys, are_orphans = _shorter_list(source, columns, parent, parent_columns)
+    is_orphan = F.isnotnull("_listed") if are_orphans else F.isnull("_listed")
     for name in columns if optional else ():
         is_orphan &= F.isnotnull(value_of(rows, name))
-    listed = listed.withColumn("_listed", F.lit(True))
+    listed = keys.withColumn("_listed", F.lit(True))
     marked = lookup(rows, listed, columns, null_matches=not optional, hot=HotKeys(source, columns))
     return marked.withColumn(flag, is_orphan).drop("_listed")
 
@@ -140,5 +151,10 @@ def drop_orphans(
     source: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that ``mark_orphans`` would not flag."""
-    marked = mark_orphans(rows, columns, parent, parent_columns, flag="_orphan", optional=optional, source=source)
-    return marked.where("NOT _orphan").drop("_orphan")
+    source = rows if source is None else source
+    if optional:
+        marked = mark_orphans(rows, columns, parent, parent_columns, flag="_orphan", optional=True, source=source)
+        return marked.where("NOT _orphan").drop("_orphan")
+    keys, are_orphans = _shorter_list(source, columns, parent, parent_columns)
+    how = "left_anti" if are_orphans else "left_semi"
+    return lookup(rows, keys, columns, how=how, null_matches=True, hot=HotKeys(source, columns))

@@ -4,7 +4,7 @@ Values are mended in place. Only orders lose repeated ids. Orders of unknown cus
 payments go with their orders. Outliers stay, and so do events, even if their order is gone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.operators import repair
 from tablegate.operators.duplicates import keep_first
-from tablegate.operators.joins import mark_orphans
+from tablegate.operators.joins import drop_orphans, mark_orphans
 from tablegate.runtime.frames import Tables, small_table
 from tablegate.runtime.session import for_each, in_parallel
 from tablegate.runtime.workspace import output_folder
@@ -33,9 +33,10 @@ FIXES = {
 
 
 class GoldTable(NamedTuple):
-    """A gold table as read back, with what its repair dropped as orphans and what it changed."""
+    """A gold table as read back. Of the ``first_rows`` left without duplicates, some were orphans or were changed."""
 
     rows: DataFrame
+    first_rows: int
     orphan_rows: int
     changed_rows: int
 
@@ -46,17 +47,17 @@ def _fixes(dataset: str, raw: DataFrame) -> Sequence[repair.Fix]:
     return FIXES[dataset]
 
 
-def _screened(dataset: str, bronze: Tables, orders: DataFrame | None) -> DataFrame:
-    """The unmended candidates for a gold table, with ``orphan`` true for those that must go.
+def _screened(dataset: str, bronze: Tables, orders: DataFrame | None, screen: Callable[..., DataFrame]) -> DataFrame:
+    """The unmended rows for a gold table, after ``screen`` has dropped or marked the orphans where there can be any.
 
     A later version of an order never takes the place of a first one that is an orphan.
     """
     raw = bronze[dataset]
     if dataset == "orders":
-        return mark_orphans(keep_first(raw, ["order_id"]), ["customer_id"], bronze["customers"], source=raw)
+        return screen(keep_first(raw, ["order_id"]), ["customer_id"], bronze["customers"], source=raw)
     if dataset == "payments":
-        return mark_orphans(raw, ["order_id"], gold_table("orders", bronze) if orders is None else orders)
-    return raw.withColumn("orphan", F.lit(False))
+        return screen(raw, ["order_id"], gold_table("orders", bronze) if orders is None else orders)
+    return raw
 
 
 def gold_table(dataset: str, bronze: Tables, orders: DataFrame | None = None, flag: str | None = None) -> DataFrame:
@@ -64,18 +65,21 @@ def gold_table(dataset: str, bronze: Tables, orders: DataFrame | None = None, fl
 
     Payments need the gold ``orders``; pass them if they are at hand.
     """
-    kept = _screened(dataset, bronze, orders).where("NOT orphan").drop("orphan")
-    return repair.apply_fixes(kept, _fixes(dataset, bronze[dataset]), flag)
+    return repair.apply_fixes(_screened(dataset, bronze, orders, drop_orphans), _fixes(dataset, bronze[dataset]), flag)
 
 
 def write_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> dict[str, GoldTable]:
     """Replace the five tables ``gold_<dataset>``. The counts are taken while writing, at no extra pass."""
 
     def write(dataset: str, orders: DataFrame | None = None) -> dict[str, GoldTable]:
-        mended = repair.apply_fixes(_screened(dataset, bronze, orders), _fixes(dataset, bronze[dataset]), "changed")
+        rows = _screened(dataset, bronze, orders, mark_orphans)
+        marked = rows if "orphan" in rows.columns else rows.withColumn("orphan", F.lit(False))
         seen = Observation()
-        counted = mended.observe(
-            seen, F.expr("count_if(orphan) AS orphan_rows"), F.expr("count_if(changed AND NOT orphan) AS changed_rows")
+        counted = repair.apply_fixes(marked, _fixes(dataset, bronze[dataset]), "changed").observe(
+            seen,
+            F.expr("count(*) AS first_rows"),
+            F.expr("count_if(orphan) AS orphan_rows"),
+            F.expr("count_if(changed AND NOT orphan) AS changed_rows"),
         )
         stored = store(counted.where("NOT orphan").drop("orphan", "changed"), f"{output_dir}/gold_{dataset}")
         # Payments wait for the gold orders. All other tables are independent.
@@ -91,11 +95,11 @@ def build_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> tuple[Ta
     written = write_gold(spark, bronze, output_dir)
 
     def account(dataset: str) -> tuple:
-        gold, orphan_rows, changed_rows = written[dataset]
+        gold, first_rows, orphan_rows, changed_rows = written[dataset]
         bronze_rows, gold_rows, _ = in_parallel(
             spark, bronze[dataset].count, gold.count, lambda: write_csv(gold, f"{output_dir}/csv/gold_{dataset}")
         )
-        return dataset, bronze_rows, bronze_rows - orphan_rows - gold_rows, orphan_rows, gold_rows, changed_rows
+        return dataset, bronze_rows, bronze_rows - first_rows, orphan_rows, gold_rows, changed_rows
 
     ledger = small_table(
         spark,

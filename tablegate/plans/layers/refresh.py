@@ -46,9 +46,9 @@ class _Refresh:
 
         def linked_rows() -> DataFrame:
             rows = silver
-            for column, parent in contract.links.items():
-                key = self.contracts[parent].key
-                rows = drop_orphans(rows, [column], parents[parent], key, optional=True, source=silver)
+            for link in (column for column in contract.columns if column.parent_dataset):
+                parent, key = parents[link.parent_dataset], self.contracts[link.parent_dataset].key
+                rows = drop_orphans(rows, [link.name], parent, key, optional=link.nullable, source=silver)
             return rows
 
         return read_like(silver, self._build(name, linked_rows, contract.partition_by))

@@ -1,21 +1,25 @@
 """Scratch tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 An intermediate result that is needed twice, or that feeds a loop, is written there as Parquet. Unlike
-a cache it outlives any executor, and Spark plans the next step from its true size.
+a cache it outlives any executor, and Spark plans the next step from its true size. A scratch table is removed
+when its ``scratch_scope`` ends or, outside of one, when the program does.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.runtime.files import StoragePath
 
-_scope_tables: ContextVar[list[str]] = ContextVar("scope_tables")
+_unscoped_tables: list[StoragePath] = []
+_scope_tables: ContextVar[list[StoragePath]] = ContextVar("scope_tables", default=_unscoped_tables)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = _new_folder(spark, "scratch")
     rows.write.parquet(path)
-    _scope_tables.get([]).append(path)
+    _scope_tables.get().append(StoragePath(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -56,13 +60,21 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends. Consume results inside the block."""
-    made: list[str] = []
+    made: list[StoragePath] = []
     token = _scope_tables.set(made)
     try:
         yield
     finally:
         _scope_tables.reset(token)
-        for path in made:
-            StoragePath(spark, path).remove()
+        for table in made:
+            table.remove()
+
+
+@atexit.register
+def _remove_unscoped_tables() -> None:
+    # If the JVM is already gone, the tables have to stay.
+    with suppress(Py4JError, ConnectionError):
+        for table in _unscoped_tables:
+            table.remove()

@@ -34,7 +34,7 @@ def drain(stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int]
     """Hand everything that has arrived to ``process(batch, batch_id)``, then stop."""
 
     def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
+        with scratch_scope():
             process(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(process_and_tidy).option("checkpointLocation", checkpoint)

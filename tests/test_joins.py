@@ -45,6 +45,12 @@ def test_few_orphans_of_a_large_parent_spare_the_rows_a_shuffle(spark):
         assert rows_of(marked.where("orphan"), "id") == [(50_000,), (50_001,)]
 
 
+def test_few_rows_are_checked_against_a_large_parent(spark, table):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        parent = spark.range(50_000).selectExpr("nullif(id, 7) AS id")
+        assert rows_of(drop_orphans(table("id int", 1, 1, 7, None), ["id"], parent)) == [(1,), (1,), (None,)]
+
+
 def test_null_and_nan_match_only_a_missing_parent_key(either_size, table):
     children = table("k double", 1.0, 1.0, 2.0, None, float("nan"))
     assert drop_orphans(children, ["k"], table("k int", 1, 1)).count() == 2

@@ -133,7 +133,7 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         return [Path(urlparse(name).path) for name in rows.inputFiles()]
 
     outside = files(materialize(spark.range(3)))
-    with scratch_scope(spark):
+    with scratch_scope():
         (inside,) = map(files, in_parallel(spark, lambda: materialize(spark.range(3))))
         assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in inside)
     assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
