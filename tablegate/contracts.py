@@ -12,6 +12,9 @@ from tablegate.rules import CRITICAL, WARNING, Rule
 _SPARK_TYPES = {"int64": "bigint", "int32": "int", "timestamp": "timestamp_ntz"}
 _CONTRACT_TYPES = {spark_name: name for name, spark_name in _SPARK_TYPES.items()}
 
+# How the names of other layers, the history and the configuration begin.
+_RESERVED_PREFIXES = ("landing", "bronze", "silver", "quarantine", "quality", "audit", "contract", "dataset", "csv")
+
 
 def contract_type(spark_type: str) -> str:
     """A Spark type in a contract's words."""
@@ -84,8 +87,8 @@ class CatalogEntry:
         for name in (self.dataset, self.gold_name):
             if not re.fullmatch(r"[A-Za-z][\w-]*", name):
                 raise ValueError(f"{name!r} cannot be the name of a table")
-        if re.match("(bronze|silver|quarantine|landing)(_|$)", self.gold_name):
-            raise ValueError(f"the gold table {self.gold_name} is named like a table of another layer")
+        if self.gold_name.partition("_")[0] in _RESERVED_PREFIXES:
+            raise ValueError(f"the name {self.gold_name} is reserved for tables outside the gold layer")
 
     @property
     def overdue_after_minutes(self) -> int:

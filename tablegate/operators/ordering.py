@@ -26,7 +26,10 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) ->
 
 
 def slice_totals(slices: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Per group and slice, each weight's sum ``_before`` the slice, up to its ``_end`` and in ``_total``."""
+    """Per group and slice, each weight's sum ``_before`` the slice, up to its ``_end`` and in ``_total``.
+
+    The window sees one row per slice, so even a group that fills the table is small here.
+    """
     sums = slices.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in weights))
     group = Window.partitionBy(*by)
     columns = []

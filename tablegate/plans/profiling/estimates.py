@@ -36,7 +36,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
 def approx_key_cardinality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: str | None = None
 ) -> DataFrame:
-    """The distinct values of ``COUNTED_KEYS`` per load month and overall, within about 1%, from daily sketches.
+    """The distinct values of ``COUNTED_KEYS`` per load month and overall, usually within 1%, from daily sketches.
 
     The sketches are stored, and only rows loaded from the day ``since`` on are read. By default that is the last
     stored day, which may have been incomplete when it was summarized.

@@ -92,7 +92,7 @@ def test_a_refresh_resumes_after_a_stop_and_restarts_on_new_input(
     assert_matches_sql(job(spark, small_shop, str(tmp_path)), job, small_shop)
 
 
-@pytest.mark.parametrize("gold_name", ["", "..", "a/../..", "bronze", "bronze_orders"])
+@pytest.mark.parametrize("gold_name", ["", "..", "a/../..", "bronze", "bronze_orders", "quality_runs"])
 def test_a_catalog_cannot_aim_a_write_at_other_folders(gold_name):
     with pytest.raises(ValueError):
         CatalogEntry("orders", gold_name, "order_date", 60, 30, 730)
