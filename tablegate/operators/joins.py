@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tablegate.functions.values import column, value_of
-from tablegate.runtime.sizes import fits_broadcast, for_sketching, shuffle_tasks
+from tablegate.runtime.sizes import fits_broadcast, for_sketching, looks_small, shuffle_tasks
 from tablegate.runtime.workspace import materialize
 
-# Any key beyond the most frequent thousand holds less than a thousandth of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1000
+# A key is hot if it holds more than this part of a task's fair share of the rows.
+_HOT_PARTS = 4
+# The least and the most keys that Spark's frequent-items sketch is asked to track.
+_TRACKED_KEYS = (10_000, 1_000_000)
 
 
 class HotKeys:
@@ -31,11 +33,13 @@ class HotKeys:
 
     @cached_property
     def hashes(self) -> list[int]:
-        """Hashes of the keys that hold more than a quarter of a task's fair share of the rows."""
+        """Hashes of the hot keys. There are at most four per task, and the sketch is sized to find them all."""
         keys = self._rows.select(F.xxhash64(*(value_of(self._rows, name) for name in self._columns)).alias("key"))
-        rows, frequent = for_sketching(keys).selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
-        fair_share = rows / shuffle_tasks(keys.sparkSession)
-        return [key for key, count in frequent if count > max(1, fair_share / 4)]
+        most = _HOT_PARTS * shuffle_tasks(keys.sparkSession)
+        tracked = min(max(10 * most, _TRACKED_KEYS[0]), _TRACKED_KEYS[1])
+        sketch = f"approx_top_k(key, {min(most, tracked)}, {tracked})"
+        rows, frequent = for_sketching(keys).selectExpr("count(*)", sketch).first()
+        return [key for key, count in frequent if count > max(1, rows / most)]
 
 
 def lookup(
@@ -60,7 +64,10 @@ def lookup(
     match = [own.eqNullSafe(other) if null_matches else own == other for own, other in pairs]
 
     hot = hot or HotKeys(rows, on)
-    if fits_broadcast(table) or not hot.hashes:
+    fits = fits_broadcast(table)
+    if not fits and looks_small(table):
+        table = table.hint("merge")
+    if fits or not hot.hashes:
         return rows.join(table, match, how).drop(*keys)
 
     salts = shuffle_tasks(rows.sparkSession)

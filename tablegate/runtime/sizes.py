@@ -1,17 +1,35 @@
-"""Sizes that shape a plan. They come from file sizes and settings, without running anything."""
+"""Sizes that shape a plan. No result depends on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+# In memory, a row takes this much for each field and once more for its null flags.
+_FIELD_BYTES = 8
+_MAX_COMPRESSION = 50
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows, going by their compressed size."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold`` once they are in memory.
+
+    Sorted keys compress to a fraction of a byte each, so rows that look small but not tiny are counted.
+    """
+    size, limit = estimated_bytes(rows), _broadcast_limit(rows.sparkSession)
+    if size > limit or size * _MAX_COMPRESSION <= limit:
+        return size <= limit
+    return rows.count() * _FIELD_BYTES * (len(rows.columns) + 1) <= limit
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate.operators.joins import drop_orphans, lookup, mark_orphans
+from tablegate.runtime.sizes import estimated_bytes, fits_broadcast, looks_small
 from tests.support import configured, plan_of, rows_of
 
 
@@ -62,3 +63,11 @@ def test_composite_keys_match_as_a_whole(either_size, table):
     children = table("a int, b string", (1, "x"), (1, "y"), (2, None))
     parent = table("c int, d string", (1, "x"), (2, "y"), (2, None))
     assert rows_of(drop_orphans(children, ["a", "b"], parent, ["c", "d"])) == [(1, "x"), (2, None)]
+
+
+def test_keys_that_only_look_small_on_disk_are_not_broadcast(spark, tmp_path):
+    spark.range(200_000, numPartitions=1).write.option("parquet.writer.version", "v2").parquet(f"{tmp_path}/keys")
+    keys = spark.read.parquet(f"{tmp_path}/keys")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": str(10 * estimated_bytes(keys))}):
+        assert looks_small(keys) and not fits_broadcast(keys) and fits_broadcast(keys.where("id < 9"))
+        assert "Broadcast" not in plan_of(lookup(spark.range(10**6), keys, ["id"]))
