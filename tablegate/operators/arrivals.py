@@ -5,7 +5,7 @@ calendars, whose length does not depend on the number of rows.
 """
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tablegate.functions.ratios import status, total
 from tablegate.functions.times import add_seconds, day_of, wall_clock, whole_seconds
 from tablegate.operators.quantiles import distribution, quantiles
 from tablegate.runtime.frames import Tables, session_of, small_table, union_all
+from tablegate.runtime.workspace import materialize
 
 
 def _by_day() -> WindowSpec:
@@ -99,27 +100,35 @@ def freshness_by_day(tables: Tables, allowed_seconds: Mapping[str, int], first:
     )
 
 
-def outages(tables: Tables, allowed_seconds: Mapping[str, int]) -> DataFrame:
-    """Every pause between two loads of a dataset that is longer than allowed: ``silent_from`` and ``resumed_at``.
+def outages(tables: Tables, allowed_seconds: Mapping[str, int], as_of: str | datetime | None = None) -> DataFrame:
+    """Every pause after a load that is longer than allowed: ``silent_from``, ``resumed_at`` and ``silent_seconds``.
 
-    ``expected_rows`` is what the dataset delivers on average in that time, which tells an outage from a quiet spell.
-    Such a pause cannot lie within a time slot of the allowed length, so each slot's first and last load suffice.
+    ``resumed_at`` is null for a feed that is still silent ``as_of``, by default the newest load of any feed. Later
+    loads are ignored. ``expected_rows`` is what the feed delivers on average in such a time, which tells an outage
+    from a quiet spell. No such pause lies within a time slot of the allowed length, so each slot's ends suffice.
     """
     limits = small_table(session_of(tables), allowed_seconds.items(), "dataset string, allowed bigint")
+    loads = _loads(tables) if as_of is None else _loads(tables).where(F.col("ingested_at") <= wall_clock(as_of))
     since_year_one = whole_seconds(wall_clock(date.min), F.col("ingested_at"))
     slot = F.floor(since_year_one / F.greatest("allowed", F.lit(1))).alias("slot")
     # The limits have one row per dataset.
-    slots = _loads(tables).join(F.broadcast(limits), "dataset").groupBy("dataset", "allowed", slot)
-    spans = slots.agg(
-        F.min("ingested_at").alias("resumed_at"), F.max("ingested_at").alias("last_load"), F.count("*").alias("rows")
+    slots = loads.join(F.broadcast(limits), "dataset").groupBy("dataset", "allowed", slot)
+    ends = F.min("ingested_at").alias("first_load"), F.max("ingested_at").alias("silent_from")
+    spans = materialize(slots.agg(*ends, F.count("*").alias("rows")))
+
+    feed, start = Window.partitionBy("dataset"), F.col("silent_from")
+    now = spans.agg(F.max(start)).scalar() if as_of is None else wall_clock(as_of)
+    lifetime = whole_seconds(F.min("first_load").over(feed), F.max(start).over(feed))
+    rate = F.try_divide(F.sum("rows").over(feed), lifetime)
+    pauses = spans.withColumns({"resumed_at": F.lead("first_load").over(feed.orderBy("slot")), "rate": rate})
+    end = F.coalesce("resumed_at", now)
+    return pauses.where(end > add_seconds(start, F.col("allowed"))).select(
+        "dataset",
+        "silent_from",
+        "resumed_at",
+        (F.col("rate") * whole_seconds(start, end)).alias("expected_rows"),
+        whole_seconds(start, end).alias("silent_seconds"),
     )
-    feed = Window.partitionBy("dataset")
-    lifetime = whole_seconds(F.min("resumed_at").over(feed), F.max("last_load").over(feed))
-    pauses = spans.withColumn("silent_from", F.lag("last_load").over(feed.orderBy("slot")))
-    start, end = F.col("silent_from"), F.col("resumed_at")
-    expected = F.try_divide(F.sum("rows").over(feed), lifetime) * whole_seconds(start, end)
-    overdue = pauses.withColumn("expected_rows", expected).where(end > add_seconds(start, F.col("allowed")))
-    return overdue.select("dataset", "silent_from", "resumed_at", "expected_rows")
 
 
 def lateness_by_day(rows: DataFrame, time_column: str, allowed_seconds: int) -> DataFrame:

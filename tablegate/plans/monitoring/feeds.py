@@ -3,10 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablegate import shop
-from tablegate.functions.times import whole_seconds
 from tablegate.operators import arrivals
 from tablegate.runtime.frames import Tables
 from tablegate.sources.config import load_catalog
@@ -30,13 +28,17 @@ def check_freshness_sla(
     return arrivals.freshness_by_day(*_feeds(spark, data_dir), first, last)
 
 
-def load_outages(spark: SparkSession, data_dir: str, min_expected_rows: float = 30) -> DataFrame:
-    """List the pauses in a feed that broke its service level, also those that were over by the end of the day.
+def load_outages(spark: SparkSession, data_dir: str, as_of: str | None = None, due_rows: float = 5) -> DataFrame:
+    """List every pause in a feed that broke its service level, also one that is over or that has not ended ``as_of``.
 
-    A load without rows leaves no trace, so a pause counts only if at least ``min_expected_rows`` were due in it.
+    A load without rows leaves no trace, so in a slow feed a pause may be no outage. ``rows_were_due`` marks those in
+    which at least ``due_rows`` were to be expected. If five are, none come by chance less than once in a hundred times.
     """
-    pauses = arrivals.outages(*_feeds(spark, data_dir)).where(F.col("expected_rows") >= min_expected_rows)
-    return pauses.withColumn("silent_minutes", F.floor(whole_seconds(F.col("silent_from"), F.col("resumed_at")) / 60))
+    return arrivals.outages(*_feeds(spark, data_dir), as_of).selectExpr(
+        "* EXCEPT (silent_seconds)",
+        "silent_seconds div 60 AS silent_minutes",
+        f"coalesce(expected_rows >= {due_rows}, false) AS rows_were_due",
+    )
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

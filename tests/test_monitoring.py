@@ -39,4 +39,13 @@ def test_a_load_just_after_the_check_counts_for_the_next_day(table):
 def test_only_pauses_beyond_the_allowance_are_outages(table):
     loads = [NOON + timedelta(seconds=offset) for offset in (0, 60, 100, 200)]
     found = arrivals.outages({"t": table("ingested_at timestamp_ntz", *loads)}, {"t": 60})
-    assert rows_of(found) == [("t", loads[2], loads[3], 2.0)]
+    assert rows_of(found) == [("t", loads[2], loads[3], 2.0, 100)]
+
+
+def test_a_dead_feed_and_a_slow_feeds_breach_are_both_outages(table):
+    later = [NOON + timedelta(seconds=offset) for offset in (0, 50, 1000)]
+    feeds = {"dead": table("ingested_at timestamp_ntz", *later[:2]), "slow": table("ingested_at timestamp_ntz", *later)}
+    allowed = dict.fromkeys(feeds, 60)
+    found = arrivals.outages(feeds, allowed)
+    assert rows_of(found) == [("dead", later[1], None, 38.0, 950), ("slow", later[1], later[2], 2.85, 950)]
+    assert rows_of(arrivals.outages(feeds, allowed, as_of=NOON + timedelta(seconds=110))) == []
