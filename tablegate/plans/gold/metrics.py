@@ -12,6 +12,7 @@ from tablegate.operators.stacking import for_every_ref
 from tablegate.plans.gold.repair import gold_table
 from tablegate.runtime.frames import Tables, union_all
 from tablegate.runtime.workspace import materialize, output_folder
+from tablegate.sources.swaps import replace_folder
 
 
 def _share(name: str, value: str) -> Column:
@@ -41,7 +42,7 @@ def key_figures(bronze: Tables, orders: DataFrame, payments: DataFrame) -> DataF
 def store_summary(summary: DataFrame, output_dir: str) -> DataFrame:
     """Replace the JSON table ``build_summary`` and return it as read back."""
     path = f"{output_dir}/build_summary"
-    summary.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replace_folder(summary.sparkSession, path, summary.write.option("ignoreNullFields", False).json)
     return summary.sparkSession.read.schema(summary.schema).json(path, mode="FAILFAST")
 
 

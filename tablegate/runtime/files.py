@@ -22,10 +22,18 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def read_text(self) -> str:
+    def visible_names(self) -> list[str]:
+        """``names``, without those that Spark's readers skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -40,7 +48,7 @@ class StoragePath:
             stream.close()
 
     def rename(self, target: "StoragePath") -> None:
-        """Move this folder to a path that is still free."""
+        """Move this file or folder to a path that is still free."""
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self._path} to {target._path}")

@@ -5,14 +5,19 @@ A table lies in a folder as ``<name>.parquet`` or ``<name>/``, and the datasets
 be read from a folder of its own, as ``<layer>/<dataset>``.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablegate.functions.values import column
 from tablegate.runtime.files import StoragePath
 from tablegate.runtime.session import for_each
 from tablegate.runtime.sizes import estimated_bytes
+from tablegate.sources.origins import with_origin, with_sequence
+from tablegate.sources.swaps import add_files, replace_folder
 
 # Below this size a partitioned write spends its time on opening files, not on rows. Rebalancing would leave all
 # of them to one task, and more than a few tasks only get in each other's way.
@@ -52,13 +57,29 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
 def read_dataset(spark: SparkSession, folder: str, layer: str, dataset: str) -> DataFrame:
     """One dataset of a layer, with the schema it is stored in, so that checks see what is really there.
 
-    A single file that lacks the technical columns is its own log: its rows are in order, and it is one load.
+    A table that lacks the technical columns is its own log, whether it is one file or many: its rows are numbered from
+    0 by file name and position, and each was loaded when its file was last changed.
     """
-    path = dataset_path(spark, folder, layer, dataset)
-    rows = spark.read.parquet(path)
-    from_file = {"ingest_seq": "row_index", "ingested_at": "file_modification_time::timestamp_ntz"}
-    lacking = [f"_metadata.{source} AS {name}" for name, source in from_file.items() if name not in rows.columns]
-    return rows.selectExpr("*", *lacking) if lacking and StoragePath(spark, path).is_file() else rows
+    rows = spark.read.parquet(dataset_path(spark, folder, layer, dataset))
+    columns = list(dict.fromkeys([*rows.columns, "ingest_seq", "ingested_at"]))
+    if columns == rows.columns:
+        return rows
+    if "ingested_at" not in rows.columns:
+        rows = rows.withColumn("ingested_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    if "ingest_seq" not in rows.columns:
+        rows = with_sequence(with_origin(rows), first=0)
+    return rows.select(*map(column, columns))
+
+
+def literal_path(path: str) -> str:
+    """A path that a reader will not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files at or below the paths. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select("path", "length", "modificationTime")
 
 
 def read_layer(spark: SparkSession, folder: str, layer: str, datasets: Iterable[str]) -> dict[str, DataFrame]:
@@ -77,10 +98,17 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = True) -> None:
-    """Replace the Parquet table at ``path``. With only a few partitions, ``cluster=False`` saves a shuffle."""
+    """Replace the Parquet table at ``path``, which stays as it is unless the whole write succeeds.
+
+    With only a few partitions, ``cluster=False`` saves a shuffle.
+    """
     arranged = clustered(rows, partition_by) if partition_by and cluster else rows
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by))
+    replace_folder(rows.sparkSession, path, arranged.write.partitionBy(*partition_by).parquet)
+
+
+def append_table(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add the rows to a partitioned Parquet table by ``add_files``."""
+    add_files(rows.sparkSession, path, clustered(rows, partition_by).write.partitionBy(*partition_by).parquet)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = True) -> DataFrame:
@@ -109,7 +137,7 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV table at ``path``. Null and empty text both become an empty field."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, emptyValue="").csv(path)
+    replace_folder(rows.sparkSession, path, rows.write.options(**_CSV_DIALECT, emptyValue="").csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -5,9 +5,13 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tablegate import shop
@@ -77,6 +81,25 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+def stored_rows(folder: Path | str) -> int:
+    """The rows in all Parquet files below a folder."""
+    return sum(pq.read_metadata(Path(folder, name)).num_rows for name in data_files(folder))
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Break off the block, as a lost connection would, just before a function's n-th call."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_once(*arguments):
+        if next(calls) == call:
+            raise ConnectionError
+        return original(*arguments)
+
+    with patch.object(owner, name, stop_once), pytest.raises(ConnectionError):
+        yield
+
+
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain(mode)
