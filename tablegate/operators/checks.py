@@ -10,13 +10,15 @@ import time
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark import errors
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablegate.functions.ratios import rounded_ratio, status
 from tablegate.layout import business_columns
+from tablegate.operators.backfill import daily_counts
 from tablegate.operators.conditions import LAYOUT_KINDS, first_line, layout_differences, problem_with
 from tablegate.operators.counting import Pass, plan_passes
 from tablegate.rules import Kind, Rule
@@ -26,14 +28,6 @@ from tablegate.runtime.session import in_parallel
 # The kinds that an audit judges by a count. It judges all others by their share of good rows.
 _COUNTED_IN_AUDITS = (*LAYOUT_KINDS, Kind.NOT_NULL, Kind.UNIQUE, Kind.ROW_COUNT, Kind.RECENT)
 
-# What Spark raises when a value, rather than a file or the cluster, makes an expression fail.
-_VALUE_ERRORS = (
-    errors.ArithmeticException,
-    errors.ArrayIndexOutOfBoundsException,
-    errors.DateTimeException,
-    errors.NumberFormatException,
-    errors.SparkRuntimeException,
-)
 _DESCRIPTION = """position int, rule_id bigint, dataset string, rule string, kind string, column_name string,
     severity string, min_value double, max_value double, allowed string, optional boolean,
     expected_columns int, stored_columns int, layout_detail string, crashed boolean, error_detail string"""
@@ -62,6 +56,14 @@ def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     return _judge_strictly(_run(tables, rules, {}))
 
 
+def check_each_day(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """``check`` for every ``check_date`` on which any table got rows, on the rows loaded by the end of that day."""
+    described, passes = _prepare(tables, rules, {})
+    counts = daily_counts(tables, {key: rule for each in passes for key, rule in each.rules.items()}, len(rules))
+    shaped = union_all([_as_table(tables, [], _COUNTS), counts])
+    return _judge_strictly(shaped.join(_as_table(tables, described, _DESCRIPTION), "position"))
+
+
 def run_audit(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """``run_checks`` for a suite that tolerates some bad rows. Each result also has its ``threshold``.
 
@@ -141,15 +143,29 @@ def _run(tables: Tables, rules: Sequence[Rule], known_problems: Mapping[int, str
 
 
 def _run_pass(tables: Tables, together: Pass) -> list[dict]:
-    """The counts or the crash of each rule of a pass."""
+    """The counts or the crash of each rule of a pass.
+
+    An expression can raise almost any error, so its class does not tell whose fault it is. A rule is blamed if it
+    also fails alone while its table can be read. Faults of the storage or the cluster fail that read, and are raised.
+    """
+    outcomes = _attempt(tables, together)
+    if not outcomes[0].get("crashed"):
+        return outcomes
+    singles = [_attempt(tables, together._replace(rules={key: rule}))[0] for key, rule in together.rules.items()]
+    blamed = [together.rules[outcome["position"]] for outcome in singles if outcome.get("crashed")]
+    for dataset in {name for rule in blamed for name in (rule.dataset, rule.parent_dataset)} & set(tables):
+        tables[dataset].write.format("noop").mode("append").save()
+    return singles
+
+
+def _attempt(tables: Tables, together: Pass) -> list[dict]:
     started = time.perf_counter()
     try:
         counts = together.count(tables, together.rules).collect()
-    except _VALUE_ERRORS as error:
-        if len(together.rules) == 1:
-            return [{"position": position, **_crash(first_line(error))} for position in together.rules]
-        singles = (together._replace(rules={position: rule}) for position, rule in together.rules.items())
-        return [outcome for single in singles for outcome in _run_pass(tables, single)]
+    except (PySparkException, Py4JJavaError) as error:
+        if "[FAILED_READ_FILE" in str(error):
+            raise
+        return [{"position": position, **_crash(first_line(error))} for position in together.rules]
     duration_ms = round(1000 * (time.perf_counter() - started), 1)
     return [{**row.asDict(), "duration_ms": duration_ms} for row in counts]
 

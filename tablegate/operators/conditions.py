@@ -3,7 +3,8 @@
 import re
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,8 +82,8 @@ def problem_with(rule: Rule, tables: Tables) -> str | None:
         return "a schema rule needs name:type pairs"
     if rule.kind in SQL_KINDS:
         try:
-            rows.where(breaks(rule, rows))
-        except AnalysisException as error:
+            rows.where(breaks(rule, rows)).agg(F.count_if(breaks(rule, rows)))
+        except PySparkException as error:
             return first_line(error)
     return None
 
@@ -104,6 +105,8 @@ def _problem_with_parent(rule: Rule, tables: Tables) -> str | None:
 
 def first_line(error: Exception) -> str:
     """An error's type and headline, without the plan that Spark appends."""
+    if isinstance(error, Py4JJavaError):
+        return str(error.java_exception).splitlines()[0]
     return f"{type(error).__name__}: {str(error).strip().splitlines()[0]}"
 
 

@@ -6,28 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.ratios import rounded_ratio, status
-from tablegate.functions.values import column, names_where
+from tablegate.functions.values import column, holds, names_where, value_of
 from tablegate.operators.conditions import LAYOUT_KINDS, breaks, problem_with, scope_of
 from tablegate.operators.duplicates import repeated_keys
 from tablegate.operators.joins import HotKeys, lookup, mark_orphans
 from tablegate.rules import SEVERITIES, Kind, Rule
 from tablegate.runtime.frames import Tables
 
+_TABLE_KINDS = (*LAYOUT_KINDS, Kind.ROW_COUNT, Kind.RECENT, Kind.OUTLIER_RATE)
 
-def row_rules(rules: Iterable[Rule], *except_kinds: Kind) -> list[Rule]:
-    """The rules that a row, rather than the table as a whole, can break."""
-    return [rule for rule in rules if rule.kind not in (*LAYOUT_KINDS, Kind.ROW_COUNT, *except_kinds)]
+
+def row_rules(rules: Iterable[Rule], dataset: str, *except_kinds: Kind) -> list[Rule]:
+    """The rules that a row of the dataset, rather than the table as a whole, can break."""
+    return [rule for rule in rules if rule.dataset == dataset and rule.kind not in (*_TABLE_KINDS, *except_kinds)]
 
 
 def flag_name(rule: Rule) -> str:
     return f"breaks_{rule.name}"
 
 
-def flag_rows(rows: DataFrame, rules: Sequence[Rule], parents: Tables) -> DataFrame:
+def flag_rows(rows: DataFrame, rules: Sequence[Rule], parents: Tables, on_arrival: bool = False) -> DataFrame:
     """Add one Boolean column per rule, named by ``flag_name``, that is true where the row breaks it.
 
-    Rows are never lost or multiplied. An unusable rule is an error, since no row could be cleared.
+    The rules are the ``row_rules`` of the rows' dataset. Rows are never lost or multiplied. An unusable rule is an
+    error, since no row could be cleared. With ``on_arrival``, a parent that was loaded after the row does not count.
     """
+    if rules and row_rules(rules, rules[0].dataset) != list(rules):
+        raise ValueError("rows can be flagged only by the row rules of one dataset")
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("rules that flag rows need distinct names")
     flagged, flags = rows, {}
@@ -36,7 +41,13 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule], parents: Tables) -> DataFr
         if problem := problem_with(rule, tables):
             raise ValueError(f"rule {rule.name}: {problem}")
         name, scope = flag_name(rule), scope_of(rule, rows)
-        if rule.kind == Kind.FOREIGN_KEY:
+        if rule.kind == Kind.FOREIGN_KEY and on_arrival:
+            parent, key = tables[rule.parent_dataset], rule.columns
+            keys = (value_of(parent, theirs).alias(own) for own, theirs in zip(key, rule.parent_columns))
+            first_loads = parent.groupBy(*keys).agg(F.min("ingested_at").alias(name))
+            flagged = lookup(flagged, first_loads, key, null_matches=True, hot=HotKeys(rows, key))
+            flags[name] = scope & ~holds(column(name) <= F.col("ingested_at"))
+        elif rule.kind == Kind.FOREIGN_KEY:
             parent = tables[rule.parent_dataset]
             flagged = mark_orphans(flagged, rule.columns, parent, rule.parent_columns, flag=name, source=rows)
             flags[name] = scope & column(name)
@@ -57,13 +68,13 @@ def breaks_any(rules: Iterable[Rule]) -> Column:
     return broken
 
 
-def with_reasons(rows: DataFrame, rules: Sequence[Rule], parents: Tables) -> DataFrame:
+def with_reasons(rows: DataFrame, rules: Sequence[Rule], parents: Tables, on_arrival: bool = False) -> DataFrame:
     """Add ``failed_rules`` (sorted names, comma-joined), ``failed_count`` and ``worst_severity`` to each row."""
     flags = {rule.name: column(flag_name(rule)) for rule in rules}
     by_severity = [
         F.when(breaks_any(rule for rule in rules if rule.severity == severity), severity) for severity in SEVERITIES
     ]
-    return flag_rows(rows, rules, parents).select(
+    return flag_rows(rows, rules, parents, on_arrival).select(
         *map(column, rows.columns),
         names_where(flags).alias("failed_rules"),
         sum((flag.cast("int") for flag in flags.values()), F.lit(0)).alias("failed_count"),

@@ -44,6 +44,15 @@ def run_records(results: DataFrame, run: Run, samples: DataFrame) -> DataFrame:
     """
     ranked = F.array_sort(F.collect_list(F.struct("sample_rank", "invalid_value")))
     listed = samples.groupBy("position").agg(F.to_json(ranked["invalid_value"]).alias("invalid_values"))
+    executed_at = F.lit(run.time.astimezone(UTC).isoformat())
+    quoted = F.concat(F.lit("invalid_values="), F.coalesce("invalid_values", F.lit("[]")))
+    return stamped_records(results.join(listed, "position", "left"), F.lit(run.id), executed_at, quoted)
+
+
+def stamped_records(
+    results: DataFrame, run_id: Column, executed_at: Column, domain_detail: Column | None = None
+) -> DataFrame:
+    """``run_records`` for the results of any number of runs. A domain rule's detail is by default its failed rows."""
     kind = F.col("kind")
     lowest, highest = plain_number(F.col("min_value")), plain_number(F.col("max_value"))
     row_bounds = F.format_string("min=%s; max=%s", lowest, highest)
@@ -55,19 +64,15 @@ def run_records(results: DataFrame, run: Run, samples: DataFrame) -> DataFrame:
         .when(kind.isin(Kind.RECENT, Kind.OUTLIER_RATE), F.concat(F.lit("max="), highest))
         .otherwise("1.0")
     )
-    detail = (
-        F.when(kind == Kind.ROW_COUNT, row_bounds)
-        .when(kind == Kind.DOMAIN, F.concat(F.lit("invalid_values="), F.coalesce("invalid_values", F.lit("[]"))))
-        .otherwise(_failed_rows_detail())
-    )
-    return results.join(listed, "position", "left").select(
-        *_identity(run),
+    detail = F.when(kind == Kind.ROW_COUNT, row_bounds).when(kind == Kind.DOMAIN, domain_detail)
+    return results.select(
+        *_identity(run_id),
         _observed_text("layout_detail").alias("observed_value"),
         F.coalesce(threshold, F.lit("")).alias("threshold"),
         "failed_rows",
-        F.coalesce("error_detail", "layout_detail", detail).alias("detail"),
+        F.coalesce("error_detail", "layout_detail", detail, _failed_rows_detail()).alias("detail"),
         F.zeroifnull("duration_ms").alias("duration_ms"),
-        F.lit(run.time.astimezone(UTC).isoformat()).alias("executed_at"),
+        executed_at.alias("executed_at"),
         "total_rows",
         "observed",
     )
@@ -75,7 +80,7 @@ def run_records(results: DataFrame, run: Run, samples: DataFrame) -> DataFrame:
 
 def audit_records(results: DataFrame, run: Run) -> DataFrame:
     """Results of ``run_audit`` in the shorter shape of the audit history."""
-    run_id, *names = _identity(run)
+    run_id, *names = _identity(F.lit(run.id))
     return results.select(
         run_id,
         wall_clock(run.time.astimezone(UTC).replace(tzinfo=None)).alias("run_timestamp"),
@@ -97,7 +102,7 @@ def _observed_text(*alternatives: str) -> Column:
     return F.coalesce(crashed, plain_number(F.col("observed")), *alternatives, F.lit(""))
 
 
-def _identity(run: Run) -> list[Column]:
+def _identity(run_id: Column) -> list[Column]:
     """The leading columns of a record. Evaluating them raises on an unknown status or severity."""
     known = [
         F.when(F.col(name).isin(*allowed), F.col(name))
@@ -105,4 +110,4 @@ def _identity(run: Run) -> list[Column]:
         .alias(name)
         for name, allowed in (("status", (PASS, FAIL)), ("severity", SEVERITIES))
     ]
-    return [F.lit(run.id).alias("run_id"), F.col("dataset"), F.col("rule"), *known]
+    return [run_id.alias("run_id"), F.col("dataset"), F.col("rule"), *known]

@@ -13,9 +13,9 @@ from tablegate.rules import Kind
 from tablegate.runtime.workspace import output_folder
 from tablegate.sources.tables import store
 
-ORDER_ROW_RULES = row_rules(shop.STANDARD_RULES["orders"])
+ORDER_ROW_RULES = row_rules(shop.STANDARD_RULES["orders"], "orders")
 # Completeness tolerates a few missing values, so it does not condemn a row.
-STRICT_ORDER_RULES = row_rules(ORDER_ROW_RULES, Kind.COMPLETENESS)
+STRICT_ORDER_RULES = row_rules(ORDER_ROW_RULES, "orders", Kind.COMPLETENESS)
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

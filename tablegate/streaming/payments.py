@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.functions.times import add_seconds
 from tablegate.operators.flags import row_rules, with_reasons
-from tablegate.operators.joins import HotKeys, lookup
+from tablegate.operators.joins import distinct_keys, lookup
 from tablegate.rules import Kind
 from tablegate.runtime.frames import union_all
-from tablegate.runtime.workspace import output_folder
-from tablegate.sources.merged import MergedTable, id_range
+from tablegate.runtime.session import in_parallel
+from tablegate.runtime.workspace import materialize, output_folder
+from tablegate.sources.merged import MergedTable
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, bronze_feed, drain, read_batches
 
-PAYMENT_ROW_RULES = row_rules(shop.STANDARD_RULES["payments"], Kind.UNIQUE)
+PAYMENT_ROW_RULES = row_rules(shop.STANDARD_RULES["payments"], "payments", Kind.UNIQUE)
 
 _PAYMENT = ("ingest_seq", "payment_id", "order_id", "ingested_at")
 _ARRIVALS_SCHEMA = "order_id bigint, order_arrived_at timestamp_ntz"
 _MATCHES_SCHEMA = """ingest_seq bigint, payment_id bigint, order_id bigint, ingested_at timestamp_ntz,
-    order_arrived_at timestamp_ntz, verdict string"""
+    order_arrived_at timestamp_ntz"""
 
 
 def stream_payment_quarantine(
@@ -45,13 +46,24 @@ def _earliest_arrivals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(F.min("order_arrived_at").alias("order_arrived_at"))
 
 
-def _matched(payments: DataFrame, arrivals: DataFrame, grace_hours: int) -> DataFrame:
-    """Each payment once, with its verdict. An order that comes after the grace period does not count."""
+def _earliest_matches(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(*_PAYMENT).agg(F.min("order_arrived_at").alias("order_arrived_at"))
+
+
+def _about_orders(stored: MergedTable, batch: DataFrame) -> DataFrame:
+    """The stored rows for a batch's order ids. Parquet statistics rule out the files beyond the ids' range."""
+    ids = materialize(distinct_keys(batch, ["order_id"]))
+    lowest, highest = ids.agg(F.min("order_id"), F.max("order_id")).first()
+    in_range = stored.versions().where(F.col("order_id").between(lowest, highest))
+    return lookup(in_range, ids, ["order_id"], how="left_semi")
+
+
+def _with_verdict(matches: DataFrame, grace_hours: int) -> DataFrame:
+    """An order that comes after the grace period does not count."""
     paid_at, arrived_at = F.col("ingested_at"), F.col("order_arrived_at")
     in_time = arrived_at <= add_seconds(paid_at, grace_hours * 3600)
     verdict = F.when(arrived_at <= paid_at, "matched").when(in_time, "order_late").otherwise("orphan")
-    joined = lookup(payments.select(*_PAYMENT).distinct(), arrivals, ["order_id"], hot=HotKeys(payments, ["order_id"]))
-    return joined.withColumns({"order_arrived_at": F.when(in_time, arrived_at), "verdict": verdict})
+    return matches.withColumns({"order_arrived_at": F.when(in_time, arrived_at), "verdict": verdict})
 
 
 def stream_payment_matching(
@@ -63,26 +75,26 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Match two live feeds: is each payment's order there before it, within the grace period, or not at all?
 
-    Order arrivals and payments are stored in the same buckets of order ids, and each batch matches anew the
-    buckets that it touches. Only the load times decide, not the order in which the files are read.
+    A batch writes its own orders and payments, and those earlier payments whose order it brings. Only the load times
+    decide, not the order in which the files are read.
     """
     output = output_folder(spark, output_dir)
-    by_order = id_range("order_id")
-    arrivals = MergedTable(spark, f"{output}/order_arrivals", _ARRIVALS_SCHEMA, by_order, _earliest_arrivals)
-
-    def matches(buckets: list[int] | None = None) -> MergedTable:
-        def rematch(payments: DataFrame) -> DataFrame:
-            return _matched(payments, arrivals.read(buckets), grace_hours)
-
-        return MergedTable(spark, f"{output}/payment_matches", _MATCHES_SCHEMA, by_order, rematch)
+    arrivals = MergedTable(spark, f"{output}/order_arrivals", _ARRIVALS_SCHEMA, _earliest_arrivals)
+    matches = MergedTable(spark, f"{output}/payment_matches", _MATCHES_SCHEMA, _earliest_matches)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        buckets = arrivals.buckets_of(batch)
-        arrivals.merge(batch.select("order_id", "order_arrived_at").dropna(), batch_id, buckets)
-        matches(buckets).merge(batch.where("order_arrived_at IS NULL"), batch_id, buckets)
+        new_orders = batch.select("order_id", "order_arrived_at").dropna()
+        new_payments = batch.where("order_arrived_at IS NULL")
+        known, waiting = in_parallel(
+            spark, lambda: _about_orders(arrivals, new_payments), lambda: _about_orders(matches, new_orders)
+        )
+        affected = union_all([new_payments, waiting]).select(*_PAYMENT)
+        earliest = _earliest_arrivals(union_all([new_orders, known]))
+        matches.merge(lookup(affected, earliest, ["order_id"]), batch_id)
+        arrivals.merge(new_orders, batch_id)
 
     payments = bronze_feed(spark, data_dir, "payments", files_per_batch).select(*_PAYMENT)
     orders = bronze_feed(spark, data_dir, "orders", files_per_batch)
     both = union_all([payments, orders.selectExpr("order_id", "ingested_at AS order_arrived_at")])
     drain(both, f"{output}/checkpoints/payment_matches", process)
-    return matches().read().drop("ingested_at")
+    return _with_verdict(matches.read(), grace_hours).drop("ingested_at")

@@ -1,13 +1,16 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablegate import rules, shop
 from tablegate.operators.checks import check, run_audit, run_checks
 from tablegate.operators.domains import first_invalid_values, invalid_values, likely_meanings
 from tablegate.operators.flags import flag_name, flag_rows, row_rules, with_reasons
+from tablegate.plans.validation.contracts import contract_suite
 from tablegate.rules import Rule
+from tests.awkward_shop import awkward_rows
 from tests.support import plan_of, rows_of
 
 NAN = float("nan")
@@ -71,6 +74,29 @@ def test_foreign_key(table, children, parents, optional, expected):
     assert rows_of(results, "status", "failed_rows", "observed") == expected
 
 
+FAULTY_CONDITIONS = [
+    "to_number(value, '99') > 0",
+    "to_date(value, 'YYYY-MM-dd') is not null",
+    "rand() < 2",
+    "xpath_boolean(value, 'a')",
+    "max(value) > ''",
+]
+
+
+def test_faulty_bounds_in_a_contract_fail_alone(spark, make_shop):
+    folder = make_shop(bronze_customers=awkward_rows(seed=1)["bronze_customers"])
+    stored = pq.read_table(f"{folder}/contract_columns.parquet")
+    faulty = dict(zip(["customers.city", "customers.customer_segment", "customers.state"], FAULTY_CONDITIONS))
+    healthy = rows_of(contract_suite(spark, folder))
+    columns = stored.to_pylist()
+    for column in columns:
+        if column["column_ref"] in faulty:
+            column["value_bounds"] = [faulty[column["column_ref"]]]
+    pq.write_table(stored.from_pylist(columns, stored.schema), f"{folder}/contract_columns.parquet")
+    crashed = [(ref, "bounds", "critical", "FAIL", 0, 0) for ref in faulty]
+    assert rows_of(contract_suite(spark, folder)) == sorted(healthy + crashed)
+
+
 def test_faulty_rules_fail_alone(table):
     tables = {"t": table("x int, `a.b` string", (1, "one"), (0, "2")), "p": table("id string", "1")}
     faulty = [
@@ -85,6 +111,7 @@ def test_faulty_rules_fail_alone(table):
         rules.bounds("t", "x", ["value >>> "]),
         rules.bounds("t", "a.b", ["value > 0"]),
         rules.condition("t", "inverse", "1 / x > 0", ["x"]),
+        *(rules.bounds("t", "a.b", [condition]) for condition in FAULTY_CONDITIONS),
     ]
     results = run_checks(tables, [*faulty, rules.not_null("t", "a.b"), rules.unique("t", "a.b")])
     *crashed, not_null, unique = results.orderBy("position").collect()
@@ -145,7 +172,7 @@ def test_audit_tolerates_shares_but_not_keys(table):
 
 def test_row_flags_add_up_to_the_suite(spark, either_size, awkward_shop):
     tables = shop.bronze_layer(spark, awkward_shop)
-    suite = row_rules(shop.STANDARD_RULES["events"])
+    suite = row_rules(shop.STANDARD_RULES["events"], "events")
     flagged = flag_rows(tables["events"], suite, tables).collect()
     assert len(flagged) == tables["events"].count()
     totals = [(rule.name, sum(row[flag_name(rule)] for row in flagged)) for rule in suite]
@@ -161,6 +188,19 @@ def test_reasons_are_sorted_and_ranked(table):
     ]
 
 
+def test_rows_are_judged_by_the_row_rules_of_their_own_dataset_only(table):
+    orders = table("customer_id int", 1, 1, None)
+    suite = [
+        rules.unique("customers", "customer_id"),
+        rules.not_null("orders", "customer_id"),
+        rules.outlier_rate("orders", "customer_id"),
+        rules.recent("orders", "ingested_at", "2025-01-01", 60),
+    ]
+    assert rows_of(with_reasons(orders, row_rules(suite, "orders"), {}), "failed_count") == [(0,), (0,), (1,)]
+    with pytest.raises(ValueError, match="one dataset"):
+        with_reasons(orders, suite[:2], {})
+
+
 def test_an_unusable_rule_cannot_clear_rows(table):
     with pytest.raises(ValueError, match="unknown column"):
         flag_rows(table("x int", 1), [rules.not_null("t", "y")], {})
