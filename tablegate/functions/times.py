@@ -27,6 +27,11 @@ def month_of(name: str) -> Column:
     return F.date_format(day_of(name), "yyyy-MM")
 
 
+def month_number(name: str) -> Column:
+    """The month of a date or time column as a number, such as 202503."""
+    return F.year(day_of(name)) * 100 + F.month(day_of(name))
+
+
 def whole_seconds(start: Column, end: Column) -> Column:
     """The seconds from ``start`` to ``end``, without the fraction."""
     return (end - start).cast("long")

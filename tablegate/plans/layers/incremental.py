@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.functions.times import wall_clock
 from tablegate.functions.values import holds
-from tablegate.operators.joins import lookup
+from tablegate.operators.joins import distinct_keys, lookup
 from tablegate.operators.repair import apply_fixes
 from tablegate.plans.gold.repair import FIXES
+from tablegate.runtime.files import StoragePath
 from tablegate.runtime.workspace import materialize, output_folder
-from tablegate.sources.merged import MergedTable, id_range
+from tablegate.sources.merged import MergedTable
 from tablegate.sources.tables import clustered, read_like, replace_partitions, store, write_table
 
 
@@ -66,14 +67,22 @@ def customer_dimension(spark: SparkSession, folder: str) -> MergedTable:
         return customers.selectExpr("customer_id", "winner.*", "created AS created_by_load")
 
     schema = f"{shop.business_schema('customers')}, ingest_seq bigint, changed_by_load int, created_by_load int"
-    return MergedTable(spark, f"{folder}/current_customers", schema, id_range("customer_id"), newest)
+    return MergedTable(spark, f"{folder}/current_customers", schema, newest)
+
+
+def _set_aside(rows: DataFrame, path: str, load: int) -> None:
+    """Add to a quarantine the log entries that no earlier load put there."""
+    if StoragePath(rows.sparkSession, path).exists():
+        earlier = read_like(rows.withColumn("load", F.lit(load)), path).where(F.col("load") < load)
+        rows = lookup(rows, distinct_keys(earlier, ["ingest_seq"]), ["ingest_seq"], how="left_anti")
+    write_table(rows, f"{path}/load={load}")
 
 
 def merge_customers(spark: SparkSession, customers: DataFrame, folder: str) -> int:
     """Merge a load of raw customers into the dimension and return its number. Rows without an id are set aside."""
     dimension = customer_dimension(spark, folder)
     load = dimension.next_number()
-    write_table(customers.where("customer_id IS NULL"), f"{folder}/quarantine_current_customers/load={load}")
+    _set_aside(customers.where("customer_id IS NULL"), f"{folder}/quarantine_current_customers", load)
     arrivals = apply_fixes(customers.where("customer_id IS NOT NULL"), FIXES["customers"]).drop("ingested_at")
     dimension.merge(arrivals.withColumns({"changed_by_load": F.lit(load), "created_by_load": F.lit(load)}), load)
     return load

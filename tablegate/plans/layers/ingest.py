@@ -1,4 +1,8 @@
-"""From uploaded text to bronze and silver."""
+"""From uploads and plain deliveries to bronze and silver."""
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,33 +10,68 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.functions.parsing import stripped
 from tablegate.functions.times import day_of, wall_clock
+from tablegate.functions.values import column
+from tablegate.layout import TECHNICAL_COLUMNS
 from tablegate.operators.conform import conform_text, normalize_times
+from tablegate.operators.joins import distinct_keys, lookup, mark_orphans
+from tablegate.plans.gold.repair import write_gold
 from tablegate.runtime.files import StoragePath
-from tablegate.runtime.session import in_parallel
+from tablegate.runtime.frames import small_table, union_all
+from tablegate.runtime.session import for_each, in_parallel
 from tablegate.runtime.workspace import materialize, output_folder
 from tablegate.sources.config import load_contracts
-from tablegate.sources.tables import clustered, read_like, write_table
+from tablegate.sources.origins import with_origin, with_sequence, with_versions
+from tablegate.sources.swaps import add_files, finish_additions
+from tablegate.sources.tables import append_table, read_like, write_table
+
+
+def land(upload: DataFrame, path: str) -> None:
+    """Add whole files of rows that carry their load time to the bronze table at ``path``.
+
+    ``upload`` comes from ``with_origin``. Its rows stay unchanged and get the partition ``ingest_date``. A file is
+    known by its name and content together: one that is stored already is skipped, which makes a rerun or a restart
+    harmless, while new content under a used name is a new upload.
+    """
+    spark = upload.sparkSession
+    rows = with_versions(upload).withColumn("ingest_date", day_of("ingested_at"))
+    finish_additions(spark, path)
+    if StoragePath(spark, path).exists():
+        first, last = upload.agg(F.min(day_of("ingested_at")), F.max(day_of("ingested_at"))).first()
+        rows = _of_new_files(rows, read_like(rows, path).where(F.col("ingest_date").between(first, last)))
+    append_table(rows, path, ["ingest_date"])
 
 
-def land(upload: DataFrame, path: str) -> DataFrame:
-    """Add the rows of Parquet files to the bronze table at ``path``, unchanged, and return that table.
+def read_landed(spark: SparkSession, path: str, upload_schema: str) -> DataFrame:
+    """What ``land`` has stored of uploads with this schema; no rows if nothing yet."""
+    shape = small_table(spark, [], f"{upload_schema}, ingest_date date, source_file string, source_row bigint")
+    return read_like(shape, path) if StoragePath(spark, path).exists() else shape
 
-    Each row gets ``ingest_date`` (the partition), ``source_file`` and ``source_row``. Uploaded files never
-    change, so the last two identify a row: those already stored are skipped, which makes a rerun or a restart
-    harmless and keeps other uploads of the same day.
+
+def land_delivery(spark: SparkSession, source: str, path: str, loaded_at: str | datetime) -> DataFrame:
+    """``land`` for a Parquet file or folder of any dataset that has no technical columns. Returns the bronze table.
+
+    All its rows get the load time ``loaded_at``. They are numbered on from the table's highest ``ingest_seq``, or from
+    1, without gaps, by file name and position.
     """
-    origin = {
-        "ingest_date": day_of("ingested_at"),
-        "source_file": F.col("_metadata.file_path"),
-        "source_row": F.col("_metadata.row_index"),
-    }
-    rows = new_rows = upload.withColumns(origin)
-    if StoragePath(upload.sparkSession, path).exists():
-        days = [day for (day,) in rows.select("ingest_date").distinct().collect()]
-        stored = read_like(rows, path).where(F.col("ingest_date").isin(days))
-        new_rows = rows.join(stored, ["source_file", "source_row"], "left_anti").select(rows.columns)
-    clustered(new_rows, ["ingest_date"]).write.mode("append").parquet(path, partitionBy="ingest_date")
-    return read_like(rows, path)
+    plain = spark.read.option("mergeSchema", True).parquet(source)
+    if taken := set(plain.columns) & set(TECHNICAL_COLUMNS):
+        raise ValueError(f"a plain delivery cannot have the columns {sorted(taken)}")
+    load = {"ingested_at": wall_clock(loaded_at), "ingest_date": wall_clock(loaded_at).cast("date")}
+    rows = with_versions(with_origin(plain)).withColumns(load)
+    shape = rows.withColumn("ingest_seq", F.lit(0).cast("long")).select(*map(column, plain.columns), *TECHNICAL_COLUMNS)
+
+    finish_additions(spark, path)
+    highest = 0
+    if StoragePath(spark, path).exists():
+        stored = read_like(shape, path)
+        rows, highest = _of_new_files(rows, stored), stored.agg(F.max("ingest_seq")).first()[0] or 0
+    numbered = with_sequence(rows, first=highest + 1).select(*map(column, shape.columns))
+    add_files(spark, path, numbered.write.partitionBy("ingest_date").parquet)
+    return read_like(shape, path)
+
+
+def _of_new_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return lookup(rows, materialize(distinct_keys(stored, ["source_file"])), ["source_file"], how="left_anti")
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +79,36 @@ def ingest_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Nothing is trimmed, typed or rejected, so that later layers can always be rebuilt from what was received.
     """
-    return land(shop.uploads(spark, data_dir, "orders"), f"{output_folder(spark, output_dir)}/bronze_uploaded_orders")
+    path = f"{output_folder(spark, output_dir)}/bronze_uploaded_orders"
+    land(with_origin(shop.uploads(spark, data_dir, "orders")), path)
+    return read_landed(spark, path, shop.upload_schema("orders"))
+
+
+class Delivery(NamedTuple):
+    """A Parquet file or folder without technical columns, and when it was loaded."""
+
+    source: str
+    loaded_at: str | datetime
+
+
+def land_and_repair(spark: SparkSession, deliveries: Mapping[str, Sequence[Delivery]], output_dir: str) -> DataFrame:
+    """Land each of the shop's datasets as ``bronze_<dataset>``, one delivery after the other, and build gold from them.
+
+    The result has a row per landed row, with its ``key_value`` and whether it is ``in_gold``.
+    """
+
+    def land_all(dataset: str) -> DataFrame:
+        path = f"{output_dir}/bronze_{dataset}"
+        return [land_delivery(spark, source, path, loaded_at) for source, loaded_at in deliveries[dataset]][-1]
+
+    def fates(dataset: str) -> DataFrame:
+        landed = bronze[dataset].select("ingest_seq", "ingested_at", F.col(shop.KEYS[dataset]).alias("key_value"))
+        marked = mark_orphans(landed, ["ingest_seq"], gold[dataset].rows, flag="dropped")
+        return marked.select(F.lit(dataset).alias("dataset"), *landed.columns, F.expr("NOT dropped AS in_gold"))
+
+    bronze = for_each(spark, shop.DATASETS, land_all)
+    gold = write_gold(spark, bronze, output_dir)
+    return union_all(for_each(spark, shop.DATASETS, fates).values())
 
 
 def conform_silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate import shop
-from tablegate.functions.times import wall_clock
+from tablegate.functions.times import day_of, wall_clock
 from tablegate.operators import sketches
 from tablegate.operators.duplicates import keep_first
-from tablegate.runtime.workspace import materialize, output_folder
-from tablegate.sources.merged import MergedTable, month_number
+from tablegate.runtime.session import for_each
+from tablegate.runtime.workspace import output_folder
+from tablegate.sources.merged import MergedTable
 
 LARGE_MEASURES = ("orders.order_amount", "payments.amount_paid", "events.session_duration_seconds")
 COUNTED_KEYS = (
@@ -38,17 +39,30 @@ def approx_key_cardinality(
 ) -> DataFrame:
     """The distinct values of ``COUNTED_KEYS`` per load month and overall, usually within 1%, from daily sketches.
 
-    The sketches are stored, and only rows loaded from the day ``since`` on are read. By default that is the last
-    stored day, which may have been incomplete when it was summarized.
+    The sketches are stored. A later run sketches only those days of each table that have more rows than their stored
+    sketch, however far that table lags. Finding them reads the load times alone, and only from the day ``since`` on.
     """
 
     def fullest(rows: DataFrame) -> DataFrame:
         return keep_first(rows, ["column_ref", "load_date"], [F.desc("total_rows")])
 
     path = f"{output_folder(spark, output_dir)}/daily_key_sketches"
-    stored = MergedTable(spark, path, sketches.DAILY_SKETCH_SCHEMA, month_number("load_date"), fullest)
+    stored = MergedTable(spark, path, sketches.DAILY_SKETCH_SCHEMA, fullest)
     tables = shop.bronze_for(spark, data_dir, COUNTED_KEYS)
-    if since := since or stored.read().agg(F.max("load_date")).first()[0]:
+    if since:
         tables = {dataset: rows.where(F.col("ingested_at") >= wall_clock(since)) for dataset, rows in tables.items()}
-    stored.merge(materialize(sketches.daily_sketches(tables, COUNTED_KEYS)), stored.next_number())
+    if number := stored.next_number():
+        tables = for_each(spark, tables, lambda dataset: _on_grown_days(dataset, tables[dataset], stored.versions()))
+    stored.merge(sketches.daily_sketches(tables, COUNTED_KEYS), number)
     return sketches.estimated_cardinality(stored.read())
+
+
+def _on_grown_days(dataset: str, rows: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The rows of the load days that no summary of this dataset covers in full."""
+    own = summaries.where(F.col("column_ref").startswith(f"{dataset}."))
+    covered = own.groupBy("load_date").agg(F.max("total_rows").alias("covered"))
+    present = rows.groupBy(day_of("ingested_at").alias("load_date")).count().join(covered, "load_date", "left")
+    days = [day for (day,) in present.where("count > coalesce(covered, 0)").select("load_date").collect()]
+    if not days:
+        return rows.limit(0)
+    return rows.where((F.col("ingested_at") >= wall_clock(min(days))) & day_of("ingested_at").isin(days))

@@ -1,16 +1,17 @@
 """The stored run history: every result of every run, as Parquet with a CSV copy."""
 
-import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablegate.operators.duplicates import keep_first
 from tablegate.operators.joins import distinct_keys, lookup
 from tablegate.runtime.files import StoragePath
 from tablegate.runtime.frames import union_all
+from tablegate.sources.merged import MergedTable
+from tablegate.sources.swaps import STAGING, unique_name
 from tablegate.sources.tables import write_csv, write_table
 
 AUDIT_SCHEMA = """run_id string, run_timestamp timestamp_ntz, dataset string, rule string, status string,
@@ -19,7 +20,10 @@ AUDIT_SCHEMA = """run_id string, run_timestamp timestamp_ntz, dataset string, ru
 HISTORY_SCHEMA = f"""{AUDIT_SCHEMA}, failed_rows bigint, duration_ms double, executed_at string, layer string,
     total_rows bigint, observed double"""
 
-HISTORY_TABLES = ("quality_runs", "audit_runs", "daily_order_runs")
+_DAILY_RUNS_SCHEMA = """run_id string, ingest_date date, dataset string, rule string, severity string, status string,
+    total_rows bigint, failed_rows bigint, executed_at string"""
+
+HISTORY_TABLES = ("quality_runs", "audit_runs")
 HISTORY_VIEW = "quality_history"
 
 _IDENTITY = ("run_id", "dataset", "rule", "run_timestamp", "executed_at")
@@ -54,15 +58,22 @@ class RunHistory:
     def append(self, results: DataFrame) -> None:
         """Add the results that are not stored yet, so that repeating the call after a stop doubles nothing."""
         added = Observation()
-        part = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         new_results = self._unseen(results).hint("rebalance").observe(added, F.count("*").alias("rows"))
-        staged = self._stage(write_table, new_results)
+        place = f"{STAGING}/{self.name}/{unique_name()}"
+        new_results.write.parquet(f"{self.folder}/{place}")
+        staged = self._at(place)
         if added.get["rows"] or not self.exists():
-            staged.rename(self._at(f"{self.name}/{part}"))
+            staged.rename(self._at(f"{self.name}/{unique_name()}"))
         else:
             staged.remove()
         self._complete_csv_copy()
 
+    def add_new_run(self, results: DataFrame) -> None:
+        """``append`` for a run whose id was just drawn. It cannot be stored yet, so the history is not even listed."""
+        part, whole = unique_name(), results.to(StructType.fromDDL(self.schema)).coalesce(1)
+        write_table(whole, f"{self.folder}/{self.name}/{part}")
+        write_csv(whole, f"{self.folder}/csv/{self.name}/{part}")
+
     def _unseen(self, results: DataFrame) -> DataFrame:
         if not self.exists():
             return results
@@ -72,15 +83,8 @@ class RunHistory:
 
     def _complete_csv_copy(self) -> None:
         copied = set(self._at(f"csv/{self.name}").names())
-        for part in self._at(self.name).names():
-            if part not in copied and not part.startswith(("_", ".")):
-                staged = self._stage(write_csv, self._load(f"{self.folder}/{self.name}/{part}"))
-                staged.rename(self._at(f"csv/{self.name}/{part}"))
-
-    def _stage(self, write: Callable[[DataFrame, str], None], rows: DataFrame) -> StoragePath:
-        place = f"{self.name}_staging/{uuid.uuid4().hex}"
-        write(rows, f"{self.folder}/{place}")
-        return self._at(place)
+        for part in set(self._at(self.name).visible_names()) - copied:
+            write_csv(self._load(f"{self.folder}/{self.name}/{part}"), f"{self.folder}/csv/{self.name}/{part}")
 
     def _places(self) -> list[str]:
         return [place for place in (self.name, f"{self.name}.parquet") if self._at(place).exists()]
@@ -97,10 +101,21 @@ class RunHistory:
         return StoragePath(self.spark, f"{self.folder}/{place}")
 
 
+def daily_order_runs(spark: SparkSession, folder: str) -> MergedTable:
+    """The runs of the order feed, one per day. A day's results are revised as long as rows for it arrive."""
+
+    def fullest(rows: DataFrame) -> DataFrame:
+        return keep_first(rows, ["run_id", "rule"], [F.desc("total_rows")])
+
+    return MergedTable(spark, f"{folder}/daily_order_runs", _DAILY_RUNS_SCHEMA, fullest)
+
+
 def open_history(spark: SparkSession, folder: str) -> DataFrame:
     """All stored results, which are also registered as the view ``quality_history`` for ad-hoc SQL."""
     stores = [RunHistory(spark, folder, name) for name in HISTORY_TABLES]
     parts = [store.read() for store in stores if store.exists()]
+    if (daily := daily_order_runs(spark, folder)).next_number():
+        parts.append(daily.read().to(StructType.fromDDL(HISTORY_SCHEMA)))
     if not parts:
         raise FileNotFoundError(f"no run history in {folder}")
     history = union_all(parts)

@@ -1,104 +1,93 @@
-"""Merging rows into a plain partitioned Parquet table, safely across stops."""
+"""A Parquet table that takes in batches at the cost of the batch, and reduces them when it is read."""
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablegate.runtime.files import StoragePath
-from tablegate.runtime.frames import small_table, union_all
-from tablegate.sources.tables import replace_partitions, write_table
+from tablegate.runtime.frames import small_table
+from tablegate.sources.swaps import REPLACED
+from tablegate.sources.tables import write_table
 
-# Up to this many buckets, every task writes a file to each, which saves shuffling the rows once more.
-_FILES_PER_TASK = 16
 
+class _Part(NamedTuple):
+    """A folder that holds the merges from ``first`` to ``last``."""
 
-def id_range(name: str, ids_per_range: int = 1 << 22, buckets: int = 16384) -> Column:
-    """A bucket of neighbouring ids. New ids are close together, so that a load touches few buckets."""
-    return F.expr(f"coalesce(pmod({name} div {ids_per_range}, {buckets}), -1)")
+    first: int
+    last: int
 
+    def __str__(self) -> str:
+        return f"{self.first:010d}-{self.last:010d}"
 
-def month_number(name: str) -> Column:
-    """A bucket per calendar month, such as 202503."""
-    day = F.col(name).cast("date")
-    return F.year(day) * 100 + F.month(day)
+    def covers(self, other: "_Part") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
 
 
 @dataclass(frozen=True, eq=False)
 class MergedTable:
-    """A table that is kept current by numbered merges, with one writer at a time.
+    """A table that is kept current by merges with rising numbers, with one writer at a time.
 
-    ``bucket`` gives each row a non-null integer partition, the same for all rows of one key.
-    ``combine`` reduces stored and arriving rows to one row per key. A merge rewrites only the buckets that
-    its rows belong to. It first writes them in full beside the table, so after a stop either the table
-    is untouched or the next merge can finish the job from that copy. A merge number is applied once.
+    ``combine`` reduces rows to one per key, and gives the same however they were reduced before. A merge adds its own
+    reduced rows as a new part and touches no other. Parts of similar size are compacted into one now and then, so
+    their number, and how often a row is rewritten, grow with the logarithm of the table. A part appears by a single
+    move, so a reader sees a whole table at any moment, also after a stop.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    bucket: Column
     combine: Callable[[DataFrame], DataFrame]
+    parts_per_compaction: int = 8
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The stored rows, of all buckets or of the given ones."""
-        if not self._at(self.path).exists():
-            return small_table(self.spark, [], self.schema)
-        rows = self._load(self.path)
-        return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket")
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the rows belong to; never more than the table has partitions."""
-        return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
+    def read(self) -> DataFrame:
+        """One row per key. A filter on the key reaches the files."""
+        parts = self._parts()
+        return self.combine(self._load(parts)) if len(parts) > 1 else self._load(parts)
 
-    def merge(self, arrivals: DataFrame, number: int, buckets: list[int] | None = None) -> None:
-        """Merge the arriving rows, unless a merge with this number is already in the table.
-
-        ``buckets`` are those to rewrite, if they are known already. They must include the arrivals' own.
-        """
-        self.recover()
-        if self._receipt(self.path, number).exists():
-            return
-        buckets = buckets or self.buckets_of(arrivals)
-        rows = self.combine(union_all([self.read(buckets), arrivals])).withColumn("bucket", self.bucket.cast("int"))
-        staged = f"{self._staging}/{number}-{uuid.uuid4().hex}"
-        write_table(rows, staged, ["bucket"], cluster=len(buckets) > _FILES_PER_TASK)
-        self._receipt(staged, number).write_text()
-        if self._at(self.path).exists():
-            self._publish(staged, number)
-            self._at(staged).remove()
-        else:
-            self._at(staged).rename(self._at(self.path))
-
-    def recover(self) -> None:
-        """Finish a merge that was stopped after its buckets had been staged. Its staged copy is left in place."""
-        for name in self._at(self._staging).names():
-            staged, number = f"{self._staging}/{name}", int(name.partition("-")[0])
-            if self._receipt(staged, number).exists() and not self._receipt(self.path, number).exists():
-                self._publish(staged, number)
+    def versions(self) -> DataFrame:
+        """The rows of all parts, not yet combined. Narrow them down first to look up a few keys without a shuffle."""
+        return self._load(self._parts())
 
     def next_number(self) -> int:
         """A merge number above all that are in the table."""
-        self.recover()
-        return max(map(int, self._at(f"{self.path}/_merges").names()), default=-1) + 1
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}_staging"
-
-    def _publish(self, staged: str, number: int) -> None:
-        replace_partitions(self._load(staged), self.path, ["bucket"])
-        self._receipt(self.path, number).write_text()
-
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromDDL(self.schema).add("bucket", "integer")).parquet(path)
-
-    def _receipt(self, folder: str, number: int) -> StoragePath:
-        """An empty file which says that the folder holds all of this merge."""
-        return self._at(f"{folder}/_merges/{number}")
+        return max((part.last for part in self._parts()), default=-1) + 1
+
+    def merge(self, arrivals: DataFrame, number: int) -> None:
+        """Merge the arriving rows, unless the table already holds a merge with this number or a higher one."""
+        if number >= self.next_number():
+            self._write(_Part(number, number), arrivals)
+        self._compact()
+
+    def _compact(self) -> None:
+        """Join the newest parts, going back as far as a part that is no larger than all after it together."""
+        parts = self._parts()
+        if len(parts) < self.parts_per_compaction:
+            return
+        sizes = [self._at(part).size() for part in parts]
+        due = next((parts[index:] for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), [])
+        if len(due) >= self.parts_per_compaction:
+            # What the previous compaction covered was left in place until now, for readers that were under way.
+            for covered in set(self._folders()) - set(parts):
+                self._at(covered).rename(self._at(f"{REPLACED}/{covered}"))
+            self._write(_Part(due[0].first, due[-1].last), self._load(due))
+
+    def _folders(self) -> list[_Part]:
+        return [_Part(*map(int, name.split("-"))) for name in StoragePath(self.spark, self.path).visible_names()]
+
+    def _parts(self) -> list[_Part]:
+        folders = self._folders()
+        return [part for part in folders if not any(other.covers(part) for other in folders)]
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        write_table(self.combine(rows).to(StructType.fromDDL(self.schema)), f"{self.path}/{part}")
+
+    def _load(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _at(self, path: str) -> StoragePath:
-        return StoragePath(self.spark, path)
+    def _at(self, place: _Part | str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.path}/{place}")

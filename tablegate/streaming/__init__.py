@@ -4,6 +4,6 @@ Each job processes the files that are new since its last run and then stops, so
 pace. Run it again with the same ``output_dir`` to continue; its checkpoint lies there, with its tables.
 
 The feeds deliver rows weeks late and with wrong clocks, and none may be lost. A watermark would drop such
-rows, and without one Spark's state store would grow for ever. The state is therefore kept in partitioned
+rows, and without one Spark's state store would grow for ever. The state is therefore kept in Parquet
 tables, and every write is keyed by the micro-batch's number, so that a replayed batch changes nothing.
 """

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions.parsing import parse_utc_time
+from tablegate.functions.times import month_number
 from tablegate.functions.values import holds
+from tablegate.operators.duplicates import keep_first
 from tablegate.operators.joins import lookup
 from tablegate.operators.records import RUN_SCHEMA
 from tablegate.operators.scoring import failed
 from tablegate.rules import CRITICAL, ERROR
+from tablegate.runtime.frames import union_all
 from tablegate.runtime.workspace import materialize, output_folder
 from tablegate.sources.history import RunHistory
-from tablegate.sources.merged import MergedTable, month_number
+from tablegate.sources.merged import MergedTable
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, drain, read_batches, read_feed
 
 _RULE = ("dataset", "rule")
@@ -54,6 +57,10 @@ def _apply_changes(rows: DataFrame) -> DataFrame:
     )
 
 
+def _latest_states(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, _RULE, [F.desc("results_seen")])
+
+
 def stream_rule_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -63,8 +70,7 @@ def stream_rule_alerts(
     """
     output = output_folder(spark, output_dir)
     log = f"{output}/rule_results"
-    # There is one row per rule, so one bucket is enough.
-    states = MergedTable(spark, f"{output}/rule_states", _STATE_SCHEMA, F.lit(0), _apply_changes)
+    states = MergedTable(spark, f"{output}/rule_states", _STATE_SCHEMA, _latest_states)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         readable = batch.withColumn("checked_at", parse_utc_time(F.col("executed_at"))).dropna(subset="checked_at")
@@ -73,7 +79,8 @@ def stream_rule_alerts(
         entries = read_batches(spark, log, _LOG_SCHEMA)
         (first_month,) = entries.where(F.col("batch_id") == batch_id).agg(F.min("month")).first()
         if first_month is not None:
-            states.merge(_changes(entries.where(F.col("month") >= first_month), batch_id), batch_id, buckets=[0])
+            changes = _changes(entries.where(F.col("month") >= first_month), batch_id)
+            states.merge(_apply_changes(union_all([states.read(), changes])), batch_id)
 
     results = read_feed(spark, RunHistory(spark, data_dir).pattern(), RUN_SCHEMA, files_per_batch)
     drain(results, f"{output}/checkpoints/rule_states", process)

@@ -11,7 +11,7 @@ from tablegate.operators.repair import apply_fixes
 from tablegate.plans.gold.repair import FIXES
 from tablegate.runtime.session import in_parallel
 from tablegate.runtime.workspace import output_folder
-from tablegate.sources.merged import MergedTable, id_range, month_number
+from tablegate.sources.merged import MergedTable
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, bronze_feed, drain
 
 
@@ -28,7 +28,7 @@ def stream_event_dedup(
         return merged.select("event_id", "first.*", "deliveries")
 
     schema = f"{shop.business_schema('events')}, ingest_seq bigint, deliveries bigint"
-    events = MergedTable(spark, f"{output}/unique_events", schema, id_range("event_id"), first_delivery)
+    events = MergedTable(spark, f"{output}/unique_events", schema, first_delivery)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         identified = apply_fixes(batch.where("event_id IS NOT NULL"), FIXES["events"])
@@ -62,7 +62,7 @@ def stream_event_windows(
         return rows.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in counted))
 
     schema = ", ".join(["window_start timestamp_ntz", *(f"{name} bigint" for name in counted)])
-    windows = MergedTable(spark, f"{output}/event_windows", schema, month_number("window_start"), added_up)
+    windows = MergedTable(spark, f"{output}/event_windows", schema, added_up)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         events = mark_orphans(batch.where(is_dated), ["customer_id"], customers)

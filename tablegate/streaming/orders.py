@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablegate import shop
 from tablegate.functions.ratios import total
-from tablegate.functions.times import day_of
+from tablegate.functions.times import day_of, month_number
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.flags import flag_name, flag_rows, results_per_group
 from tablegate.operators.joins import mark_orphans
@@ -13,8 +13,10 @@ from tablegate.operators.repair import apply_fixes
 from tablegate.plans.gold.repair import FIXES
 from tablegate.plans.validation.orders import ORDER_ROW_RULES
 from tablegate.rules import Kind
+from tablegate.runtime.frames import union_all
 from tablegate.runtime.workspace import output_folder
-from tablegate.sources.merged import MergedTable, id_range, month_number
+from tablegate.sources.history import daily_order_runs
+from tablegate.sources.merged import MergedTable
 from tablegate.streaming.feeds import FILES_PER_BATCH, append_batch, bronze_feed, drain, read_batches
 
 # Whether an id repeats within its day can change with later files. The other rules are settled on arrival.
@@ -22,11 +24,7 @@ _SETTLED_RULES = [rule for rule in ORDER_ROW_RULES if rule.kind != Kind.UNIQUE]
 _SETTLED_FLAGS = [flag_name(rule) for rule in _SETTLED_RULES]
 (_UNIQUE_FLAG,) = (flag_name(rule) for rule in ORDER_ROW_RULES if rule.kind == Kind.UNIQUE)
 
-_FLAGS_SCHEMA = ", ".join(
-    ["ingest_date date, order_id bigint, month int", *(f"{flag} boolean" for flag in _SETTLED_FLAGS)]
-)
-_DAILY_RUNS_SCHEMA = """run_id string, ingest_date date, dataset string, rule string, severity string, status string,
-    total_rows bigint, failed_rows bigint, executed_at string"""
+_FLAGS_SCHEMA = ", ".join(["ingest_date date, order_id bigint", *(f"{flag} boolean" for flag in _SETTLED_FLAGS)])
 
 
 def _daily_results(flags: DataFrame) -> DataFrame:
@@ -57,22 +55,17 @@ def stream_incremental_suite(
     """
     output = output_folder(spark, output_dir)
     parents = shop.bronze_layer(spark, data_dir, "customers", "products")
-    log, month = f"{output}/daily_order_flags", month_number("ingest_date")
-
-    def fullest(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, ["run_id", "rule"], [F.desc("total_rows")])
-
-    runs = MergedTable(spark, f"{output}/daily_order_runs", _DAILY_RUNS_SCHEMA, month, fullest)
+    log, runs = f"{output}/daily_order_flags", daily_order_runs(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.withColumn("ingest_date", day_of("ingested_at")).withColumn("month", month)
+        orders = batch.withColumns({"ingest_date": day_of("ingested_at"), "month": month_number("ingested_at")})
         flagged = flag_rows(orders, _SETTLED_RULES, parents)
         append_batch(flagged.select("ingest_date", "order_id", *_SETTLED_FLAGS, "month"), log, batch_id, "month")
-        flags = read_batches(spark, log, _FLAGS_SCHEMA)
-        touched = flags.where(F.col("batch_id") == batch_id).agg(F.collect_set("month"), F.collect_set("ingest_date"))
-        months, days = touched.first()
-        of_touched_days = flags.where(F.col("month").isin(months) & F.col("ingest_date").isin(days))
-        runs.merge(_daily_results(of_touched_days), batch_id, months)
+        months, days = orders.agg(F.collect_set("month"), F.collect_set("ingest_date")).first()
+        if months:
+            # Only the folders of the batch's own months are listed, however long the log has grown.
+            flags = union_all(read_batches(spark, f"{log}/month={month}", _FLAGS_SCHEMA) for month in months)
+            runs.merge(_daily_results(flags.where(F.col("ingest_date").isin(days))), batch_id)
 
     drain(bronze_feed(spark, data_dir, "orders", files_per_batch), f"{output}/checkpoints/daily_order_runs", process)
     return runs.read().select("ingest_date", "rule", "total_rows", "failed_rows", "status")
@@ -92,7 +85,6 @@ def stream_gold_orders(
         spark,
         f"{output}/current_gold_orders",
         f"{shop.business_schema('orders')}, ingest_seq bigint, withheld boolean",
-        id_range("order_id"),
         lambda rows: keep_first(rows, ["order_id"]),
     )
 

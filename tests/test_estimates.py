@@ -10,7 +10,7 @@ from tablegate import shop
 from tablegate.plans.profiling import estimates
 from tablegate.plans.validation.suites import sampled_event_checks
 from tests.awkward_shop import awkward_rows
-from tests.support import duck, rows_of
+from tests.support import duck, rows_of, stored_rows
 
 
 @pytest.fixture(params=["medium_shop", "awkward_shop"])
@@ -71,6 +71,17 @@ def test_stored_days_are_not_read_again(spark, make_shop, awkward_shop, tmp_path
     assert_cardinalities(updated.collect(), awkward_shop)
 
 
+def test_a_feed_that_lags_a_month_ends_with_exact_totals(spark, make_shop, awkward_shop, tmp_path):
+    rows = awkward_rows(seed=1)
+    rows["bronze_orders"] = [row for row in rows["bronze_orders"] if row[-1] < datetime(2025, 12, 1)]
+    rows["bronze_events"] = rows["bronze_events"][10:]
+    estimates.approx_key_cardinality(spark, make_shop(**rows), str(tmp_path))
+    assert_cardinalities(estimates.approx_key_cardinality(spark, awkward_shop, str(tmp_path)).collect(), awkward_shop)
+    summaries = stored_rows(tmp_path)
+    estimates.approx_key_cardinality(spark, awkward_shop, str(tmp_path))
+    assert stored_rows(tmp_path) == summaries
+
+
 def test_sampled_failure_rates_are_near_the_true_ones(spark, folder):
     good = {
         "customer_id_referential_integrity": "customer_id IN (SELECT customer_id FROM bronze_customers)",

@@ -10,13 +10,14 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablegate.runtime.files import StoragePath
 from tablegate.runtime.session import in_parallel
 from tablegate.runtime.workspace import materialize, scratch_scope, shared_folder
-from tablegate.sources import merged
+from tablegate.sources import swaps
 from tablegate.sources.history import HISTORY_SCHEMA, RunHistory
-from tablegate.sources.merged import MergedTable, id_range
-from tablegate.sources.tables import read_csv, read_dataset, write_csv
-from tests.support import assert_same_rows, data_files, rows_of
+from tablegate.sources.merged import MergedTable
+from tablegate.sources.tables import append_table, read_csv, read_dataset, store_with_csv, write_csv, write_table
+from tests.support import assert_same_rows, data_files, rows_of, stopping_at, stored_rows
 
 RESULT = "run_id string, dataset string, rule string, executed_at string"
 
@@ -89,43 +90,76 @@ def test_an_unreadable_history_is_an_error_and_stays(spark, table, tmp_path):
     assert damaged.read_bytes() == b"damaged" and not data_files(tmp_path)
 
 
+@pytest.mark.parametrize("partition_by", [(), ("id",)])
+def test_a_write_that_fails_halfway_leaves_the_earlier_table(spark, tmp_path, partition_by):
+    earlier = rows_of(store_with_csv(spark.range(2).selectExpr("id", "id AS x"), str(tmp_path), "t"))
+    failing = spark.range(4, numPartitions=4).selectExpr("id", "1 div (3 - id) AS x")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_table(failing, f"{tmp_path}/t", partition_by, cluster=False)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_csv(failing, f"{tmp_path}/csv/t")
+    with stopping_at(StoragePath, "rename", call=2):
+        write_table(failing.where("id < 3"), f"{tmp_path}/t", partition_by)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t")) == earlier
+    assert rows_of(read_csv(spark, f"{tmp_path}/csv/t", failing.schema)) == earlier
+
+
+def test_a_table_can_be_replaced_from_itself_and_its_earlier_version_is_kept(spark, tmp_path):
+    write_table(spark.range(3), f"{tmp_path}/t")
+    write_table(spark.read.parquet(f"{tmp_path}/t").where("id > 1"), f"{tmp_path}/t")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t")) == [(2,)]
+    assert spark.read.parquet(f"{tmp_path}/_replaced/t/*").count() == 3
+
+
+def test_an_addition_that_stopped_while_moving_is_finished(spark, tmp_path):
+    rows, path = spark.range(6).selectExpr("id", "id % 3 AS part"), str(tmp_path)
+    append_table(rows.where("id < 2"), path, ["part"])
+    with stopping_at(StoragePath, "rename", call=2):
+        append_table(rows.where("id >= 2"), path, ["part"])
+    for _ in range(2):
+        swaps.finish_additions(spark, path)
+        assert rows_of(spark.read.parquet(path)) == rows_of(rows)
+
+
 @pytest.fixture
 def counters(spark, tmp_path):
     """A table that adds up what arrives, so that a lost or doubled merge shows."""
-    return MergedTable(
-        spark,
-        str(tmp_path / "counters"),
-        "id bigint, n bigint",
-        id_range("id", ids_per_range=10),
-        lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")),
-    )
+    path, schema = str(tmp_path / "counters"), "id bigint, n bigint"
+    return MergedTable(spark, path, schema, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 3)
 
 
-def test_a_merge_rewrites_only_its_buckets_and_applies_once(table, counters):
+def test_a_merge_writes_only_its_own_rows_and_applies_once(spark, table, counters):
     for _ in range(2):
         counters.merge(table(counters.schema, (1, 1), (1, 1), (25, 1), (None, 1)), 0)
-    untouched = data_files(f"{counters.path}/bucket=2")
+    untouched = data_files(counters.path)
     for _ in range(2):
-        counters.merge(table(counters.schema, (1, 5), (2, 1), (None, 1)), 1)
+        counters.merge(table(counters.schema, (1, 5), (None, 1)), 1)
+    assert data_files(counters.path) > untouched and stored_rows(counters.path) == 3 + 2
     counters.merge(table(counters.schema), 2)
-    assert rows_of(counters.read()) == [(1, 7), (2, 1), (25, 1), (None, 2)]
-    assert data_files(f"{counters.path}/bucket=2") == untouched and counters.next_number() == 3
-
-
-@pytest.mark.parametrize("reached", ["nothing", "part", "all"])
-def test_a_merge_that_stops_while_publishing_is_finished_by_the_next(table, counters, monkeypatch, reached):
-    publish = merged.replace_partitions
-
-    def stop(rows, *target):
-        publish(rows.where({"nothing": "false", "part": "id = 2", "all": "true"}[reached]), *target)
-        raise ConnectionError
-
-    counters.merge(table(counters.schema, (1, 1), (2, 1), (25, 1)), 0)
-    with monkeypatch.context() as stopped, pytest.raises(ConnectionError):
-        stopped.setattr(merged, "replace_partitions", stop)
-        counters.merge(table(counters.schema, (2, 10), (25, 10)), 1)
-    counters.merge(table(counters.schema, (1, 100)), 2)
-    assert rows_of(counters.read()) == [(1, 101), (2, 11), (25, 11)]
+    assert rows_of(counters.read()) == [(1, 7), (25, 1), (None, 2)] and counters.next_number() == 3
+
+
+def test_compaction_bounds_the_files_and_spares_a_large_part(spark, table, counters):
+    counters.merge(spark.range(50_000).selectExpr("id", "1L AS n"), 0)
+    large = set(counters.versions().inputFiles())
+    for number in range(1, 14):
+        counters.merge(table(counters.schema, (0, 1)), number)
+        assert large < set(counters.versions().inputFiles())
+        assert len(counters.versions().inputFiles()) <= len(large) + 3
+    assert len(StoragePath(spark, counters.path).visible_names()) <= 8
+    assert rows_of(counters.read().where("n > 1")) == [(0, 14)]
+
+
+@pytest.mark.parametrize("call, seen", [(1, 2), (2, 3)], ids=["merging", "compacting"])
+def test_a_reader_sees_a_whole_table_after_a_stop(table, counters, call, seen):
+    batch = table(counters.schema, (1, 1), (2, 1))
+    counters.merge(batch, 0)
+    counters.merge(batch, 1)
+    with stopping_at(StoragePath, "rename", call):
+        counters.merge(batch, 2)
+    assert rows_of(counters.read()) == [(1, seen), (2, seen)]
+    counters.merge(batch, 2)
+    assert rows_of(counters.read()) == [(1, 3), (2, 3)]
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablegate.shop import PERIOD_END
-from tablegate.streaming import alerts, events, feeds, orders, payments
-from tests.support import assert_matches_sql, duck
+from tablegate.streaming import alerts, events, feeds, orders, payments, uploads
+from tests.support import assert_matches_sql, assert_same_rows, data_files, duck, rows_of, stored_rows
 
 STREAMS = [
     (orders, orders.stream_incremental_suite, ["bronze_orders"]),
@@ -79,3 +79,51 @@ def test_rule_states_carry_over_when_results_come_in_time_order(spark, awkward_s
         deliver(awkward_shop, inbox, "quality_runs", piece, sort_by="executed_at")
         states = alerts.stream_rule_alerts(spark, str(inbox), str(tmp_path / "output"))
     assert_matches_sql(states, alerts.stream_rule_alerts, awkward_shop)
+
+
+@pytest.mark.parametrize(
+    "job, streamed, key",
+    [
+        (events.stream_event_dedup, ["bronze_events"], "event_id"),
+        (orders.stream_gold_orders, ["bronze_orders"], "order_id"),
+        (payments.stream_payment_matching, ["bronze_payments", "bronze_orders"], "order_id"),
+    ],
+)
+def test_late_rows_cost_a_few_written_rows_even_with_a_null_key(spark, awkward_shop, tmp_path, job, streamed, key):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    open_inbox(awkward_shop, inbox, streamed)
+    for name in streamed:
+        shutil.copyfile(f"{awkward_shop}/{name}.parquet", inbox / name / "all.parquet")
+    job(spark, str(inbox), str(output))
+    before = stored_rows(output)
+    for name in streamed:
+        late = f"SELECT DISTINCT ON ({key}) * FROM {name} WHERE coalesce({key} = 20, true)"
+        duck(awkward_shop).sql(late).write_parquet(str(inbox / name / "late.parquet"))
+    job(spark, str(inbox), str(output))
+    assert before > 300 and 0 < stored_rows(output) - before <= 5
+
+
+def test_uploads_land_once_across_a_stop_and_under_a_used_name(spark, awkward_shop, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "in box", str(tmp_path / "output")
+    open_inbox(awkward_shop, inbox, ["landing_orders"])
+    land, expected = uploads.land, duck(awkward_shop).sql("FROM landing_orders")
+
+    def run(*pieces: int):
+        for piece in pieces:
+            deliver(awkward_shop, inbox, "landing_orders", piece)
+        return uploads.stream_ingest_bronze(spark, str(inbox), output, files_per_batch=1)
+
+    assert run().isEmpty()
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        stopped.setattr(uploads, "land", lambda *arguments: land(*arguments) or 1 / 0)
+        run(0, 1)
+    run(2, PIECES)
+    deliver(awkward_shop, inbox, "landing_orders", 3)
+    (inbox / "landing_orders/piece-3.parquet").replace(inbox / "landing_orders/piece-0.parquet")
+    landed = run()
+    assert_same_rows(rows_of(landed, *expected.columns), expected.fetchall())
+    assert landed.select("source_file", "source_row").distinct().count() == len(expected)
+
+    files = data_files(f"{output}/bronze_uploaded_orders")
+    run(1)
+    assert data_files(f"{output}/bronze_uploaded_orders") == files
