@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from graphlib import TopologicalSorter
 
 from tablegate import rules
@@ -33,6 +33,7 @@ class ColumnContract:
     accepted_values: tuple | None = None
     value_bounds: tuple[str, ...] | None = None
     parent_dataset: str | None = None
+    description: str = ""
 
     @property
     def spark_type(self) -> str:
@@ -41,11 +42,13 @@ class ColumnContract:
 
 @dataclass(frozen=True)
 class Contract:
-    """The columns of one dataset, and the columns that its silver and gold tables are partitioned by."""
+    """One version of a dataset's columns. ``partition_by`` gives the partition columns of each layer's table."""
 
     dataset: str
     columns: tuple[ColumnContract, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    version: str = "1.0.0"
+    description: str = ""
 
     @property
     def key(self) -> list[str]:
@@ -110,6 +113,35 @@ def contract_rules(contracts: Contracts) -> list[Rule]:
     return suite
 
 
+def version_numbers(version: str) -> tuple[int, int, int]:
+    major, minor, patch = map(int, version.split("."))
+    return major, minor, patch
+
+
+def demanded_version(old: Contract, new: Contract) -> str:
+    """The least version that the change calls for, whatever the rows hold.
+
+    Other descriptions are a patch and added nullable columns a minor change. Anything else can break a consumer.
+    """
+
+    def promises(contract: Contract) -> set[ColumnContract]:
+        unordered = ("accepted_values", "value_bounds")
+        return {
+            replace(column, description="", **{name: _as_set(getattr(column, name)) for name in unordered})
+            for column in contract.columns
+        }
+
+    major, minor, patch = version_numbers(old.version)
+    added, withdrawn = promises(new) - promises(old), promises(old) - promises(new)
+    if withdrawn or old.partition_by != new.partition_by or any(each.is_key or not each.nullable for each in added):
+        return f"{major + 1}.0.0"
+    return f"{major}.{minor + 1}.0" if added else f"{major}.{minor}.{patch + 1}"
+
+
+def _as_set(values: tuple | None) -> frozenset | None:
+    return None if values is None else frozenset(values)
+
+
 def parents_first(contracts: Contracts) -> list[list[str]]:
     """The datasets in stages, each referring only to earlier stages. Raises ``CycleError`` if there are none."""
     sorter = TopologicalSorter({dataset: set(contract.links.values()) for dataset, contract in contracts.items()})

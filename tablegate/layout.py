@@ -1,10 +1,16 @@
-"""The technical columns that loading adds to a raw table.
+"""The technical columns that loading adds to a raw table, and the columns that tables are partitioned by.
 
 ``ingest_seq`` is a row's position in its table's log: the lowest is the first, and rows that share
 one are exact copies. ``ingested_at`` is the time of the load that brought the row.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import TimestampNTZType, TimestampType
+
+from tablegate.functions.values import column
 
 TECHNICAL_COLUMNS = ("ingest_seq", "ingested_at", "ingest_date", "source_file", "source_row")
 
@@ -12,3 +18,17 @@ TECHNICAL_COLUMNS = ("ingest_seq", "ingested_at", "ingest_date", "source_file",
 def business_columns(rows: DataFrame) -> list[str]:
     """The columns that the source system supplied, in stored order."""
     return [name for name in rows.columns if name not in TECHNICAL_COLUMNS]
+
+
+def with_partition_columns(rows: DataFrame, declared: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows and the columns to partition them by. A time is replaced by its date, in a column of its own.
+
+    That of ``event_timestamp`` is ``event_date``. That of ``ingested_at`` is ``ingest_date``, and either may be named.
+    """
+    names = []
+    for name in ("ingested_at" if name == "ingest_date" else name for name in declared):
+        names.append(name)
+        if isinstance(rows.schema[name].dataType, (TimestampType, TimestampNTZType)):
+            names[-1] = "ingest_date" if name == "ingested_at" else re.sub("_(timestamp|time|at)$", "", name) + "_date"
+            rows = rows.withColumn(names[-1], column(name).cast("date"))
+    return rows, names

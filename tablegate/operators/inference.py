@@ -6,14 +6,13 @@ given as evidence. One pass counts the values of every column; all suggestions c
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegate.functions.parsing import parse_as, parse_time, stripped
-from tablegate.functions.values import finite, plain_number
+from tablegate.functions.values import finite, holds, plain_number
 from tablegate.operators.duplicates import keep_first
-from tablegate.operators.quantiles import distribution, quantiles
 from tablegate.operators.stacking import list_columns, value_counts
 from tablegate.runtime.frames import Tables, held, session_of, small_table, union_all
 from tablegate.runtime.session import for_each
@@ -41,11 +40,12 @@ class Evidence:
 
     # The share of rows that must agree with a type, a key, a link, a value list or "never missing".
     agreement: float = 0.93
-    # A value is accepted if it holds this share of its column, and a list has at most this many values.
-    accepted_share: float = 0.005
-    longest_list: int = 20
-    # Bounds leave out this share of the values at each end.
-    tail: float = 0.005
+    # A text that differs from a commoner one only in case or padding is a misspelling below this share of its rows.
+    misspelling_share: float = 0.05
+    # A number is a stray if it is rare and this many powers of ten lie unused between it and the other values.
+    stray_decades: int = 2
+    # Bounds what is gathered for one column. More codes than this belong in a table of their own, behind a link.
+    most_codes: int = 100_000
 
 
 def draft_contracts(tables: Tables, evidence: Evidence = Evidence()) -> DataFrame:
@@ -82,11 +82,14 @@ def draft_contracts(tables: Tables, evidence: Evidence = Evidence()) -> DataFram
         "type_share",
         "accepted_share",
         "linked_share",
+        "rare_values",
+        "rows_outside_list",
+        F.when(~is_id, F.col("rows_outside_bounds")).alias("rows_outside_bounds"),
     )
 
 
 def _readings(tables: Tables) -> DataFrame:
-    """Every column's distinct values as ``text`` and, where they can be read so, as ``number`` and ``moment``."""
+    """Every column's distinct values as their ``spelling``, as stripped ``text``, and as ``number`` and ``moment``."""
     shape = small_table(session_of(tables), [], "column_ref string, number double, moment timestamp_ntz")
     number = F.col("number")
     places = F.coalesce(*(F.when(F.rint(number * 10**count) / 10**count == number, count) for count in (0, 2, 6)))
@@ -95,11 +98,11 @@ def _readings(tables: Tables) -> DataFrame:
 
 def _read_family(counts: DataFrame) -> DataFrame:
     value = F.col("value")
-    readings = {"text": value.cast("string")}
+    readings = {"text": value.cast("string"), "spelling": value.cast("string")}
     match counts.schema["value"].dataType:
         case T.StringType():
             text = stripped(value)
-            readings = {"text": text, "number": finite(parse_as(text, T.DoubleType())), "moment": parse_time(text)}
+            readings |= {"text": text, "number": finite(parse_as(text, T.DoubleType())), "moment": parse_time(text)}
         case T.NumericType():
             readings["number"] = finite(value).cast("double")
         case T.DateType() | T.TimestampNTZType() | T.TimestampType():
@@ -148,30 +151,54 @@ def _values_of(counts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _value_lists(counts: DataFrame, profiles: DataFrame, evidence: Evidence) -> DataFrame:
-    """Text columns that a few common values nearly fill. Of spellings that differ in case, the commonest is taken.
+    """The codes of each text column whose values recur, however many they are and however rare.
 
-    At most 1 / ``accepted_share`` values of a column can be common, which bounds the gathered list.
+    Only blanks and misspellings are left out, and values seen once if there are more of those than of codes, which
+    is the mark of free text. Data cannot tell a rare code from a recurring mistake, so ``rare_values`` is for review.
     """
-    values = _values_of(counts, profiles.where("data_type = 'string' AND NOT is_key"))
-    common = values.where(F.col("rows") >= F.greatest(evidence.accepted_share * F.col("present_rows"), F.lit(2)))
-    usual = keep_first(common.withColumn("word", F.lower("text")), ["column_ref", "word"], [F.desc("rows"), "text"])
-    lists = usual.groupBy("column_ref").agg(
-        F.array_sort(F.collect_list("text")).alias("accepted_values"),
-        (F.sum("rows") / F.max("present_rows")).alias("accepted_share"),
+    texts = profiles.where("data_type = 'string' AND NOT is_key").select("column_ref")
+    values = counts.where("spelling IS NOT NULL").join(F.broadcast(texts), "column_ref")
+    commonest = F.max("rows").over(Window.partitionBy("column_ref", F.lower("text")))
+    well_spelt = F.isnotnull("text") & (F.col("rows") >= evidence.misspelling_share * commonest)
+    judged = materialize(values.select("column_ref", "spelling", "rows", well_spelt.alias("well_spelt")))
+    columns = judged.groupBy("column_ref").agg(
+        F.expr("sum(rows) AS all_rows"),
+        F.expr("sum(rows) FILTER (WHERE well_spelt AND rows > 1) AS coded_rows"),
+        F.expr("count_if(well_spelt AND rows > 1) AS codes"),
+        F.expr("count_if(well_spelt AND rows = 1) AS singles"),
+    )
+    recur = (F.col("coded_rows") >= evidence.agreement * F.col("all_rows")) & F.expr("coded_rows >= 3 * codes")
+    coded = columns.where(recur & (F.col("codes") <= evidence.most_codes))
+    listed = judged.join(F.broadcast(coded), "column_ref").where("well_spelt AND (rows > 1 OR singles <= codes)")
+    # A code is rare at a twentieth of an even share.
+    rare = F.when(F.expr("20 * rows * codes < all_rows"), F.col("spelling"))
+    return listed.groupBy("column_ref").agg(
+        F.array_sort(F.collect_list("spelling")).alias("accepted_values"),
+        F.array_sort(F.collect_list(rare)).alias("rare_values"),
+        F.expr("sum(rows) / max(all_rows) AS accepted_share"),
+        F.expr("max(all_rows) - sum(rows) AS rows_outside_list"),
     )
-    is_short = F.size("accepted_values") <= evidence.longest_list
-    return lists.where(is_short & (F.col("accepted_share") >= evidence.agreement))
 
 
 def _bounds(counts: DataFrame, profiles: DataFrame, evidence: Evidence) -> DataFrame:
+    """The range of each measure, without strays. The windows see one row per column and power of ten."""
     measures = _values_of(counts, profiles.where(F.col("data_type").isin(*_NUMBER_TYPES) & ~_is_identifier()))
-    numbers = distribution(measures, F.col("number"), ["column_ref"], weight=F.col("rows"))
-    ends = quantiles(numbers, {"low": evidence.tail, "high": 1 - evidence.tail}, ["column_ref"])
+    decade = F.floor(F.log10(F.greatest(F.abs("number"), F.lit(1)))).alias("decade")
+    decades = measures.dropna(subset="number").groupBy("column_ref", decade)
+    sized = decades.agg(F.sum("rows").alias("rows"), F.min("number").alias("low"), F.max("number").alias("high"))
+
+    whole = Window.partitionBy("column_ref")
+    upwards = whole.orderBy("decade")
+    share_below = (F.sum("rows").over(upwards) - F.col("rows")) / F.sum("rows").over(whole)
+    after_gap = F.col("decade") - F.lag("decade").over(upwards) > evidence.stray_decades
+    detached = sized.withColumn("detached", holds(after_gap & (share_below >= evidence.agreement)))
+    marked = detached.withColumn("stray", F.max("detached").over(upwards))
     conditions = F.array(
-        F.concat(F.lit("value >= "), plain_number(F.floor("low"))),
-        F.concat(F.lit("value <= "), plain_number(F.ceil("high"))),
+        F.concat(F.lit("value >= "), plain_number(F.expr("floor(min(low) FILTER (WHERE NOT stray))"))),
+        F.concat(F.lit("value <= "), plain_number(F.expr("ceil(max(high) FILTER (WHERE NOT stray))"))),
     )
-    return ends.select("column_ref", conditions.alias("value_bounds"))
+    outside = F.expr("sum(if(stray, rows, 0)) AS rows_outside_bounds")
+    return marked.groupBy("column_ref").agg(conditions.alias("value_bounds"), outside)
 
 
 def _is_identifier() -> Column:

@@ -1,13 +1,18 @@
 """Carrying every dataset from bronze through silver to gold, as its contract says."""
 
 import hashlib
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from tablegate import shop
 from tablegate.contracts import CatalogEntry, Contract, Contracts, parents_first
+from tablegate.functions.values import column
+from tablegate.layout import with_partition_columns
 from tablegate.operators.conform import conform
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.fingerprint import fingerprint
@@ -18,7 +23,7 @@ from tablegate.runtime.session import for_each, in_parallel
 from tablegate.runtime.workspace import output_folder
 from tablegate.sources.config import load_catalog, load_contracts
 from tablegate.sources.contract_files import read_contract_files
-from tablegate.sources.tables import dataset_path, read_layer, read_like, write_table
+from tablegate.sources.tables import dataset_path, list_files, read_layer, read_like, write_table
 
 
 @dataclass(frozen=True)
@@ -31,15 +36,19 @@ class _Refresh:
     output_dir: str
     version: str
 
+    def raw_copy(self, dataset: str) -> None:
+        self._build(f"bronze_{dataset}", lambda: self.bronze[dataset], self.contracts[dataset], "bronze")
+
     def silver(self, dataset: str) -> DataFrame:
         contract = self.contracts[dataset]
         valid = conform(self.bronze[dataset], contract).where("failed_columns = ''").drop("failed_columns")
         firsts = keep_first(valid, contract.key) if contract.key else valid
-        return read_like(firsts, self._build(f"silver_{dataset}", lambda: firsts, contract.partition_by))
+        return read_like(firsts, self._build(f"silver_{dataset}", lambda: firsts, contract, "silver"))
 
     def quarantine(self, dataset: str) -> DataFrame:
-        rejected = conform(self.bronze[dataset], self.contracts[dataset]).where("failed_columns <> ''")
-        return read_like(rejected, self._build(f"quarantine_{dataset}", lambda: rejected))
+        contract = self.contracts[dataset]
+        rejected = conform(self.bronze[dataset], contract).where("failed_columns <> ''")
+        return read_like(rejected, self._build(f"quarantine_{dataset}", lambda: rejected, contract, "quarantine"))
 
     def gold(self, dataset: str, name: str, silver: DataFrame, parents: Tables) -> DataFrame:
         contract = self.contracts[dataset]
@@ -51,14 +60,15 @@ class _Refresh:
                 rows = drop_orphans(rows, [link.name], parent, key, optional=link.nullable, source=silver)
             return rows
 
-        return read_like(silver, self._build(name, linked_rows, contract.partition_by))
+        return read_like(silver, self._build(name, linked_rows, contract, "gold"))
 
-    def _build(self, name: str, rows: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> str:
+    def _build(self, name: str, rows: Callable[[], DataFrame], contract: Contract, layer: str) -> str:
         """Write a table unless it carries this version's stamp. Replacing a table also clears its old stamp."""
         path = f"{self.output_dir}/{name}"
         stamp = StoragePath(self.spark, f"{path}/_BUILT_{self.version}")
         if not stamp.exists():
-            write_table(rows(), path, partition_by)
+            dated, partition_by = with_partition_columns(rows(), contract.partition_by.get(layer, ()))
+            write_table(dated, path, partition_by)
             stamp.write_text()
         return path
 
@@ -66,38 +76,44 @@ class _Refresh:
 def _input_version(spark: SparkSession, data_dir: str, contracts: Contracts) -> str:
     """A digest that changes with the contracts and with any bronze file. Only the file listing is read."""
     paths = [dataset_path(spark, data_dir, "bronze", dataset) for dataset in contracts]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    listing = fingerprint(files.select("path", "length", "modificationTime")).first()["digest"]
+    listing = fingerprint(list_files(spark, *paths)).first()["digest"]
     return hashlib.sha256(f"{listing}{contracts}".encode()).hexdigest()[:16]
 
 
-def refresh_layers(
-    spark: SparkSession, data_dir: str, output_dir: str, contracts: Contracts, catalog: Mapping[str, CatalogEntry]
-) -> DataFrame:
-    """Build silver, quarantine and gold for every catalog entry, and account for every row.
-
-    Silver holds the first valid row of each key. Gold, built parents first, holds the silver rows whose links
-    all resolve. Tables that were already built from the same inputs are kept, so a restart after a stop
-    builds only the remaining ones.
-    """
-    contracts = {dataset: contracts.get(dataset, Contract(dataset)) for dataset in catalog}
-    stages = parents_first(contracts)
-    if unknown := {dataset for stage in stages for dataset in stage} - set(catalog):
+def _start(spark: SparkSession, data_dir: str, output_dir: str, contracts: Contracts) -> _Refresh:
+    if unknown := {dataset for stage in parents_first(contracts) for dataset in stage} - set(contracts):
         raise ValueError(f"contracts refer to datasets that the catalog lacks: {sorted(unknown)}")
     bronze, version = in_parallel(
         spark,
-        lambda: read_layer(spark, data_dir, "bronze", catalog),
+        lambda: read_layer(spark, data_dir, "bronze", contracts),
         lambda: _input_version(spark, data_dir, contracts),
     )
-    refresh = _Refresh(spark, bronze, contracts, output_dir, version)
+    return _Refresh(spark, bronze, contracts, output_dir, version)
+
+
+def _build_layers(refresh: _Refresh, gold_names: Mapping[str, str]) -> dict[str, Tables]:
+    spark, datasets = refresh.spark, list(refresh.contracts)
     silver, rejected = in_parallel(
-        spark, lambda: for_each(spark, catalog, refresh.silver), lambda: for_each(spark, catalog, refresh.quarantine)
+        spark, lambda: for_each(spark, datasets, refresh.silver), lambda: for_each(spark, datasets, refresh.quarantine)
     )
     gold: dict[str, DataFrame] = {}
-    for stage in stages:
-        gold |= for_each(spark, stage, lambda name: refresh.gold(name, catalog[name].gold_name, silver[name], gold))
+    for stage in parents_first(refresh.contracts):
+        gold |= for_each(spark, stage, lambda name: refresh.gold(name, gold_names[name], silver[name], gold))
+    return {"bronze": refresh.bronze, "rejected": rejected, "silver": silver, "gold": gold}
+
 
-    layers = {"bronze": bronze, "rejected": rejected, "silver": silver, "gold": gold}
+def refresh_layers(
+    spark: SparkSession, data_dir: str, output_dir: str, contracts: Contracts, catalog: Mapping[str, CatalogEntry]
+) -> DataFrame:
+    """Build silver, quarantine and gold for every catalog entry, and account for every row.
+
+    Silver holds the first valid row of each key. Gold, built parents first, holds the silver rows whose links
+    all resolve. Each is partitioned as its contract says. Tables that were already built from the same inputs are
+    kept, so a restart after a stop builds only the remaining ones.
+    """
+    contracts = {dataset: contracts.get(dataset, Contract(dataset)) for dataset in catalog}
+    gold_names = {dataset: entry.gold_name for dataset, entry in catalog.items()}
+    layers = _build_layers(_start(spark, data_dir, output_dir, contracts), gold_names)
     sizes = union_all(
         tables[dataset].agg(
             F.lit(dataset).alias("dataset"), F.lit(entry.gold_name).alias("gold_name"), F.count("*").alias(layer)
@@ -114,6 +130,44 @@ def refresh_layers(
     )
 
 
+def _shop_contracts(spark: SparkSession, data_dir: str) -> dict[str, Contract]:
+    """The contract table, with bronze partitioned by day of arrival and the later layers' facts by business date."""
+
+    def partitioned(contract: Contract) -> Contract:
+        dated = (shop.BUSINESS_DATES[contract.dataset],) if contract.dataset in shop.BUSINESS_DATES else ()
+        return replace(contract, partition_by={"bronze": ("ingested_at",), "silver": dated, "gold": dated})
+
+    stated = {dataset: Contract(dataset) for dataset in shop.DATASETS} | load_contracts(spark, data_dir)
+    return {dataset: partitioned(contract) for dataset, contract in stated.items()}
+
+
+def partition_all_layers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, contracts_dir: str | None = None
+) -> DataFrame:
+    """Store every dataset as ``bronze_``, ``silver_`` and ``gold_<dataset>``, each with its own partitioning.
+
+    That is the shop's, or what the YAML files in ``contracts_dir`` declare. The result counts the rows of each layer,
+    dataset and ``partition_date`` as read back. The date is null for undated rows and for a table without one.
+    """
+    output = output_folder(spark, output_dir)
+    files = contracts_dir and read_contract_files(spark, contracts_dir)
+    contracts = files.contracts if files else _shop_contracts(spark, data_dir)
+    refresh = _start(spark, data_dir, output, contracts)
+    _build_layers(refresh, {dataset: f"gold_{dataset}" for dataset in contracts})
+    # Bronze comes last, because the other layers may be reading the very tables that it replaces.
+    for_each(spark, contracts, refresh.raw_copy)
+
+    def partitions(table: tuple[str, str]) -> DataFrame:
+        layer, dataset = table
+        shape, names = with_partition_columns(refresh.bronze[dataset], contracts[dataset].partition_by.get(layer, ()))
+        day = next((column(name) for name in names if shape.schema[name].dataType == DateType()), F.lit(None))
+        days = read_like(shape, f"{output}/{layer}_{dataset}").groupBy(day.cast("date").alias("partition_date"))
+        labels = F.lit(layer).alias("layer"), F.lit(dataset).alias("dataset")
+        return days.agg(F.count("*").alias("row_count")).select(*labels, "*")
+
+    return union_all(for_each(spark, product(("bronze", "silver", "gold"), contracts), partitions).values())
+
+
 def refresh_all_layers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, contracts_dir: str | None = None
 ) -> DataFrame:
@@ -123,8 +177,8 @@ def refresh_all_layers(
     it again with the same ``output_dir`` to build only the remaining tables.
     """
     if contracts_dir:
-        files = read_contract_files(contracts_dir)
+        files = read_contract_files(spark, contracts_dir)
         contracts, catalog = files.contracts, files.catalog
     else:
-        contracts, catalog = load_contracts(spark, data_dir), load_catalog(spark, data_dir)
+        contracts, catalog = _shop_contracts(spark, data_dir), load_catalog(spark, data_dir)
     return refresh_layers(spark, data_dir, output_folder(spark, output_dir), contracts, catalog)

@@ -1,36 +1,5 @@
-WITH RECURSIVE cells AS (
-    SELECT c.* REPLACE (if(accepted_values IS NULL, cell, lower(trim(cell, ' '))) AS cell)
-    FROM {{bronze_cells}} c JOIN contract_columns USING (column_ref)
-),
-faults AS MATERIALIZED {{value_faults}},
-loads AS (
-    SELECT *, (dataset, ingest_seq) IN (
-        SELECT (dataset, ingest_seq) FROM faults WHERE wrongly_missing OR unaccepted OR out_of_bounds) AS rejected
-    FROM {{bronze_loads}}
-),
-silver AS MATERIALIZED (
-    FROM loads WHERE NOT rejected QUALIFY row_number() OVER (PARTITION BY dataset, key_value ORDER BY ingest_seq) = 1
-),
-links AS MATERIALIZED (
-    SELECT DISTINCT dataset, key_value, parent_dataset, cell AS parent_key
-    FROM silver JOIN faults USING (dataset, ingest_seq)
-    WHERE parent_dataset IS NOT NULL AND cell IS NOT NULL
-),
-orphans AS (
-    SELECT dataset, key_value FROM links l
-    WHERE NOT EXISTS (FROM silver p WHERE p.dataset = l.parent_dataset AND p.key_value::VARCHAR = l.parent_key)
-    UNION
-    SELECT l.dataset, l.key_value
-    FROM links l JOIN orphans p ON p.dataset = l.parent_dataset AND p.key_value::VARCHAR = l.parent_key
-),
-sizes AS (
-    SELECT dataset, gold_name,
-        (SELECT count(*) FROM loads t WHERE t.dataset = c.dataset) AS bronze_rows,
-        (SELECT count(*) FROM loads t WHERE t.dataset = c.dataset AND rejected) AS rejected_rows,
-        (SELECT count(*) FROM silver t WHERE t.dataset = c.dataset) AS silver_rows,
-        (SELECT count(*) FROM orphans t WHERE t.dataset = c.dataset) AS orphan_rows
-    FROM dataset_catalog c
-)
-SELECT dataset, gold_name, bronze_rows, rejected_rows, bronze_rows - rejected_rows - silver_rows AS duplicate_rows,
-    orphan_rows, silver_rows - orphan_rows AS gold_rows
-FROM sizes
+SELECT dataset, gold_name, count(ingest_seq) AS bronze_rows, count(*) FILTER (rejected) AS rejected_rows,
+    count(*) FILTER (NOT rejected AND NOT in_silver) AS duplicate_rows,
+    count(*) FILTER (in_silver AND NOT in_gold) AS orphan_rows, count(*) FILTER (in_gold) AS gold_rows
+FROM dataset_catalog LEFT JOIN {{row_fates}} USING (dataset)
+GROUP BY ALL

@@ -1,6 +1,6 @@
 """Checks that follow from the data contracts, and drafting those contracts from the data."""
 
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tablegate.sources.config import load_contracts
 from tablegate.sources.contract_files import read_contract_files
 from tablegate.sources.tables import read_layer, store
 
-SHOP_CONTRACTS = str(Path(__file__).with_name("shop_contracts"))
+SHOP_CONTRACTS = files(__package__) / "shop_contracts"
 
 
 def bronze_and_contracts(spark: SparkSession, data_dir: str) -> tuple[Tables, Contracts]:
@@ -50,15 +50,18 @@ def validate_contract_files(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    contracts_dir: str = SHOP_CONTRACTS,
+    contracts_dir: str | None = None,
     layer: str = "bronze",
     now: str = shop.PERIOD_END,
     fail_on_critical: bool = False,
 ) -> DataFrame:
-    """The full quality run for any datasets, with the rules that their YAML contracts name."""
-    files = read_contract_files(contracts_dir)
-    tables, output = read_layer(spark, data_dir, layer, files.contracts), output_folder(spark, output_dir)
-    return validate_tables(spark, tables, files.declared_rules(now), layer, output, fail_on_critical).drop("rule_id")
+    """The full quality run for any datasets, with the rules that their YAML contracts name.
+
+    Without ``contracts_dir`` these are the shop's five, which ship with the library.
+    """
+    declared = read_contract_files(spark, contracts_dir or SHOP_CONTRACTS)
+    tables, output = read_layer(spark, data_dir, layer, declared.contracts), output_folder(spark, output_dir)
+    return validate_tables(spark, tables, declared.declared_rules(now), layer, output, fail_on_critical).drop("rule_id")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +80,4 @@ def suggest_contracts(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tables = {**shop.bronze_layer(spark, data_dir), "landing_orders": shop.uploads(spark, data_dir, "orders")}
     draft = store(draft_contracts(tables), f"{output_folder(spark, output_dir)}/draft/contract_columns")
-    return draft.withColumns({name: F.to_json(name) for name in ("accepted_values", "value_bounds")})
+    return draft.withColumns({name: F.to_json(name) for name in ("accepted_values", "value_bounds", "rare_values")})

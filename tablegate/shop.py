@@ -1,7 +1,7 @@
 """The shop's data model: five datasets, their keys, links and value lists, and its suites."""
 
-import logging
 from collections.abc import Iterable
+from dataclasses import replace
 from itertools import chain
 from typing import NamedTuple
 
@@ -73,6 +73,9 @@ DATASETS = tuple(COLUMNS)
 FACTS = ("orders", "payments", "events")
 KEYS = {dataset: next(iter(columns)) for dataset, columns in COLUMNS.items()}
 
+# The column that dates each fact, by which its silver and gold tables are partitioned.
+BUSINESS_DATES = {"orders": "order_date", "payments": "payment_date", "events": "event_timestamp"}
+
 # The columns that identify a fact apart from its id.
 NATURAL_KEYS = {
     "orders": ("customer_id", "product_id", "order_date", "order_amount"),
@@ -236,12 +239,8 @@ def uploads(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     return read_table(spark, data_dir, f"landing_{dataset}", upload_schema(dataset))
 
 
-def suite(spark: SparkSession, data_dir: str, name: str) -> list[Rule]:
-    """A suite of the folder's rule table or, if the folder has no such table, the built-in suite of that name."""
-    try:
-        return load_rules(spark, data_dir, name, PERIOD_END)
-    except FileNotFoundError:
-        if name not in BUILT_IN_SUITES:
-            raise
-        logging.getLogger(__name__).warning("%s has no rule table; using the built-in %s suite", data_dir, name)
-        return list(BUILT_IN_SUITES[name])
+def suite(spark: SparkSession, data_dir: str, name: str, built_in: bool = False) -> list[Rule]:
+    """A suite of the folder's rule table, which must exist, or on request the built-in suite of that name."""
+    if built_in:
+        return [replace(rule, rule_id=number) for number, rule in enumerate(BUILT_IN_SUITES[name], 1)]
+    return load_rules(spark, data_dir, name, PERIOD_END)

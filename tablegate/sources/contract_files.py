@@ -1,18 +1,23 @@
 """Contracts kept as versioned YAML files, one per dataset, instead of in configuration tables.
 
-A file has the sections ``contract`` (name, update schedule, retention, partitioning), ``schema`` (keys and
-columns) and ``quality`` (named rules by severity). ``plans/validation/shop_contracts`` holds examples. An
-optional catalog file with a list of ``assets`` names the gold tables. Reading them needs PyYAML.
+A file has the sections ``contract`` (name, version, update schedule, retention, partitioning by layer), ``schema``
+(keys and columns) and ``quality`` (rules by severity). A rule is a name, or ``{rule: name, ...}`` with any of ``min``,
+``max`` and ``where: {column: value}``. ``plans/validation/shop_contracts`` holds examples. An optional catalog file
+with a list of ``assets`` names the gold tables. Reading them needs PyYAML.
 """
 
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from pathlib import Path, PurePosixPath
+from importlib.resources.abc import Traversable
+from pathlib import PurePosixPath
+
+from pyspark.sql import SparkSession
 
 from tablegate import rules
 from tablegate.contracts import CatalogEntry, ColumnContract, Contract
 from tablegate.rules import SEVERITIES, Rule
+from tablegate.runtime.files import StoragePath
 
 # The minutes between two loads, by update frequency. A frequency can also be given as, say, "15min".
 _CADENCES = {"hourly": 60, "daily": 24 * 60, "weekly": 7 * 24 * 60}
@@ -21,18 +26,18 @@ _COLUMN_RULE = re.compile(r"(.+?)_(not_null|unique|domain|positive|completeness|
 
 @dataclass(frozen=True)
 class ContractFiles:
-    """What a folder of contract files declares, by dataset. ``severities`` maps each rule's name to its severity."""
+    """What a folder of contract files declares, by dataset. ``settings`` holds the fields that each named rule sets."""
 
     contracts: dict[str, Contract]
     catalog: dict[str, CatalogEntry]
-    severities: dict[str, dict[str, str]]
+    settings: dict[str, dict[str, dict]]
 
     def declared_rules(self, now: str) -> list[Rule]:
         """The rules that the ``quality`` sections name. An unknown name gives a rule that fails alone."""
         return [
-            replace(rule, severity=severity)
-            for dataset, declared in self.severities.items()
-            for name, severity in declared.items()
+            replace(rule, **fields)
+            for dataset, declared in self.settings.items()
+            for name, fields in declared.items()
             for rule in self._rules_named(dataset, name, now)
         ]
 
@@ -47,6 +52,8 @@ class ContractFiles:
                 return [rules.unique(dataset, contract.key)]
             case "foreign_keys_exist":
                 return [self._link_rule(dataset, column) for column in contract.columns if column.parent_dataset]
+            case "row_count_expected":
+                return [rules.row_count(dataset, None)]
             case "freshness_within_sla":
                 return [rules.recent(dataset, "ingested_at", now, self.catalog[dataset].overdue_after_minutes)]
         return [_column_rule(contract, name, now).named(name)]
@@ -74,12 +81,21 @@ def _column_rule(contract: Contract, name: str, now: str) -> Rule:
     return getattr(rules, parts[2])(dataset, column.name)
 
 
-def read_contract_files(folder: str | Path) -> ContractFiles:
-    """Read the YAML files of a local folder. A contract that is incomplete or contradicts itself is an error."""
+def read_contract_files(spark: SparkSession, folder: str | Traversable) -> ContractFiles:
+    """Read the YAML files of a folder on any storage, or of a package's resources, which may lie in a zip.
+
+    A contract that is incomplete or contradicts itself is an error.
+    """
     import yaml
 
-    paths = sorted(path for path in Path(folder).iterdir() if path.suffix in (".yml", ".yaml"))
-    documents = {path.name: yaml.safe_load(path.read_text(encoding="utf-8")) or {} for path in paths}
+    if isinstance(folder, str):
+        entries = {name: StoragePath(spark, f"{folder}/{name}") for name in StoragePath(spark, folder).names()}
+    else:
+        entries = {entry.name: entry for entry in folder.iterdir()}
+    names = sorted(name for name in entries if name.endswith((".yml", ".yaml")))
+    if not names:
+        raise FileNotFoundError(f"no contracts in {folder}")
+    documents = {name: yaml.safe_load(entries[name].read_bytes()) or {} for name in names}
     assets = [asset for document in documents.values() for asset in document.get("assets", ())]
     gold_names = {asset["dataset"]: PurePosixPath(asset["gold_path"]).name for asset in assets}
 
@@ -90,16 +106,26 @@ def read_contract_files(folder: str | Path) -> ContractFiles:
         try:
             contract = _contract(document)
             files.catalog[contract.dataset] = _catalog_entry(document["contract"], contract, gold_names)
+            files.settings[contract.dataset] = _rule_settings(document.get("quality", {}))
         except (KeyError, ValueError) as error:
             raise ValueError(f"{file_name} is not a valid contract: {error!r}") from error
-        quality = document.get("quality", {})
         files.contracts[contract.dataset] = contract
-        files.severities[contract.dataset] = {
-            name: severity for severity in reversed(SEVERITIES) for name in quality.get(f"{severity}_rules") or ()
-        }
     return files
 
 
+def _rule_settings(quality: Mapping) -> dict[str, dict]:
+    """A rule that is listed under several severities has the highest."""
+    settings = {}
+    for severity in reversed(SEVERITIES):
+        for entry in quality.get(f"{severity}_rules") or ():
+            options = {"rule": entry} if isinstance(entry, str) else dict(entry)
+            fields = settings[options.pop("rule")] = {"severity": severity}
+            if scope := options.pop("where", None):
+                ((fields["scope_column"], fields["scope_value"]),) = scope.items()
+            fields |= {{"min": "min_value", "max": "max_value"}[limit]: value for limit, value in options.items()}
+    return settings
+
+
 def _contract(document: Mapping) -> Contract:
     head, schema = document["contract"], document["schema"]
     names = [column["name"] for column in schema["columns"]]
@@ -117,10 +143,11 @@ def _contract(document: Mapping) -> Contract:
                 accepted_values=tuple(column.get("accepted_values", ())) or None,
                 value_bounds=tuple(column.get("constraints", ())) or None,
                 parent_dataset=target and target.split(".")[0],
+                description=column.get("description", ""),
             )
         )
-    partition_by = head.get("storage", {}).get("partition_by", {}).get("gold", ())
-    return Contract(head["name"], tuple(columns), tuple(partition_by))
+    layers = {layer: tuple(names or ()) for layer, names in head.get("storage", {}).get("partition_by", {}).items()}
+    return Contract(head["name"], tuple(columns), layers, head.get("version", "1.0.0"), head.get("description", ""))
 
 
 def _catalog_entry(head: Mapping, contract: Contract, gold_names: Mapping[str, str]) -> CatalogEntry:

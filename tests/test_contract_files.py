@@ -1,11 +1,13 @@
 """YAML contracts for datasets that the library has never heard of."""
 
+import zipfile
 from datetime import date, datetime
 
 import pytest
 
-from tablegate.plans.layers.refresh import refresh_all_layers
+from tablegate.plans.layers.refresh import partition_all_layers, refresh_all_layers
 from tablegate.plans.validation.contracts import validate_contract_files
+from tablegate.plans.validation.runs import validate_layer
 from tablegate.sources.contract_files import read_contract_files
 from tablegate.sources.tables import write_table
 from tests.support import rows_of
@@ -29,7 +31,7 @@ contract:
   name: readings
   update: {frequency: 15min, sla_minutes: 10}
   governance: {retention_days: 30}
-  storage: {partition_by: {gold: [day]}}
+  storage: {partition_by: {bronze: [ingest_date], silver: [site_id], gold: [day]}}
 schema:
   primary_key: [reading_id]
   foreign_keys: {site_id: sites.site_id}
@@ -87,12 +89,37 @@ def test_contract_files_drive_a_refresh(spark, folder, tmp_path):
     assert (tmp_path / "gold_readings/day=2025-06-01").is_dir()
 
 
-def test_the_shop_contracts_name_only_usable_rules(spark, small_shop):
-    assert validate_contract_files(spark, small_shop).where("total_rows IS NULL").isEmpty()
+def test_each_layer_has_the_partitioning_that_the_contract_gives_it(spark, folder, tmp_path):
+    partitions = partition_all_layers(spark, folder, str(tmp_path / "lake"), contracts_dir=folder)
+    assert rows_of(partitions.where("dataset = 'readings'").drop("dataset")) == [
+        ("bronze", date(2025, 6, 1), 5),
+        ("gold", date(2025, 6, 1), 2),
+        ("silver", None, 3),
+    ]
+    assert (tmp_path / "lake/silver_readings/site_id=1").is_dir()
+
+
+def test_the_shop_contracts_cover_all_tables_and_agree_with_the_standard_suite(spark, medium_shop):
+    declared = validate_contract_files(spark, medium_shop)
+    assert declared.where("total_rows IS NULL").isEmpty()
+    renamed = {
+        "schema_columns_and_types": "schema_matches_contract",
+        "event_timestamp_freshness": "event_timestamp_not_in_future",
+    }
+    standard = validate_layer(spark, medium_shop).drop("rule_id").replace(renamed, subset="rule")
+    assert set(rows_of(standard)) < set(rows_of(declared))
+
+
+def test_contracts_load_from_a_zip_and_through_a_storage_uri(spark, folder, tmp_path):
+    with zipfile.ZipFile(tmp_path / "library.zip", "w") as archive:
+        for name, text in FILES.items():
+            archive.writestr(f"contracts/{name}", text)
+    zipped = read_contract_files(spark, zipfile.Path(tmp_path / "library.zip", "contracts/"))
+    assert zipped == read_contract_files(spark, tmp_path.as_uri()) and list(zipped.contracts) == ["readings", "sites"]
 
 
 @pytest.mark.parametrize("old, new", [("[site_id]", "[id]"), ("name: kind", "name: site_id"), ("type: string, ", "")])
-def test_a_faulty_contract_is_refused(tmp_path, old, new):
+def test_a_faulty_contract_is_refused(spark, tmp_path, old, new):
     (tmp_path / "sites.yml").write_text(FILES["sites.yml"].replace(old, new))
     with pytest.raises(ValueError, match="sites.yml is not a valid contract"):
-        read_contract_files(tmp_path)
+        read_contract_files(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """What the layer jobs write, and that running them again or after a stop does no harm."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -43,6 +44,14 @@ def test_ingesting_keeps_every_row_once_and_other_uploads_too(spark, awkward_sho
     assert ingest_bronze(spark, same_days, str(tmp_path)).count() == upload.count() + 5
 
 
+def test_an_upload_that_replaces_another_under_its_name_is_stored_too(spark, make_shop, tmp_path):
+    first, second = ([(str(n), *[None] * 11, n, datetime(2025, 1, 1)) for n in range(at, at + 20)] for at in (0, 20))
+    inbox = make_shop()
+    for rows, stored in [(first, 20), (second, 40), (second, 40), (first, 40)]:
+        shutil.copyfile(f"{make_shop(landing_orders=rows)}/landing_orders.parquet", f"{inbox}/landing_orders.parquet")
+        assert rows_of(ingest_bronze(spark, inbox, str(tmp_path)), "ingest_seq") == [(n,) for n in range(stored)]
+
+
 def test_silver_and_quarantine_together_hold_the_upload(spark, awkward_shop, tmp_path):
     judged = conform_silver_orders(spark, awkward_shop, str(tmp_path))
     upload = shop.uploads(spark, awkward_shop, "orders")
@@ -74,7 +83,7 @@ def test_the_star_replaces_its_tables_and_no_link_dangles(spark, awkward_shop, m
 
 
 def test_a_refresh_resumes_after_a_stop_and_restarts_on_new_input(
-    spark, awkward_shop, small_shop, tmp_path, monkeypatch
+    spark, awkward_shop, make_shop, tmp_path, monkeypatch
 ):
     job = refresh.refresh_all_layers
 
@@ -89,7 +98,10 @@ def test_a_refresh_resumes_after_a_stop_and_restarts_on_new_input(
     finished = {name for name in data_files(tmp_path) if not name.startswith("fact_order")}
     assert_matches_sql(job(spark, awkward_shop, str(tmp_path)), job, awkward_shop)
     assert finished < data_files(tmp_path)
-    assert_matches_sql(job(spark, small_shop, str(tmp_path)), job, small_shop)
+    for name, day in [("silver_orders", "order_date"), ("fact_payment", "payment_date"), ("fact_event", "event_date")]:
+        assert {file.partition("=")[0] for file in data_files(tmp_path / name)} == {day}
+    other_shop = make_shop(**awkward_rows(seed=2))
+    assert_matches_sql(job(spark, other_shop, str(tmp_path)), job, other_shop)
 
 
 @pytest.mark.parametrize("gold_name", ["", "..", "a/../..", "bronze", "bronze_orders", "quality_runs"])
@@ -119,6 +131,6 @@ def test_older_and_repeated_customer_versions_change_nothing(spark, table, tmp_p
         return rows_of(stored, "customer_id", "state", "city", "changed_by_load")
 
     load((1, "Old Town", 5), (2, "Old Town", 6), (None, "Nowhere", 7))
-    newer = [(1, "Older Town", 2), (2, None, 9)]
+    newer = [(1, "Older Town", 2), (2, None, 9), (None, "Nowhere", 7)]
     assert load(*newer) == load(*newer) == [(1, "NA", "Old Town", 0), (2, "NA", None, 1)]
     assert rows_of(read_table(spark, str(tmp_path), "quarantine_current_customers"), "city") == [("Nowhere",)]

@@ -1,6 +1,7 @@
 """The learned jobs: accuracy on data that they did not see, no leaks, and sane output on awkward rows."""
 
 import math
+import json
 from datetime import date, datetime
 
 import numpy as np
@@ -15,6 +16,7 @@ from tablegate.plans.learning.orders import learned_defect_classifier, learned_o
 from tablegate.plans.learning.volume import learned_volume_bounds
 from tablegate.plans.validation.contracts import suggest_contracts
 from tablegate.sources.config import load_contracts
+from tablegate.sources.tables import store
 from tests.awkward_shop import awkward_rows
 from tests.support import duck, rows_of
 
@@ -102,7 +104,7 @@ def test_a_forecast_does_not_see_its_own_day(spark, awkward_shop, make_shop):
 
 
 def test_drafted_contracts_rediscover_the_written_ones(spark, medium_shop, tmp_path):
-    suggest_contracts(spark, medium_shop, str(tmp_path))
+    rare = dict(rows_of(suggest_contracts(spark, medium_shop, str(tmp_path)), "column_ref", "rare_values"))
     drafts = load_contracts(spark, f"{tmp_path}/draft")
     written = load_contracts(spark, medium_shop)
     for dataset, contract in (written | {"landing_orders": written["orders"]}).items():
@@ -112,8 +114,9 @@ def test_drafted_contracts_rediscover_the_written_ones(spark, medium_shop, tmp_p
             draft = drafted[column.name]
             assert (draft.data_type, draft.nullable) == (column.data_type, column.nullable)
             if column.accepted_values and dataset in written:
-                assert set(column.accepted_values[:2]) <= set(draft.accepted_values)
-                assert set(draft.accepted_values) <= set(column.accepted_values)
+                for_review = set(json.loads(rare[f"{dataset}.{column.name}"]))
+                assert set(column.accepted_values) <= set(draft.accepted_values)
+                assert set(draft.accepted_values) - for_review <= set(column.accepted_values)
     usable = contract_rules({dataset: drafts[dataset] for dataset in written})
     assert run_checks(shop.bronze_layer(spark, medium_shop), usable).where("crashed").isEmpty()
 
@@ -128,3 +131,23 @@ def test_a_draft_sees_through_dirt(table):
         ("note", "string", True, False, None, None),
         ("price", "decimal(18,2)", False, False, None, ["value >= 0", "value <= 7"]),
     ]
+
+
+def test_clean_data_passes_its_own_draft(spark, table, tmp_path):
+    rows = [(n, f"S{n % 27}", "held" if n % 400 == 0 else "open", n + 0.25, 1.003**n) for n in range(5000)]
+    clean = {"t": table("id int, state string, status string, amount double, skewed double", *rows)}
+    store(draft_contracts(clean), f"{tmp_path}/contract_columns")
+    contracts = load_contracts(spark, str(tmp_path))
+    drafted = {column.name: column for column in contracts["t"].columns}
+    assert len(drafted["state"].accepted_values) == 27 and drafted["status"].accepted_values == ("held", "open")
+    assert drafted["amount"].value_bounds == ("value >= 0", "value <= 5000")
+    assert set(rows_of(run_checks(clean, contract_rules(contracts)), "status")) == {("PASS",)}
+
+
+def test_a_draft_tells_how_many_rows_its_lists_and_bounds_would_reject(table):
+    rows = [("on", float(n % 90)) for n in range(300)] + [(" on", 9e9), ("", -5e6), ("ON", 3.0)]
+    draft = draft_contracts({"t": table("mode string, amount double", *rows)})
+    assert rows_of(draft, "column_name", "value_bounds", "rows_outside_bounds", "rows_outside_list") == [
+        ("amount", ["value >= 0", "value <= 89"], 2, None),
+        ("mode", None, None, 3),
+    ]

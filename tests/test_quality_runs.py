@@ -19,14 +19,13 @@ from tests.support import configured, data_files, rows_of
 
 
 @pytest.mark.parametrize("name", shop.BUILT_IN_SUITES)
-def test_without_a_rule_table_the_same_rules_are_built_in(spark, medium_shop, tmp_path, caplog, name):
-    def essence(folder):
-        return [replace(rule, rule_id=None, not_after=None) for rule in shop.suite(spark, folder, name)]
+def test_the_same_rules_are_built_in_but_a_missing_rule_table_is_an_error(spark, medium_shop, tmp_path, name):
+    def essence(folder, built_in):
+        return [replace(rule, rule_id=None, not_after=None) for rule in shop.suite(spark, folder, name, built_in)]
 
-    assert essence(medium_shop) == essence(str(tmp_path))
-    assert caplog.text.count("using the built-in") == 1
+    assert essence(medium_shop, built_in=False) == essence(str(tmp_path), built_in=True)
     with pytest.raises(FileNotFoundError):
-        shop.suite(spark, str(tmp_path), "custom")
+        shop.suite(spark, str(tmp_path), name)
 
 
 def test_everything_is_saved_before_the_gate_closes(spark, small_shop, tmp_path):
