@@ -16,7 +16,10 @@ from tests.support import AS_IF_LARGE, assert_same_rows, configured, duck, plan_
 JOBS = find_jobs()
 SETTINGS = {"small_shop": {}, "awkward_shop": AS_IF_LARGE, "empty_shop": {}}
 # These write hundreds of files, which a local file system does much faster when nothing else runs.
-FILE_PER_DAY = {"ingest_bronze", "conform_silver_orders", "refresh_late_partitions", "publish_star_schema"}
+FILE_PER_DAY = {
+    *("ingest_bronze", "stream_ingest_bronze", "conform_silver_orders", "refresh_late_partitions"),
+    *("publish_star_schema", "refresh_all_layers", "partition_all_layers"),
+}
 
 
 class Outcome(NamedTuple):
