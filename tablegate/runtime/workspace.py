@@ -8,9 +8,9 @@ when its ``scratch_scope`` ends or, outside of one, when the program does.
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from py4j.protocol import Py4JError
@@ -77,6 +77,13 @@ def scratch_scope() -> Iterator[None]:
             table.remove()
 
 
+def materialize_steps(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and then remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
 @atexit.register
 def _remove_unscoped_tables() -> None:
     # If the JVM is already gone, the tables have to stay.
