@@ -5,7 +5,8 @@ import importlib
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,25 +20,31 @@ Job = Callable[..., DataFrame]
 _OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that makes a DataFrame from a session and a folder."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        required = [key for key, value in signature.parameters.items() if value.default is value.empty]
+        if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame and not name.startswith("_"):
+            jobs[name] = function
+    return jobs
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every public function in ``plans`` and ``streaming`` that makes a DataFrame from a session and a folder."""
+    """The jobs in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                required = [key for key, value in signature.parameters.items() if value.default is value.empty]
-                is_job = required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-                if is_job and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command per job, with the job's own parameters as options."""
     parser = argparse.ArgumentParser(prog="tablegate", description="Validate, repair and score tables with Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -54,9 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit code is 1 if it was asked to gate and a critical check failed."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or find_jobs()).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     spark = start_session(options.pop("master"))
     with scratch_scope():
