@@ -4,6 +4,7 @@ New data is written under ``_staging`` and old data is moved to ``_replaced``. S
 deletes anything: how long replaced versions are kept is the operator's decision.
 """
 
+import posixpath
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -26,11 +27,11 @@ def unique_name() -> str:
 
 def replace_folder(spark: SparkSession, path: str, write: Write) -> None:
     """Write beside ``path``, then swap. The earlier version is kept as ``_replaced/<name>/<time>`` next to it."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    version = f"{name}/{unique_name()}"
-    staged = f"{parent or '.'}/{STAGING}/{version}"
+    parent, name = posixpath.split(path.rstrip("/"))
+    version = unique_name()
+    staged = posixpath.join(parent, STAGING, version)
     write(staged)
-    current, earlier = StoragePath(spark, path), StoragePath(spark, f"{parent or '.'}/{REPLACED}/{version}")
+    current, earlier = StoragePath(spark, path), StoragePath(spark, posixpath.join(parent, REPLACED, name, version))
     if current.exists():
         current.rename(earlier)
     try:
