@@ -4,7 +4,8 @@ Two texts are linked if they share a bucket and pass an exact test, and a class
 No link is lost, however large a bucket is:
 
 1. Equal texts become one node.
-2. Each member of a bucket is tested against the bucket's pivot only. That joins a crowd of near copies in linear time.
+2. Each node is tested against one pivot: the most central text that it shares a bucket with. In a crowd of near
+   copies that is the one nearest to their original, so a single test per text joins the crowd.
 3. A bucket that still spans several components is *open*. Its members lose their place if too much of them occurs in
    no other open text. That empties, in linear time, a crowd that merely shares a passage.
 4. Those left outside a bucket's leading component meet the other members in blocks. A bitmap bound rules out almost
@@ -60,9 +61,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     The representative is the one row with the least id; null ids come last, and a hash of the text breaks a tie.
     """
     with releasing_shuffles(docs.sparkSession):
-        facts = {"digest": digest("text"), "length": F.octet_length("text"), "buckets": similarity.buckets}
-        rows = materialize(keyed_texts(docs).withColumns(facts | {"row": F.monotonically_increasing_id()}).drop("text"))
-        first = F.min(F.struct(F.col("row").alias("node"), "key", "length", "buckets"))
+        facts = {"row": F.monotonically_increasing_id(), "digest": digest("text"), "buckets": similarity.buckets}
+        rows = materialize(keyed_texts(docs).withColumns(facts).drop("text"))
+        first = F.min(F.struct(F.col("row").alias("node"), "key", "buckets"))
         nodes = materialize(rows.groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
 
         components = _components(nodes, docs, similarity)
@@ -94,20 +95,18 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``component`` for every node that has a link."""
-    entries = nodes.select("node", "length", F.explode("buckets").alias("bucket"))
-    # Where a bucket's members are a common part plus a little of their own, the shortest is the nearest to all.
-    pivots = entries.groupBy("bucket").agg(F.min_by("node", "length").alias("pivot"), F.count("*").alias("members"))
-    shared = materialize(pivots.where("members > 1"))
-    members = materialize(lookup(entries.drop("length"), shared, ["bucket"], how="inner"))
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+    members = materialize(lookup(entries, shared, ["bucket"], how="inner"))
+    # The nearer a text is to the middle of a crowd, the more often it lands in the crowd's fullest buckets.
+    ranked = materialize(members.groupBy("node").agg(F.sum("members").alias("centrality")))
 
-    wanted = materialize(nodes.select("node", "key").join(members.select("node").distinct(), "node"))
+    wanted = materialize(lookup(nodes.select("node", "key"), ranked, ["node"], how="left_semi"))
     texts = materialize(_once_per_key(keyed_texts(docs), [F.col("key")]).join(wanted, "key").select("node", "text"))
-    stars = materialize(members.where("node <> pivot").select("pivot", "node").distinct())
-    links = _verified(stars, texts, similarity)
-    components = materialize(connected_components(links))
+    components = materialize(connected_components(_verified(_with_pivots(members, ranked), texts, similarity)))
 
-    unsettled = _with_component(members.where("members > 2 AND node <> pivot").select("bucket", "node"), components)
-    open_members, count = stored_with_size(_in_open_buckets(materialize(unsettled)))
+    placed = materialize(_with_component(members.select("bucket", "node"), components))
+    open_members, count = stored_with_size(_in_open_buckets(placed))
     if count:
         pairs, count = stored_with_size(_possible_pairs(open_members, texts, similarity))
     if count:
@@ -115,6 +114,14 @@ def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     return connected_components(components.union(links)) if count else components
 
 
+def _with_pivots(members: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``pivot``, unless it is its own."""
+    most_central = F.max(F.struct("centrality", "node")).alias("pivot")
+    pivots = materialize(members.join(ranked, "node").groupBy("bucket").agg(most_central))
+    best = lookup(members, pivots, ["bucket"], how="inner").groupBy("node").agg(F.max("pivot")["node"].alias("pivot"))
+    return materialize(best.where("node <> pivot").select("pivot", "node"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of nodes whose texts pass the exact test."""
     pairs = pairs.toDF("a", "b")

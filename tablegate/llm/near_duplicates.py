@@ -8,7 +8,6 @@ overlap of the two multisets.
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tablegate.llm.arrays import Words, matrix_array
 from tablegate.llm.bagminhash import band_buckets, signatures
@@ -42,12 +41,14 @@ def weighted_jaccard(
     def holds(left: Column, right: Column) -> Column:
         return per_text(jaccard, "double", left, right) >= threshold
 
+    # The bounds must not rule out a pair that is exactly at the threshold, however the arithmetic rounds.
+    slack = 1 - threshold + 1e-9
     return Similarity(
         buckets=per_text(buckets, "array<long>"),
         holds=holds,
         bags=bags,
-        max_missing=lambda size: F.ceil(size * (1 - threshold)),
-        max_difference=lambda left, right: F.ceil((left + right) * (1 - threshold) / (1 + threshold)),
+        max_missing=lambda size: size * slack,
+        max_difference=lambda left, right: (left + right) * slack / (1 + threshold),
     )
 
 
