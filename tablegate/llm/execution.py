@@ -1,6 +1,8 @@
 """How the text operators meet Spark: Arrow functions with bounded memory, row keys and stored steps."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -87,7 +89,9 @@ def per_text(function: Callable, returns: str, *sources: Column, budget: int = S
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = (function(*(_well_formed(values[part]) for values in columns)) for part in _slices_of(columns, budget))
-        return pa.chunked_array([_as_array(part, arrow_type) for part in parts], arrow_type).combine_chunks()
+        result = pa.chunked_array([_as_array(part, arrow_type) for part in parts], arrow_type).combine_chunks()
+        release_memory()
+        return result
 
     return F.arrow_udf(in_slices, data_type)(*(sources or [text()]))
 
@@ -113,6 +117,14 @@ def sliced_batches(batches: Iterable[pa.RecordBatch], sized_by: str = "text") ->
         batch = batch.set_column(batch.schema.get_field_index(sized_by), sized_by, _well_formed(batch[sized_by]))
         for part in _slices_of([batch[sized_by]], SLICE_BYTES):
             yield batch[part]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would each keep as much as they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
 
 
 def batch_maker(schema: str) -> Callable[[Mapping], pa.RecordBatch]:

@@ -42,6 +42,7 @@ from tablegate.llm.execution import (
     map_slices,
     per_text,
     releasing_shuffles,
+    sliced_batches,
     stored_with_size,
     unkeyed,
 )
@@ -158,7 +159,7 @@ def _refined(variants: DataFrame, width: int) -> DataFrame:
     as_batch = batch_maker(schema)
 
     def refine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_buckets(batches):
+        for batch in _whole_buckets(sliced_batches(batches, "content")):
             data, offsets = bytes_of(batch["content"])
             copies, buckets = batch["copies"].to_numpy(), run_offsets(batch["bucket"].to_numpy())
             found = []
