@@ -40,7 +40,7 @@ class Ranks:
         for token, rank in self._rank_of.items():
             tokens[rank] = token
         self._token_bytes, self._token_offsets = bytes_of(pa.array(tokens))
-        self._memory = WordMemory(lambda pieces: packed([self.merge(piece.encode()) for piece in pieces]))
+        self._memory = WordMemory(lambda pieces: packed([self.merge(piece.encode()) for piece in as_objects(pieces)]))
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the neighbours of lowest rank, leftmost first, until none is a token. Takes n log n steps."""
@@ -66,7 +66,7 @@ class Ranks:
     def encode(self, pieces: Sequence[list[str]]) -> pa.Array:
         """The ids of texts that are given as their pre-tokens."""
         words = Words.from_lists(pa.array(pieces, pa.list_(pa.string())))
-        return binary_array(*words.expand(*self._memory.ids(as_objects(words.distinct))))
+        return binary_array(*words.expand(*self._memory.ids(words.distinct)))
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         data, offsets = bytes_of(encoded)

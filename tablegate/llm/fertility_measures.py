@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tablegate.llm.arrays import Words, as_objects, numbered, owners_of, run_offsets, struct_array, sums
+from tablegate.llm.arrays import Words, numbered, owners_of, run_offsets, struct_array, sums
 from tablegate.llm.bags import word_shingles
 from tablegate.llm.execution import per_text
 from tablegate.llm.lines import Lines
@@ -68,10 +68,9 @@ def _entropy(ids: np.ndarray, offsets: np.ndarray, vocabulary_size: int) -> np.n
 
 
 def _fertility(words: Words, byte_level: ByteLevelVocabulary, pieces: PieceVocabulary) -> dict[str, np.ndarray]:
-    spelt = as_objects(words.distinct)
     chars = words.totals(pc.utf8_length(words.distinct))
-    n_tokens = words.totals(np.diff(byte_level.memory.ids([f" {word}" for word in spelt])[1]))
-    ids, offsets = words.expand(*pieces.memory.ids(spelt))
+    n_tokens = words.totals(np.diff(byte_level.memory.ids(pc.utf8_replace_slice(words.distinct, 0, 0, " "))[1]))
+    ids, offsets = words.expand(*pieces.memory.ids(words.distinct))
     n_pieces = np.diff(offsets)
     entropy = _entropy(ids, offsets, pieces.size)
     return {

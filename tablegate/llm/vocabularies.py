@@ -2,16 +2,17 @@
 
 A vocabulary is named by a path that exists on every executor. A bare file name is looked up in the folder that the
 environment variable ``TOKENIZER_DIR`` names. Most words of a corpus are repeats, so each distinct word of a batch is
-encoded only once, and the ids of recent words are remembered from batch to batch.
+encoded only once, and the ids of frequent words are remembered from batch to batch.
 """
 
 import os
 from collections.abc import Callable
 from functools import cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -34,34 +35,44 @@ def vocabulary_path(name: str) -> str:
 
 
 class WordMemory:
-    """Encodes lists of distinct words through ``encode``, which is asked only for those not seen lately."""
+    """Encodes distinct words through ``encode``, which is asked only for those that it does not remember.
 
-    MAX_WORDS = 400_000
-    MAX_WORD_LENGTH = 64
+    Frequent words turn up early, so it keeps the first that it sees. It starts afresh now and then, in case the texts
+    have moved on to another language.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
-        self._known: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 12 << 20):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._forget()
 
-    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _forget(self) -> None:
+        self._words, self._ids, self._encoded_bytes = pa.array([], pa.string()), pa.array([], pa.binary()), 0
+
+    def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words, and each word's offset in them."""
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._encode([words[index] for index in missing])):
-            found[index] = ids
-            if len(words[index]) <= self.MAX_WORD_LENGTH:
-                self._known[words[index]] = ids
-        # Frequent words turn up early, so the words that came last are the ones to forget.
-        for word in list(islice(reversed(self._known), max(0, len(self._known) - self.MAX_WORDS))):
-            del self._known[word]
-        data, offsets = bytes_of(pa.array(found, pa.binary()))
+        words = words.cast(pa.string())
+        # Hashing the few words of a slice and probing with the many remembered ones is the faster way round.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        missing = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(missing))
+        encoded = self._encode(missing)
+        known = pa.concat_arrays([self._ids, encoded])
+
+        self._encoded_bytes += missing.nbytes + encoded.nbytes
+        if self._encoded_bytes <= self._max_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, missing]), known
+        elif self._encoded_bytes > 20 * self._max_bytes:
+            self._forget()
+        data, offsets = bytes_of(known.take(places))
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
 
-def packed(id_lists: list[list[int]]) -> list[bytes]:
+def packed(id_lists: list[list[int]]) -> pa.Array:
     """Each list of ids as ``ID_TYPE`` bytes."""
-    offsets = offsets_of([len(ids) for ids in id_lists])
-    return as_objects(binary_array(np.fromiter(chain.from_iterable(id_lists), ID_TYPE, offsets[-1]), offsets))
+    offsets = offsets_of(list(map(len, id_lists)))
+    return binary_array(np.fromiter(chain.from_iterable(id_lists), ID_TYPE, offsets[-1]), offsets)
 
 
 def _opens_pretoken(data: np.ndarray) -> np.ndarray:
@@ -89,15 +100,15 @@ class ByteLevelVocabulary:
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(token) or "") for token in range(self.size)])
         self.memory = WordMemory(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """A call to the library costs more than a word does, so words are handed over in runs."""
-        data, offsets = bytes_of(pa.array(words, pa.string()))
+        data, offsets = bytes_of(words)
         starts_run = ~_opens_pretoken(data)[offsets]
         starts_run[::_WORDS_PER_RUN] = True
         runs = as_objects(binary_array(data, offsets[starts_run]).view(pa.string()))
         found = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(run.ids for run in found), ID_TYPE)
-        return as_objects(binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the library gives for each whole text, then ``end_id``; and each text's offset in them."""
@@ -107,7 +118,7 @@ class ByteLevelVocabulary:
         cuts = np.flatnonzero(is_cut)
         encoded = binary_array(data, cuts).view(pa.string()).dictionary_encode()
         words = Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
-        ids, offsets = words.expand(*self.memory.ids(as_objects(words.distinct)))
+        ids, offsets = words.expand(*self.memory.ids(words.distinct))
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -120,7 +131,7 @@ class PieceVocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.size = model.get_piece_size()
         self.is_fallback = np.array([model.is_byte(token) or model.is_unknown(token) for token in range(self.size)])
-        self.memory = WordMemory(lambda words: packed(model.encode(words, num_threads=1)))
+        self.memory = WordMemory(lambda words: packed(model.encode(as_objects(words), num_threads=1)))
 
 
 @cache

@@ -22,8 +22,12 @@ def test_a_vocabulary_that_rewrites_texts_is_refused():
 
 def test_a_full_memory_keeps_its_earliest_words_and_still_encodes_all():
     asked = []
-    memory = WordMemory(lambda words: asked.extend(words) or packed([[len(word)] for word in words]))
-    memory.MAX_WORDS = 2
-    for _ in range(2):
-        assert memory.ids(["a", "bb", "ccc"])[0].tolist() == [1, 2, 3]
-    assert asked == ["a", "bb", "ccc", "ccc"]
+
+    def encode(words: pa.Array) -> pa.Array:
+        asked.extend(words.to_pylist())
+        return packed([[len(word)] for word in words.to_pylist()])
+
+    memory = WordMemory(encode, max_bytes=50)
+    for words in (["a", "bb"], ["c" * 50, "a"], ["bb", "c" * 50], []):
+        assert memory.ids(pa.array(words, pa.string()))[0].tolist() == list(map(len, words))
+    assert asked == ["a", "bb", "c" * 50, "c" * 50]
