@@ -39,7 +39,8 @@ def text() -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or reused. Rows that repeat both id and text share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text()).alias("content"))
+    # With exactly the type that a stored key has, a join with one needs no cast and can reuse a shuffle by key.
+    return F.struct("doc_id", F.xxhash64(text())).cast(ROW_KEY)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
