@@ -23,15 +23,7 @@ from pyspark.sql import functions as F
 
 from tablegate.llm.arrays import matrix_array, owners_of, struct_array
 from tablegate.llm.bags import Bags
-from tablegate.llm.execution import (
-    digest,
-    keyed,
-    keyed_texts,
-    map_slices,
-    per_text,
-    releasing_shuffles,
-    stored_with_size,
-)
+from tablegate.llm.execution import digest, in_steps, keyed, keyed_texts, map_slices, per_text, stored_with_size
 from tablegate.operators.components import connected_components
 from tablegate.operators.joins import HotKeys, lookup
 from tablegate.runtime.workspace import materialize
@@ -60,17 +52,19 @@ def similarity_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     The representative is the one row with the least id; null ids come last, and a hash of the text breaks a tie.
     """
-    with releasing_shuffles(docs.sparkSession):
-        facts = {"row": F.monotonically_increasing_id(), "digest": digest("text"), "buckets": similarity.buckets}
-        rows = materialize(keyed_texts(docs).withColumns(facts).drop("text"))
-        first = F.min(F.struct(F.col("row").alias("node"), "key", "buckets"))
-        nodes = materialize(rows.groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
-
-        components = _components(nodes, docs, similarity)
-        named = _with_component(nodes.select("digest", "node"), components).drop("node")
-        placed = materialize(lookup(rows.select("key", "row", "digest"), named, ["digest"]))
-        least = F.min(F.struct(F.isnull("key.doc_id"), "key", "row")).alias("least")
-        classes = materialize(placed.groupBy("component").agg(least, F.count("*").alias("class_size")))
+    return in_steps(docs.sparkSession, lambda: _classes(docs, similarity))
+
+
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    facts = {"row": F.monotonically_increasing_id(), "digest": digest("text"), "buckets": similarity.buckets}
+    rows = materialize(keyed_texts(docs).withColumns(facts).drop("text"))
+    first = F.min(F.struct(F.col("row").alias("node"), "key", "buckets"))
+    nodes = materialize(rows.groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
+
+    named = _with_component(nodes.select("digest", "node"), _components(nodes, docs, similarity)).drop("node")
+    placed = materialize(lookup(rows.select("key", "row", "digest"), named, ["digest"]))
+    least = F.min(F.struct(F.isnull("key.doc_id"), "key", "row")).alias("least")
+    classes = materialize(placed.groupBy("component").agg(least, F.count("*").alias("class_size")))
     return lookup(placed, classes, ["component"]).selectExpr(
         "key", "least.key.doc_id AS class_id", "class_size", "row = least.row AS is_representative"
     )

@@ -5,7 +5,6 @@ import io
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -20,7 +19,7 @@ from pyspark.sql.types import DataType, StructType
 from tablegate.functions.values import column
 from tablegate.llm.arrays import as_objects, slices
 from tablegate.runtime.files import StoragePath
-from tablegate.runtime.workspace import materialize_counting, output_folder
+from tablegate.runtime.workspace import materialize_counting, materialize_steps, output_folder
 
 # Working arrays take up to fifty times the bytes of their text, so a task handles this much text at a time.
 SLICE_BYTES = 2 << 20
@@ -140,16 +139,16 @@ def _as_array(values, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each action's shuffle files when it ends, instead of at some later garbage collection.
+def in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a chain of stored steps, and free the disk that the chain used.
 
-    For a chain of steps that each store their result: its disk need is then that of its largest step, not their sum.
+    Its scratch tables go when the result is safe. Each step's shuffle files go when the step ends, instead of at some
+    later garbage collection.
     """
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        yield
+        return materialize_steps(build)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 

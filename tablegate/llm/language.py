@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.llm.arrays import GOLDEN, Words, as_objects, mix, offsets_of, owners_of, ranges, struct_array, sums
+from tablegate.llm.arrays import GOLDEN, Words, as_objects, mix, offsets_of, ranges, struct_array, sums
 from tablegate.llm.execution import map_slices, per_text, text
 from tablegate.operators.joins import lookup
-from tablegate.runtime.workspace import materialize
+from tablegate.runtime.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 # Stands for whole words where the length of an n-gram is expected.
@@ -96,6 +96,7 @@ class LanguageModel:
         return struct_array(lang=pa.array([*self.languages, UNDETERMINED]).take(best), score=share * (words.counts > 0))
 
 
+@scratch_scope()
 def fit_language_model(
     docs: DataFrame, label: str = "lang", longest_gram: int = 5, max_entries: int = 1_000_000
 ) -> LanguageModel:

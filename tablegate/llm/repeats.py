@@ -13,7 +13,8 @@ dealt into q-gram buckets, and a task finishes each bucket by bucket-pointer ref
 Hashes only choose buckets. Whether windows are equal is decided on their bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +38,18 @@ from tablegate.llm.execution import (
     ROW_KEY,
     batch_maker,
     digest,
+    in_steps,
     keyed,
     keyed_texts,
     map_slices,
     per_text,
-    releasing_shuffles,
     sliced_batches,
     stored_with_size,
     unkeyed,
 )
 from tablegate.operators.joins import lookup
 from tablegate.runtime.sizes import shuffle_tasks
-from tablegate.runtime.workspace import materialize
+from tablegate.runtime.workspace import materialize, materialize_steps
 
 _SPANS = "array<struct<start: int, end: int>>"
 # Up to 2^16 suffixes, four bucket pointers fit into one sort key.
@@ -73,10 +74,9 @@ def with_repeats(
     """
     if min_bytes < 1 or max_variants < 1:
         raise ValueError("min_bytes and max_variants must be positive")
-    with releasing_shuffles(docs.sparkSession):
-        gram = -(-min_bytes // 3)
-        stretches = _shared_stretches(keyed_texts(docs), min_bytes, gram)
-        spans = materialize(_repeated_spans(stretches, min_bytes, gram, max_variants))
+    gram = -(-min_bytes // 3)
+    stretches = partial(_shared_stretches, keyed_texts(docs), min_bytes, gram)
+    spans = in_steps(docs.sparkSession, lambda: _repeated_spans(stretches, min_bytes, gram, max_variants))
     rows = keyed(docs)
     cut = _cut(F.coalesce(F.col("row.text").cast("binary"), F.lit(b"")), F.col("spans"), whole_characters)
     return unkeyed(rows.join(spans, rows.key == spans.owner, "left"), into, cut)
@@ -129,9 +129,9 @@ def _with_content(owners: pa.RecordBatch, stretches: dict[str, np.ndarray]) -> d
     return stretches | inherited | {"content": [contents[text][at : at + length] for text, at, length in places]}
 
 
-def _repeated_spans(stretches: DataFrame, width: int, gram: int, max_variants: int) -> DataFrame:
-    """Per ``owner`` of these stretches, the ``spans`` of its repeated windows. They may overlap."""
-    stretches = materialize(stretches.withColumn("variant", digest("content")))
+def _repeated_spans(dealt: Callable[[], DataFrame], width: int, gram: int, max_variants: int) -> DataFrame:
+    """Per ``owner`` of the stretches that are ``dealt``, the ``spans`` of its repeated windows. They may overlap."""
+    stretches = materialize_steps(lambda: dealt().withColumn("variant", digest("content")))
     variants = materialize(stretches.groupBy("bucket", "variant", "content").agg(F.sum("copies").alias("copies")))
     variants = variants.withColumnRenamed("variant", "owner")
     crowded, count = stored_with_size(variants.groupBy("bucket").count().where(F.col("count") > max_variants))
@@ -142,7 +142,7 @@ def _repeated_spans(stretches: DataFrame, width: int, gram: int, max_variants: i
             return _with_content(batch, suffix_buckets.stretches(*bytes_of(batch["content"]), width, longer_gram))
 
         calm, too_many = (lookup(variants, crowded, ["bucket"], how=how) for how in ("left_anti", "left_semi"))
-        dealt_again = map_slices(too_many, deal, _stretch_schema("binary"), sized_by="content")
+        dealt_again = partial(map_slices, too_many, deal, _stretch_schema("binary"), sized_by="content")
         found = _refined(calm, width).union(_repeated_spans(dealt_again, width, longer_gram, max_variants))
     else:
         found = _refined(variants, width)
