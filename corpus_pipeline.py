@@ -7,11 +7,12 @@ last return the columns that they were given.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.execution import keyed, ship_library
+from tablegate.llm.execution import in_steps, keyed, ship_library
 from tablegate.llm.fertility import with_fertility_verdict
 from tablegate.llm.jobs import read_corpus
 from tablegate.llm.language import fit_language_model, with_language
@@ -19,7 +20,6 @@ from tablegate.llm.near_duplicates import drop_near_duplicates
 from tablegate.llm.packing import pack
 from tablegate.llm.repeats import remove_repeats
 from tablegate.runtime.session import start_session
-from tablegate.runtime.workspace import materialize
 
 # One language must be likelier than all the others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -80,7 +80,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back by the next."""
     docs = read_corpus(spark, data_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        docs = in_steps(spark, partial(stage, spark, docs, data_dir))
     return docs
 
 
