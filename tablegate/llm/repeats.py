@@ -33,6 +33,7 @@ from tablegate.llm.arrays import (
     run_offsets,
     slices,
     struct_array,
+    sums,
 )
 from tablegate.llm.execution import (
     ROW_KEY,
@@ -118,15 +119,23 @@ def _shared_stretches(texts: DataFrame, width: int, gram: int) -> DataFrame:
 
 
 def _stretch_schema(owner_type: str) -> str:
-    return f"owner {owner_type}, start int, bucket long, copies long, content binary"
+    return f"bucket long, content binary, copies long, places array<struct<owner: {owner_type}, start: int>>"
 
 
 def _with_content(owners: pa.RecordBatch, stretches: dict[str, np.ndarray]) -> dict:
-    """Stretches of the owners' content, each with its own bytes."""
+    """The bytes of stretches of the owners' content. Equal ones are given once, with all their places."""
     contents = as_objects(owners["content"])
-    places = zip(*(stretches[name].tolist() for name in ("text", "start", "length")))
-    inherited = {name: owners[name].take(stretches["text"]) for name in ("owner", "copies")}
-    return stretches | inherited | {"content": [contents[text][at : at + length] for text, at, length in places]}
+    extents = zip(*(stretches[name].tolist() for name in ("text", "start", "length")))
+    found = pa.array([contents[text][at : at + size] for text, at, size in extents], pa.binary()).dictionary_encode()
+    order = np.argsort(found.indices.to_numpy())
+    offsets = run_offsets(found.indices.to_numpy()[order])
+    text, start, bucket = (stretches[name][order] for name in ("text", "start", "bucket"))
+    return {
+        "bucket": bucket[offsets[:-1]],
+        "content": found.dictionary,
+        "copies": sums(owners["copies"].to_numpy()[text], offsets),
+        "places": list_array(struct_array(owner=owners["owner"].take(text), start=start), offsets),
+    }
 
 
 def _repeated_spans(dealt: Callable[[], DataFrame], width: int, gram: int, max_variants: int) -> DataFrame:
@@ -147,7 +156,7 @@ def _repeated_spans(dealt: Callable[[], DataFrame], width: int, gram: int, max_v
     else:
         found = _refined(variants, width)
 
-    places = stretches.select("owner", "start", "variant")
+    places = stretches.select(F.inline("places"), "variant")
     spans = lookup(places, materialize(found.toDF("variant", "spans")), ["variant"], how="inner")
     shifted = F.struct(*((F.col("start") + F.col(f"span.{edge}")).alias(edge) for edge in ("start", "end")))
     return spans.withColumn("span", F.explode("spans")).groupBy("owner").agg(F.collect_set(shifted).alias("spans"))
