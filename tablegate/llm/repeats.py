@@ -139,7 +139,7 @@ def _with_content(owners: pa.RecordBatch, stretches: dict[str, np.ndarray]) -> d
 
 
 def _repeated_spans(dealt: Callable[[], DataFrame], width: int, gram: int, max_variants: int) -> DataFrame:
-    """Per ``owner`` of the stretches that are ``dealt``, the ``spans`` of its repeated windows. They may overlap."""
+    """Per ``owner`` of the stretches that are ``dealt``, the ``spans`` that its repeated windows cover."""
     stretches = materialize_steps(lambda: dealt().withColumn("variant", digest("content")))
     variants = materialize(stretches.groupBy("bucket", "variant", "content").agg(F.sum("copies").alias("copies")))
     variants = variants.withColumnRenamed("variant", "owner")
@@ -159,7 +159,23 @@ def _repeated_spans(dealt: Callable[[], DataFrame], width: int, gram: int, max_v
     places = stretches.select(F.inline("places"), "variant")
     spans = lookup(places, materialize(found.toDF("variant", "spans")), ["variant"], how="inner")
     shifted = F.struct(*((F.col("start") + F.col(f"span.{edge}")).alias(edge) for edge in ("start", "end")))
-    return spans.withColumn("span", F.explode("spans")).groupBy("owner").agg(F.collect_set(shifted).alias("spans"))
+    gathered = spans.withColumn("span", F.explode("spans")).groupBy("owner").agg(F.collect_set(shifted).alias("spans"))
+
+    # Unless they are joined, every place of a variant that was dealt again carries dozens of overlapping spans.
+    def join_spans(found: pa.ListArray, _: pa.Array) -> pa.Array:
+        return _span_lists(*suffix_buckets.merged_spans(*_edges(found), len(found)))
+
+    return gathered.withColumn("spans", per_text(join_spans, _SPANS, F.col("spans"), F.size("spans")))
+
+
+def _edges(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of all spans, and the row of each."""
+    starts, ends = (spans.flatten().field(edge).to_numpy().astype(np.int64) for edge in ("start", "end"))
+    return starts, ends, spans.value_parent_indices().to_numpy()
+
+
+def _span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return list_array(struct_array(start=starts, end=ends), offsets)
 
 
 def _refined(variants: DataFrame, width: int) -> DataFrame:
@@ -180,7 +196,7 @@ def _refined(variants: DataFrame, width: int) -> DataFrame:
             owners = np.searchsorted(offsets, starts, side="right") - 1
             starts -= offsets[owners]
             starts, ends, places = suffix_buckets.merged_spans(starts, starts + width, owners, len(batch))
-            spans = list_array(struct_array(start=starts, end=ends), places)
+            spans = _span_lists(starts, ends, places)
             yield as_batch({"owner": batch["owner"], "spans": spans}).filter(np.diff(places) > 0)
 
     dealt = variants.repartition(shuffle_tasks(variants.sparkSession), "bucket")
@@ -202,8 +218,7 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _cut(content: Column, spans: Column, whole_characters: bool) -> Column:
     def cut(contents: pa.Array, found: pa.ListArray) -> pa.Array:
         data, offsets = bytes_of(contents)
-        owners = found.value_parent_indices().to_numpy()
-        starts, ends = (found.flatten().field(edge).to_numpy().astype(np.int64) for edge in ("start", "end"))
+        starts, ends, owners = _edges(found)
         if whole_characters:
             is_inside_character = np.append(data & 0xC0 == 0x80, False)
             is_inside_character[offsets] = False
@@ -212,9 +227,7 @@ def _cut(content: Column, spans: Column, whole_characters: bool) -> Column:
                 ends += is_inside_character[offsets[owners] + ends]
         starts, ends, places = suffix_buckets.merged_spans(starts, ends, owners, len(contents))
         kept = np.delete(data, ranges(offsets[owners_of(places)] + starts, ends - starts))
-        return struct_array(
-            spans=list_array(struct_array(start=starts, end=ends), places),
-            kept=binary_array(kept, offsets - offsets_of(ends - starts)[places]),
-        )
+        kept_offsets = offsets - offsets_of(ends - starts)[places]
+        return struct_array(spans=_span_lists(starts, ends, places), kept=binary_array(kept, kept_offsets))
 
     return per_text(cut, f"struct<spans: {_SPANS}, kept: binary>", content, spans)
