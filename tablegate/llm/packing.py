@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablegate.llm.arrays import binary_array, ranges
 from tablegate.llm.execution import batch_maker, keyed_texts, sliced_batches
 from tablegate.llm.vocabularies import BYTE_BPE, ID_TYPE, byte_level_vocabulary, vocabulary_path
+from tablegate.runtime.sizes import shuffle_tasks
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -70,7 +71,8 @@ def pack(
     texts = keyed_texts(docs)
     # A token has at least one byte, so this bounds the number of pieces without tokenising anything.
     most_pieces = texts.agg(F.sum(F.expr(f"octet_length(text) div {capacity} + 1"))).first()[0] or 1
-    group = F.pmod(F.xxhash64("identity", "copy", "start", F.lit(seed)), ceil(most_pieces / group_pieces))
+    groups = ceil(most_pieces / group_pieces)
+    group = F.pmod(F.hash("identity", "copy", "start", F.lit(seed)), groups)
     schema = f"{_PIECE}, sequence_id long, offset long"
     as_batch = batch_maker(schema)
 
@@ -78,11 +80,13 @@ def pack(
         ordered = pieces.sort_by([(name, "ascending") for name in ("identity", "copy", "start")])
         columns = {name: ordered[name].combine_chunks() for name in ordered.column_names}
         bins, offsets = first_fit_decreasing(columns["length"].to_numpy(), capacity)
-        sequence_ids = columns["group"].to_numpy() << 32 | bins
+        sequence_ids = columns["group"][0].as_py() << 32 | bins
         return pa.table(as_batch(columns | {"sequence_id": sequence_ids, "offset": offsets}))
 
-    pieces = _pieces(texts, capacity, end_id, vocabulary_path(vocabulary))
-    return pieces.withColumn("group", group).groupBy("group").applyInArrow(pack_group, schema)
+    pieces = _pieces(texts, capacity, end_id, vocabulary_path(vocabulary)).withColumn("group", group)
+    # Groups are equally large, so dealing them out in turn loads the tasks more evenly than hashing them would.
+    dealt = pieces.repartitionById(min(groups, shuffle_tasks(docs.sparkSession)), "group")
+    return dealt.groupBy("group").applyInArrow(pack_group, schema)
 
 
 def _pieces(texts: DataFrame, capacity: int, end_id: int, path: str) -> DataFrame:
