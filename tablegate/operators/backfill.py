@@ -16,14 +16,15 @@ from tablegate.operators.counting import Numbered
 from tablegate.rules import Kind, Rule
 from tablegate.runtime.frames import Tables, union_all
 
+# The kinds whose counts are no sum of daily changes.
+UNSUMMABLE_KINDS = (Kind.RECENT, Kind.OUTLIER_RATE)
+
 
 def daily_counts(tables: Tables, rules: Numbered, positions: int) -> DataFrame:
     """Per ``check_date`` on which any table got rows, and per position below ``positions``: the counts so far.
 
-    They are null at a position that is not among the usable ``rules``.
+    They are null at a position that is not among the usable ``rules``, none of which may be of ``UNSUMMABLE_KINDS``.
     """
-    if undated := [rule.name for rule in rules.values() if rule.kind in (Kind.RECENT, Kind.OUTLIER_RATE)]:
-        raise ValueError(f"the rules {undated} do not add up over days")
     calendar = union_all(rows.select(_day()) for rows in tables.values()).distinct()
     every_rule = F.explode(F.lit(list(range(positions))).cast("array<int>")).alias("position")
     changes = [calendar.select("check_date", every_rule, F.lit(0).alias("arrived"), F.lit(0).alias("broke"))]

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tablegate.functions.ratios import rounded_ratio, status
 from tablegate.layout import business_columns
-from tablegate.operators.backfill import daily_counts
+from tablegate.operators.backfill import UNSUMMABLE_KINDS, daily_counts
 from tablegate.operators.conditions import LAYOUT_KINDS, first_line, layout_differences, problem_with
 from tablegate.operators.counting import Pass, plan_passes
 from tablegate.rules import Kind, Rule
@@ -42,9 +42,10 @@ def check(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     least its minimum. ``observed`` is that share, the distinct keys for ``unique``, the rows for ``row_count``.
     """
     described, passes = _prepare(tables, rules, {})
-    shape = _as_table(tables, [], f"position int, {_COUNTS}")
-    counts = union_all([shape, *(count(tables, group) for count, group in passes)])
-    return _judge_strictly(_as_table(tables, described, _DESCRIPTION).join(counts, "position", "left"))
+    uncounted = _as_table(tables, [rule for rule in described if rule["crashed"]], f"position int, {_COUNTS}")
+    counts = union_all([uncounted, *(count(tables, group) for count, group in passes)])
+    # The descriptions have one row per rule.
+    return _judge_strictly(F.broadcast(_as_table(tables, described, _DESCRIPTION)).join(counts, "position"))
 
 
 def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -58,7 +59,8 @@ def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
 
 def check_each_day(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """``check`` for every ``check_date`` on which any table got rows, on the rows loaded by the end of that day."""
-    described, passes = _prepare(tables, rules, {})
+    unsummable = {key: "cannot be backfilled" for key, rule in enumerate(rules) if rule.kind in UNSUMMABLE_KINDS}
+    described, passes = _prepare(tables, rules, unsummable)
     counts = daily_counts(tables, {key: rule for each in passes for key, rule in each.rules.items()}, len(rules))
     shaped = union_all([_as_table(tables, [], _COUNTS), counts])
     return _judge_strictly(shaped.join(_as_table(tables, described, _DESCRIPTION), "position"))

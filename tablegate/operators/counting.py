@@ -1,14 +1,13 @@
 """Counting what breaks a whole suite of rules in few passes.
 
 All rules that look at one row at a time share a single aggregate per table, which shuffles nothing.
-Uniqueness and foreign keys need no join either: the columns that refer to one key are stacked with
-that key and counted per value in one shuffle. Each task pre-aggregates first, so a hot key costs one row.
+Uniqueness and foreign keys need no join either. A table's own keys and its links are each read by one narrow scan,
+side by side, and a single shuffle counts the values of all tables. Each task pre-aggregates first, so a hot key costs
+one row.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -40,17 +39,18 @@ class Pass(NamedTuple):
 
 def plan_passes(tables: Tables, rules: Numbered) -> list[Pass]:
     """Group usable rules into as few passes as they allow. Those that shuffle come first, as they take longest."""
-    by_key, by_table, alone = defaultdict(dict), defaultdict(dict), []
+    by_types, on_rows, alone = defaultdict(dict), {}, []
     for position, rule in rules.items():
         if rule.kind in KEYED_KINDS:
-            types = tuple(tables[rule.dataset].schema[name].dataType for name in rule.columns)
-            by_key[_owner(rule), types][position] = rule
+            sides = (rule.dataset, rule.columns), _owner(rule)
+            types = tuple(tables[dataset].schema[name].dataType for dataset, key in sides for name in key)
+            by_types[types][position] = rule
         elif rule.kind == Kind.OUTLIER_RATE:
             alone.append(Pass(_count_outliers, {position: rule}))
         else:
-            by_table[rule.dataset][position] = rule
-    keyed = [Pass(_count_keys, group) for group in by_key.values()]
-    return alone + keyed + [Pass(_count_rows, group) for group in by_table.values()]
+            on_rows[position] = rule
+    keyed = [Pass(_count_keys, group) for group in by_types.values()]
+    return alone + keyed + ([Pass(_count_rows, on_rows)] if on_rows else [])
 
 
 def _owner(rule: Rule) -> tuple[str, tuple[str, ...]]:
@@ -61,9 +61,11 @@ def _owner(rule: Rule) -> tuple[str, tuple[str, ...]]:
 
 
 def _count_rows(tables: Tables, rules: Numbered) -> DataFrame:
-    rows = tables[next(iter(rules.values())).dataset]
-    counts = [F.array(F.lit(position), *_row_counts(rows, rule)) for position, rule in rules.items()]
-    return rows.agg(F.explode(F.array(*counts)).alias("counts")).selectExpr(
+    counts = defaultdict(list)
+    for position, rule in rules.items():
+        counts[rule.dataset].append(F.array(F.lit(position), *_row_counts(tables[rule.dataset], rule)))
+    totals = union_all(tables[dataset].agg(F.array(*found).alias("rules")) for dataset, found in counts.items())
+    return totals.selectExpr("explode(rules) AS counts").selectExpr(
         "int(counts[0]) AS position",
         "counts[1] AS total_rows",
         "counts[2] AS failed_rows",
@@ -99,31 +101,46 @@ def _count_outliers(tables: Tables, rules: Numbered) -> DataFrame:
 
 
 def _count_keys(tables: Tables, rules: Numbered) -> DataFrame:
-    """All rules about one key. Per key value, ``rows_<position>`` counts the rows that a rule covers."""
-    marks: dict[tuple, dict[str, Column]] = defaultdict(dict)
+    """All rules about keys of the same types. Per ``owner`` and value, ``rows_<slot>`` counts what a rule covers.
+
+    Each key's rules take the slots from 1 on, and slot 0 counts the key's own rows.
+    """
+    slots: dict[tuple, list[int]] = defaultdict(list)
+    marks: dict[tuple, dict[tuple, dict[int, Column]]] = defaultdict(lambda: defaultdict(dict))
+    counts = []
     for position, rule in rules.items():
-        marks[rule.dataset, rule.columns][f"rows_{position}"] = scope_of(rule, tables[rule.dataset])
+        parent, key = _owner(rule)
+        slots[parent, key].append(position)
+        owner, slot = list(slots).index((parent, key)), len(slots[parent, key])
+        marks[rule.dataset, rule.kind][owner, rule.columns][slot] = scope_of(rule, tables[rule.dataset])
         if rule.kind == Kind.FOREIGN_KEY:
-            marks[_owner(rule)]["parent_rows"] = F.lit(True)
+            marks[parent, Kind.UNIQUE][owner, key][0] = F.lit(True)
+        counts.append(_key_counts(position, rule, owner, slot))
 
-    stacked = union_all(_marked_keys(tables[dataset], columns, found) for (dataset, columns), found in marks.items())
-    counters = [F.count_if(name).alias(name) for found in marks.values() for name in found]
-    per_value = stacked.groupBy(*(name for name in stacked.columns if name.startswith("key_"))).agg(*counters)
-    counts = ", ".join(_key_counts(position, rule) for position, rule in rules.items())
-    return per_value.selectExpr(f"inline(array({counts}))")
+    counters = [f"rows_{slot}" for slot in range(1 + max(map(len, slots.values())))]
+    stacked = union_all(_marked_keys(tables[dataset], found, counters) for (dataset, _), found in marks.items())
+    values = stacked.groupBy(*(name for name in stacked.columns if name not in counters))
+    per_value = values.agg(*(F.expr(f"count_if({name}) AS {name}") for name in counters))
+    return per_value.selectExpr(f"inline(array({', '.join(counts)}))")
 
 
-def _marked_keys(rows: DataFrame, columns: tuple[str, ...], marks: Mapping[str, Column]) -> DataFrame:
-    keys = [value_of(rows, name).alias(f"key_{index}") for index, name in enumerate(columns)]
-    return rows.where(reduce(or_, marks.values())).select(*keys, *(mark.alias(name) for name, mark in marks.items()))
+def _marked_keys(rows: DataFrame, marks: Mapping[tuple, Mapping[int, Column]], counters: list[str]) -> DataFrame:
+    """Each row once for each of the marked keys, with the key's ``owner`` and a flag for every counter."""
+    entries, unmarked = [], F.lit(False)
+    for (owner, columns), flags in marks.items():
+        keys = (value_of(rows, name).alias(f"key_{index}") for index, name in enumerate(columns))
+        counted = (flags.get(slot, unmarked).alias(name) for slot, name in enumerate(counters))
+        entries.append([*keys, F.lit(owner).alias("owner"), *counted])
+    stacked = entries[0] if len(entries) == 1 else F.inline(F.array(*map(F.struct, entries)))
+    return rows.select(stacked).where(" OR ".join(counters))
 
 
-def _key_counts(position: int, rule: Rule) -> str:
-    rows = f"rows_{position}"
+def _key_counts(position: int, rule: Rule, owner: int, slot: int) -> str:
+    rows = f"if(owner = {owner}, rows_{slot}, 0)"
     if rule.kind == Kind.UNIQUE:
         broken, distinct, largest = f"{rows} > 1", f"count_if({rows} > 0)", f"coalesce(max({rows}), 0)"
     else:
-        broken, distinct, largest = "parent_rows = 0", "bigint(null)", "bigint(null)"
+        broken, distinct, largest = "rows_0 = 0", "bigint(null)", "bigint(null)"
     return f"""struct(
         {position} AS position,
         coalesce(sum({rows}), 0) AS total_rows,

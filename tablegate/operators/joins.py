@@ -118,8 +118,8 @@ def _shorter_list(
     The orphan keys under a large parent are usually few enough to broadcast, so the full rows need no shuffle.
     """
     parent_keys = _keys(parent, parent_columns or columns).toDF(*columns)
-    if fits_broadcast(known := parent_keys.distinct()):
-        return known, False
+    if fits_broadcast(parent_keys):
+        return parent_keys.distinct(), False
     return materialize(_unknown_keys(source, parent_keys)), True
 
 

@@ -29,6 +29,11 @@ def held(summary: DataFrame) -> DataFrame:
     return small_table(summary.sparkSession, summary.collect(), summary.schema)
 
 
+def in_one_task(summary: DataFrame) -> DataFrame:
+    """A summary with one row per rule or dataset, in a form that Spark aggregates and sorts without any shuffle."""
+    return summary.coalesce(1)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

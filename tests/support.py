@@ -1,9 +1,8 @@
 """Comparing results, and looking at files and plans."""
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from functools import cache
 from itertools import count
 from pathlib import Path
@@ -100,10 +99,22 @@ def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
         yield
 
 
-def plan_of(result: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
+def plan_of(result: DataFrame) -> str:
+    """The physical plan that a fresh run of the DataFrame would start with."""
+    return result.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of everything that is collected, counted or written inside the block, in any thread."""
+    plans, frames = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    actions = {name: recording(getattr(frames, name)) for name in ("collect", "count", "toArrow")}
+    with patch.multiple(frames, write=property(recording(frames.write.fget)), **actions):
+        yield plans
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 A job without SQL only has to run here; its accuracy is tested in the other files.
 """
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablegate.cli import Job, find_jobs
 from tablegate.specs import expected_sql, has_sql
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, duck, plan_of, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, duck, executed_plans, rows_of
 
 JOBS = find_jobs()
 SETTINGS = {"small_shop": {}, "awkward_shop": AS_IF_LARGE, "empty_shop": {}}
@@ -26,20 +27,25 @@ class Outcome(NamedTuple):
     folder: str
     columns: list[str]
     rows: list[tuple]
-    plan: str
+
+
+@pytest.fixture(scope="module")
+def plans(spark):
+    with executed_plans(spark) as recorded:
+        yield recorded
 
 
 @pytest.fixture(scope="module", params=SETTINGS)
-def outcomes(request, spark) -> dict[Job, Future[Outcome]]:
+def outcomes(request, spark, plans) -> dict[Job, Future[Outcome]]:
     """What each selected job gives on one shop. Tiny jobs mostly wait, so they are run side by side."""
     folder = request.getfixturevalue(request.param)
-    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params.get("job") for item in request.session.items if item.module is request.module}
 
     def run(job: Job) -> Outcome:
         result = job(spark, folder)
         if "error_detail" in result.columns:
             result = result.withColumn("error_detail", F.when(F.length("error_detail") > 0, "unusable"))
-        return Outcome(folder, result.columns, rows_of(result), plan_of(result))
+        return Outcome(folder, result.columns, rows_of(result))
 
     futures = {}
     for workers, names in ((4, JOBS.keys() - FILE_PER_DAY), (1, FILE_PER_DAY)):
@@ -49,11 +55,13 @@ def outcomes(request, spark) -> dict[Job, Future[Outcome]]:
 
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS.keys())
-def test_result_and_plan(outcomes, job):
+def test_result(outcomes, job):
     outcome = outcomes[job].result()
     if has_sql(job):
         expected = duck(outcome.folder).sql(expected_sql(job))
         assert outcome.columns == list(expected.columns)
         assert_same_rows(outcome.rows, expected.fetchall())
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"):
-        assert unscalable not in outcome.plan
+
+
+def test_no_step_of_any_job_joins_all_pairs_or_runs_python(outcomes, plans):
+    assert [plan for plan in plans if re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)] == []

@@ -1,6 +1,8 @@
 """What the quality runs save, and in which order."""
 
 import json
+import re
+from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -15,7 +17,7 @@ from tablegate.plans.history.store import history_failed_checks, history_pass_ra
 from tablegate.plans.validation.runs import gated_publish, tolerance_audit, validate_layer, validate_tables
 from tablegate.sources.history import HISTORY_VIEW, RunHistory, open_history
 from tablegate.sources.tables import read_csv, read_table
-from tests.support import configured, data_files, rows_of
+from tests.support import configured, data_files, executed_plans, rows_of
 
 
 @pytest.mark.parametrize("name", shop.BUILT_IN_SUITES)
@@ -28,6 +30,14 @@ def test_the_same_rules_are_built_in_but_a_missing_rule_table_is_an_error(spark,
         shop.suite(spark, str(tmp_path), name)
 
 
+def test_a_run_scans_each_table_once_each_for_rows_keys_links_and_examples(spark, medium_shop):
+    with executed_plans(spark) as plans, configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        validate_layer(spark, medium_shop)
+    scans = Counter(re.findall(r"FileScan .*/bronze_(\w+)", "\n".join(plans)))
+    assert scans.keys() == set(shop.DATASETS) and max(scans.values()) <= 4
+    assert sum("/bronze_" in plan for plan in plans) <= 4
+
+
 def test_everything_is_saved_before_the_gate_closes(spark, small_shop, tmp_path):
     output = str(tmp_path)
     results = validate_layer(spark, small_shop, output)

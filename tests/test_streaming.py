@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablegate.plans.layers.ingest import ingest_bronze
 from tablegate.shop import PERIOD_END
 from tablegate.streaming import alerts, events, feeds, orders, payments, uploads
 from tests.support import assert_matches_sql, assert_same_rows, data_files, duck, rows_of, stored_rows
@@ -127,3 +128,9 @@ def test_uploads_land_once_across_a_stop_and_under_a_used_name(spark, awkward_sh
     files = data_files(f"{output}/bronze_uploaded_orders")
     run(1)
     assert data_files(f"{output}/bronze_uploaded_orders") == files
+
+
+def test_the_stream_and_the_batch_job_know_a_single_file_by_the_same_name(spark, awkward_shop, tmp_path):
+    streamed = rows_of(uploads.stream_ingest_bronze(spark, awkward_shop, str(tmp_path)))
+    assert len(streamed) == len(duck(awkward_shop).sql("FROM landing_orders"))
+    assert rows_of(ingest_bronze(spark, awkward_shop, str(tmp_path))) == streamed
