@@ -14,7 +14,7 @@ from tablegate import shop
 from tablegate.operators import repair
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.joins import drop_orphans, mark_orphans
-from tablegate.runtime.frames import Tables, small_table
+from tablegate.runtime.frames import Tables, small_table, union_all
 from tablegate.runtime.session import for_each, in_parallel
 from tablegate.runtime.workspace import output_folder
 from tablegate.sources.tables import store, write_csv
@@ -68,7 +68,7 @@ def gold_table(dataset: str, bronze: Tables, orders: DataFrame | None = None, fl
     return repair.apply_fixes(_screened(dataset, bronze, orders, drop_orphans), _fixes(dataset, bronze[dataset]), flag)
 
 
-def write_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> dict[str, GoldTable]:
+def write_gold(spark: SparkSession, bronze: Tables, output_dir: str, with_csv: bool = False) -> dict[str, GoldTable]:
     """Replace the five tables ``gold_<dataset>``. The counts are taken while writing, at no extra pass."""
 
     def write(dataset: str, orders: DataFrame | None = None) -> dict[str, GoldTable]:
@@ -83,7 +83,11 @@ def write_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> dict[str
         )
         stored = store(counted.where("NOT orphan").drop("orphan", "changed"), f"{output_dir}/gold_{dataset}")
         # Payments wait for the gold orders. All other tables are independent.
-        dependants = write("payments", stored) if dataset == "orders" else {}
+        dependants, _ = in_parallel(
+            spark,
+            lambda: write("payments", stored) if dataset == "orders" else {},
+            lambda: with_csv and write_csv(stored, f"{output_dir}/csv/gold_{dataset}"),
+        )
         return {dataset: GoldTable(stored, **seen.get), **dependants}
 
     chains = for_each(spark, ("customers", "products", "orders", "events"), write)
@@ -92,22 +96,24 @@ def write_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> dict[str
 
 def build_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> tuple[Tables, DataFrame]:
     """``write_gold`` with CSV copies. Returns the gold tables and a ledger that accounts for every raw row."""
-    written = write_gold(spark, bronze, output_dir)
+    written = write_gold(spark, bronze, output_dir, with_csv=True)
+    gold = {dataset: table.rows for dataset, table in written.items()}
+    labelled = (
+        layer[dataset].selectExpr(f"'{dataset}' AS dataset", f"{layer is gold} AS is_gold")
+        for layer in (bronze, gold)
+        for dataset in gold
+    )
+    counted = union_all(labelled).groupBy("dataset", "is_gold").count().collect()
+    sizes = {(dataset, is_gold): rows for dataset, is_gold, rows in counted}
 
     def account(dataset: str) -> tuple:
-        gold, first_rows, orphan_rows, changed_rows = written[dataset]
-        bronze_rows, gold_rows, _ = in_parallel(
-            spark, bronze[dataset].count, gold.count, lambda: write_csv(gold, f"{output_dir}/csv/gold_{dataset}")
-        )
+        _, first_rows, orphan_rows, changed_rows = written[dataset]
+        bronze_rows, gold_rows = sizes.get((dataset, False), 0), sizes.get((dataset, True), 0)
         return dataset, bronze_rows, bronze_rows - first_rows, orphan_rows, gold_rows, changed_rows
 
-    ledger = small_table(
-        spark,
-        for_each(spark, written, account).values(),
-        """dataset string, bronze_rows bigint, duplicate_rows bigint, orphan_rows bigint, gold_rows bigint,
-        changed_rows bigint""",
-    )
-    return {dataset: table.rows for dataset, table in written.items()}, ledger
+    schema = """dataset string, bronze_rows bigint, duplicate_rows bigint, orphan_rows bigint, gold_rows bigint,
+        changed_rows bigint"""
+    return gold, small_table(spark, map(account, written), schema)
 
 
 def build_gold_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
