@@ -95,20 +95,21 @@ def _at_length(group: Column) -> Column:
 def _learn_bands(measured: DataFrame, rules: FertilityRules) -> DataFrame:
     """Per ``group``, a struct with each measure's ``low`` and ``high``.
 
-    A family of copies is first reduced to one text, or a large one would shrink its band to a point. Values are
-    rounded, which keeps the exact quartiles' state to a few thousand counters per group.
+    A family of copies is first reduced to one text, or a large one would shrink its band to a point. Rounded values
+    are then counted, so the exact quartiles of any group come from a few thousand rows.
     """
     groups = F.array(_language(), _script(), _at_length(_language()), _at_length(_script()))
     members = measured.select(F.explode(F.array_compact(groups)).alias("group"), "m.*")
     families = members.groupBy("group", "family").agg(*(F.round(F.max(name), 3).alias(name) for name in rules.bands))
-    quartiles = families.groupBy("group").agg(
-        F.count("*").alias("texts"), *(F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in rules.bands)
-    )
+    values = families.unpivot("group", list(rules.bands), "measure", "value")
+    counts = values.groupBy("group", "measure", "value").count()
 
     def edges(name: str, band: Band) -> Column:
-        first, median, third = (F.col(name)[index] for index in range(3))
-        step = F.greatest((third - first) / _QUARTILE_SPREAD, F.lit(band.least_deviation))
+        quartiles = F.percentile(F.when(F.col("measure") == name, F.col("value")), [0.25, 0.5, 0.75], F.col("count"))
+        median, step = quartiles[1], (quartiles[2] - quartiles[0]) / _QUARTILE_SPREAD
+        step = F.greatest(step, F.lit(band.least_deviation))
         return F.struct((median - band.below * step).alias("low"), (median + band.above * step).alias("high"))
 
     learned = F.struct(*(edges(name, band).alias(name) for name, band in rules.bands.items()))
-    return quartiles.where(F.col("texts") >= rules.min_group_texts).select("group", learned.alias("bands"))
+    sized = counts.groupBy("group").agg(learned.alias("bands"), (F.sum("count") / len(rules.bands)).alias("texts"))
+    return sized.where(F.col("texts") >= rules.min_group_texts).drop("texts")
