@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.llm.arrays import matrix_array, owners_of, struct_array
+from tablegate.llm.arrays import matrix_array, owners_of
 from tablegate.llm.bags import Bags
-from tablegate.llm.execution import digest, in_steps, keyed, keyed_texts, map_slices, per_text, stored_with_size
+from tablegate.llm.execution import digest, in_steps, keyed, keyed_texts, map_slices, stored_with_size
 from tablegate.operators.components import connected_components
 from tablegate.operators.joins import HotKeys, lookup
 from tablegate.runtime.workspace import materialize
@@ -159,14 +159,14 @@ def _outlines(texts: DataFrame, similarity: Similarity) -> DataFrame:
         bags = bags_of(batch["text"])
         return {"node": batch["node"].take(owners_of(bags.offsets)), "element": bags.elements, "weight": bags.weights}
 
-    def outline(batch: pa.Array) -> pa.Array:
-        bags = bags_of(batch)
-        return struct_array(size=bags.sizes, parity=matrix_array(bags.parities(_PARITY_WORDS)))
+    def outline(batch: pa.RecordBatch) -> dict:
+        bags = bags_of(batch["text"])
+        return {"node": batch["node"], "size": bags.sizes, "parity": matrix_array(bags.parities(_PARITY_WORDS))}
 
     elements = map_slices(texts, list_elements, "node long, element long, weight long")
     only = [F.min(name).alias(name) for name in ("node", "weight")]
     owned = elements.groupBy("element").agg(F.count("*").alias("n"), *only)
     private = owned.where("n = 1").groupBy("node").agg(F.sum("weight").alias("private"))
-    outlines = texts.select("node", per_text(outline, "struct<size: long, parity: array<long>>").alias("outline"))
-    known = outlines.select("node", "outline.*").join(private, "node", "left").fillna({"private": 0})
+    outlines = map_slices(texts, outline, "node long, size long, parity array<long>")
+    known = outlines.join(private, "node", "left").fillna({"private": 0})
     return known.where(F.col("private") <= similarity.max_missing(F.col("size")))
