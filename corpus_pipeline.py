@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.execution import in_steps, keyed, ship_library
+from tablegate.llm.execution import SLICE_BYTES, in_steps, keyed, ship_library
 from tablegate.llm.fertility import with_fertility_verdict
 from tablegate.llm.jobs import read_corpus
 from tablegate.llm.language import fit_language_model, with_language
@@ -26,6 +26,15 @@ MIN_LANGUAGE_SCORE = 0.5
 # Fifty words, even short ones, take at least this many bytes.
 MIN_REPEAT_BYTES = 200
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Workers keep each stage's vocabularies and models, so the pipeline leaves them room by sending small batches."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What a filter reads, and the whole ``row``, so that the filter's verdict overwrites no column."""
@@ -34,14 +43,14 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts."""
-    ship_library(spark)
+    _prepare(spark)
     judged = with_fertility_verdict(_wrapped(docs), keep_text=False)
     return judged.where("fertility.kept").select("row.*")
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are not clearly in one of the corpus's languages. If no document has a ``lang``, all stay."""
-    ship_library(spark)
+    _prepare(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs
@@ -50,20 +59,20 @@ def filter_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document of the least id from each class of exact and near copies."""
-    ship_library(spark)
+    _prepare(spark)
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out every passage that occurs more than once, and bring ``n_chars`` up to date."""
-    ship_library(spark)
+    _prepare(spark)
     cut = remove_repeats(docs, MIN_REPEAT_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids as pieces, each with its place in a sequence of 2,048."""
-    ship_library(spark)
+    _prepare(spark)
     return pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
