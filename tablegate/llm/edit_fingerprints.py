@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablegate.llm.arrays import binary_array, bytes_of, draws, matrix_array, mix
+from tablegate.llm.arrays import as_objects, binary_array, bytes_of, draws, matrix_array, mix
 from tablegate.llm.bags import Bags, code_points, shingles
 from tablegate.llm.buckets import Similarity
 from tablegate.llm.execution import per_text
@@ -115,6 +115,32 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left.isNotNull() & right.isNotNull(), share)
 
 
+def edit_distance(left: str, right: str, limit: int) -> int | None:
+    """The Levenshtein distance, or None if it is above ``limit``. Takes about limit² steps plus a pass over the texts.
+
+    For each number of edits it keeps how far into ``left`` every shift between the texts can get (Ukkonen, 1985).
+    """
+    reach = {0: -1}
+    for edits in range(limit + 1):
+        before, reach = reach, {}
+        for shift in range(max(-edits, -len(left)), min(edits, len(right)) + 1):
+            ways = (before[shift + turn] + (turn >= 0) for turn in (-1, 0, 1) if shift + turn in before)
+            reach[shift] = _end_of_match(left, right, min(max(ways), len(left), len(right) - shift), shift)
+        if reach.get(len(right) - len(left)) == len(left):
+            return edits
+    return None
+
+
+def _end_of_match(left: str, right: str, at: int, shift: int) -> int:
+    step = 1
+    while step:
+        if at + step <= len(left) and right.startswith(left[at : at + step], at + shift):
+            at, step = at + step, 2 * step
+        else:
+            step //= 2
+    return at
+
+
 def few_edits(max_edits: int = 16, max_share: float = 0.05, seed: int = 0) -> Similarity:
     """Texts at most ``max_edits`` character edits apart, and at most ``max_share`` of the longer one's length.
 
@@ -135,13 +161,16 @@ def few_edits(max_edits: int = 16, max_share: float = 0.05, seed: int = 0) -> Si
             found.append(mix(((bands + np.uint64(1)) * factors).sum(axis=2) + mix(level)[:, None]))
         return matrix_array(np.hstack(found).view(np.int64))
 
-    def holds(left: Column, right: Column) -> Column:
-        return F.levenshtein(left, right, max_edits).between(0, max_share * F.greatest(F.length(left), F.length(right)))
+    def within_limits(lefts: pa.Array, rights: pa.Array) -> list[bool]:
+        return [
+            edit_distance(left, right, min(max_edits, int(max_share * max(len(left), len(right))))) is not None
+            for left, right in zip(as_objects(lefts), as_objects(rights))
+        ]
 
     # An edit removes and adds at most as many character grams as a gram is long.
     return Similarity(
         buckets=F.array_distinct(per_text(buckets, "array<long>", budget=_SLICE_BYTES // 2)),
-        holds=holds,
+        holds=lambda left, right: per_text(within_limits, "boolean", left, right),
         bags=lambda texts: Bags.of(*shingles(*code_points(texts), _GRAM_CHARS)),
         max_missing=lambda size: F.lit(_GRAM_CHARS * max_edits),
         max_difference=lambda left, right: F.lit(2 * _GRAM_CHARS * max_edits),

@@ -2,12 +2,15 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablegate.llm.edit_fingerprints import (
     SAMPLES,
     WALKS,
     coins,
+    edit_distance,
     edit_fingerprint,
     embed,
     few_edits,
@@ -44,6 +47,17 @@ def test_samples_are_evenly_spaced_outputs_of_a_plain_walk_over_the_whole_text()
         assert any((walks[:, stride - 1 :: stride][:, :SAMPLES] == samples).all() for stride in strides)
 
 
+@settings(max_examples=1000)
+@given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 15))
+def test_the_bounded_edit_distance_equals_the_full_table(left, right, limit):
+    row = list(range(len(right) + 1))
+    for number, own in enumerate(left, 1):
+        above, row = row, [number]
+        for at, other in enumerate(right):
+            row.append(min(above[at] + (own != other), above[at + 1] + 1, row[-1] + 1))
+    assert edit_distance(left, right, limit) == (row[-1] if row[-1] <= limit else None)
+
+
 def test_likeness_falls_with_the_amount_of_change(documents):
     text, other = prose(600, seed=1), prose(600, seed=2)
     versions = [text, mistyped(text, 2, random.Random(1)), text[:1800] + other[1800:], other, None]
