@@ -5,7 +5,6 @@ group is packed on its own. Every group is a fair sample of the corpus's lengths
 whole corpus would, and the work spreads over any number of tasks.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from math import ceil
 
@@ -95,12 +94,12 @@ def _pieces(texts: DataFrame, capacity: int, end_id: int, path: str) -> DataFram
     as_batch = batch_maker(schema)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+        previous, copy = None, 0
         for batch in sliced_batches(batches):
             copies = []
             for identity in batch["identity"].to_pylist():
-                copies.append(seen[identity])
-                seen[identity] += 1
+                previous, copy = identity, copy + 1 if identity == previous else 0
+                copies.append(copy)
             ids, offsets = byte_level_vocabulary(path).encode(batch["text"], end_id)
             tokens = np.diff(offsets)
             counts = -(-tokens // capacity)
@@ -111,7 +110,8 @@ def _pieces(texts: DataFrame, capacity: int, end_id: int, path: str) -> DataFram
             sizes = {"start": starts, "length": np.diff(bounds), "doc_tokens": tokens[doc]}
             yield as_batch(own | sizes | {"ids": binary_array(ids, bounds), "copy": np.array(copies)[doc]})
 
-    return texts.select("key.doc_id", F.xxhash64("key").alias("identity"), "text").mapInArrow(cut, schema)
+    identified = texts.select("key.doc_id", F.xxhash64("key").alias("identity"), "text")
+    return identified.sortWithinPartitions("identity").mapInArrow(cut, schema)
 
 
 def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
