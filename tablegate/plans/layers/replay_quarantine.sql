@@ -9,7 +9,7 @@ tested AS (
             WHEN 'foreign_key' THEN arrived_at IS NULL
             WHEN 'not_null' THEN c.cell IS NULL END AS broken_now,
         broken_now OR arrived_at > c.ingested_at AS broken_then
-    FROM quality_rules r
+    FROM (FROM {{bronze_results}} WHERE usable) r
     JOIN cells c USING (dataset, column_name)
     LEFT JOIN cells s ON s.dataset = c.dataset AND s.ingest_seq = c.ingest_seq AND s.column_name = r.scope_column
     LEFT JOIN parents p
