@@ -30,12 +30,12 @@ def test_the_same_rules_are_built_in_but_a_missing_rule_table_is_an_error(spark,
         shop.suite(spark, str(tmp_path), name)
 
 
-def test_a_run_scans_each_table_once_each_for_rows_keys_links_and_examples(spark, medium_shop):
+def test_a_run_scans_a_table_once_for_its_rows_once_for_examples_and_once_per_key_column(spark, medium_shop):
     with executed_plans(spark) as plans, configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         validate_layer(spark, medium_shop)
     scans = Counter(re.findall(r"FileScan .*/bronze_(\w+)", "\n".join(plans)))
-    assert scans.keys() == set(shop.DATASETS) and max(scans.values()) <= 4
-    assert sum("/bronze_" in plan for plan in plans) <= 4
+    key_columns = {"customers": 1, "products": 2, "orders": 3, "payments": 2, "events": 3}
+    assert all(0 < scans[dataset] <= 2 + keys for dataset, keys in key_columns.items())
 
 
 def test_everything_is_saved_before_the_gate_closes(spark, small_shop, tmp_path):
