@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tablegate.functions.values import holds, names_where, value_of
 from tablegate.operators.components import connected_components
 from tablegate.operators.joins import lookup
-from tablegate.runtime.sizes import fits_broadcast
 from tablegate.runtime.workspace import materialize
 
 
@@ -33,11 +32,11 @@ def first_versions(rows: DataFrame, key: str) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """The keys that occur more than once, with the given aggregates.
 
-    Those of a large table are stored, so that a join knows their true size and can usually broadcast them.
+    They are stored, so that a join knows their true size and can usually broadcast them.
     """
     groups = rows.groupBy(*(value_of(rows, name).alias(name) for name in key))
     repeated = groups.agg(F.count("*").alias("_rows"), *aggregates).where("_rows > 1").drop("_rows")
-    return repeated if fits_broadcast(repeated) else materialize(repeated)
+    return materialize(repeated)
 
 
 def mark_superseded(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -51,11 +51,13 @@ def lookup(
     how: str = "left",
     null_matches: bool = False,
     hot: HotKeys | None = None,
+    fits: bool = False,
 ) -> DataFrame:
     """Add to each row the non-key columns of its one partner in ``table``, which must have unique keys.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. NaN keys count as null, and null finds
-    null only with ``null_matches``. Pass ``hot`` to find hot keys in something cheaper than ``rows``.
+    null only with ``null_matches``. Pass ``hot`` to find hot keys in something cheaper than ``rows``, and ``fits`` if
+    ``fits_broadcast`` has already said so of the table.
     """
     table_on = table_on or on
     keys = [f"_key{index}" for index in range(len(on))]
@@ -64,7 +66,7 @@ def lookup(
     match = [own.eqNullSafe(other) if null_matches else own == other for own, other in pairs]
 
     hot = hot or HotKeys(rows, on)
-    fits = fits_broadcast(table)
+    fits = fits or fits_broadcast(table)
     if not fits and looks_small(table):
         table = table.hint("merge")
     if fits or not hot.hashes:
@@ -140,11 +142,12 @@ def mark_orphans(
     """
     source = rows if source is None else source
     keys, are_orphans = _shorter_list(source, columns, parent, parent_columns)
+    hot = HotKeys(source, columns)
     is_orphan = F.isnotnull("_listed") if are_orphans else F.isnull("_listed")
     for name in columns if optional else ():
         is_orphan &= F.isnotnull(value_of(rows, name))
     listed = keys.withColumn("_listed", F.lit(True))
-    marked = lookup(rows, listed, columns, null_matches=not optional, hot=HotKeys(source, columns))
+    marked = lookup(rows, listed, columns, null_matches=not optional, hot=hot, fits=not are_orphans)
     return marked.withColumn(flag, is_orphan).drop("_listed")
 
 
@@ -163,5 +166,6 @@ def drop_orphans(
         marked = mark_orphans(rows, columns, parent, parent_columns, flag="_orphan", optional=True, source=source)
         return marked.where("NOT _orphan").drop("_orphan")
     keys, are_orphans = _shorter_list(source, columns, parent, parent_columns)
+    hot = HotKeys(source, columns)
     how = "left_anti" if are_orphans else "left_semi"
-    return lookup(rows, keys, columns, how=how, null_matches=True, hot=HotKeys(source, columns))
+    return lookup(rows, keys, columns, how=how, null_matches=True, hot=hot, fits=not are_orphans)
