@@ -6,28 +6,31 @@ the same coins. Walks over two similar texts thus agree until an edit, drift apa
 that k edits usually change on the order of k² outputs.
 
 A fingerprint holds a byte for every 2^level-th step of several walks, where the level is the least at which the
-samples span the whole text. Texts whose fingerprints agree at a random set of places share a bucket, and are then
-verified by their exact edit distance (Zhang and Zhang, "EmbedJoin", 2017).
+samples span the whole text. A run of insertions can keep two walks apart to the end of a short text, so classes of
+copies do not rely on fingerprints: their pairs come from ``edit_buckets`` and are verified by exact edit distance.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablegate.llm.arrays import as_objects, binary_array, bytes_of, draws, matrix_array, mix
+from tablegate.llm.arrays import binary_array, bytes_of, draws, mix
 from tablegate.llm.bags import Bags, code_points, shingles
 from tablegate.llm.buckets import Similarity
+from tablegate.llm.edit_buckets import edit_buckets
 from tablegate.llm.execution import per_text
 
 WALKS = 4
 SAMPLES = 64
 # All texts of a slice take their steps together, so a large slice shares the cost of its longest text more widely.
 _SLICE_BYTES = 16 << 20
-_BANDS_PER_WALK = 6
-# A walk lasts for about half of the samples or more, so a band takes most of its places from the first half.
-_EARLY_PLACES, _LATE_PLACES = 12, 4
 _GRAM_CHARS = 3
+# The most characters that are compared at once: of one match, and of all matches together.
+_BLOCK_CHARS, _COMPARED_CHARS = 512, 1 << 20
 
 
 def _steps_needed(chars: np.ndarray) -> np.ndarray:
@@ -116,62 +119,76 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def edit_distance(left: str, right: str, limit: int) -> int | None:
-    """The Levenshtein distance, or None if it is above ``limit``. Takes about limit² steps plus a pass over the texts.
+    """The Levenshtein distance, or None if it is above ``limit``."""
+    (distance,) = _edit_distances(pa.array([left]), pa.array([right]), lambda chars: limit).tolist()
+    return distance if distance >= 0 else None
+
 
-    For each number of edits it keeps how far into ``left`` every shift between the texts can get (Ukkonen, 1985).
+def _edit_distances(lefts: pa.Array, rights: pa.Array, allowed: Callable[[int], int]) -> np.ndarray:
+    """Each pair's distance, or -1 if it is above the limit ``allowed`` at the longer text's length.
+
+    For each number of edits it keeps how far into the left text every shift between the texts can get (Ukkonen, 1985).
+    That takes about limit² steps plus a pass over the texts, and all pairs take their steps together.
     """
-    reach = {0: -1}
-    for edits in range(limit + 1):
-        before, reach = reach, {}
-        for shift in range(max(-edits, -len(left)), min(edits, len(right)) + 1):
-            ways = (before[shift + turn] + (turn >= 0) for turn in (-1, 0, 1) if shift + turn in before)
-            reach[shift] = _end_of_match(left, right, min(max(ways), len(left), len(right) - shift), shift)
-        if reach.get(len(right) - len(left)) == len(left):
-            return edits
-    return None
-
-
-def _end_of_match(left: str, right: str, at: int, shift: int) -> int:
-    step = 1
-    while step:
-        if at + step <= len(left) and right.startswith(left[at : at + step], at + shift):
-            at, step = at + step, 2 * step
-        else:
-            step //= 2
-    return at
+    (own, own_offsets), (other, other_offsets) = code_points(lefts), code_points(rights)
+    own, other = (sliding_window_view(np.pad(points, (0, _BLOCK_CHARS)), _BLOCK_CHARS) for points in (own, other))
+    own_chars, other_chars = np.diff(own_offsets), np.diff(other_offsets)
+    limits = np.fromiter(map(allowed, np.maximum(own_chars, other_chars).tolist()), np.int64)
+
+    distances, pairs = np.full(len(limits), -1), np.flatnonzero(abs(own_chars - other_chars) <= limits)
+    edits, reach = 0, np.zeros((len(pairs), 1), np.int64)
+    while len(pairs):
+        shifts = np.arange(-edits, edits + 1)
+        ends = np.minimum(own_chars[pairs, None], other_chars[pairs, None] - shifts)
+        reach = np.minimum(reach, ends)
+        own_at, other_at = own_offsets[pairs, None] + reach, other_offsets[pairs, None] + reach + shifts
+        reach += _match_lengths(own, other, *map(np.ravel, (own_at, other_at, ends - reach))).reshape(ends.shape)
+        is_done = ((reach == own_chars[pairs, None]) & (reach + shifts == other_chars[pairs, None])).any(axis=1)
+        distances[pairs[is_done]] = edits
+        goes_on = ~is_done & (limits[pairs] > edits)
+        before = np.pad(reach[goes_on], ((0, 0), (2, 2)), constant_values=-1)
+        reach = np.maximum(before[:, :-2], np.maximum(before[:, 1:-1], before[:, 2:]) + 1)
+        edits, pairs = edits + 1, pairs[goes_on]
+    return distances
+
+
+def _match_lengths(
+    own: np.ndarray, other: np.ndarray, own_at: np.ndarray, other_at: np.ndarray, most: np.ndarray
+) -> np.ndarray:
+    """For how many characters, up to ``most``, the two sides agree from each pair of places on."""
+    lengths, running, step = np.zeros_like(most), np.flatnonzero(most), 1
+    running = running[own[own_at[running], 0] == other[other_at[running], 0]]
+    while len(running):
+        step = min(8 * step, _BLOCK_CHARS, _COMPARED_CHARS // len(running) + 1)
+        done = lengths[running]
+        differs = own[own_at[running] + done, :step] != other[other_at[running] + done, :step]
+        equal = np.where(differs.any(axis=1), differs.argmax(axis=1), step)
+        lengths[running] += equal
+        running = running[(equal == step) & (done + step < most[running])]
+    return np.minimum(lengths, most)
 
 
 def few_edits(max_edits: int = 16, max_share: float = 0.05, seed: int = 0) -> Similarity:
     """Texts at most ``max_edits`` character edits apart, and at most ``max_share`` of the longer one's length.
 
-    Pass it to ``near_duplicate_classes`` or ``drop_near_duplicates``. Every link is exact. Finding one is a matter of
-    chance, which is high for a few edits in a long text and falls as they grow denser.
+    Pass it to ``near_duplicate_classes`` or ``drop_near_duplicates``. Every such pair shares a bucket, wherever its
+    edits lie, and every link is verified. The seed therefore changes the work but not the classes.
     """
-    order = np.argsort(draws(WALKS * _BANDS_PER_WALK * SAMPLES, seed + 1).reshape(-1, 2, SAMPLES // 2), axis=2)
-    places = np.hstack([order[:, 0, :_EARLY_PLACES], order[:, 1, :_LATE_PLACES] + SAMPLES // 2])
-    walks = np.arange(len(places))[:, None] % WALKS
-    factors = draws(places.size, seed + 2).reshape(places.shape)
 
-    def buckets(texts: pa.Array) -> pa.Array:
-        """A text that a few insertions would lift to the next level is entered at both levels."""
-        chars, samples = embed(texts, seed)
-        found = []
-        for level in (_levels(chars), _levels(chars + max_edits)):
-            bands = _coarsened(samples, level - _levels(chars))[:, walks, places]
-            found.append(mix(((bands + np.uint64(1)) * factors).sum(axis=2) + mix(level)[:, None]))
-        return matrix_array(np.hstack(found).view(np.int64))
-
-    def within_limits(lefts: pa.Array, rights: pa.Array) -> list[bool]:
-        return [
-            edit_distance(left, right, min(max_edits, int(max_share * max(len(left), len(right))))) is not None
-            for left, right in zip(as_objects(lefts), as_objects(rights))
-        ]
-
-    # An edit removes and adds at most as many character grams as a gram is long.
+    def allowed(chars: int) -> int:
+        return min(max_edits, int(max_share * chars), chars)
+
+    def within_limits(lefts: pa.Array, rights: pa.Array) -> np.ndarray:
+        return _edit_distances(lefts, rights, allowed) >= 0
+
+    def spoilt_grams(longer_size: Column) -> Column:
+        """An edit removes and adds at most as many character grams as a gram is long."""
+        return _GRAM_CHARS * F.least(F.lit(max_edits), F.floor(max_share * (longer_size + _GRAM_CHARS - 1)))
+
     return Similarity(
-        buckets=F.array_distinct(per_text(buckets, "array<long>", budget=_SLICE_BYTES // 2)),
+        buckets=F.array_distinct(per_text(lambda texts: edit_buckets(texts, allowed, seed), "array<long>")),
         holds=lambda left, right: per_text(within_limits, "boolean", left, right),
         bags=lambda texts: Bags.of(*shingles(*code_points(texts), _GRAM_CHARS)),
-        max_missing=lambda size: F.lit(_GRAM_CHARS * max_edits),
-        max_difference=lambda left, right: F.lit(2 * _GRAM_CHARS * max_edits),
+        max_missing=lambda size: spoilt_grams(size + max_edits),
+        max_difference=lambda left, right: 2 * spoilt_grams(F.greatest(left, right)),
     )

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablegate.llm.edit_buckets import edit_buckets
 from tablegate.llm.edit_fingerprints import (
     SAMPLES,
     WALKS,
@@ -97,6 +98,37 @@ def test_copies_with_a_few_typos_are_found_and_heavier_edits_are_refused(documen
     assert all(found[key] == key for key in (*range(60), *range(200, 260)))
 
 
+def test_every_copy_at_the_limit_is_found_and_none_beyond_it(documents):
+    draw = random.Random(0)
+    changes = [
+        lambda text: "@" * 16 + text,
+        lambda text: "2025-03-14 " + text,
+        lambda text: text[16:],
+        lambda text: mistyped(text, 16, draw),
+        lambda text: "@" * 17 + text,
+    ]
+    cases = [(chars, change) for chars in (320, 500, 1000, 2000) * 3 for change in changes]
+    rows, expected = [], {}
+    for key, (chars, change) in enumerate(cases):
+        text = prose(600, key)[:chars]
+        rows += [(key, text), (100 + key, change(text))]
+        expected |= {key: key, 100 + key: 100 + key if change is changes[-1] else key}
+    assert dict(rows_of(near_duplicate_classes(documents(*rows), few_edits()), "doc_id", "class_id")) == expected
+
+
+@settings(max_examples=1000)
+@given(st.integers(0, 500), st.integers(0, 20), st.sampled_from([0.05, 0.3, 1]), st.integers(0, 10**6))
+def test_texts_within_the_allowed_edits_share_a_bucket(chars, max_edits, max_share, seed):
+    def allowed(length: int) -> int:
+        return min(max_edits, int(max_share * length))
+
+    draw = random.Random(seed)
+    text = "".join(draw.choices(draw.choice(["a", "ab", "abcdefgh é🙂"]), k=chars))
+    copy = mistyped(text, allowed(chars), draw)
+    own, _, other = edit_buckets(pa.array([text, "", copy]), allowed, seed).to_pylist()
+    assert text == copy or set(own) & set(other)
+
+
 def test_odd_rows_and_empty_tables(documents, odd_documents):
     classes = near_duplicate_classes(odd_documents, few_edits()).where("class_size > 1 AND is_representative")
     assert rows_of(classes, "doc_id", "class_size") == [(-7, 2), (1, 3), (6, 2)]
