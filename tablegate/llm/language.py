@@ -5,18 +5,31 @@ that some language knows is scored by its log frequency in each language. Any ot
 its known n-grams of the greatest length at which it has some. A text's score is the mean over its words.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.llm.arrays import GOLDEN, Words, as_objects, mix, offsets_of, ranges, struct_array, sums
-from tablegate.llm.execution import map_slices, per_text, text
+from tablegate.functions.values import column
+from tablegate.llm.arrays import (
+    GOLDEN,
+    Words,
+    as_objects,
+    list_array,
+    matrix_array,
+    mix,
+    offsets_of,
+    ranges,
+    struct_array,
+    sums,
+)
+from tablegate.llm.execution import digest, in_steps, map_slices, per_text, text, unkeyed
 from tablegate.operators.joins import lookup
-from tablegate.runtime.workspace import materialize, scratch_scope
+from tablegate.runtime.workspace import materialize
 
 UNDETERMINED = "und"
 # Stands for whole words where the length of an n-gram is expected.
@@ -59,6 +72,8 @@ class LanguageModel:
     """Sparse log frequencies. Entries ``offsets[i]:offsets[i + 1]`` belong to the sorted ``features[i]``.
 
     A feature that a language lacks has the base-10 log frequency ``-penalty``. An entry's gain is its lead over that.
+    If the entries are too many for memory, ``stored`` has the ``gains`` of every ``feature``. The arrays then hold only
+    the commonest features, so ``word_gains`` and ``predict`` are estimates, while ``with_language`` uses all entries.
     """
 
     languages: list[str]
@@ -68,6 +83,18 @@ class LanguageModel:
     offsets: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
+    stored: DataFrame | None = None
+
+    def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each feature's place in the arrays, and whether it is there."""
+        at = np.searchsorted(self.features, features)
+        is_known = at < len(self.features)
+        is_known[is_known] = self.features[at[is_known]] == features[is_known]
+        return at, is_known
+
+    def in_memory(self, words: pa.Array) -> np.ndarray:
+        """Marks the words that the arrays hold as whole words."""
+        return self.find(_Spellings(words).features(np.arange(len(words)), _WORD)[0])[1]
 
     def word_gains(self, words: pa.Array) -> np.ndarray:
         """A row per word and a column per language. A word without any known feature favours no language."""
@@ -75,8 +102,7 @@ class LanguageModel:
         spellings, unscored = _Spellings(words), np.arange(len(words))
         for order in (_WORD, *range(self.longest_gram, 0, -1)):
             features, owners = spellings.features(unscored, order)
-            at = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
-            is_known = self.features[at] == features
+            at, is_known = self.find(features)
             at, owners = at[is_known], owners[is_known]
             known = np.bincount(owners, minlength=len(words))
             sizes = self.offsets[at + 1] - self.offsets[at]
@@ -96,33 +122,55 @@ class LanguageModel:
         return struct_array(lang=pa.array([*self.languages, UNDETERMINED]).take(best), score=share * (words.counts > 0))
 
 
-@scratch_scope()
 def fit_language_model(
     docs: DataFrame, label: str = "lang", longest_gram: int = 5, max_entries: int = 1_000_000
 ) -> LanguageModel:
     """Count the words and n-grams of all documents that have a label.
 
-    The model keeps the (language, feature) pairs of highest relative frequency, never more than ``max_entries``, which
-    bounds it at about 24 bytes each. A rarer word is scored by its n-grams.
+    At most ``max_entries`` (language, feature) pairs are held in memory, at about 24 bytes each. If there are more, all
+    stay in a scratch table, so the bound changes the work of ``with_language`` but not its result.
     """
-    counts = materialize(_feature_counts(docs, label, longest_gram))
-    totals = materialize(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
-    shares = lookup(counts, totals, ["lang", "order"])
-    shares = shares.selectExpr("lang", "feature", "log10(count / total) AS frequency")
-    # Rarity is cut in hundredths of a power of ten, so its histogram has a few hundred rows.
-    rarity = F.ceil(-100 * F.col("frequency"))
-    levels = sorted(shares.groupBy(rarity).count().collect())
-    fitting = np.searchsorted(np.cumsum([count for _, count in levels]), max_entries, side="right")
-    rarest = levels[fitting - 1][0] if fitting else -1
-    kept = shares.where(rarity <= rarest).toArrow().sort_by([("feature", "ascending"), ("lang", "ascending")])
+    shares = in_steps(docs.sparkSession, lambda: _frequencies(docs, label, longest_gram))
+    rarest_of = dict(shares.groupBy("lang").agg(_rarity(F.min("frequency"))).collect())
+    languages = sorted(rarest_of)
+    # A feature that a language lacks counts as ten times rarer than the rarest one.
+    penalty = max(rarest_of.values(), default=-1) / 100 + 1
+    entries, stored = shares.withColumn("gain", (F.col("frequency") + penalty).cast("float")), None
+    if entries.count() > max_entries:
+        stored = in_steps(docs.sparkSession, lambda: _by_feature(entries, languages))
+        entries = _commonest(stored, languages, max_entries)
 
-    languages = sorted(kept["lang"].unique().to_pylist())
+    kept = entries.select("lang", "feature", "gain").toArrow()
+    kept = kept.sort_by([("feature", "ascending"), ("lang", "ascending")])
     features, firsts = np.unique(kept["feature"].to_numpy(), return_index=True)
     entry_languages = pc.index_in(kept["lang"], pa.array(languages, kept["lang"].type)).to_numpy()
-    # A feature that a language lacks counts as ten times rarer than the rarest one kept.
-    penalty = rarest / 100 + 1
-    gains, offsets = (kept["frequency"].to_numpy() + penalty).astype(np.float32), np.append(firsts, len(kept))
-    return LanguageModel(languages, longest_gram, penalty, features, offsets, entry_languages, gains)
+    gains, offsets = kept["gain"].to_numpy(), np.append(firsts, len(kept))
+    return LanguageModel(languages, longest_gram, penalty, features, offsets, entry_languages, gains, stored)
+
+
+def _frequencies(docs: DataFrame, label: str, longest_gram: int) -> DataFrame:
+    counts = materialize(_feature_counts(docs, label, longest_gram))
+    totals = materialize(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
+    return lookup(counts, totals, ["lang", "order"]).selectExpr("lang", "feature", "log10(count / total) AS frequency")
+
+
+def _rarity(frequency: Column) -> Column:
+    """In hundredths of a power of ten, so that its histogram has a few hundred rows."""
+    return F.ceil(-100 * frequency).alias("rarity")
+
+
+def _by_feature(entries: DataFrame, languages: list[str]) -> DataFrame:
+    gains = F.array(*(F.max(F.when(F.col("lang") == lang, F.col("gain")).otherwise(0)) for lang in languages))
+    return entries.groupBy("feature").agg(gains.alias("gains"), _rarity(F.max("frequency")), F.count("*").alias("n"))
+
+
+def _commonest(stored: DataFrame, languages: list[str], max_entries: int) -> DataFrame:
+    """The entries of as many features as fit. A feature comes with all its languages, so none seems to lack it."""
+    levels = sorted(stored.groupBy("rarity").agg(F.sum("n")).collect())
+    fitting = np.searchsorted(np.cumsum([count for _, count in levels]), max_entries, side="right")
+    common = stored.where(F.col("rarity") <= (levels[fitting - 1][0] if fitting else -1))
+    entry = F.explode(F.map_from_arrays(F.lit(languages), "gains")).alias("lang", "gain")
+    return common.select("feature", entry).where("gain > 0")
 
 
 def _feature_counts(docs: DataFrame, label: str, longest_gram: int) -> DataFrame:
@@ -153,12 +201,82 @@ def _feature_counts(docs: DataFrame, label: str, longest_gram: int) -> DataFrame
 
 
 def with_language(docs: DataFrame, model: LanguageModel, into: str = "language") -> DataFrame:
-    """Add a struct of the likeliest ``lang`` and its ``score``, from the text alone and without a shuffle.
+    """Add a struct of the likeliest ``lang`` and its ``score``, from the text alone.
 
     The score is that language's share of the likelihood per word: near 1 for a text in one language, and at most
     about a half for an even mix or an unknown language. A tie goes to the language that sorts first. A text that is
     null or has no letter is ``und`` with score 0, as is every text if the model was fitted on no words.
+
+    A model that fits in memory needs no shuffle. A larger one scores its rarer words by joins.
     """
+    if model.stored is not None:
+        verdicts = in_steps(docs.sparkSession, lambda: _verdicts(docs, model))
+        rows = docs.select(digest(text()).alias("digest"), F.struct(*map(column, docs.columns)).alias("row"))
+        judged = unkeyed(lookup(rows, verdicts, ["digest"]), into, F.col("verdict"))
+        return judged.select(*map(column, docs.withColumn(into, F.lit(None)).columns))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predicted = per_text(lambda texts: shared.value.predict(texts), "struct<lang: string, score: double>")
     return docs.withColumn(into, predicted)
+
+
+def _verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``verdict`` for each text's ``digest``. Common words are scored in place, and only the others are moved."""
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, stored=None))
+
+    def score_common_words(batch: pa.RecordBatch) -> dict:
+        words, common = letter_words(batch["text"]), shared.value
+        is_common = common.in_memory(words.distinct)
+        gains = np.zeros((len(common.languages), len(is_common)))
+        gains[:, is_common] = common.word_gains(words.distinct.filter(is_common)).T
+        is_rare = ~is_common[words.codes]
+        rare = list_array(words.distinct.take(words.codes[is_rare]), offsets_of(sums(is_rare, words.offsets)))
+        totals = matrix_array(np.column_stack([words.totals(row) for row in gains]))
+        return {"digest": batch["digest"], "words": words.counts, "gains": totals, "rare": rare}
+
+    texts = docs.select(digest(text()).alias("digest"), text().alias("text"))
+    schema = "digest binary, words long, gains array<double>, rare array<string>"
+    scored = materialize(map_slices(texts, score_common_words, schema))
+    rare = scored.select("digest", F.explode("rare").alias("word"))
+    rare_gains = in_steps(docs.sparkSession, lambda: _stored_gains(rare, model, shared))
+    found = lookup(rare.select("digest", F.xxhash64("word").alias("id")), rare_gains, ["id"], how="inner")
+    parts = scored.drop("rare").union(found.select("digest", F.lit(0), "gains"))
+    # Copies of a text add to its gains and to its words alike, which leaves the means as they are.
+    means = F.array(*(F.sum(gain) / F.greatest(F.sum("words"), F.lit(1)) for gain in _gain_columns(model)))
+    averaged = parts.groupBy("digest").agg(means.alias("means"), F.sum("words").alias("words"))
+    lang = F.element_at(F.lit(model.languages), F.expr("int(array_position(means, best))"))
+    score = F.expr("1 / aggregate(means, 0D, (total, mean) -> total + pow(10, mean - best))")
+    has_words = F.col("words") > 0
+    lang, score = F.when(has_words, lang).otherwise(UNDETERMINED), F.when(has_words, score).otherwise(0.0)
+    verdict = F.struct(lang.alias("lang"), score.alias("score"))
+    return averaged.withColumn("best", F.array_max("means")).select("digest", verdict.alias("verdict"))
+
+
+def _gain_columns(model: LanguageModel) -> list[Column]:
+    return [F.col("gains")[number].cast("double") for number in range(len(model.languages))]
+
+
+def _stored_gains(words: DataFrame, model: LanguageModel, common: Broadcast) -> DataFrame:
+    """Like ``word_gains``, from the stored table. A ``word`` goes by its hash ``id``, and needs a known feature."""
+
+    def spell(words: pa.Array) -> np.ndarray:
+        return _Spellings(words).features(np.arange(len(words)), _WORD)[0]
+
+    def list_grams(batch: pa.RecordBatch) -> dict:
+        spellings, unsettled, parts = _Spellings(batch["word"]), np.arange(len(batch)), []
+        for order in range(common.value.longest_gram, 0, -1):
+            features, owners = spellings.features(unsettled, order)
+            parts.append((features, owners, np.full(len(owners), order)))
+            # A word with a common n-gram will not back off to shorter ones.
+            unsettled = np.setdiff1d(unsettled, owners[common.value.find(features)[1]])
+        features, owners, orders = np.hstack([np.zeros((3, 0), np.int64), *parts])
+        return {"id": batch["id"].take(owners), "order": orders, "feature": features}
+
+    table = model.stored.select("feature", "gains")
+    facts = {"id": F.xxhash64("word"), "feature": per_text(spell, "long", F.col("word"))}
+    whole = materialize(words.select("word").distinct().withColumns(facts).join(table, "feature", "left"))
+    unseen = whole.where("gains IS NULL").select("id", "word")
+    grams = materialize(map_slices(unseen, list_grams, "id long, order int, feature long", "word"))
+    known = lookup(grams, table, ["feature"], how="inner")
+    means = known.groupBy("id", "order").agg(F.array(*map(F.avg, _gain_columns(model))).alias("gains"))
+    backed_off = means.groupBy("id").agg(F.max_by("gains", "order").alias("gains"))
+    return backed_off.union(whole.where("gains IS NOT NULL").select("id", "gains"))

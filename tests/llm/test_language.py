@@ -7,7 +7,7 @@ import pytest
 
 from tablegate.llm.jobs import identify_languages
 from tablegate.llm.language import fit_language_model, letter_words, with_language
-from tests.llm.corpora import SYLLABLES, prose, stored_rows
+from tests.llm.corpora import ODD_ROWS, SYLLABLES, prose, stored_rows
 from tests.support import rows_of
 
 LANGUAGES = {"aa": SYLLABLES, "bb": ("kö", "szt", "ül", "gy", "an", "de")}
@@ -67,6 +67,18 @@ def test_the_model_stays_within_its_bound_and_still_tells_languages_apart(traini
     assert small.predict(texts).field("lang").to_pylist() == list(LANGUAGES)
 
 
+@pytest.mark.parametrize("max_entries", [0, 150])
+def test_the_bound_on_memory_changes_no_verdict(training, model, documents, max_entries):
+    words = sorted({word for text in TRAINING.values() for word in text.split()})
+    docs = documents(*ODD_ROWS, *enumerate([*words, "köülszttheger", "zq", "語", "an kö zq zq"], 100))
+    bounded = with_language(docs, fit_language_model(training, max_entries=max_entries), into="key")
+    expected = dict(with_language(docs, model).select("text", "language").collect())
+    found = bounded.select("text", "key").collect()
+    assert bounded.columns == docs.columns and len(found) == docs.count()
+    for text, (lang, score) in found:
+        assert (lang, score) == (expected[text].lang, pytest.approx(expected[text].score))
+
+
 def test_a_model_of_an_empty_table_determines_nothing(documents):
     blank = fit_language_model(documents())
     assert rows_of(with_language(documents((1, "words")), blank), "language.*") == [("und", 0.0)]
