@@ -29,6 +29,8 @@ class Band:
     above: float
     # Keeps the band of a very uniform group from shrinking to a point.
     least_deviation: float
+    # The factor by which a rare language, which the tokenisers hardly know, may lie beyond the edges of its script.
+    leeway: float = 3
 
 
 @dataclass(frozen=True)
@@ -37,10 +39,12 @@ class FertilityRules:
     max_repeat_percent: int = 50
     # A group needs this many unrelated texts to have bands of its own.
     min_group_texts: int = 30
+    # A rare language explains unusual words but not signs, so its texts need this share of plain words to get leeway.
+    min_plain_share: float = 2 / 3
     chars_per_token: Band = Band(below=4, above=8, least_deviation=0.04)
     chars_per_piece: Band = Band(below=4, above=8, least_deviation=0.04)
-    fallback_share: Band = Band(below=8, above=4, least_deviation=0.0125)
-    relative_entropy: Band = Band(below=3, above=8, least_deviation=0.008)
+    fallback_share: Band = Band(below=8, above=4, least_deviation=0.0125, leeway=5)
+    relative_entropy: Band = Band(below=3, above=8, least_deviation=0.008, leeway=1.5)
 
     @property
     def bands(self) -> dict[str, Band]:
@@ -58,9 +62,10 @@ def with_fertility_verdict(
 
     A text fails the base rules if it has too few words, as a null or empty one has, or too many repeated ones. Any
     other text is held against the bands of its language or, if that is null, of its script: those for its length if
-    enough texts have it, or else those for all lengths. A language with too few texts has no bands, so a rare one is
-    never judged by a common one. A value on a band's edge is inside. Copies get the same verdict and count once
-    towards the bands. Texts are tokenised once and never shuffled, and ``keep_text=False`` also spares storing them.
+    enough texts have it, or else those for all lengths. A language with too few texts takes its script's bands,
+    widened by their ``leeway`` if the text is mostly plain words. If the script has too few texts as well, only the
+    base rules apply. A value on a band's edge is inside. Copies get the same verdict and count once towards the bands.
+    Texts are tokenised once and never shuffled, and ``keep_text=False`` also spares storing them.
     """
     carried = [column(name) for name in docs.columns if keep_text or name != "text"]
     lang = (column(language) if language else F.lit(None)).cast("string")
@@ -69,11 +74,19 @@ def with_fertility_verdict(
     base_failed = (F.col("m.n_words") < rules.min_words) | repeats_too_much
     bands = materialize(_learn_bands(measured.where(~base_failed), rules))
 
-    own = F.coalesce(_language(), _script())
+    learned = bands.select("group", F.lit(True).alias("has_bands"))
+    measured = lookup(measured.withColumn("group", _language()), learned, ["group"])
+    own = F.when(F.col("has_bands"), _language()).otherwise(_script())
     for name, group in {"narrow": _at_length(own), "wide": own}.items():
         measured = lookup(measured.withColumn("group", group), bands.toDF("group", name), ["group"])
     chosen = F.coalesce("narrow", "wide")
-    outside = names_where({key: ~F.col("m")[key].between(chosen[key].low, chosen[key].high) for key in rules.bands})
+    gets_leeway = F.isnotnull("lang") & F.isnull("has_bands") & (F.col("m.plain_share") >= rules.min_plain_share)
+
+    def is_outside(name: str, band: Band) -> Column:
+        leeway = F.when(gets_leeway, band.leeway).otherwise(1)
+        return ~F.col("m")[name].between(chosen[name].low / leeway, chosen[name].high * leeway)
+
+    outside = names_where({name: is_outside(name, band) for name, band in rules.bands.items()})
     kept = ~base_failed & (outside == "")
     verdict = F.struct("m.*", base_failed.alias("base_failed"), outside.alias("outside"), kept.alias("kept"))
     return unkeyed(measured, into, verdict)

@@ -27,6 +27,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FERTILITY = ("chars_per_token", "chars_per_piece", "fallback_share", "token_entropy", "relative_entropy")
 
 SYMBOLS = r"[#*$%&|<>]"
+PLAIN_WORD = r"^[\pP\p{Cf}]*\pL[\pL\pM\pP\p{Cf}]*$"
 # Unicode script names. A text is assigned to the script in which most of its words begin.
 SCRIPTS = (
     *("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Bengali", "Tamil", "Thai"),
@@ -104,6 +105,7 @@ def text_measures(byte_level: str = BYTE_BPE, pieces: str = PIECE_BPE) -> Column
     - ``chars_per_token`` by the byte-level vocabulary and ``chars_per_piece`` by the SentencePiece model.
     - ``fallback_share``: the pieces that are raw bytes, because the model lacks the character.
     - ``token_entropy`` of the pieces in bits, and ``relative_entropy``, which allows for the text's length.
+    - ``plain_share``: the words that have a letter, and besides letters only marks, joiners and punctuation.
     - ``script``: one of ``SCRIPTS``, the earlier one in a tie, or ``Other``.
     - ``family``: the least hash of a word shingle, which copies of a text share and near copies mostly do.
     """
@@ -115,7 +117,9 @@ def text_measures(byte_level: str = BYTE_BPE, pieces: str = PIECE_BPE) -> Column
         fertility = _fertility(words, byte_level_vocabulary(byte_level_path), piece_vocabulary(pieces_path))
         shingles, offsets = word_shingles(words)
         family = np.minimum.reduceat(shingles, offsets[:-1]).view(np.int64)
-        return struct_array(**_counts(lines, words), **fertility, script=_scripts(words), family=family)
+        plain = words.totals(pc.match_substring_regex(words.distinct, PLAIN_WORD)) / np.maximum(words.counts, 1)
+        counts = _counts(lines, words)
+        return struct_array(**counts, **fertility, plain_share=plain, script=_scripts(words), family=family)
 
     fields = [*(f"{name}: long" for name in COUNTS), *(f"{name}: double" for name in FERTILITY)]
-    return per_text(measure, f"struct<{', '.join(fields)}, script: string, family: long>")
+    return per_text(measure, f"struct<{', '.join(fields)}, plain_share: double, script: string, family: long>")

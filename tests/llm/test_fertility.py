@@ -62,6 +62,21 @@ def test_each_text_is_held_against_its_language_or_else_its_script(documents, ta
     assert "relative_entropy" in rejected["menu"] and "fallback_share" in rejected["raw bytes"]
 
 
+def test_junk_under_a_rare_language_is_held_against_its_script(documents, table):
+    # The language codes, the broken encoding and the menu are made up for the test.
+    probes = {
+        "sound": prose(200, seed=900),
+        "foreign": prose(200, 902, ("kö", "szt", "ül", "gy")),
+        "other script": prose(200, 901, CYRILLIC),
+        "menu": prose(100, seed=903).replace(" ", " | "),
+        "broken encoding": prose(200, 904, CYRILLIC).encode().decode("latin-1"),
+        "raw bytes": prose(200, seed=905).replace("er", "ᚠ"),
+    }
+    docs = table("lang string, text string", *(("en", prose(200, seed)) for seed in range(50)), *probes.items())
+    rejected = rows_of(with_fertility_verdict(docs).where("NOT fertility.kept"), "lang")
+    assert rejected == [("broken encoding",), ("menu",), ("raw bytes",)]
+
+
 def test_a_crowd_of_near_copies_does_not_set_the_bands(documents):
     junk = prose(100, seed=0).replace(" ", " | ")
     crowd = [(key, reworded(junk, 0, word=f"copy{key}")) for key in range(100, 400)]
