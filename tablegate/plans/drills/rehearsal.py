@@ -25,11 +25,15 @@ def full_build_rehearsal(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = f"{output_folder(spark, output_dir)}/rehearsal"
     source, audit_rules = layer_and_rules(spark, data_dir, "audit")
     bronze, log = corrupt_layer(spark, source, folder, seed)
+
+    def copy_as_csv(dataset: str) -> None:
+        write_csv(bronze[dataset], f"{folder}/csv/bronze_{dataset}", gzip=True)
+
     (gold, ledger), audit, _ = in_parallel(
         spark,
         lambda: build_gold(spark, bronze, folder),
         lambda: audit_tables(spark, bronze, audit_rules, folder),
-        lambda: for_each(spark, bronze, lambda dataset: write_csv(bronze[dataset], f"{folder}/csv/bronze_{dataset}")),
+        lambda: for_each(spark, bronze, copy_as_csv),
     )
 
     planted = log.groupBy("dataset").agg(F.count("*").alias("planted_defects"))

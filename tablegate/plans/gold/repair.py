@@ -86,7 +86,7 @@ def write_gold(spark: SparkSession, bronze: Tables, output_dir: str, with_csv: b
         dependants, _ = in_parallel(
             spark,
             lambda: write("payments", stored) if dataset == "orders" else {},
-            lambda: with_csv and write_csv(stored, f"{output_dir}/csv/gold_{dataset}"),
+            lambda: with_csv and write_csv(stored, f"{output_dir}/csv/gold_{dataset}", gzip=True),
         )
         return {dataset: GoldTable(stored, **seen.get), **dependants}
 
@@ -95,7 +95,7 @@ def write_gold(spark: SparkSession, bronze: Tables, output_dir: str, with_csv: b
 
 
 def build_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> tuple[Tables, DataFrame]:
-    """``write_gold`` with CSV copies. Returns the gold tables and a ledger that accounts for every raw row."""
+    """``write_gold`` with gzipped CSV copies. Returns the gold tables and a ledger that accounts for every raw row."""
     written = write_gold(spark, bronze, output_dir, with_csv=True)
     gold = {dataset: table.rows for dataset, table in written.items()}
     labelled = (
