@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablegate.llm.edit_buckets import edit_buckets
+from tablegate.llm.buckets import _outlines
+from tablegate.llm.edit_buckets import edit_buckets, edit_marks
 from tablegate.llm.edit_fingerprints import (
     SAMPLES,
     WALKS,
@@ -139,3 +140,22 @@ def test_the_job_puts_exact_copies_into_one_class(spark, small_shop):
     found = dict(rows_of(find_edited_copies(spark, small_shop), "doc_id", "class_id"))
     rows = stored_rows(small_shop, "documents", "doc_id", "text")
     assert len({(text, found[key]) for key, text in rows}) == len({text for _, text in rows}) < len(rows)
+
+
+@settings(max_examples=1000)
+@given(st.integers(0, 1500), st.integers(0, 20), st.integers(0, 10**6))
+def test_an_edit_costs_a_text_at_most_one_of_its_weighted_marks(chars, max_edits, seed):
+    draw = random.Random(seed)
+    text = "".join(draw.choices(draw.choice(["a", "ab", "abcdefgh é🙂"]), k=chars))
+    edits = draw.randint(0, min(max_edits, chars))
+    copy = draw.choice([mistyped(text, edits, draw), text[edits:], "@" * edits + text])
+    marks = edit_marks(pa.array([text, "", copy]), max_edits)
+    own, _, other = map(slice, marks.offsets[:-1], marks.offsets[1:])
+    for left, right in ((own, other), (other, own)):
+        assert marks.weights[left][~np.isin(marks.elements[left], marks.elements[right])].sum() <= edits
+
+
+def test_texts_that_only_share_a_header_are_not_compared_in_pairs(documents, table):
+    texts = [f"{prose(30, 999)} {prose(600, seed)}"[:2000] for seed in range(40)]
+    crowd = table("node long, text string", *enumerate([*texts, mistyped(texts[0], 16, random.Random(0))]))
+    assert rows_of(_outlines(crowd, few_edits()), "node") == [(0,), (40,)]
