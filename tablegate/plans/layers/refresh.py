@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tablegate.operators.conform import conform
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.fingerprint import fingerprint
 from tablegate.operators.joins import drop_orphans
+from tablegate.plans.layers.placement import Reference, carried_over
 from tablegate.runtime.files import StoragePath
 from tablegate.runtime.frames import Tables, union_all
 from tablegate.runtime.session import for_each, in_parallel
@@ -37,38 +39,49 @@ class _Refresh:
     version: str
 
     def raw_copy(self, dataset: str) -> None:
-        self._build(f"bronze_{dataset}", lambda: self.bronze[dataset], self.contracts[dataset], "bronze")
+        self._build(f"bronze_{dataset}", self.bronze[dataset], self.contracts[dataset], "bronze")
 
     def silver(self, dataset: str) -> DataFrame:
         contract = self.contracts[dataset]
-        valid = conform(self.bronze[dataset], contract).where("failed_columns = ''").drop("failed_columns")
-        firsts = keep_first(valid, contract.key) if contract.key else valid
-        return read_like(firsts, self._build(f"silver_{dataset}", lambda: firsts, contract, "silver"))
+        judged, is_valid = conform(self.bronze[dataset], contract), F.col("failed_columns") == ""
+
+        def firsts(rows: DataFrame) -> DataFrame:
+            return keep_first(rows.where(is_valid), contract.key) if contract.key else rows
+
+        def carry(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+            return carried_over(rows, partition_by, firsts, contract.key).where(is_valid).drop("failed_columns")
+
+        path = self._build(f"silver_{dataset}", judged, contract, "silver", carry)
+        return read_like(judged.drop("failed_columns"), path)
 
     def quarantine(self, dataset: str) -> DataFrame:
         contract = self.contracts[dataset]
         rejected = conform(self.bronze[dataset], contract).where("failed_columns <> ''")
-        return read_like(rejected, self._build(f"quarantine_{dataset}", lambda: rejected, contract, "quarantine"))
+        return read_like(rejected, self._build(f"quarantine_{dataset}", rejected, contract, "quarantine"))
 
     def gold(self, dataset: str, name: str, silver: DataFrame, parents: Tables) -> DataFrame:
         contract = self.contracts[dataset]
-
-        def linked_rows() -> DataFrame:
-            rows = silver
-            for link in (column for column in contract.columns if column.parent_dataset):
-                parent, key = parents[link.parent_dataset], self.contracts[link.parent_dataset].key
-                rows = drop_orphans(rows, [link.name], parent, key, optional=link.nullable, source=silver)
+        links = [
+            Reference(link.name, parents[link.parent_dataset], self.contracts[link.parent_dataset].key, link.nullable)
+            for link in contract.columns
+            if link.parent_dataset
+        ]
+
+        def linked(rows: DataFrame) -> DataFrame:
+            for link in links:
+                rows = drop_orphans(rows, [link.name], link.parent, link.key, optional=link.optional, source=silver)
             return rows
 
-        return read_like(silver, self._build(name, linked_rows, contract, "gold"))
+        carry = partial(carried_over, screen=linked, references=links)
+        return read_like(silver, self._build(name, silver, contract, "gold", carry))
 
-    def _build(self, name: str, rows: Callable[[], DataFrame], contract: Contract, layer: str) -> str:
+    def _build(self, name: str, rows: DataFrame, contract: Contract, layer: str, carry: Callable = carried_over) -> str:
         """Write a table unless it carries this version's stamp. Replacing a table also clears its old stamp."""
         path = f"{self.output_dir}/{name}"
         stamp = StoragePath(self.spark, f"{path}/_BUILT_{self.version}")
         if not stamp.exists():
-            dated, partition_by = with_partition_columns(rows(), contract.partition_by.get(layer, ()))
-            write_table(dated, path, partition_by)
+            dated, partition_by = with_partition_columns(rows, contract.partition_by.get(layer, ()))
+            write_table(carry(dated, partition_by), path, partition_by)
             stamp.write_text()
         return path
 
