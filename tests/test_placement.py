@@ -5,7 +5,7 @@ import pytest
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.joins import drop_orphans
 from tablegate.plans.layers.placement import Reference, carried_over
-from tablegate.plans.layers.refresh import partition_all_layers
+from tablegate.plans.layers.refresh import partition_all_layers, refresh_all_layers
 from tablegate.sources.tables import read_like, write_table
 from tests.support import assert_matches_sql, configured, data_files, rows_of
 from tests.traffic import AS_IF_SIFTED, finished_stages, shuffled_bytes
@@ -37,3 +37,10 @@ def test_only_repeats_orphans_and_strays_are_shuffled(spark, tmp_path, in_order)
 def test_large_layers_get_the_same_partitions(spark, awkward_shop):
     with configured(spark, AS_IF_SIFTED):
         assert_matches_sql(partition_all_layers(spark, awkward_shop), partition_all_layers, awkward_shop)
+
+
+def test_a_large_refresh_accounts_for_every_row_and_keeps_no_key_lists(spark, awkward_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablegate.runtime.workspace.shared_folder", lambda spark: f"{tmp_path}/scratch")
+    with configured(spark, AS_IF_SIFTED):
+        assert_matches_sql(refresh_all_layers(spark, awkward_shop, f"{tmp_path}/out"), refresh_all_layers, awkward_shop)
+    assert (tmp_path / "scratch").is_dir() and not data_files(tmp_path / "scratch")
