@@ -1,12 +1,13 @@
 """A Parquet table that takes in batches at the cost of the batch, and reduces them when it is read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablegate.operators.grouping import reduce_by_key
 from tablegate.runtime.files import StoragePath
 from tablegate.runtime.frames import small_table
 from tablegate.sources.swaps import REPLACED
@@ -34,6 +35,8 @@ class MergedTable:
     reduced rows as a new part and touches no other. Parts of similar size are compacted into one now and then, so
     their number, and how often a row is rewritten, grow with the logarithm of the table. A part appears by a single
     move, so a reader sees a whole table at any moment, also after a stop.
+
+    Name the ``key`` if it is nearly unique among the arriving rows. Parts are then written by ``reduce_by_key``.
     """
 
     spark: SparkSession
@@ -41,6 +44,7 @@ class MergedTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     parts_per_compaction: int = 8
+    key: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """One row per key. A filter on the key reaches the files."""
@@ -82,7 +86,8 @@ class MergedTable:
         return [part for part in folders if not any(other.covers(part) for other in folders)]
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        write_table(self.combine(rows).to(StructType.fromDDL(self.schema)), f"{self.path}/{part}")
+        combined = reduce_by_key(rows, self.key, self.combine) if self.key else self.combine(rows)
+        write_table(combined.to(StructType.fromDDL(self.schema)), f"{self.path}/{part}")
 
     def _load(self, parts: list[_Part]) -> DataFrame:
         if not parts:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablegate import shop
 from tablegate.functions.times import add_seconds
 from tablegate.operators.flags import row_rules, with_reasons
+from tablegate.operators.grouping import reduce_by_key
 from tablegate.operators.joins import distinct_keys, lookup
 from tablegate.rules import Kind
 from tablegate.runtime.frames import union_all
@@ -52,10 +53,12 @@ def _earliest_matches(payments: DataFrame) -> DataFrame:
 
 def _about_orders(stored: MergedTable, batch: DataFrame) -> DataFrame:
     """The stored rows for a batch's order ids. Parquet statistics rule out the files beyond the ids' range."""
-    ids = materialize(distinct_keys(batch, ["order_id"]))
+    if stored.next_number() == 0:
+        return stored.versions()
+    ids = materialize(reduce_by_key(batch, ["order_id"], lambda rows: distinct_keys(rows, ["order_id"])))
     lowest, highest = ids.agg(F.min("order_id"), F.max("order_id")).first()
     in_range = stored.versions().where(F.col("order_id").between(lowest, highest))
-    return lookup(in_range, ids, ["order_id"], how="left_semi")
+    return materialize(lookup(in_range, ids, ["order_id"], how="left_semi"))
 
 
 def _with_verdict(matches: DataFrame, grace_hours: int) -> DataFrame:
@@ -79,8 +82,8 @@ def stream_payment_matching(
     decide, not the order in which the files are read.
     """
     output = output_folder(spark, output_dir)
-    arrivals = MergedTable(spark, f"{output}/order_arrivals", _ARRIVALS_SCHEMA, _earliest_arrivals)
-    matches = MergedTable(spark, f"{output}/payment_matches", _MATCHES_SCHEMA, _earliest_matches)
+    arrivals = MergedTable(spark, f"{output}/order_arrivals", _ARRIVALS_SCHEMA, _earliest_arrivals, key=["order_id"])
+    matches = MergedTable(spark, f"{output}/payment_matches", _MATCHES_SCHEMA, _earliest_matches, key=_PAYMENT)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.select("order_id", "order_arrived_at").dropna()
@@ -89,8 +92,8 @@ def stream_payment_matching(
             spark, lambda: _about_orders(arrivals, new_payments), lambda: _about_orders(matches, new_orders)
         )
         affected = union_all([new_payments, waiting]).select(*_PAYMENT)
-        earliest = _earliest_arrivals(union_all([new_orders, known]))
-        matches.merge(lookup(affected, earliest, ["order_id"]), batch_id)
+        earliest = reduce_by_key(union_all([new_orders, known]), ["order_id"], _earliest_arrivals)
+        matches.merge(materialize(lookup(affected, earliest, ["order_id"])), batch_id)
         arrivals.merge(new_orders, batch_id)
 
     payments = bronze_feed(spark, data_dir, "payments", files_per_batch).select(*_PAYMENT)
