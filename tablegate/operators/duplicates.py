@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 from tablegate.functions.values import holds, names_where, value_of
 from tablegate.operators.components import connected_components
 from tablegate.operators.joins import lookup
+from tablegate.operators.sieves import mark_suspects, split_suspects
+from tablegate.runtime.sizes import looks_small
 from tablegate.runtime.workspace import materialize
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("ingest_seq",)) -> DataFrame:
+def keep_first(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("ingest_seq",), sift: bool = False
+) -> DataFrame:
     """One row per key: the first in ``order``.
 
     Spark applies the limit in every input task before the shuffle (a partial ``WindowGroupLimit``), so a
-    key sends at most one row per task however often it repeats.
+    key sends at most one row per task however often it repeats. With ``sift``, the keys of a large table are
+    counted first, and only the rows whose key may repeat are shuffled.
     """
+    if sift and not looks_small(rows):
+        cleared, suspects = split_suspects(mark_suspects(rows, key, repeated_keys(rows, key)))
+        return cleared.union(keep_first(suspects, key, order))
     versions = Window.partitionBy(*(value_of(rows, name) for name in key)).orderBy(*order)
     return rows.withColumn("_version", F.row_number().over(versions)).where("_version = 1").drop("_version")
 

@@ -5,6 +5,7 @@ payments go with their orders. Outliers stay, and so do events, even if their or
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,14 +48,16 @@ def _fixes(dataset: str, raw: DataFrame) -> Sequence[repair.Fix]:
     return FIXES[dataset]
 
 
-def _screened(dataset: str, bronze: Tables, orders: DataFrame | None, screen: Callable[..., DataFrame]) -> DataFrame:
+def _screened(
+    dataset: str, bronze: Tables, orders: DataFrame | None, screen: Callable[..., DataFrame], sift: bool = False
+) -> DataFrame:
     """The unmended rows for a gold table, after ``screen`` has dropped or marked the orphans where there can be any.
 
     A later version of an order never takes the place of a first one that is an orphan.
     """
     raw = bronze[dataset]
     if dataset == "orders":
-        return screen(keep_first(raw, ["order_id"]), ["customer_id"], bronze["customers"], source=raw)
+        return screen(keep_first(raw, ["order_id"], sift=sift), ["customer_id"], bronze["customers"], source=raw)
     if dataset == "payments":
         return screen(raw, ["order_id"], gold_table("orders", bronze) if orders is None else orders)
     return raw
@@ -72,7 +75,7 @@ def write_gold(spark: SparkSession, bronze: Tables, output_dir: str, with_csv: b
     """Replace the five tables ``gold_<dataset>``. The counts are taken while writing, at no extra pass."""
 
     def write(dataset: str, orders: DataFrame | None = None) -> dict[str, GoldTable]:
-        rows = _screened(dataset, bronze, orders, mark_orphans)
+        rows = _screened(dataset, bronze, orders, partial(mark_orphans, sift=True), sift=True)
         marked = rows if "orphan" in rows.columns else rows.withColumn("orphan", F.lit(False))
         seen = Observation()
         counted = repair.apply_fixes(marked, _fixes(dataset, bronze[dataset]), "changed").observe(
@@ -117,7 +120,7 @@ def build_gold(spark: SparkSession, bronze: Tables, output_dir: str) -> tuple[Ta
 
 
 def build_gold_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the repaired layer as Parquet and CSV, and return a ledger with one row per dataset.
+    """Write the repaired layer as Parquet and gzipped CSV, and return a ledger with one row per dataset.
 
     Every raw row is a duplicate, an orphan or a gold row. ``changed_rows`` are the gold rows with a mended value.
     """
