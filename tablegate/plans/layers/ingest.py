@@ -22,7 +22,7 @@ from tablegate.runtime.workspace import materialize, output_folder
 from tablegate.sources.config import load_contracts
 from tablegate.sources.origins import with_origin, with_sequence, with_versions
 from tablegate.sources.swaps import add_files, finish_additions
-from tablegate.sources.tables import append_table, read_like, write_table
+from tablegate.sources.tables import append_table, as_parquet, read_like, write_table
 
 
 def land(upload: DataFrame, path: str) -> None:
@@ -66,7 +66,7 @@ def land_delivery(spark: SparkSession, source: str, path: str, loaded_at: str |
         stored = read_like(shape, path)
         rows, highest = _of_new_files(rows, stored), stored.agg(F.max("ingest_seq")).first()[0] or 0
     numbered = with_sequence(rows, first=highest + 1).select(*map(column, shape.columns))
-    add_files(spark, path, numbered.write.partitionBy("ingest_date").parquet)
+    add_files(spark, path, as_parquet(numbered, ["ingest_date"]))
     return read_like(shape, path)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tablegate.operators.joins import drop_orphans, lookup, mark_orphans
 from tablegate.runtime.sizes import estimated_bytes, fits_broadcast, looks_small
 from tests.support import configured, plan_of, rows_of
+from tests.traffic import finished_stages
 
 
 @pytest.fixture
@@ -71,3 +72,16 @@ def test_keys_that_only_look_small_on_disk_are_not_broadcast(spark, tmp_path):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": str(10 * estimated_bytes(keys))}):
         assert looks_small(keys) and not fits_broadcast(keys) and fits_broadcast(keys.where("id < 9"))
         assert "Broadcast" not in plan_of(lookup(spark.range(10**6), keys, ["id"]))
+
+
+def test_neighbouring_ids_are_compared_without_shuffling_each(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), finished_stages(spark) as stages:
+        marked = mark_orphans(spark.range(-1, 50_001), ["id"], spark.range(50_000))
+        assert rows_of(marked.where("orphan"), "id") == [(-1,), (50_000,)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5_000
+
+
+def test_scattered_and_extreme_ids_are_told_apart(as_if_large, table):
+    known, unknown = [-(2**63) + 1, -64, 0, 64, 2**63 - 2], [-(2**63), -65, -1, 63, 10**15, 2**63 - 1, None]
+    marked = mark_orphans(table("k bigint", *known, *unknown), ["k"], table("k bigint", *known, 1))
+    assert rows_of(marked.where("orphan"), "k") == [(key,) for key in unknown]
