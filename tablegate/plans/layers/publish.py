@@ -72,15 +72,16 @@ def publish_star_schema(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def export_layer_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = "bronze"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = "bronze", gzip: bool = True
 ) -> DataFrame:
     """Write each dataset of a layer to ``csv/<layer>_<dataset>``, and return the customers as read back.
 
-    Quotes, line breaks, spaces and fractions of seconds all survive. Only empty text comes back as null.
+    Quotes, line breaks, spaces and fractions of seconds all survive. Only empty text comes back as null. The files
+    are ``.csv.gz``; turn ``gzip`` off for a tool that needs plain text, at several times the size.
     """
     prefix = f"{output_folder(spark, output_dir)}/csv/{layer}"
     tables = read_layer(spark, data_dir, layer, shop.DATASETS)
-    for_each(spark, tables, lambda dataset: write_csv(tables[dataset], f"{prefix}_{dataset}"))
+    for_each(spark, tables, lambda dataset: write_csv(tables[dataset], f"{prefix}_{dataset}", gzip))
     return read_csv(spark, f"{prefix}_customers", tables["customers"].schema).drop("ingested_at")
 
 

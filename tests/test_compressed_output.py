@@ -4,7 +4,9 @@ import csv
 import gzip
 from pathlib import Path
 
+from tablegate import shop
 from tablegate.plans.drills.rehearsal import full_build_rehearsal
+from tablegate.plans.layers.publish import export_layer_csv
 from tests.support import data_files, stored_rows
 
 
@@ -23,3 +25,12 @@ def test_a_rehearsal_compresses_both_layers(spark, awkward_shop, tmp_path):
             name = f"{layer}_{row.dataset}"
             assert len(gzipped_records(folder / "csv" / name)) == stored_rows(folder / name) == row[f"{layer}_rows"]
             assert all(file.endswith(".zstd.parquet") for file in data_files(folder / name))
+
+
+def test_an_export_unpacks_to_the_bytes_of_a_plain_one(spark, awkward_shop, tmp_path):
+    export_layer_csv(spark, awkward_shop, f"{tmp_path}/packed")
+    export_layer_csv(spark, awkward_shop, f"{tmp_path}/plain", gzip=False)
+    for dataset in shop.DATASETS:
+        packed = sorted(tmp_path.glob(f"packed/csv/bronze_{dataset}/part-*.csv.gz"))
+        plain = sorted(tmp_path.glob(f"plain/csv/bronze_{dataset}/part-*.csv"))
+        assert plain and [gzip.decompress(file.read_bytes()) for file in packed] == list(map(Path.read_bytes, plain))
