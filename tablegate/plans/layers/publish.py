@@ -1,5 +1,6 @@
 """Handing data to consumers, and taking it back when it has expired."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tablegate import shop
 from tablegate.functions.times import day_of
-from tablegate.functions.values import holds, money
+from tablegate.functions.values import holds, money, value_of
 from tablegate.operators.duplicates import first_versions
 from tablegate.operators.joins import HotKeys, drop_orphans, lookup, mark_orphans
+from tablegate.plans.layers.placement import Reference, carried_over
 from tablegate.runtime.frames import Tables, union_all
 from tablegate.runtime.session import for_each
-from tablegate.runtime.workspace import output_folder
+from tablegate.runtime.workspace import output_folder, scratch_scope
 from tablegate.sources.config import load_catalog
 from tablegate.sources.tables import read_csv, read_layer, store, write_csv
 
@@ -27,17 +29,25 @@ STAR_TABLES = {
 MONEY_COLUMNS = ("unit_price", "cost_price", "unit_price_at_order", "shipping_amount", "order_amount", "amount_paid")
 
 
-def _star_rows(dataset: str, raw: DataFrame, published: Tables) -> DataFrame:
+def _star_rows(dataset: str, raw: DataFrame, published: Tables, partition_by: Sequence[str]) -> DataFrame:
     """One row per key whose links resolve. An optional link that does not is cleared instead."""
-    rows = first_versions(raw, shop.KEYS[dataset]).select(*shop.COLUMNS[dataset])
-    for link in (link for link in shop.LINKS if link.child == dataset):
-        if link.optional:
-            marked = mark_orphans(rows, [link.column], published[link.parent], source=raw)
-            rows = marked.withColumn(link.column, F.when(~F.col("orphan"), F.col(link.column))).drop("orphan")
-        else:
-            rows = drop_orphans(rows, [link.column], published[link.parent], source=raw)
-    rows = rows.withColumns({name: money(F.col(name)) for name in MONEY_COLUMNS if name in rows.columns})
-    return rows.withColumn("event_date", day_of("event_timestamp")) if dataset == "events" else rows
+    key, own = shop.KEYS[dataset], (link for link in shop.LINKS if link.child == dataset)
+    links = [Reference(link.column, published[link.parent], [link.column], link.optional) for link in own]
+
+    def resolved(rows: DataFrame) -> DataFrame:
+        rows = first_versions(rows, key)
+        for link in links:
+            if link.optional:
+                marked = mark_orphans(rows, [link.name], link.parent, source=raw)
+                rows = marked.withColumn(link.name, F.when(~F.col("orphan"), F.col(link.name))).drop("orphan")
+            else:
+                rows = drop_orphans(rows, [link.name], link.parent, source=raw)
+        return rows
+
+    logged = raw.where(value_of(raw, key).isNotNull()).select(*shop.COLUMNS[dataset], "ingest_seq")
+    dated = logged.withColumn("event_date", day_of("event_timestamp")) if dataset == "events" else logged
+    rows = carried_over(dated, partition_by, resolved, [key], links).drop("ingest_seq")
+    return rows.withColumns({name: money(F.col(name)) for name in MONEY_COLUMNS if name in rows.columns})
 
 
 def write_star(spark: SparkSession, bronze: Tables, output_dir: str) -> Tables:
@@ -46,7 +56,9 @@ def write_star(spark: SparkSession, bronze: Tables, output_dir: str) -> Tables:
 
     def publish(dataset: str) -> DataFrame:
         name, partition_by = STAR_TABLES[dataset]
-        return store(_star_rows(dataset, bronze[dataset], published), f"{output_dir}/{name}", partition_by)
+        with scratch_scope():
+            rows = _star_rows(dataset, bronze[dataset], published, partition_by)
+            return store(rows, f"{output_dir}/{name}", partition_by)
 
     for stage in (["customers", "products"], ["orders"], ["payments", "events"]):
         published |= for_each(spark, stage, publish)

@@ -1,13 +1,16 @@
 """Large tables reach the next layer with the same rows, but without being shuffled whole."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablegate import shop
 from tablegate.operators.duplicates import keep_first
 from tablegate.operators.joins import drop_orphans
 from tablegate.plans.layers.placement import Reference, carried_over
+from tablegate.plans.layers.publish import write_star
 from tablegate.plans.layers.refresh import partition_all_layers, refresh_all_layers
-from tablegate.sources.tables import read_like, write_table
-from tests.support import assert_matches_sql, configured, data_files, rows_of
+from tablegate.sources.tables import read_like, store, write_table
+from tests.support import assert_matches_sql, assert_same_rows, configured, data_files, rows_of
 from tests.traffic import AS_IF_SIFTED, finished_stages, shuffled_bytes
 
 
@@ -44,3 +47,22 @@ def test_a_large_refresh_accounts_for_every_row_and_keeps_no_key_lists(spark, aw
     with configured(spark, AS_IF_SIFTED):
         assert_matches_sql(refresh_all_layers(spark, awkward_shop, f"{tmp_path}/out"), refresh_all_layers, awkward_shop)
     assert (tmp_path / "scratch").is_dir() and not data_files(tmp_path / "scratch")
+
+
+def test_a_large_star_has_the_same_tables_and_leaves_clean_events_in_place(spark, awkward_shop, tmp_path):
+    bronze = dict(shop.bronze_layer(spark, awkward_shop))
+    customer = bronze["customers"].agg(F.max("customer_id")).first()[0]
+    clean = spark.range(10**6, 10**6 + 8000, 1, 2).selectExpr(
+        "id AS event_id",
+        "id AS ingest_seq",
+        f"{customer}L AS customer_id",
+        "timestamp_ntz '2025-05-05 12:00:00' AS event_timestamp",
+        "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS device_type",
+    )
+    bronze["events"] = store(bronze["events"].unionByName(clean, allowMissingColumns=True), f"{tmp_path}/events")
+    with configured(spark, AS_IF_SIFTED), finished_stages(spark) as stages:
+        sifted = write_star(spark, bronze, f"{tmp_path}/sifted")
+    for dataset, plain in write_star(spark, bronze, f"{tmp_path}/plain").items():
+        assert sifted[dataset].schema == plain.schema
+        assert_same_rows(rows_of(sifted[dataset]), rows_of(plain))
+    assert shuffled_bytes(stages) < 8000 * 256 / 2
