@@ -9,9 +9,11 @@ from tablegate.functions.ratios import rounded_ratio, status
 from tablegate.functions.values import column, holds, names_where, value_of
 from tablegate.operators.conditions import LAYOUT_KINDS, breaks, problem_with, scope_of
 from tablegate.operators.duplicates import repeated_keys
-from tablegate.operators.joins import HotKeys, lookup, mark_orphans
+from tablegate.operators.joins import HotKeys, lookup, mark_orphans, sparse_lookup
 from tablegate.rules import SEVERITIES, Kind, Rule
 from tablegate.runtime.frames import Tables
+from tablegate.runtime.sizes import looks_small
+from tablegate.runtime.workspace import materialize
 
 _TABLE_KINDS = (*LAYOUT_KINDS, Kind.ROW_COUNT, Kind.RECENT, Kind.OUTLIER_RATE)
 
@@ -42,11 +44,8 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule], parents: Tables, on_arriva
             raise ValueError(f"rule {rule.name}: {problem}")
         name, scope = flag_name(rule), scope_of(rule, rows)
         if rule.kind == Kind.FOREIGN_KEY and on_arrival:
-            parent, key = tables[rule.parent_dataset], rule.columns
-            keys = (value_of(parent, theirs).alias(own) for own, theirs in zip(key, rule.parent_columns))
-            first_loads = parent.groupBy(*keys).agg(F.min("ingested_at").alias(name))
-            flagged = lookup(flagged, first_loads, key, null_matches=True, hot=HotKeys(rows, key))
-            flags[name] = scope & ~holds(column(name) <= F.col("ingested_at"))
+            flagged = _mark_early(flagged, rows, rule, tables[rule.parent_dataset])
+            flags[name] = scope & column(name)
         elif rule.kind == Kind.FOREIGN_KEY:
             parent = tables[rule.parent_dataset]
             flagged = mark_orphans(flagged, rule.columns, parent, rule.parent_columns, flag=name, source=rows)
@@ -60,6 +59,32 @@ def flag_rows(rows: DataFrame, rules: Sequence[Rule], parents: Tables, on_arriva
     return flagged.withColumns(flags)
 
 
+def _mark_early(flagged: DataFrame, rows: DataFrame, rule: Rule, parent: DataFrame) -> DataFrame:
+    """Add the rule's flag, which for a row in its scope is true if no parent had been loaded by then.
+
+    For a large table, the keys that have such a row are found from keys and times alone, and only they are looked up.
+    """
+    key, name, hot = rule.columns, flag_name(rule), HotKeys(rows, rule.columns)
+    parent_key = (value_of(parent, theirs).alias(own) for own, theirs in zip(key, rule.parent_columns))
+    loads = parent.select(*parent_key, F.col("ingested_at").alias("_loaded"))
+    first_load, is_early = F.min("_loaded").alias("_loaded"), ~holds(F.col("_loaded") <= F.col("ingested_at"))
+    if looks_small(rows):
+        marked = lookup(flagged, loads.groupBy(*map(column, key)).agg(first_load), key, null_matches=True, hot=hot)
+        return marked.withColumn(name, is_early).drop("_loaded")
+
+    uses = rows.where(scope_of(rule, rows)).select(
+        *(value_of(rows, own).alias(own) for own in key),
+        F.col("ingested_at").alias("_used"),
+        F.isnull("ingested_at").alias("_undated"),
+    )
+    both = uses.unionByName(loads, allowMissingColumns=True).groupBy(*map(column, key))
+    times = both.agg(first_load, F.min("_used").alias("_used"), F.max("_undated").alias("_undated"))
+    early = times.where("_undated OR (_used IS NOT NULL AND (_loaded IS NULL OR _loaded > _used))")
+    listed = materialize(early.drop("_used", "_undated")).withColumn("_listed", F.lit(True))
+    marked = sparse_lookup(flagged, listed, key, null_matches=True, hot=hot)
+    return marked.withColumn(name, F.isnotnull("_listed") & is_early).drop("_loaded", "_listed")
+
+
 def breaks_any(rules: Iterable[Rule]) -> Column:
     """Over flagged rows: true if the row breaks one of the rules."""
     broken = F.lit(False)

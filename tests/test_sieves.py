@@ -2,7 +2,9 @@
 
 import pytest
 
+from tablegate import rules
 from tablegate.operators.duplicates import keep_first
+from tablegate.operators.flags import flag_name, flag_rows
 from tablegate.operators.joins import mark_orphans
 from tablegate.plans.gold.repair import build_gold_layer
 from tests.support import assert_matches_sql, configured, rows_of
@@ -26,3 +28,17 @@ def test_sifting_keeps_the_same_firsts_and_marks_the_same_orphans(spark, kind):
 def test_a_large_gold_layer_has_the_same_ledger(spark, awkward_shop):
     with configured(spark, AS_IF_SIFTED):
         assert_matches_sql(build_gold_layer(spark, awkward_shop), build_gold_layer, awkward_shop)
+
+
+def test_only_rows_that_may_have_come_before_their_parent_are_shuffled(spark):
+    def loaded(day: str) -> str:
+        return f"make_timestamp_ntz(2025, 1, {day}, 0, 0, 0) AS ingested_at"
+
+    ids, rule = spark.range(ROWS, numPartitions=2), rules.foreign_key("payments", "order_id", "orders")
+    rows = ids.selectExpr("id", "nullif(id div 2, 5) AS order_id", loaded("if(id = 7, null, 2 + id % 2)"), PAYLOAD)
+    orders = ids.where("id > 0").selectExpr("id AS order_id", loaded("if(id % 50 = 1, 3, 2)"))
+    with configured(spark, AS_IF_SIFTED), finished_stages(spark) as stages:
+        flagged = flag_rows(rows, [rule], {"orders": orders}, on_arrival=True).collect()
+    assert sorted(row.id for row in flagged) == list(range(ROWS))
+    assert {row.id for row in flagged if row[flag_name(rule)]} == {0, 1, 7, 10, 11, *range(2, ROWS, 100)}
+    assert shuffled_bytes(stages) < ROWS * PAYLOAD_BYTES / 3
