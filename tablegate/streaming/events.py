@@ -28,7 +28,7 @@ def stream_event_dedup(
         return merged.select("event_id", "first.*", "deliveries")
 
     schema = f"{shop.business_schema('events')}, ingest_seq bigint, deliveries bigint"
-    events = MergedTable(spark, f"{output}/unique_events", schema, first_delivery)
+    events = MergedTable(spark, f"{output}/unique_events", schema, first_delivery, key=["event_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         identified = apply_fixes(batch.where("event_id IS NOT NULL"), FIXES["events"])

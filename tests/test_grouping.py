@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate.operators import grouping
+from tablegate.streaming.events import stream_event_dedup
 from tablegate.streaming.payments import stream_payment_matching
 from tests.support import assert_matches_sql, data_files, rows_of, stored_rows
 
@@ -26,3 +27,8 @@ def test_a_large_batch_of_payments_is_matched_in_small_tasks(spark, small_tasks,
     assert_matches_sql(matched, stream_payment_matching, awkward_shop)
     for name in ("payment_matches", "order_arrivals"):
         assert 20 < stored_rows(tmp_path / name) <= 20 * len(data_files(tmp_path / name))
+
+
+def test_a_large_batch_of_events_is_deduplicated_in_small_tasks(spark, small_tasks, awkward_shop, tmp_path):
+    assert_matches_sql(stream_event_dedup(spark, awkward_shop, str(tmp_path)), stream_event_dedup, awkward_shop)
+    assert 20 < stored_rows(tmp_path / "unique_events") <= 20 * len(data_files(tmp_path / "unique_events"))
