@@ -28,7 +28,7 @@ _TYPE_TESTS = {
     "double": "number IS NOT NULL",
     "date": "moment = cast(moment AS date)",
     "timestamp": "moment IS NOT NULL",
-    "string": "text IS NOT NULL",
+    "string": "is_present",
 }
 _INTEGER_TYPES = ("int32", "int64")
 _NUMBER_TYPES = (*_INTEGER_TYPES, "decimal(18,2)", "decimal(8,6)", "double")
@@ -89,11 +89,18 @@ def draft_contracts(tables: Tables, evidence: Evidence = Evidence()) -> DataFram
 
 
 def _readings(tables: Tables) -> DataFrame:
-    """Every column's distinct values as their ``spelling``, as stripped ``text``, and as ``number`` and ``moment``."""
-    shape = small_table(session_of(tables), [], "column_ref string, number double, moment timestamp_ntz")
+    """Every column's distinct values as their ``spelling``, as stripped ``text``, and as ``number`` and ``moment``.
+
+    Most distinct values are ids and times, and these are not spelt out: a stored integer is kept as ``whole``, and a
+    stored time without a zone only as its ``moment``.
+    """
+    schema = "column_ref string, spelling string, text string, whole bigint, number double, moment timestamp_ntz"
+    shape = small_table(session_of(tables), [], schema)
     number = F.col("number")
     places = F.coalesce(*(F.when(F.rint(number * 10**count) / 10**count == number, count) for count in (0, 2, 6)))
-    return union_all([shape, *map(_read_family, value_counts(tables))]).withColumn("places", places)
+    is_present = F.expr("text IS NOT NULL OR whole IS NOT NULL OR moment IS NOT NULL")
+    readings = union_all([shape, *map(_read_family, value_counts(tables))])
+    return readings.withColumns({"places": places, "is_present": is_present})
 
 
 def _read_family(counts: DataFrame) -> DataFrame:
@@ -103,16 +110,20 @@ def _read_family(counts: DataFrame) -> DataFrame:
         case T.StringType():
             text = stripped(value)
             readings |= {"text": text, "number": finite(parse_as(text, T.DoubleType())), "moment": parse_time(text)}
+        case T.IntegralType():
+            readings = {"whole": value.cast("long"), "number": value.cast("double")}
+        case T.TimestampNTZType():
+            readings = {"moment": value}
         case T.NumericType():
             readings["number"] = finite(value).cast("double")
-        case T.DateType() | T.TimestampNTZType() | T.TimestampType():
+        case T.DateType() | T.TimestampType():
             readings["moment"] = value.cast("timestamp_ntz")
     return counts.withColumns(readings).drop("value")
 
 
 def _profiles(counts: DataFrame, evidence: Evidence) -> DataFrame:
     """Completeness, uniqueness and the narrowest type that nearly all values fit."""
-    present = "sum(rows) FILTER (WHERE text IS NOT NULL)"
+    present = "sum(rows) FILTER (WHERE is_present)"
     shares = ", ".join(
         f"struct('{name}' AS data_type, sum(rows) FILTER (WHERE {test}) / {present} AS type_share)"
         for name, test in _TYPE_TESTS.items()
@@ -121,8 +132,8 @@ def _profiles(counts: DataFrame, evidence: Evidence) -> DataFrame:
     profiles = counts.groupBy("column_ref").agg(
         F.sum("rows").alias("total_rows"),
         F.expr(present).alias("present_rows"),
-        F.count("text").alias("distinct_values"),
-        F.avg(F.when(F.isnotnull("text"), (F.col("rows") == 1).cast("int"))).alias("unrepeated_share"),
+        F.count_if("is_present").alias("distinct_values"),
+        F.avg(F.when(F.col("is_present"), (F.col("rows") == 1).cast("int"))).alias("unrepeated_share"),
         F.get(fitting, 0).alias("fit"),
     )
     return profiles.selectExpr(
@@ -147,7 +158,7 @@ def _with_keys(profiles: DataFrame, evidence: Evidence) -> DataFrame:
 
 def _values_of(counts: DataFrame, profiles: DataFrame) -> DataFrame:
     # Profiles have one row per column, whatever the size of the tables.
-    return counts.where("text IS NOT NULL").join(F.broadcast(profiles), "column_ref")
+    return counts.where("is_present").join(F.broadcast(profiles), "column_ref")
 
 
 def _value_lists(counts: DataFrame, profiles: DataFrame, evidence: Evidence) -> DataFrame:
@@ -205,24 +216,40 @@ def _is_identifier() -> Column:
     return F.col("is_key") | F.col("column_name").rlike("(?i)(^|_)(id|key|code)$")
 
 
+def _identifiers(counts: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The columns' stored integers and their other values, as ``whole`` if they spell an integer, else as ``text``."""
+    refs = [ref for (ref,) in profiles.select("column_ref").collect()]
+    values = counts.where(F.col("column_ref").isin(refs) & F.col("is_present"))
+    text = F.regexp_replace(F.coalesce("text", F.col("moment").cast("string")), r"\.0+$", "")
+    spelt = values.where("whole IS NULL").withColumn("text", text)
+    whole = F.col("text").try_cast("long")
+    is_whole = holds(whole.cast("string") == F.col("text"))
+    others = spelt.withColumns({"whole": F.when(is_whole, whole), "text": F.when(~is_whole, F.col("text"))})
+    names = ("column_ref", "whole", "text", "rows")
+    return values.where("whole IS NOT NULL").select(*names), others.select(*names)
+
+
 def _links(counts: DataFrame, profiles: DataFrame, evidence: Evidence) -> DataFrame:
     """An identifier refers to a key that holds nearly all of its values, and has its name or is mostly used by it.
 
     Both sides of the join hold a value once per column, so no value is hot.
     """
-    value = F.regexp_replace("text", r"\.0+$", "").alias("value")
-    children = _values_of(counts, profiles.where(_is_identifier() & ~F.col("is_key")))
-    keys = _values_of(counts, profiles.where("is_key")).select(
-        value,
-        F.col("dataset").alias("parent_dataset"),
-        F.col("column_name").alias("key_name"),
-        F.col("distinct_values").alias("key_values"),
+    integers, others = _identifiers(counts, profiles.where(_is_identifier() & ~F.col("is_key")))
+    children = integers.union(others)
+    integers, others = (part.drop("rows") for part in _identifiers(counts, profiles.where("is_key")))
+    keys = integers.union(others.distinct()).toDF("key_ref", "key_whole", "key_text")
+    matches = children.join(keys, F.expr("whole <=> key_whole AND text <=> key_text"))
+    shared = matches.groupBy("column_ref", "key_ref").agg(F.sum("rows").alias("rows"), F.count("*").alias("matches"))
+    parents = profiles.selectExpr(
+        "column_ref AS key_ref", "dataset AS parent_dataset", "column_name AS key_name", "distinct_values AS key_values"
     )
-    matches = children.select("*", value).join(keys.distinct(), "value")
-    pairs = matches.groupBy("column_ref", "parent_dataset").agg(
-        (F.sum("rows") / F.max("present_rows")).alias("linked_share"),
-        (F.count("*") / F.max("key_values")).alias("used_share"),
-        F.max(F.endswith("column_name", "key_name")).alias("same_name"),
+    described = shared.join(F.broadcast(profiles), "column_ref").join(F.broadcast(parents), "key_ref")
+    pairs = described.selectExpr(
+        "column_ref",
+        "parent_dataset",
+        "rows / present_rows AS linked_share",
+        "matches / key_values AS used_share",
+        "endswith(column_name, key_name) AS same_name",
     )
     likely = pairs.where((F.col("linked_share") >= evidence.agreement) & F.expr("same_name OR used_share >= 0.5"))
     best = keep_first(likely, ["column_ref"], [F.desc("same_name"), F.desc("used_share"), "parent_dataset"])
