@@ -4,6 +4,8 @@ from dataclasses import replace
 
 from tablegate.contracts import ColumnContract, Contract
 from tablegate.plans.layers.migration import migrate, store_version
+from tablegate.plans.layers.publish import apply_retention
+from tests.support import assert_matches_sql
 from tests.traffic import finished_stages
 
 
@@ -19,3 +21,10 @@ def test_a_migration_sorts_no_rows_and_leaves_the_settings_as_they_were(spark, t
     assert (ledger["accepted_rows"], ledger["expelled_rows"], ledger["still_rejected_rows"]) == (80, 10, 10)
     assert writing_memory(stages) == {0}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_retention_holds_no_rows_in_memory(spark, awkward_shop):
+    with finished_stages(spark) as stages:
+        counts = apply_retention(spark, awkward_shop)
+    assert_matches_sql(counts, apply_retention, awkward_shop)
+    assert writing_memory(stages) == {0}
