@@ -90,3 +90,11 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_shop):
     found = rows_of(identify_languages(spark, medium_shop))
     right = [lang == truth[key] for key, held_out, lang, _ in found if held_out]
     assert len(found) == len(truth) and 0.2 < len(right) / len(truth) < 0.3 and np.mean(right) > 0.98
+
+
+def test_a_bounded_model_keeps_its_words_before_its_grams(training):
+    vocabularies = [letter_words(pa.array([text])).distinct for text in TRAINING.values()]
+    room = int(1.1 * sum(map(len, vocabularies)))
+    bounded = fit_language_model(training, max_entries=room)
+    assert bounded.stored is not None and len(bounded.entry_gains) <= room
+    assert all(bounded.in_memory(words).all() for words in vocabularies)
