@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 from math import log10
 
 import numpy as np
@@ -9,6 +10,7 @@ from tablegate.llm.jobs import identify_languages
 from tablegate.llm.language import fit_language_model, letter_words, with_language
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, prose, stored_rows
 from tests.support import rows_of
+from tests.traffic import finished_stages
 
 LANGUAGES = {"aa": SYLLABLES, "bb": ("kö", "szt", "ül", "gy", "an", "de")}
 TRAINING = {lang: prose(400, 1, syllables) for lang, syllables in LANGUAGES.items()}
@@ -98,3 +100,31 @@ def test_a_bounded_model_keeps_its_words_before_its_grams(training):
     bounded = fit_language_model(training, max_entries=room)
     assert bounded.stored is not None and len(bounded.entry_gains) <= room
     assert all(bounded.in_memory(words).all() for words in vocabularies)
+
+
+def assert_same_verdicts(found, expected) -> None:
+    columns = "doc_id", "text", "language.*"
+    assert rows_of(found, *columns) == [(*row, pytest.approx(score)) for *row, score in rows_of(expected, *columns)]
+
+
+def test_rare_words_are_looked_up_without_a_row_for_each(spark, training, model, documents):
+    unseen = ["".join(parts) for parts in product(SYLLABLES, SYLLABLES, SYLLABLES, LANGUAGES["bb"])]
+    docs = documents(*((key, " ".join(unseen[key::20])) for key in range(20)))
+    bounded = fit_language_model(training, max_entries=150)
+    with finished_stages(spark) as stages:
+        found = with_language(docs, bounded)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < bounded.stored.count() + len(unseen) / 100
+    assert_same_verdicts(found, with_language(docs, model))
+
+
+def test_small_blocks_and_shards_change_no_verdict(training, model, documents, monkeypatch, as_if_large):
+    monkeypatch.setattr("tablegate.llm.language._LOOKUP_BYTES", 16_000)
+    mixed = [prose(key % 9, key, SYLLABLES + LANGUAGES["bb"] + ("語", "zq")) for key in range(300)]
+    docs = documents(*ODD_ROWS, *enumerate(mixed * 2, 100))
+    assert_same_verdicts(with_language(docs, fit_language_model(training, max_entries=150)), with_language(docs, model))
+
+
+@pytest.mark.parametrize("texts", [[], [None, "42"], ["語"]])
+def test_a_bounded_model_with_little_or_nothing_to_look_up(training, model, documents, texts):
+    docs = documents(*enumerate(texts))
+    assert_same_verdicts(with_language(docs, fit_language_model(training, max_entries=150)), with_language(docs, model))
